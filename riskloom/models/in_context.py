@@ -14,37 +14,33 @@ from typing import Any
 
 import numpy as np
 
-from riskloom.functions.vectors import in_blocks, squared_distances
+from riskloom.functions.vectors import in_blocks, repeatable_product
 from riskloom.models.base import ConstantModel, FitRequest, Model, fold_column
 from riskloom.operators.designs import Design
 from riskloom.operators.sampling import sample_vectors
 
 
 class KernelAttention:
-    """The built-in context classifier, for when no pretrained one is installed. It has no learned weights.
+    """The built-in context classifier, for when no pretrained one is installed. It has no pretrained weights.
 
-    A patient attends to the context rows by similarity, counting each feature by how well it separates the
-    classes in the context, and gets the attention-weighted share of positive labels.
+    A patient attends to the context rows that lie near them along Fisher's discriminant of the context, and
+    gets the attention-weighted share of positive labels.
     """
 
-    SHARPNESS = 3.0
-
     def fit(self, features: np.ndarray, targets: np.ndarray) -> KernelAttention:
-        deviations = np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), np.inf)
-        separation = np.abs(features[targets == 1].mean(axis=0) - features[targets == 0].mean(axis=0)) / deviations
-        self.centre = features.mean(axis=0)
-        self.scale = separation / max(np.linalg.norm(separation), 1e-12) / deviations
-        self.context, self.targets = (features - self.centre) * self.scale, targets.astype(float)
+        self.direction = np.linalg.lstsq(features - features.mean(axis=0), targets, rcond=1e-10)[0]
+        self.context, self.targets = repeatable_product(features, self.direction), targets.astype(float)
+        self.bandwidth = self.context.std() * len(features) ** -0.2 or 1.0
         return self
 
     def predict_proba(self, features: np.ndarray) -> np.ndarray:
-        positive = in_blocks(self._attend, (features - self.centre) * self.scale, 128)
+        positive = in_blocks(self._attend, repeatable_product(features, self.direction), 32)
         return np.column_stack([1 - positive, positive])
 
-    def _attend(self, points: np.ndarray) -> np.ndarray:
-        distances = squared_distances(points, self.context)
-        attention = np.exp(self.SHARPNESS * (distances.min(axis=1, keepdims=True) - distances))
-        return np.clip(attention @ self.targets / attention.sum(axis=1), 0, 1)
+    def _attend(self, positions: np.ndarray) -> np.ndarray:
+        gaps = np.square(np.subtract.outer(positions, self.context)) * (0.5 / self.bandwidth**2)
+        attention = np.exp(gaps.min(axis=1, keepdims=True) - gaps)
+        return (attention * self.targets).sum(axis=1) / attention.sum(axis=1)
 
 
 @dataclass(frozen=True)

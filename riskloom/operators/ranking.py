@@ -52,7 +52,7 @@ def running_totals(
         **sums_through(window),
         **{total: f"first({total}) OVER ({window})" for total in totals},
     )
-    return opened.where("NOT opens_slice").drop("slice_no", "opens_slice")
+    return opened.where("NOT opens_slice").select(*rows.columns, *sums_through(window), *totals)
 
 
 def _slice_number(rows: DataFrame, n_rows: int, groups: Sequence[str], order: Sequence[str]) -> str:
