@@ -115,10 +115,9 @@ def choose_cohorts(names: CohortNames) -> list[Cohort]:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a cohort's fields sit in the `numbers` and `texts` arrays that all cohorts share.
+    """A cohort's fields, grouped by their kind and by how the raw table stores them.
 
-    Packing the fields into two arrays lets one Spark job handle every cohort. How a field is stored is
-    independent of its kind: a categorical field may be recorded as a number.
+    The two are independent: a categorical field may be recorded as a number.
     """
 
     cohort: Cohort
@@ -146,7 +145,9 @@ class Layout:
         return [field for field in self.fields if not field.is_numeric]
 
     def slot(self, field_name: str) -> str:
-        """SQL that reads the field from a cleaned record."""
-        if field_name in self.text_columns:
-            return f"texts[{[field.name for field in self.text_fields].index(field_name)}]"
-        return f"numbers[{[field.name for field in self.number_fields].index(field_name)}]"
+        """SQL for the field's value, in its stored type, in a record that is packed by kind."""
+        numeric = [field.name for field in self.numeric_fields]
+        if field_name in numeric:
+            return f"measurements[{numeric.index(field_name)}]"
+        choice = f"choices[{[field.name for field in self.categorical_fields].index(field_name)}]"
+        return choice if field_name in self.text_columns else f"double({choice})"

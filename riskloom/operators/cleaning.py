@@ -1,9 +1,13 @@
-"""From raw cohort tables to one frame of distinct, labelled patients."""
+"""From raw cohort tables to one frame of distinct, labelled patients.
+
+A record's fields are packed into two arrays, each in registry order, so that one Spark job handles every cohort.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +18,30 @@ from riskloom.functions.text import finite, strip
 from riskloom.sources.records import RawCohort
 from riskloom.workspace import materialize_counted
 
-COLUMNS = ("cohort", "record_id", "target", "numbers", "texts")
+# Maps a layout and the SQL for each field's value to the two array columns.
+Packing = Callable[[Layout, Callable[[Field], str]], dict[str, str]]
+
+
+def by_kind(layout: Layout, value: Callable[[Field], str]) -> dict[str, str]:
+    """The packing that models use: numeric fields as `measurements`, categorical ones as text in `choices`."""
+    return {
+        "measurements": array(map(value, layout.numeric_fields), "double"),
+        "choices": array((f"string({value(field)})" for field in layout.categorical_fields), "string"),
+    }
+
+
+def by_storage(layout: Layout, value: Callable[[Field], str]) -> dict[str, str]:
+    """The packing that mirrors the raw table: `numbers`, coded categories included, and `texts`."""
+    return {
+        "numbers": array(map(value, layout.number_fields), "double"),
+        "texts": array(map(value, layout.text_fields), "string"),
+    }
+
+
+def repacked_by_storage(layouts: Iterable[Layout]) -> dict[str, str]:
+    """SQL for the `numbers` and `texts` of records that are packed by kind."""
+    packed = {layout.name: by_storage(layout, lambda field: layout.slot(field.name)) for layout in layouts}
+    return {name: switch("cohort", {cohort: own[name] for cohort, own in packed.items()}) for name in ("numbers", "texts")}
 
 
 @dataclass(frozen=True)
@@ -40,36 +67,36 @@ def _measured_value(layout: Layout, field: Field) -> str:
     return f"if({quoted(field.name)} = 0, NULL, {value})" if field.zero_is_missing else value
 
 
-def _tidy_records(raw: RawCohort) -> DataFrame:
-    layout = raw.layout
-    return project(
-        raw.rows,
-        cohort=literal(layout.name),
-        record_id="bigint(record_id)",
-        target=f"int({tidy_value(layout, layout.cohort.diagnosis)} {layout.cohort.ill_when})",
-        numbers=array((_measured_value(layout, field) for field in layout.number_fields), "double"),
-        texts=array((tidy_value(layout, field.name) for field in layout.text_fields), "string"),
-    )
-
-
-def clean_records(raws: Sequence[RawCohort]) -> DataFrame:
-    """Tidy every value, drop unlabelled rows, and keep the first record of patients that then agree.
+def _distinct_patients(raws: Sequence[RawCohort], packing: Packing, **figures: str) -> DataFrame:
+    """Aggregate the rows that agree in every tidied value and in `target`, which is null without a diagnosis.
 
     Copies are merged on the map side first, so a much repeated patient does not overload one task.
     """
-    labelled = union(map(_tidy_records, raws)).where("target IS NOT NULL")
-    distinct = aggregate(labelled, ["cohort", "target", "numbers", "texts"], record_id="min(record_id)")
-    return distinct.select(*COLUMNS)
+
+    def tidy(raw: RawCohort) -> DataFrame:
+        layout = raw.layout
+        return project(
+            raw.rows,
+            record_id="bigint(record_id)",
+            cohort=literal(layout.name),
+            target=f"int({tidy_value(layout, layout.cohort.diagnosis)} {layout.cohort.ill_when})",
+            **packing(layout, partial(_measured_value, layout)),
+        )
+
+    records = union(map(tidy, raws))
+    return aggregate(records, records.columns[1:], **figures)
 
 
-def clean(raws: Sequence[RawCohort]) -> CleanCohorts:
-    rows, n_rows = materialize_counted(clean_records(raws))
+def clean(raws: Sequence[RawCohort], packing: Packing = by_kind) -> CleanCohorts:
+    """Tidy every value, drop unlabelled rows, and keep the first record of patients that then agree."""
+    patients = _distinct_patients(raws, packing, record_id="min(record_id)")
+    rows, n_rows = materialize_counted(patients.where("target IS NOT NULL"))
     return CleanCohorts(rows, tuple(raw.layout for raw in raws), n_rows)
 
 
 def account_for_rows(raws: Sequence[RawCohort]) -> DataFrame:
     """Per cohort, how many raw rows are unlabelled, repeated and kept, and how the kept ones are labelled."""
-    patients = aggregate(union(map(_tidy_records, raws)), ["cohort", "target", "numbers", "texts"], copies="count(*)")
+    patients = _distinct_patients(raws, by_storage, copies="count(*)")
     every_cohort = local_table(
         patients.sparkSession, [(raw.layout.name, 0) for raw in raws], "cohort string, copies bigint"
     )

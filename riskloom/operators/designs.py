@@ -13,10 +13,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from riskloom.cohorts import Field, Layout
+from riskloom.cohorts import Layout
 from riskloom.frames import aggregate, derive, spread, union
-from riskloom.functions.literals import array, lookup, one_of
-from riskloom.functions.text import number
+from riskloom.functions.literals import lookup, one_of
 from riskloom.operators.cleaning import CleanCohorts
 from riskloom.operators.ranking import quantile, ranked_values
 from riskloom.operators.stratify import (
@@ -106,24 +105,6 @@ class Design:
         return Design(union([self.rows, other.rows]), self.trials + other.trials)
 
 
-def _with_field_values(cohorts: CleanCohorts, rows: DataFrame) -> DataFrame:
-    """Regroup the values by kind: `measurements` for numeric fields and `choices` for categorical ones."""
-
-    def measurement(layout: Layout, field: Field) -> str:
-        slot = layout.slot(field.name)
-        return number(slot) if field.name in layout.text_columns else slot
-
-    return derive(
-        rows,
-        measurements=cohorts.by_cohort(
-            lambda layout: array((measurement(layout, field) for field in layout.numeric_fields), "double")
-        ),
-        choices=cohorts.by_cohort(
-            lambda layout: array((f"string({layout.slot(field.name)})" for field in layout.categorical_fields), "string")
-        ),
-    )
-
-
 def holdout(cohorts: CleanCohorts, test_share: float = TEST_SHARE, seed: int = SEED) -> Design:
     """One trial per cohort, named after it. Each class gives the test share of its rows, rounded up."""
     partition = partition_classes(
@@ -139,7 +120,7 @@ def holdout(cohorts: CleanCohorts, test_share: float = TEST_SHARE, seed: int = S
         tested = tuple(held_out_count(size, test_share) for size in sizes)
         trials.append(Trial(layout.name, layout, _without(sizes, tested), tested))
     rows = derive(partition.assign(cohorts.rows, "part"), trial="cohort", split="if(part = 0, 'test', 'train')")
-    return Design(_with_field_values(cohorts, rows.drop("part")), tuple(trials))
+    return Design(rows.drop("part"), tuple(trials))
 
 
 def _without(sizes: ClassSizes, taken: ClassSizes) -> ClassSizes:
@@ -165,7 +146,8 @@ def assign_folds(cohorts: CleanCohorts, repeats: int) -> DataFrame:
 
 def cross_validation(cohorts: CleanCohorts, repeats: int = 1) -> Design:
     """One trial per cohort, repeat and fold: the fold is tested, and the repeat's other folds train."""
-    records = materialize(_with_field_values(cohorts, spread(cohorts.rows, "record_id")).drop("numbers", "texts"))
+    records = spread(cohorts.rows, "record_id")
+    records = records if records is cohorts.rows else materialize(records)
     folded, partition = _partition_repeats(records, cohorts.n_rows, repeats)
     trials = []
     for layout in cohorts.layouts:
@@ -215,6 +197,6 @@ def age_shift(cohorts: CleanCohorts, field_name: str = "age") -> tuple[Design, d
     groups = {row.cohort: AgeGroups(*row[1:]) for row in summary.collect()}
     median = lookup("cohort", {name: group.median_age for name, group in groups.items()}, "double")
     young = holdout(replace(cohorts, rows=cohorts.rows.where(f"{age} <= {median}")))
-    old = derive(_with_field_values(cohorts, cohorts.rows.where(f"{age} > {median}")), split="'old'")
+    old = derive(cohorts.rows.where(f"{age} > {median}"), split="'old'")
     rows = derive(union([young.rows, old]), trial="concat(cohort, '/young')")
     return Design(rows, tuple(replace(trial, name=f"{trial.cohort}/young") for trial in young.trials)), groups

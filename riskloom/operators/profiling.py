@@ -1,6 +1,7 @@
 """Descriptive statistics of cleaned cohorts: the data behind exploratory charts.
 
 All of them aggregate on the map side, so what is shuffled is distinct values or bins, never patients.
+Those that cover all columns take records packed by storage; those about measurements, records packed by kind.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.cohorts import Field, Layout
 from riskloom.frames import aggregate, derive, join_parameters, join_summary, local_table, project, union
-from riskloom.functions.literals import array, lookup
+from riskloom.functions.literals import lookup
 from riskloom.functions.vectors import KeyedSums
 from riskloom.operators.cleaning import CleanCohorts
 from riskloom.operators.field_statistics import fence_columns
@@ -58,8 +59,7 @@ def _values(cohorts: CleanCohorts, values: str) -> DataFrame:
 
 
 def _measurements(cohorts: CleanCohorts) -> DataFrame:
-    numeric = cohorts.by_cohort(lambda layout: array(map(layout.slot, _names(layout.numeric_fields)), "double"))
-    return _values(cohorts, numeric).where("value IS NOT NULL")
+    return _values(cohorts, "measurements").where("value IS NOT NULL")
 
 
 def _measurement_name(cohorts: CleanCohorts) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.frames import aggregate, derive, join_parameters, local_table, project, union
 from riskloom.functions.literals import array, literal, quoted
-from riskloom.functions.text import finite, number, plain_decimals
+from riskloom.functions.text import number, plain_decimals
 from riskloom.operators.cleaning import tidy_value
 from riskloom.sources.records import RawCohort
 
@@ -19,10 +19,7 @@ def check_ranges(raws: Sequence[RawCohort]) -> DataFrame:
     """Count each numeric field's values as missing, zero marks, below or above its limits, or valid."""
 
     def numeric_values(raw: RawCohort) -> DataFrame:
-        values = [
-            number(quoted(field.name)) if field.name in raw.layout.text_columns else finite(quoted(field.name))
-            for field in raw.layout.numeric_fields
-        ]
+        values = [tidy_value(raw.layout, field.name) for field in raw.layout.numeric_fields]
         exploded = f"posexplode({array(values, 'double')}) AS (place, value)"
         return project(raw.rows, exploded, cohort=literal(raw.layout.name))
 

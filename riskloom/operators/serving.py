@@ -8,11 +8,12 @@ from riskloom.frames import derive, project
 from riskloom.functions.json_objects import whole_object
 from riskloom.functions.literals import lookup
 from riskloom.functions.rates import risk_level
+from riskloom.functions.text import category_key
 from riskloom.functions.vectors import apply_by_key
 from riskloom.models.bundle import Bundles, preparations
 from riskloom.operators.conformal import band_ends
 from riskloom.operators.designs import Design
-from riskloom.operators.encoding import encode_inputs
+from riskloom.operators.encoding import encode, encode_inputs
 
 
 def bundle_setting(bundles: Bundles, name: str, value_type: str) -> str:
@@ -69,13 +70,18 @@ def encode_logged_inputs(log: DataFrame, bundles: Bundles) -> DataFrame:
 def encode_records(design: Design, bundles: Bundles) -> Design:
     """Encode cleaned records with the bundles, as if they had been sent in for scoring."""
     design = design.keep(lambda trial: trial.cohort in bundles)
-    names = {
-        trial.cohort: [field.name for field in trial.layout.number_fields + trial.layout.text_fields]
-        for trial in design.trials
-    }
-    inputs = derive(
+
+    def in_bundle_order(values: str, kind: str) -> str:
+        places = {}
+        for trial in design.trials:
+            known = [field.name for field in getattr(trial.layout, f"{kind}_fields")]
+            rules = bundles[trial.cohort].preparation.of_kind(kind)
+            places[trial.cohort] = [known.index(rule.name) if rule.name in known else -1 for rule in rules]
+        return f"transform({lookup('cohort', places, 'array<int>')}, place -> get({values}, place))"
+
+    arranged = derive(
         design.rows,
-        input_names=lookup("cohort", names, "array<string>"),
-        input_values="concat(CAST(numbers AS array<string>), texts)",
+        measurements=in_bundle_order("measurements", "numeric"),
+        choices=f"transform({in_bundle_order('choices', 'categorical')}, text -> {category_key('text')})",
     )
-    return design.with_rows(encode_inputs(inputs, preparations(bundles)).drop("input_names", "input_values"))
+    return design.with_rows(encode(arranged, "cohort", preparations(bundles)))

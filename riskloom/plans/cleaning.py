@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.cohorts import CohortNames
 from riskloom.frames import aggregate, concurrently
-from riskloom.operators.cleaning import CleanCohorts, account_for_rows, clean, count_marks
+from riskloom.operators.cleaning import CleanCohorts, Packing, account_for_rows, by_kind, by_storage, clean, count_marks
 from riskloom.operators.quality import check_categories, check_ranges
 from riskloom.sources.records import read_raw_cohorts
 from riskloom.sources.store import Store
 
 
-def cleaned(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> CleanCohorts:
+def cleaned(spark: SparkSession, data_dir: str, cohorts: CohortNames = None, packing: Packing = by_kind) -> CleanCohorts:
     """The chosen cohorts' distinct labelled patients, which most other jobs start from."""
-    return clean(read_raw_cohorts(spark, data_dir, cohorts))
+    return clean(read_raw_cohorts(spark, data_dir, cohorts), packing)
 
 
 def clean_cohorts(
@@ -26,14 +26,14 @@ def clean_cohorts(
     marks and dropped rows.
     """
     raws = read_raw_cohorts(spark, data_dir, cohorts)
-    records, marks = concurrently(spark, [lambda: clean(raws).rows, lambda: count_marks(raws).collect()])
+    records, marks = concurrently(spark, [lambda: clean(raws, by_storage).rows, lambda: count_marks(raws).collect()])
     kept = dict(aggregate(records, ["cohort"], n_rows="count(*)").collect())
     store = Store.at(spark, output_dir)
     for row in marks:
         n_clean = kept.get(row.cohort, 0)
         figures = {"n_duplicates": row.n_raw - row.n_unlabelled - n_clean, "n_clean": n_clean}
         store.report(f"cleaning_{row.cohort}", row.asDict() | figures)
-    return records
+    return records.select("cohort", "record_id", "target", "numbers", "texts")
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:

@@ -9,6 +9,7 @@ from riskloom.frames import aggregate, concurrently, derive, local_table, projec
 from riskloom.functions.vectors import apply_by_key
 from riskloom.models.bundle import Bundles
 from riskloom.operators import explanations, forms
+from riskloom.operators.cleaning import repacked_by_storage
 from riskloom.operators.designs import Design
 from riskloom.operators.prototypes import PROTOTYPES, fit_prototypes
 from riskloom.operators.reports import feature_label
@@ -32,9 +33,9 @@ def split_with_bundles(spark: SparkSession, data_dir: str, cohorts: CohortNames)
     return tuple(concurrently(spark, actions))
 
 
-def _served_test_rows(spark: SparkSession, data_dir: str, cohorts: CohortNames) -> tuple[DataFrame, Bundles]:
+def _served_test_split(spark: SparkSession, data_dir: str, cohorts: CohortNames) -> tuple[Design, Bundles]:
     design, bundles = split_with_bundles(spark, data_dir, cohorts)
-    return encode_records(design.with_rows(spread(design.test_rows, "record_id")), bundles).rows, bundles
+    return encode_records(design.with_rows(spread(design.test_rows, "record_id")), bundles), bundles
 
 
 def kmeans_background(
@@ -52,8 +53,8 @@ def kmeans_background(
 
 def shapley_attributions(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
     """Split every test patient's served probability into contributions of their features that add up to it."""
-    rows, bundles = _served_test_rows(spark, data_dir, cohorts)
-    explained = explanations.with_shapley_values(with_probability(rows, bundles), bundles)
+    tested, bundles = _served_test_split(spark, data_dir, cohorts)
+    explained = explanations.with_shapley_values(with_probability(tested.rows, bundles), bundles)
     return project(
         project(explained, "*", "posexplode_outer(contributions) AS (place, shapley_value)"),
         "cohort",
@@ -78,7 +79,8 @@ def explain_global_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cohorts: CohortNames = None
 ) -> DataFrame:
     """Rank the features that drive each served model over the whole test split. Writes `importance`."""
-    return write_importance(Store.at(spark, output_dir), *_served_test_rows(spark, data_dir, cohorts))
+    tested, bundles = _served_test_split(spark, data_dir, cohorts)
+    return write_importance(Store.at(spark, output_dir), tested.rows, bundles)
 
 
 def explain_form_requests(spark: SparkSession, data_dir: str, count: int = CONTRIBUTORS) -> DataFrame:
@@ -128,18 +130,19 @@ def worked_examples(
     The fixed rule keeps the examples from being hand-picked. Writes them to `worked_examples` as JSON, with
     their strongest contributors.
     """
-    rows, bundles = _served_test_rows(spark, data_dir, cohorts)
+    tested, bundles = _served_test_split(spark, data_dir, cohorts)
     distance = apply_by_key({cohort: bundle.distances for cohort, bundle in bundles.items()}, "cohort")
-    patient = "struct(record_id, target, numbers, texts, features)"
+    patient = "struct(record_id, target, measurements, choices, features)"
     picks = {
         "first_positive": f"min_by({patient}, record_id) FILTER (WHERE target = 1)",
         "first_negative": f"min_by({patient}, record_id) FILTER (WHERE target = 0)",
         "most_novel": f"min_by({patient}, (-distance, record_id))",
     }
-    picked = aggregate(rows.withColumn("distance", distance), ["cohort"], **picks)
+    picked = aggregate(tested.rows.withColumn("distance", distance), ["cohort"], **picks)
     examples = picked.unpivot("cohort", list(picks), "pick", "patient").where("patient IS NOT NULL")
     assessed = assess_individually(examples.select("cohort", "pick", "patient.*"), bundles)
-    explained = materialize(explanations.with_shapley_values(assessed, bundles))
+    as_recorded = repacked_by_storage(trial.layout for trial in tested.trials)
+    explained = materialize(derive(explanations.with_shapley_values(assessed, bundles), **as_recorded))
 
     shown = [
         *("cohort", "pick", "record_id", "target", "numbers", "texts", "probability", "probability_low"),

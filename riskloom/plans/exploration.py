@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.cohorts import CohortNames
 from riskloom.operators import profiling
+from riskloom.operators.cleaning import by_storage
 from riskloom.plans.cleaning import cleaned
 
 
 def column_profile(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
     """Profile every column: exact counts, moments and quartiles of numbers, and the most frequent text."""
-    return profiling.profile_columns(cleaned(spark, data_dir, cohorts))
+    return profiling.profile_columns(cleaned(spark, data_dir, cohorts, by_storage))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
     """List each cohort's incomplete fields, worst first."""
-    return profiling.missing_values(cleaned(spark, data_dir, cohorts))
+    return profiling.missing_values(cleaned(spark, data_dir, cohorts, by_storage))
 
 
 def class_histograms(spark: SparkSession, data_dir: str, cohorts: CohortNames = None, bins: int = 100) -> DataFrame:
@@ -38,12 +39,12 @@ def class_box_statistics(spark: SparkSession, data_dir: str, cohorts: CohortName
 
 def correlation_matrix(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
     """Give the upper triangle of each cohort's Pearson correlations, the target included."""
-    return profiling.correlations(cleaned(spark, data_dir, cohorts))
+    return profiling.correlations(cleaned(spark, data_dir, cohorts, by_storage))
 
 
 def target_correlation_ranking(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
     """Rank each cohort's number fields by how strongly they correlate with the disease."""
-    return profiling.target_correlations(cleaned(spark, data_dir, cohorts))
+    return profiling.target_correlations(cleaned(spark, data_dir, cohorts, by_storage))
 
 
 def pair_plot_sample(spark: SparkSession, data_dir: str, cohorts: CohortNames = None, size: int = 500) -> DataFrame:

@@ -19,7 +19,7 @@ class RawCohort:
 
 
 def raw_cohort(cohort: Cohort, fields: tuple[Field, ...], rows: DataFrame) -> RawCohort:
-    """Pair a table with its registry entries, refusing it if it lacks a declared column."""
+    """Pair a table with its registry entries, refusing it if a declared column is absent or mistyped."""
     if not fields:
         raise ValueError(f"The registry declares no fields for the cohort {cohort.name}.")
     types = dict(rows.dtypes)
@@ -27,6 +27,8 @@ def raw_cohort(cohort: Cohort, fields: tuple[Field, ...], rows: DataFrame) -> Ra
     if lacking := sorted(declared.difference(types)):
         raise ValueError(f"The table {cohort.table} lacks declared columns: {', '.join(lacking)}.")
     text_columns = tuple(name for name, data_type in types.items() if data_type == "string")
+    if mistyped := [field.name for field in fields if field.is_numeric and field.name in text_columns]:
+        raise ValueError(f"The table {cohort.table} stores numeric fields as text: {', '.join(mistyped)}.")
     return RawCohort(Layout(cohort, fields, text_columns), rows)
 
 
