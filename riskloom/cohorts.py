@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from riskloom.functions.text import read_number
+
 
 @dataclass(frozen=True)
 class Choice:
@@ -29,6 +31,12 @@ class Field:
     zero_is_missing: bool = False
     choices: tuple[Choice, ...] = ()
 
+    @property
+    def holds_numbers(self) -> bool:
+        """Whether the field is a measurement, or has categories that are all coded as numbers."""
+        codes = [read_number(choice.raw_value) for choice in self.choices]
+        return self.is_numeric or (bool(codes) and None not in codes)
+
 
 Registry = dict[str, tuple[Field, ...]]
 
@@ -123,6 +131,7 @@ class Layout:
     cohort: Cohort
     fields: tuple[Field, ...]
     text_columns: tuple[str, ...]
+    integer_columns: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:

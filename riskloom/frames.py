@@ -22,7 +22,7 @@ from riskloom.workspace import materialize_counted, rows_per_task
 
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 10
 
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
@@ -30,6 +30,16 @@ def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    The optimizer copies a plain derived column into the filters and lambdas that read it. It copies nothing out
+    of a generator, so these columns come from one that yields a single row.
+    """
+    members = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
+    return frame.selectExpr("*", f"inline(array(named_struct({members})))")
+
+
 def project(frame: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
     """Select the kept expressions followed by the named ones."""
     return frame.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in columns.items()))
@@ -69,15 +79,31 @@ def join_parameters(
     return frame.join(F.broadcast(local_table(frame.sparkSession, rows, schema)), list(keys), how)
 
 
+def _sized_for_joining(summary: DataFrame) -> DataFrame:
+    summary, n_rows = materialize_counted(summary)
+    return summary.hint("broadcast" if n_rows <= rows_per_task(summary.sparkSession) else "merge")
+
+
 def join_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a narrow per-group summary back to its rows.
 
     The summary is counted first. A small one is broadcast, so that large groups are never shuffled;
     a large one takes a shuffle join, whose skewed keys adaptive execution splits.
     """
-    summary, n_rows = materialize_counted(summary)
-    small = n_rows <= rows_per_task(frame.sparkSession)
-    return frame.join(summary.hint("broadcast" if small else "merge"), list(keys), how)
+    return frame.join(_sized_for_joining(summary), list(keys), how)
+
+
+def in_lanes(rows: DataFrame, shared: DataFrame, keys: Sequence[str], identifier: str) -> tuple[DataFrame, DataFrame]:
+    """Salt both sides of a cogroup with a `lane`, so that no task gets a whole large group.
+
+    The rows of such a group are dealt over as many lanes as they need, and its shared rows are copied into each.
+    """
+    needed = f"int(ceil(count(*) / {rows_per_task(rows.sparkSession)}))"
+    crowded = _sized_for_joining(aggregate(rows, keys, lanes=needed).where("lanes > 1"))
+    dealt = derive(rows.join(crowded, list(keys), "left"), lane=f"pmod(hash({identifier}), coalesce(lanes, 1))")
+    copied = derive(shared.join(crowded, list(keys), "left"), lane="explode(sequence(0, coalesce(lanes, 1) - 1))")
+    # The sides may come from one frame; naming the columns afresh keeps them apart in the plan.
+    return dealt.toDF(*dealt.columns).drop("lanes"), copied.toDF(*copied.columns).drop("lanes")
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

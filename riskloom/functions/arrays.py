@@ -32,7 +32,7 @@ def median_of(ascending: str) -> str:
     return f"(get({ascending}, int(({size} - 1) / 2)) + get({ascending}, int({size} / 2))) / 2"
 
 
-def strongest_positions(values: str, count: int) -> str:
+def strongest_positions(values: str, count: int | str) -> str:
     """Zero-based positions of the largest absolute values, largest first and ties in array order."""
     keyed = f"transform({values}, (item, place) -> named_struct('weakness', -abs(item), 'place', place))"
     return f"slice(sort_array({keyed}), 1, {count}).place"

@@ -23,6 +23,7 @@ _NEXT_CELL = literal(rf"\G({_CELL_START}[^,]*+),")
 _QUOTED_CELL = literal(rf'(?s)\A"({_QUOTED_CONTENT})"(.*)')
 _LINE_BREAK = literal(r"\r?\n")
 _NEEDS_QUOTES = literal(r'[",\r\n]')
+_PLAIN_NUMBER = literal(r"\A[0-9]{1,300}+\.?+[0-9]*+\z")
 
 
 def without_byte_order_mark(document: str) -> str:
@@ -56,8 +57,8 @@ def value(cell: str) -> str:
 
 
 def is_bad_number(cell: str) -> str:
-    """Whether the cell is neither absent, missing nor a number."""
-    return f"({value(cell)} IS NOT NULL AND {number(cell)} IS NULL)"
+    """Whether the cell is neither absent, missing nor a number. Nearly all cells are settled by the first test."""
+    return f"({cell} NOT RLIKE {_PLAIN_NUMBER} AND {value(cell)} IS NOT NULL AND {number(cell)} IS NULL)"
 
 
 def written_cell(text: str) -> str:

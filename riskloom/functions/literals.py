@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -36,15 +37,23 @@ def array(items: Iterable[str], element_type: str | None = None) -> str:
     return f"CAST({sql} AS array<{element_type}>)" if element_type else sql
 
 
+def parsed_constant(document: str, data_type: str) -> str:
+    """The value that a JSON document describes. Spark folds it into one object before any row is read."""
+    return f"from_json({literal(document)}, {literal(data_type)}, map('mode', 'FAILFAST'))"
+
+
+def constant(value: Any, data_type: str) -> str:
+    """A constant array, map or struct. As one piece of text it is analysed far quicker than as literals."""
+    return parsed_constant(json.dumps(value, default=lambda numbers: numbers.tolist()), data_type)
+
+
 def doubles(values: Iterable[float]) -> str:
-    """A long constant array of numbers. As one piece of text it is analysed far quicker than as literals."""
-    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"
+    return constant(list(values), "array<double>")
 
 
 def lookup(key: str, table: Mapping[str, Any], value_type: str) -> str:
-    """The constant that a small table holds for the key, or null. Spark folds the table into one object."""
-    entries = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in table.items())
-    return f"try_element_at(CAST(map({entries}) AS map<string, {value_type}>), {key})"
+    """The constant that a small table of settings or fitted values holds for the key, or null."""
+    return f"try_element_at({constant(dict(table), f'map<string, {value_type}>')}, {key})"
 
 
 def switch(key: str, branches: Mapping[str, str]) -> str:

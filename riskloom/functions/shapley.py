@@ -9,7 +9,7 @@ that add up exactly to the patient's probability less the background's.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,15 +58,40 @@ class PermutationExplainer:
         return _once_per_patient(self._walk, features, len(self.orders))
 
     def _walk(self, patients: np.ndarray) -> np.ndarray:
+        every_walk = np.arange(len(self.orders))
+        gains, worth = np.empty((*self.orders.shape, len(patients))), self.predict(self.starts)[:, np.newaxis]
+        for switched, new_worth in zip(self.orders.T, self._worths(patients)):
+            gains[every_walk, switched], worth = new_worth - worth, new_worth
+        return gains.sum(axis=0).T / len(self.orders)
+
+    def _worths(self, patients: np.ndarray) -> Iterator[np.ndarray]:
+        """After each step, the probability of every walk to every patient."""
         n_walks, width = self.orders.shape
-        every_walk = np.arange(n_walks)
         mixed = np.repeat(self.starts.T[:, :, np.newaxis], len(patients), axis=2)
-        gains, worth = np.empty(mixed.shape), self.predict(self.starts)[:, np.newaxis]
         for switched in self.orders.T:
-            mixed[switched, every_walk] = patients.T[switched]
-            new_worth = self.predict(mixed.reshape(width, -1).T).reshape(n_walks, -1)
-            gains[switched, every_walk], worth = new_worth - worth, new_worth
-        return gains.cumsum(axis=1)[:, -1].T / n_walks
+            mixed[switched, np.arange(n_walks)] = patients.T[switched]
+            yield self.predict(mixed.reshape(width, -1).T).reshape(n_walks, -1)
+
+    def knowing(self, weights: np.ndarray, intercept: float) -> PermutationExplainer:
+        """The same estimates, several times quicker, if the model is a logistic one with these coefficients."""
+        return _LogisticWalks(self.predict, self.starts, self.orders, weights, intercept)
+
+
+@dataclass(frozen=True)
+class _LogisticWalks(PermutationExplainer):
+    """A step changes one term of the log-odds, so the mixed rows need not be built."""
+
+    weights: np.ndarray
+    intercept: float
+
+    def _worths(self, patients: np.ndarray) -> Iterator[np.ndarray]:
+        own_terms, start_terms = np.ascontiguousarray((patients * self.weights).T), self.starts * self.weights
+        against = -(start_terms.sum(axis=1, keepdims=True) + self.intercept)
+        for switched, replaced in zip(self.orders.T, np.take_along_axis(start_terms, self.orders, axis=1).T):
+            against = against + (replaced[:, np.newaxis] - own_terms[switched])
+            with np.errstate(over="ignore"):
+                worth = 1 / (1 + np.exp(against))
+            yield worth
 
 
 @dataclass(frozen=True)

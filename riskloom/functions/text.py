@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import literal
+from riskloom.functions.literals import literal, one_of
 
 # An ASCII decimal with optional sign, fraction, exponent and spaces around it. A plain cast would also
 # take 'Infinity', '0x1p3' and '12d'.
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
+# Among texts of these characters and of this length, a plain cast takes just the finite numbers.
+_PLAIN_DIGITS = r"\A[-0-9.]{0,300}+\z"
+
 # Every character with the Unicode property White_Space.
 _WHITE_SPACE_CODES = (
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
@@ -30,13 +37,25 @@ def number(text: str) -> str:
     return f"if({text} RLIKE {literal(NUMBER_PATTERN)}, {finite(f'try_cast({text} AS double)')}, NULL)"
 
 
-def category_key(text: str) -> str:
-    """A key under which categories match as numbers if they are numbers (3 and 3.0), else as text."""
-    return f"coalesce(string({number(text)}), {text})"
+def numbers(texts: str) -> str:
+    """`number` for each element of an array column. The usual, plainly written row takes one check and one cast."""
+    return f"""if(
+        array_join({texts}, '') RLIKE {literal(_PLAIN_DIGITS)},
+        try_cast({texts} AS array<double>),
+        transform({texts}, text -> {number("text")}))"""
+
 
+def read_number(text: str | None) -> float | None:
+    """`number` for a setting held in Python."""
+    if text is None or not re.match(NUMBER_PATTERN.replace(r"\z", r"\Z"), text):
+        return None
+    return float(text) + 0.0 if math.isfinite(float(text)) else None
 
-def strip(text: str) -> str:
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
+def strip(text: str, usual: Iterable[str | None] = ()) -> str:
+    """The text without white space at its ends. Naming its usual values spares them the costly search."""
+    is_bare = one_of(text, [value for value in usual if value and value == value.strip(WHITE_SPACE)])
+    return f"if({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def whole_percent(share: str) -> str:
@@ -57,6 +76,12 @@ def tenth_percent(share: str) -> str:
     return f"concat(try_cast(rint({tenths} + {nudge}) AS int) * 0.1, '%')"
 
 
+def three_digits(value: str) -> str:
+    """A number as text with three significant digits and no trailing zeros, like '2.5' or '7.8e+03'."""
+    trailing_zeros = literal(r"(?:(\.[0-9]*[1-9])|\.)0+(?=e|$)")
+    return f"regexp_replace(format_string('%.3g', {value}), {trailing_zeros}, '$1')"
+
+
 def plain_decimal(value: float) -> str:
     """The shortest decimal without an exponent that reads back as the value, such as '3' or '1.01'."""
     return np.format_float_positional(value + 0.0, trim="-")

@@ -6,7 +6,7 @@ every cohort, fold and model at once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -100,8 +100,8 @@ def _larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.concat_batches(held)
 
 
-class KeyedSums:
-    """Repeated passes over a stored frame, each adding up one fixed-size array per key.
+class KeyedPasses:
+    """Repeated passes over a stored frame, each reducing it to one fixed-size array per key.
 
     This is how iterative fits see the data: tasks reduce their own rows to sufficient statistics, and only
     those leave the task. Rows are never shuffled, so a dominant key costs nothing extra.
@@ -113,23 +113,32 @@ class KeyedSums:
 
     def add_up(self, summarise: Callable[..., np.ndarray]) -> dict[str, np.ndarray]:
         """Sum `summarise(key, *columns)` over batches of each key's rows, and return the sums flattened."""
-
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[str, np.ndarray] = {}
-            for batch in _larger_batches(batches):
-                for name, rows in positions_by_key(batch.column(0)):
-                    columns = [to_numpy(column.take(rows)) for column in batch.columns[1:]]
-                    sums[name] = sums.get(name, 0.0) + summarise(name, *columns).ravel()
-            for name, values in sums.items():
-                yield pa.record_batch({"key": [name], "sums": to_arrow(values[np.newaxis])})
-
-        partials = self._rows.mapInArrow(sum_partition, "key string, sums array<double>")
+        return self._reduce(summarise, np.add, "sum")
+
+    def take_least(self, summarise: Callable[..., np.ndarray]) -> dict[str, np.ndarray]:
+        """Like `add_up`, but keep the smallest value of each entry."""
+        return self._reduce(summarise, np.minimum, "min")
+
+    def _reduce(self, summarise: Callable[..., np.ndarray], merge: np.ufunc, sql_merge: str) -> dict[str, np.ndarray]:
+        def merged(parts: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
+            totals: dict[str, np.ndarray] = {}
+            for name, part in parts:
+                totals[name] = merge(totals[name], part) if name in totals else part
+            return totals
+
+        def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (
+                (name, summarise(name, *(to_numpy(column.take(rows)) for column in batch.columns[1:])))
+                for batch in _larger_batches(batches)
+                for name, rows in positions_by_key(batch.column(0))
+            )
+            for name, total in merged(parts).items():
+                yield pa.record_batch({"key": [name], "entries": to_arrow(total.astype(float).reshape(1, -1))})
+
+        partials = self._rows.mapInArrow(reduce_partition, "key string, entries array<double>")
         if not self._direct:
-            cells = partials.selectExpr("key", "posexplode(sums) AS (place, part)")
-            cells = aggregate(cells, ["key", "place"], total="sum(part)")
-            partials = aggregate(cells, ["key"], sums="sort_array(collect_list(struct(place, total))).total")
+            cells = partials.selectExpr("key", "posexplode(entries) AS (place, part)")
+            cells = aggregate(cells, ["key", "place"], total=f"{sql_merge}(part)")
+            partials = aggregate(cells, ["key"], entries="sort_array(collect_list(struct(place, total))).total")
         table = partials.toArrow()
-        totals: dict[str, np.ndarray] = {}
-        for name, sums in zip(table["key"].to_pylist(), table["sums"]):
-            totals[name] = totals.get(name, 0.0) + sums.values.to_numpy()
-        return totals
+        return merged(zip(table["key"].to_pylist(), (entries.values.to_numpy() for entries in table["entries"])))

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from riskloom.functions.vectors import KeyedSums, repeatable_product
+from riskloom.functions.vectors import KeyedPasses, repeatable_product
 from riskloom.models.base import ConstantModel, FitRequest, Model, fold_column, sigmoid
 from riskloom.models.newton import Problem, solve
 from riskloom.operators.designs import Design
@@ -88,9 +88,9 @@ def _scaled_problem(request: FitRequest, products: np.ndarray) -> Problem:
     return Problem(request.trial, request.held_out, basis, penalty, metric, start)
 
 
-def _pose(design: Design, requests: Sequence[FitRequest]) -> tuple[KeyedSums, list[Problem | ConstantModel]]:
+def _pose(design: Design, requests: Sequence[FitRequest]) -> tuple[KeyedPasses, list[Problem | ConstantModel]]:
     """One pass that gives every request its scaling, or shows that it has fewer than two classes."""
-    rows = KeyedSums(design.train_rows, "trial", ["features", "target", fold_column(design)])
+    rows = KeyedPasses(design.train_rows, "trial", ["features", "target", fold_column(design)])
     totals = rows.add_up(_fold_products)
     posed = []
     for request in requests:

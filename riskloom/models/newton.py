@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from riskloom.functions.vectors import KeyedSums
+from riskloom.functions.vectors import KeyedPasses
 
 MAX_PASSES = 100
 ROWS_AT_ONCE = 2_048
@@ -88,7 +88,7 @@ def _sums_at(
     return summarise
 
 
-def solve(rows: KeyedSums, problems: Iterable[Problem], loss: Loss, expand: Expansion = with_intercept) -> None:
+def solve(rows: KeyedPasses, problems: Iterable[Problem], loss: Loss, expand: Expansion = with_intercept) -> None:
     """Move every problem to its minimum. `rows` yields features, target and fold by trial."""
     unsolved = list(problems)
     for _ in range(MAX_PASSES):

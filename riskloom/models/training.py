@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from riskloom.frames import aggregate, project
-from riskloom.functions.vectors import apply_by_key
 from riskloom.models.base import FitRequest, Learner, Model
 from riskloom.models.in_context import InContext
 from riskloom.models.linear import Logistic, SupportVectors
+from riskloom.models.scoring import with_probabilities, with_probability
 from riskloom.models.trees import UNLIMITED_DEPTH, Boosting, Forest
 from riskloom.operators.designs import Design, Trial
 from riskloom.operators.metrics import ROC_AREA, score_curve
@@ -57,10 +56,6 @@ def fit_models(design: Design, requests: Iterable[FitRequest]) -> dict[FitReques
     }
 
 
-def _side_by_side(models: Sequence[Model], features: np.ndarray) -> np.ndarray:
-    return np.column_stack([model.predict(features) for model in models])
-
-
 @dataclass(frozen=True)
 class TrainedModels:
     """By trial: the chosen learner, its fit on all train rows and, if cross-fitted, its fit without each fold.
@@ -75,20 +70,16 @@ class TrainedModels:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each row's `probability` under the model of all train rows."""
-        predictors = {name: model.predict for name, model in self.full.items()}
-        return rows.withColumn("probability", apply_by_key(predictors, "trial"))
+        return with_probability(rows, "trial", self.full)
 
     def score_unseen(self, rows: DataFrame) -> DataFrame:
         """Add a `probability` from a model that never saw the row: for train rows, that without their fold."""
-        predictors = {name: model.predict for name, model in self.full.items()}
-        for name, models in self.by_fold.items():
-            predictors |= {f"{name}#{fold}": model.predict for fold, model in enumerate(models)}
-        return rows.withColumn("probability", apply_by_key(predictors, _FOLD_KEY))
+        folded = {f"{name}#{fold}": model for name, own in self.by_fold.items() for fold, model in enumerate(own)}
+        return with_probability(rows, _FOLD_KEY, self.full | folded)
 
     def score_by_fold_models(self, rows: DataFrame) -> DataFrame:
         """Add `fold_probabilities`, one from each fold's model."""
-        predictors = {name: partial(_side_by_side, models) for name, models in self.by_fold.items()}
-        return rows.withColumn("fold_probabilities", apply_by_key(predictors, "trial", returns="array<double>"))
+        return with_probabilities(rows, "trial", self.by_fold, "fold_probabilities")
 
 
 def _fold_requests(trials: Iterable[Trial], grid: Grid) -> list[FitRequest]:
@@ -104,8 +95,7 @@ def _mean_areas(design: Design, grid: Grid, models: Mapping[FitRequest, Model])
     rivals = defaultdict(list)
     for request in _fold_requests(design.trials, grid):
         rivals[f"{request.trial}#{request.held_out}"].append(models[request])
-    predictors = {key: partial(_side_by_side, own) for key, own in rivals.items()}
-    scored = design.train_rows.withColumn("candidates", apply_by_key(predictors, _FOLD_KEY, returns="array<double>"))
+    scored = with_probabilities(design.train_rows, _FOLD_KEY, rivals, "candidates")
     cases = project(scored, "trial", "fold", "target", "posexplode_outer(candidates) AS (setting, probability)")
     folds = ["trial", "setting", "fold"]
     areas = defaultdict(list)

@@ -10,6 +10,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
@@ -23,12 +24,10 @@ from riskloom.functions.vectors import in_blocks
 from riskloom.models.base import ConstantModel, FitRequest, Model, fold_column, sigmoid
 from riskloom.operators.designs import Design
 from riskloom.settings import SEED
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, rows_per_task
 
 # The deepest tree that Spark ML can grow.
 UNLIMITED_DEPTH = 30
-# Trees take hundreds of short passes, in which smaller partitions would cost more to schedule than to scan.
-MIN_PARTITION_ROWS = 10_000
 
 _DESCRIBED_NODE = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -92,6 +91,15 @@ class ForestModel:
         return np.clip(self.trees.total(features) / len(self.trees.roots), 0, 1)
 
 
+def _examples(rows: DataFrame, n_rows: int, min_partition_rows: int) -> DataFrame:
+    """The rows as Spark ML takes them. It draws at random by partition and position, so both are fixed by record."""
+    spark = rows.sparkSession
+    enough = max(spark.sparkContext.defaultParallelism, n_rows // rows_per_task(spark))
+    dealt = rows.repartition(max(1, min(enough, n_rows // min_partition_rows)), "record_id")
+    ordered = dealt.sortWithinPartitions("record_id")
+    return materialize(ordered.select(array_to_vector(rows.features).alias("features"), rows.target.alias("label")))
+
+
 def _fit_each(design: Design, requests: Sequence[FitRequest]) -> list[Model]:
     """Run one distributed Spark ML fit per request, several at a time."""
     rows = derive(design.train_rows, fold=fold_column(design))
@@ -103,8 +111,7 @@ def _fit_each(design: Design, requests: Sequence[FitRequest]) -> list[Model]:
         if constant := ConstantModel.for_counts(n_rows, sum(row.n_positive for row in folds)):
             return constant
         own = rows.where(f"trial = {literal(request.trial)} AND NOT fold <=> {literal(request.held_out)}")
-        examples = own.select(array_to_vector(own.features).alias("features"), own.target.alias("label"))
-        return request.learner.fit(materialize(examples.coalesce(max(1, n_rows // MIN_PARTITION_ROWS))))
+        return request.learner.fit(_examples(own, n_rows, request.learner.min_partition_rows))
 
     return concurrently(rows.sparkSession, [partial(fit, request) for request in requests])
 
@@ -118,6 +125,8 @@ class Boosting:
     rate: float = 0.05
     seed: int = SEED
 
+    # Boosting takes hundreds of short passes, in which smaller partitions cost more to schedule than to scan.
+    min_partition_rows: ClassVar[int] = 20_000
     fit_all = staticmethod(_fit_each)
 
     def fit(self, examples: DataFrame) -> Model:
@@ -134,6 +143,7 @@ class Forest:
     min_leaf: int = 3
     seed: int = SEED
 
+    min_partition_rows: ClassVar[int] = 5_000
     fit_all = staticmethod(_fit_each)
 
     def fit(self, examples: DataFrame) -> Model:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskloom.functions.vectors import KeyedSums, apply_by_key, in_blocks, repeatable_product
+from riskloom.functions.vectors import KeyedPasses, apply_by_key, in_blocks, repeatable_product
 from riskloom.operators.designs import Design
 from riskloom.operators.scaling import fit_scaling
 
@@ -78,7 +78,7 @@ def fit_scatter(design: Design) -> dict[str, Scatter]:
         offsets = features - means[trial]
         return np.append(offsets.T @ offsets, np.square(np.square(offsets).sum(axis=1)).sum())
 
-    totals = KeyedSums(design.train_rows, "trial", ["features"]).add_up(centred_sums)
+    totals = KeyedPasses(design.train_rows, "trial", ["features"]).add_up(centred_sums)
     scatters = {}
     for trial in design.trials:
         moments, center = totals[trial.name] / trial.n_train, means[trial.name]

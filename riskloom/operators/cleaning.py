@@ -41,7 +41,10 @@ def by_storage(layout: Layout, value: Callable[[Field], str]) -> dict[str, str]:
 def repacked_by_storage(layouts: Iterable[Layout]) -> dict[str, str]:
     """SQL for the `numbers` and `texts` of records that are packed by kind."""
     packed = {layout.name: by_storage(layout, lambda field: layout.slot(field.name)) for layout in layouts}
-    return {name: switch("cohort", {cohort: own[name] for cohort, own in packed.items()}) for name in ("numbers", "texts")}
+    return {
+        column: switch("cohort", {cohort: own[column] for cohort, own in packed.items()})
+        for column in ("numbers", "texts")
+    }
 
 
 @dataclass(frozen=True)
@@ -59,12 +62,16 @@ class CleanCohorts:
 
 def tidy_value(layout: Layout, column: str) -> str:
     """SQL for a raw column with text stripped, and with NaN and infinities as null."""
-    return strip(quoted(column)) if column in layout.text_columns else finite(quoted(column))
+    if column in layout.text_columns:
+        declared = [choice.raw_value for field in layout.fields if field.name == column for choice in field.choices]
+        return strip(quoted(column), declared)
+    return f"double({quoted(column)})" if column in layout.integer_columns else finite(quoted(column))
 
 
 def _measured_value(layout: Layout, field: Field) -> str:
     value = tidy_value(layout, field.name)
-    return f"if({quoted(field.name)} = 0, NULL, {value})" if field.zero_is_missing else value
+    is_marked = field.zero_is_missing and field.name not in layout.text_columns
+    return f"if({quoted(field.name)} = 0, NULL, {value})" if is_marked else value
 
 
 def _distinct_patients(raws: Sequence[RawCohort], packing: Packing, **figures: str) -> DataFrame:

@@ -9,12 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, derive, join_summary, project, union
+from riskloom.frames import aggregate, derive, in_lanes, join_summary, project, union
 from riskloom.functions.literals import literal
 from riskloom.functions.vectors import to_numpy
-from riskloom.operators.ranking import count_below, nth_smallest, ranked_values
+from riskloom.operators.ranking import count_below, nth_smallest, ranked_around
 from riskloom.settings import CONFORMAL_ALPHA
-from riskloom.workspace import materialize, rows_per_task
+from riskloom.workspace import materialize
 
 RESIDUAL = "abs(target - probability)"
 
@@ -29,7 +29,7 @@ def conformal_rank(count: str, alpha: str) -> str:
 
 def half_widths(calibration: DataFrame, groups: Sequence[str], alpha: float = CONFORMAL_ALPHA) -> DataFrame:
     """Each group's band `half_width`: an exact order statistic of its absolute out-of-fold errors."""
-    ranked = ranked_values(calibration, groups, RESIDUAL)
+    ranked = ranked_around(calibration, groups, RESIDUAL, 1 - alpha)
     return aggregate(ranked, groups, half_width=nth_smallest(conformal_rank("copies_total", literal(alpha))))
 
 
@@ -91,12 +91,10 @@ def _with_estimated_ends(cases: DataFrame, residuals: DataFrame, groups: Sequenc
         return pa.table({name: tested[name] for name in kept} | ends)
 
     kept = cases.columns
-    lanes = max(1, math.ceil(cases.count() / rows_per_task(cases.sparkSession)))
     steps = derive(residuals, step=f"int(rint(least(residual, 1D) * {GRID_STEPS}))")
     bins = aggregate(steps, [*groups, "fold", "step"], size="count(*)")
     histograms = aggregate(bins, groups, bins="collect_list((fold, step, size))")
-    histograms = derive(histograms.toDF(*histograms.columns), lane=f"explode(sequence(0, {lanes - 1}))")
-    dealt = derive(cases, lane=f"pmod(hash(case_id), {lanes})")
+    dealt, histograms = in_lanes(cases, histograms, groups, "case_id")
     paired = dealt.groupBy(*groups, "lane").cogroup(histograms.groupBy(*groups, "lane"))
     schema = f"{cases.schema.toNullable().toDDL()}, low_end double, high_end double, n_calibration bigint"
     return paired.applyInArrow(estimate, schema)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 
 from riskloom.cohorts import Cohort, Field, Registry
@@ -70,18 +68,13 @@ def check_headerless_lines(source_lines: DataFrame, cohort: str, n_fields: int)
     return _checked(lines, status, f"written[{n_fields}]", "line_text")
 
 
-def _is_recorded_as_number(field: Field) -> bool:
-    codes = [choice.raw_value or "" for choice in field.choices]
-    return field.is_numeric or (bool(codes) and all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", code) for code in codes))
-
-
 def typed_records(checked: DataFrame, cohort: Cohort, fields: tuple[Field, ...]) -> DataFrame:
     """One cohort's good lines as a raw table with named columns. Nothing is cleaned yet."""
     columns = {
-        field.name: number(f"cells[{place}]") if _is_recorded_as_number(field) else f"cells[{place}]"
+        field.name: number(f"cells[{place}]") if field.holds_numbers else f"cells[{place}]"
         for place, field in enumerate(fields)
     }
-    is_text = cohort.diagnosis_type == "string"
-    columns[cohort.diagnosis] = "diagnosis" if is_text else f"try_cast({number('diagnosis')} AS {cohort.diagnosis_type})"
+    diagnosis = "diagnosis" if cohort.diagnosis_type == "string" else number("diagnosis")
+    columns[cohort.diagnosis] = f"try_cast({diagnosis} AS {cohort.diagnosis_type})"
     good = checked.where(f"status = 'ok' AND cohort = {literal(cohort.name)}")
     return project(good, f"{_RECORD_ID} AS record_id", "delivery_id", "line_no", **columns)

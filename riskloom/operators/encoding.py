@@ -1,23 +1,29 @@
 """A fitted preparation, and how it turns patient values into model features.
 
 Training and serving share this one encoder, so a served patient is encoded exactly like a training row.
-It is a projection after a broadcast join: it shuffles nothing and works on streams too.
+It is a plain projection with the rules as constants: it shuffles nothing and works on streams too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from riskloom.frames import derive, local_table, project
-from riskloom.functions.arrays import value_for
+from riskloom.frames import derive, project
+from riskloom.functions import categories
 from riskloom.functions.derived import derived_feature
 from riskloom.functions.literals import array, lookup, switch
-from riskloom.functions.text import category_key, number
+from riskloom.functions.text import numbers, read_number
 
 KINDS = ("numeric", "derived", "categorical")
+INPUT_KINDS = ("numeric", "categorical")
+
+_CLIPPING_TYPE = "array<struct<fill double, low double, high double>>"
+_CODING_TYPE = f"array<struct<fill double, categories {categories.INDEX_TYPE}>>"
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,18 @@ class FeatureRule:
     categories: tuple[str, ...] = ()
     match_numbers: bool = True
 
+    def clipping(self) -> dict[str, float | None]:
+        """A numeric rule's bounds, and its fill value clipped to them."""
+        low = -math.inf if self.lower_bound is None else self.lower_bound
+        high = math.inf if self.upper_bound is None else self.upper_bound
+        fill = read_number(self.fill)
+        return {"fill": None if fill is None else min(max(fill, low), high), "low": low, "high": high}
+
+    def coding(self, keeps_gaps: bool) -> dict[str, Any]:
+        """A categorical rule's index of categories, and the code of its fill value."""
+        index = categories.Index.of(self.categories, self.match_numbers)
+        return {"fill": None if self.fill is None and keeps_gaps else index.find(self.fill), "categories": vars(index)}
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -69,93 +87,63 @@ class Preparation:
         return [by_kind.index(rule) for rule in self.rules]
 
 
-_RULE_TYPE = "struct<fill string, low double, high double, categories array<string>, match_numbers boolean>"
-
-
-def _clip(value: str, rule: str) -> str:
-    return f"if({value} IS NULL, NULL, least(greatest({value}, {rule}.low), {rule}.high))"
-
-
-def _rule_table(rows: DataFrame, key: str, preparations: Mapping[str, Preparation], formulas: list[str]) -> DataFrame:
-    """One row per preparation, with fill values already encoded and categories in their matching form."""
-
-    def entries(preparation: Preparation, kind: str) -> list[tuple]:
-        return [
-            (rule.fill, rule.lower_bound, rule.upper_bound, rule.categories, rule.match_numbers)
-            for rule in preparation.of_kind(kind)
-        ]
-
-    def matching(text: str) -> str:
-        return f"if(rule.match_numbers, {category_key(text)}, {text})"
-
-    table = local_table(
-        rows.sparkSession,
-        [
-            (
-                name,
-                entries(preparation, "numeric"),
-                entries(preparation, "categorical"),
-                preparation.keeps_gaps,
-                str(formulas.index(preparation.derived_features())),
-                preparation.arrangement(),
-            )
-            for name, preparation in preparations.items()
-        ],
-        f"""{key} string, numeric_rules array<{_RULE_TYPE}>, category_rules array<{_RULE_TYPE}>,
-            keeps_gaps boolean, formula_set string, arrangement array<int>""",
-    )
-    keys = f"transform(rule.categories, category -> {matching('category')})"
-    fill_code = f"coalesce(array_position({keys}, {matching('rule.fill')}) - 1D, if(keeps_gaps, NULL, -1D))"
-    return project(
-        table,
-        key,
-        "formula_set",
-        "arrangement",
-        lows="numeric_rules.low",
-        highs="numeric_rules.high",
-        fill_values=f"transform(numeric_rules, rule -> {_clip(number('rule.fill'), 'rule')})",
-        category_keys=f"transform(category_rules, rule -> {keys})",
-        fill_codes=f"transform(category_rules, rule -> {fill_code})",
-    )
-
-
 def encode(rows: DataFrame, key: str, preparations: Mapping[str, Preparation], into: str = "features") -> DataFrame:
-    """Add the features of each row's `measurements` and `choices` under the preparation that its key names.
-
-    Rows whose key has no preparation are left out.
-    """
-    formulas = sorted({preparation.derived_features() for preparation in preparations.values()})
-    rules = _rule_table(rows, key, preparations, formulas)
+    """Add the features of each row's `measurements` and `choices` under the preparation that its key names."""
+    clippings = {name: [rule.clipping() for rule in fit.of_kind("numeric")] for name, fit in preparations.items()}
+    codings = {
+        name: [rule.coding(fit.keeps_gaps) for rule in fit.of_kind("categorical")] for name, fit in preparations.items()
+    }
+    # The trials of a cohort share their formulas, so the plan does not grow with the number of trials.
+    formulas = sorted({fit.derived_features() for fit in preparations.values()})
+    formula_sets = {name: str(formulas.index(fit.derived_features())) for name, fit in preparations.items()}
     encoded = derive(
-        rows.join(rules.hint("broadcast"), key),
-        clipped="""transform(measurements, (value, i) ->
-            if(value IS NULL, fill_values[i], least(greatest(value, lows[i]), highs[i])))""",
-        codes="""transform(choices, (choice, i) ->
-            if(choice IS NULL, fill_codes[i], array_position(category_keys[i], choice) - 1D))""",
+        rows,
+        clipped=f"""zip_with(measurements, {lookup(key, clippings, _CLIPPING_TYPE)}, (value, rule) ->
+            if(value IS NULL, rule.fill, least(greatest(value, rule.low), rule.high)))""",
+        codes=f"""zip_with(choices, {lookup(key, codings, _CODING_TYPE)}, (choice, rule) ->
+            if(choice IS NULL, rule.fill, {categories.position("choice", "rule.categories")}))""",
+        formula_set=lookup(key, formula_sets, "string"),
     )
     derived = switch("formula_set", {str(index): sql for index, sql in enumerate(formulas)})
     features = f"concat(clipped, CAST({derived} AS array<double>), codes)"
-    arrangements = [preparation.arrangement() for preparation in preparations.values()]
-    if any(arrangement != sorted(arrangement) for arrangement in arrangements):
-        features = f"transform(arrangement, place -> {features}[place])"
+    arrangements = {name: fit.arrangement() for name, fit in preparations.items()}
+    if any(arrangement != sorted(arrangement) for arrangement in arrangements.values()):
+        features = f"transform({lookup(key, arrangements, 'array<int>')}, place -> {features}[place])"
     return project(encoded, *rows.columns, **{into: features})
 
 
-def encode_inputs(rows: DataFrame, preparations: Mapping[str, Preparation]) -> DataFrame:
-    """Encode patients given as text, in the parallel arrays `input_names` and `input_values`, by `cohort`.
+def input_places(names: str, preparations: Mapping[str, Preparation]) -> dict[str, str]:
+    """SQL for `numeric_places` and `categorical_places`: where the inputs of a `cohort`'s features lie among names.
 
-    The first value of a name counts, and names that no feature asks for are ignored. Nothing is cleaned;
-    a measurement that is no number counts as missing.
+    The first occurrence of a name counts, and an absent one has the place -1.
     """
 
-    def values_of(kind: str, read: str) -> str:
-        names = {cohort: [rule.name for rule in fit.of_kind(kind)] for cohort, fit in preparations.items()}
-        given = value_for("name", "input_names", "input_values")
-        return f"transform(transform({lookup('cohort', names, 'array<string>')}, name -> {given}), text -> {read})"
+    def places(kind: str) -> str:
+        wanted = {cohort: [rule.name for rule in fit.of_kind(kind)] for cohort, fit in preparations.items()}
+        return f"transform({lookup('cohort', wanted, 'array<string>')}, name -> int(array_position({names}, name)) - 1)"
+
+    return {f"{kind}_places": places(kind) for kind in INPUT_KINDS}
 
-    values = derive(
+
+def fixed_places(names: Mapping[str, Sequence[str]], preparations: Mapping[str, Preparation], kind: str) -> str:
+    """`input_places` of one kind, where all of a cohort's rows have the same names."""
+    places = {
+        cohort: [names[cohort].index(rule.name) if rule.name in names[cohort] else -1 for rule in fit.of_kind(kind)]
+        for cohort, fit in preparations.items()
+        if cohort in names
+    }
+    return lookup("cohort", places, "array<int>")
+
+
+def encode_texts(rows: DataFrame, values: str, preparations: Mapping[str, Preparation]) -> DataFrame:
+    """Encode, by `cohort`, patients who are given as an array of texts together with their `input_places`.
+
+    Nothing is cleaned; a measurement that is no number counts as missing.
+    """
+    picked = derive(
         rows,
-        measurements=values_of("numeric", number("text")),
-        choices=values_of("categorical", category_key("text")),
+        measurements=f"transform(numeric_places, place -> get({values}, place))",
+        choices=f"transform(categorical_places, place -> get({values}, place))",
     )
-    return encode(values, "cohort", preparations).drop("measurements", "choices")
+    encoded = encode(derive(picked, measurements=numbers("measurements")), "cohort", preparations)
+    return encoded.drop("measurements", "choices", "numeric_places", "categorical_places")

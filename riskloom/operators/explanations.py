@@ -9,13 +9,15 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, derive, project
-from riskloom.functions.arrays import strongest_positions
+from riskloom.frames import aggregate, derive, derive_once, project
+from riskloom.functions.arrays import strongest_positions, sum_of
 from riskloom.functions.literals import literal, lookup
 from riskloom.functions.rates import direction
-from riskloom.functions.shapley import PermutationExplainer, rank_agreement
-from riskloom.functions.vectors import KeyedSums, apply_by_key, in_blocks
+from riskloom.functions.shapley import PermutationExplainer, RegressionExplainer, rank_agreement
+from riskloom.functions.vectors import KeyedPasses, apply_by_key, in_blocks
+from riskloom.models.base import Model
 from riskloom.models.bundle import Bundle, Bundles
+from riskloom.models.linear import LinearModel
 from riskloom.operators.ranking import quantile, ranked_values
 
 Explainer = Callable[[np.ndarray], np.ndarray]
@@ -30,8 +32,17 @@ def feature_name(bundles: Bundles) -> str:
     return _by_cohort(bundles, lambda bundle: bundle.preparation.feature_names, "array<string>") + "[place]"
 
 
+def permutation_explainer(background: np.ndarray, model: Model) -> Explainer:
+    explainer = PermutationExplainer.against(background, model.predict)
+    return explainer.knowing(model.weights, model.intercept) if isinstance(model, LinearModel) else explainer
+
+
+def regression_explainer(background: np.ndarray, model: Model) -> Explainer:
+    return RegressionExplainer.against(background, model.predict)
+
+
 def _explainer(bundle: Bundle, decimals: int | None) -> Explainer:
-    explain = PermutationExplainer.against(bundle.background, bundle.model.predict)
+    explain = permutation_explainer(bundle.background, bundle.model)
     return explain if decimals is None else lambda features: explain(np.round(features, decimals))
 
 
@@ -67,6 +78,24 @@ def top_contributors(explained: DataFrame, bundles: Bundles, count: int) -> Data
     )
 
 
+def waterfall_steps(explained: DataFrame, bundles: Bundles, bars: int) -> DataFrame:
+    """Turn each row into the bars that lead from its `base_value` to its probability, strongest first.
+
+    If there are more features than bars, the last bar has no `feature` and stands for all the weaker ones.
+    """
+    ranked = derive(explained, places=strongest_positions("contributions", "size(contributions)"))
+    ranked = derive_once(ranked, ordered="transform(places, place -> contributions[place])")
+    steps = derive(ranked, bar_no=f"explode(sequence(1, least(size(ordered), {bars})))")
+    steps = derive(steps, place="places[bar_no - 1]", n_features=f"if(bar_no < {bars}, 1, size(ordered) - bar_no + 1)")
+    return derive(
+        steps,
+        feature=f"if(n_features = 1, {feature_name(bundles)}, NULL)",
+        feature_value="if(n_features = 1, features[place], NULL)",
+        start_value=f"base_value + {sum_of('slice(ordered, 1, bar_no - 1)')}",
+        end_value=f"base_value + {sum_of('slice(ordered, 1, bar_no - 1 + n_features)')}",
+    )
+
+
 def _each_contribution(explained: DataFrame) -> DataFrame:
     return explained.selectExpr("cohort", "posexplode_outer(contributions) AS (place, value)")
 
@@ -120,7 +149,7 @@ def baseline_agreement(stored: DataFrame, bundles: Bundles) -> DataFrame:
 
     One is against the bundle's background, the other against the mean of all the cohort's rows.
     """
-    sums = KeyedSums(stored, "cohort", ["features"]).add_up(lambda _, rows: np.append(len(rows), rows.sum(axis=0)))
+    sums = KeyedPasses(stored, "cohort", ["features"]).add_up(lambda _, rows: np.append(len(rows), rows.sum(axis=0)))
     comparers = {}
     for cohort, totals in sums.items():
         baselines = [bundles[cohort].background.mean(axis=0), totals[1:] / totals[0]]

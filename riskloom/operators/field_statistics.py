@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -67,18 +68,21 @@ def _measurement_values(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("trial", "posexplode_outer(measurements) AS (place, value)").where("place IS NOT NULL")
 
 
-def _numeric_statistics(rows: DataFrame) -> dict[tuple[str, int], NumericStatistics]:
-    median, mean = quantile(0.5), weighted_mean()
+def _quartiles(fill: str) -> str:
+    if fill == "none":
+        return f"array({quantile(0.25)}, {quantile(0.75)})"
+    value = {"median": quantile(0.5), "mean": weighted_mean()}[fill]
+    return f"array({_filled_quantile(0.25, value)}, {_filled_quantile(0.75, value)})"
+
+
+def _numeric_statistics(rows: DataFrame, fills: Collection[str]) -> dict[tuple[str, int], NumericStatistics]:
     summary = aggregate(
         ranked_values(_measurement_values(rows), ["trial", "place"]),
         ["trial", "place"],
         n_missing="sum(gaps)",
-        median=median,
-        mean=mean,
-        quartiles=f"""map(
-            'none', array({quantile(0.25)}, {quantile(0.75)}),
-            'median', array({_filled_quantile(0.25, median)}, {_filled_quantile(0.75, median)}),
-            'mean', array({_filled_quantile(0.25, mean)}, {_filled_quantile(0.75, mean)}))""",
+        median=quantile(0.5),
+        mean=weighted_mean(),
+        quartiles=f"map({', '.join(f'{literal(fill)}, {_quartiles(fill)}' for fill in fills)})",
     )
     return {(row.trial, row.place): NumericStatistics(*row[2:]) for row in summary.collect()}
 
@@ -92,9 +96,9 @@ def _category_counts(rows: DataFrame) -> dict[tuple[str, int], dict[str | None,
     return dict(counts)
 
 
-def field_statistics(rows: DataFrame) -> FieldStatistics:
+def field_statistics(rows: DataFrame, fills: Collection[str] = ("median",)) -> FieldStatistics:
     """Exact statistics of every field in every trial of the rows. Only value counts are shuffled."""
-    actions = [lambda: _numeric_statistics(rows), lambda: _category_counts(rows)]
+    actions = [lambda: _numeric_statistics(rows, fills), lambda: _category_counts(rows)]
     return FieldStatistics(*concurrently(rows.sparkSession, actions))
 
 

@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
+import sys
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from riskloom.cohorts import Field, Registry
-from riskloom.frames import derive, join_parameters, project
+from riskloom.frames import derive, derive_once, project
 from riskloom.functions.arrays import value_for
-from riskloom.functions.literals import one_of
-from riskloom.functions.text import number
+from riskloom.functions.literals import literal, lookup, one_of, switch
+from riskloom.functions.text import NUMBER_PATTERN
 from riskloom.models.bundle import Bundles, preparations
-from riskloom.operators.encoding import encode_inputs
+from riskloom.operators.encoding import INPUT_KINDS, encode_texts, fixed_places
 from riskloom.operators.serving import assess_individually
 
-_FORM_SCHEMA = """cohort string, form array<struct<
-    name string, is_numeric boolean, low double, high double, preset string,
-    captions array<string>, raw_values array<string>>>"""
+_DECODED_TYPE = "struct<name string, is_numeric boolean, origin string, value string>"
+_FORM_TYPE = f"""array<struct<name string, is_numeric boolean, low double, high double,
+    untouched {_DECODED_TYPE}, invalid {_DECODED_TYPE}, by_caption map<string, {_DECODED_TYPE}>>>"""
+
 
+def _form_entry(field: Field) -> dict[str, Any]:
+    """A field's limits, and its decoded form for every outcome but a typed number."""
+
+    def decoded(origin: str, value: str | None) -> dict[str, Any]:
+        return {"name": field.name, "is_numeric": field.is_numeric, "origin": origin, "value": value}
 
-def _form_entry(field: Field) -> tuple:
-    captions, raw_values = [choice.caption for choice in field.choices], [choice.raw_value for choice in field.choices]
     if field.is_numeric:
         preset = None if field.default_value is None else repr(field.default_value)
     else:
-        preset = next(iter(raw_values), None)
-    return field.name, field.is_numeric, field.min_value, field.max_value, preset, captions, raw_values
+        preset = next((choice.raw_value for choice in field.choices), None)
+    captioned = [choice for choice in reversed(field.choices) if choice.caption is not None]
+    return {
+        "name": field.name,
+        "is_numeric": field.is_numeric,
+        "low": -sys.float_info.max if field.min_value is None else field.min_value,
+        "high": sys.float_info.max if field.max_value is None else field.max_value,
+        "untouched": decoded("default", preset),
+        "invalid": decoded("invalid", None),
+        "by_caption": {choice.caption: decoded("answer", choice.raw_value) for choice in captioned},
+    }
 
 
 def decode(requests: DataFrame, registry: Registry) -> DataFrame:
@@ -33,24 +49,18 @@ def decode(requests: DataFrame, registry: Registry) -> DataFrame:
     A field has a `name`, `is_numeric`, its raw `value` as text and an `origin`: the last 'answer' given,
     the form's 'default', or 'invalid' for a number out of range or a caption that is not on offer.
     """
-    forms = [(cohort, [_form_entry(field) for field in fields]) for cohort, fields in registry.items()]
-    given = derive(
-        join_parameters(requests.distinct(), ["cohort"], forms, _FORM_SCHEMA, "left"),
-        latest_first="reverse(filter(answers, entry -> entry.answer IS NOT NULL))",
-    )
-    given = derive(given, touched="latest_first.field_name", typed="latest_first.answer")
-    answers = f"if(size(touched) = size(typed), transform(form, field -> {value_for('field.name', 'touched', 'typed')}), array())"
-    in_range = f"least(greatest(try_cast(answer AS double), field.low), field.high) = {number('answer')}"
-    value = f"""CASE
-        WHEN answer IS NULL THEN field.preset
-        WHEN field.is_numeric THEN if({in_range}, answer, NULL)
-        ELSE {value_for("answer", "field.captions", "field.raw_values")}
-    END"""
-    valued = f"""zip_with(form, {answers}, (field, answer) -> named_struct(
-        'name', field.name, 'is_numeric', field.is_numeric, 'is_answered', answer IS NOT NULL, 'value', {value}))"""
-    origin = "CASE WHEN NOT field.is_answered THEN 'default' WHEN field.value IS NULL THEN 'invalid' ELSE 'answer' END"
-    fields = f"""transform({valued}, field -> named_struct(
-        'name', field.name, 'is_numeric', field.is_numeric, 'origin', {origin}, 'value', field.value))"""
+    forms = {cohort: [_form_entry(field) for field in fields] for cohort, fields in registry.items()}
+    form = lookup("cohort", forms, _FORM_TYPE)
+    given = derive(requests.distinct(), answers="reverse(filter(answers, entry -> entry.answer IS NOT NULL))")
+    given = derive_once(given, touched="answers.field_name", typed="answers.answer")
+    answers = f"transform({form}, field -> {value_for('field.name', 'touched', 'typed')})"
+    fields = f"""zip_with({form}, {answers}, (field, answer) -> CASE
+        WHEN answer IS NULL THEN field.untouched
+        WHEN NOT field.is_numeric THEN coalesce(field.by_caption[answer], field.invalid)
+        WHEN answer RLIKE {literal(NUMBER_PATTERN)} AND try_cast(answer AS double) BETWEEN field.low AND field.high
+            THEN named_struct('name', field.name, 'is_numeric', true, 'origin', 'answer', 'value', answer)
+        ELSE field.invalid
+    END)"""
     return project(given, "request_id", "site_id", "cohort", "submitted_at", fields=fields)
 
 
@@ -74,8 +84,7 @@ def screen(decoded: DataFrame, bundles: Bundles) -> DataFrame:
         WHEN NOT {one_of("cohort", bundles)} THEN 'no_model'
         WHEN array_contains(fields.origin, 'invalid') THEN 'invalid_answer'
     END"""
-    # Filters do not move below a generator. Otherwise one on the reason would decode every request again.
-    return derive(decoded, reason=f"explode(array({reason}))")
+    return derive_once(decoded, reason=reason)
 
 
 def refusals(screened: DataFrame) -> DataFrame:
@@ -86,17 +95,27 @@ def refusals(screened: DataFrame) -> DataFrame:
     )
 
 
-def encode_requests(screened: DataFrame, bundles: Bundles) -> DataFrame:
-    """The requests that can be served, with their `features`."""
-    inputs = derive(screened.where("reason IS NULL"), input_names="fields.name", input_values="fields.value")
-    return encode_inputs(inputs.drop("fields", "reason"), preparations(bundles))
+def encode_requests(screened: DataFrame, registry: Registry, bundles: Bundles) -> DataFrame:
+    """The requests that can be served, with their `features`, and their `raw_values` in registry order."""
+    names = {cohort: [field.name for field in fields] for cohort, fields in registry.items()}
+    places = {f"{kind}_places": fixed_places(names, preparations(bundles), kind) for kind in INPUT_KINDS}
+    accepted = derive_once(screened.where("reason IS NULL"), raw_values="fields.value").drop("fields", "reason")
+    return encode_texts(derive(accepted, **places), "raw_values", preparations(bundles))
+
+
+def _as_json(fields: tuple[Field, ...]) -> str:
+    members = ", ".join(
+        f"{literal(field.name)}, try_cast(raw_values[{place}] AS {'double' if field.holds_numbers else 'string'})"
+        for place, field in enumerate(fields)
+    )
+    return f"to_json(named_struct({members}), map('ignoreNullFields', 'false'))"
 
 
-def serve(screened: DataFrame, bundles: Bundles) -> DataFrame:
+def serve(screened: DataFrame, registry: Registry, bundles: Bundles) -> DataFrame:
     """The full prediction of every request that can be served, with its raw values as JSON in `patient_input`."""
-    typed = f"transform(input_values, text -> coalesce(CAST({number('text')} AS variant), CAST(text AS variant)))"
-    encoded = derive(encode_requests(screened, bundles), patient_input=f"to_json(map_from_arrays(input_names, {typed}))")
-    return assess_individually(encoded.drop("input_names", "input_values"), bundles).drop("features")
+    inputs = switch("cohort", {cohort: _as_json(fields) for cohort, fields in registry.items()})
+    encoded = derive(encode_requests(screened, registry, bundles), patient_input=f"string({inputs})")
+    return assess_individually(encoded.drop("raw_values"), bundles).drop("features")
 
 
 def as_history_rows(served: DataFrame) -> DataFrame:

@@ -86,5 +86,6 @@ def site_totals(log: DataFrame) -> DataFrame:
 
 def newest_first(log: DataFrame) -> DataFrame:
     """Add `row_no`, which numbers each site's predictions from its newest. Busy sites are numbered in slices."""
-    ranked = running_totals(derive(log, rows="1L"), ["site_id"], ["logged_at", "prediction_id"], ["rows"], descending=True)
+    order = ["logged_at", "prediction_id"]
+    ranked = running_totals(derive(log, rows="1L"), ["site_id"], order, ["rows"], descending=True)
     return project(ranked, *log.columns, row_no="rows_through")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskloom.cohorts import Layout
-from riskloom.frames import aggregate, concurrently, derive, join_parameters, union
-from riskloom.functions.literals import literal
+from riskloom.frames import aggregate, concurrently, derive, union
+from riskloom.functions.literals import literal, lookup
 from riskloom.functions.text import plain_decimal
-from riskloom.operators.designs import Design, with_inner_folds
+from riskloom.operators.designs import Design, Trial, with_inner_folds
 from riskloom.operators.encoding import FeatureRule, Preparation, encode
 from riskloom.operators.field_statistics import FieldStatistics, NumericStatistics, fences, field_statistics
 from riskloom.operators.imputation import fill_from_neighbours
@@ -22,11 +24,12 @@ from riskloom.workspace import materialize
 class Recipe:
     """The choices behind a preparation.
 
-    `fill` is 'median', 'mean' or 'none'. `fitted_on` is 'train', 'neighbour_filled' (train rows whose gaps
-    similar patients have filled) or 'all', which lets test rows leak in to show what that does.
+    `fill` is 'median', 'mean' or 'none'. With `asks_neighbours`, similar patients fill missing measurements
+    before anything is fitted. `fitted_on` is 'train', or 'all', which lets test rows leak in to show what that does.
     """
 
     fill: str = "median"
+    asks_neighbours: bool = False
     clips: bool = True
     derives: bool = True
     fitted_on: str = "train"
@@ -38,7 +41,7 @@ VARIANTS = {
     "no_clipping": Recipe(clips=False),
     "no_derived": Recipe(derives=False),
     "mean_fill": Recipe(fill="mean"),
-    "knn_fill": Recipe(fitted_on="neighbour_filled"),
+    "knn_fill": Recipe(asks_neighbours=True),
     "keep_missing": Recipe(fill="none"),
     "leaky": Recipe(fitted_on="all"),
 }
@@ -64,7 +67,9 @@ def _categorical_rule(name: str, counts: dict[str | None, int], is_text: bool, r
     return FeatureRule(name, "categorical", fill, categories=tuple(written.values()), match_numbers=not is_text)
 
 
-def build_preparation(layout: Layout, statistics: FieldStatistics, trial: str, recipe: Recipe = STANDARD) -> Preparation:
+def build_preparation(
+    layout: Layout, statistics: FieldStatistics, trial: str, recipe: Recipe = STANDARD
+) -> Preparation:
     """Rules for the numeric fields, then the derived features, then the categorical fields."""
     numeric = [
         _numeric_rule(field.name, statistics.numeric.get((trial, place), NumericStatistics()), recipe)
@@ -104,32 +109,37 @@ def prepare_with_folds(design: Design) -> Design:
     return stored_features(folded.with_rows(encode(folded.rows, "trial", preparations)))
 
 
-def prepare_variants(design: Design, variants: Sequence[str]) -> tuple[Design, dict[str, Preparation]]:
-    """Turn every trial into one per variant, with `variant` and `features`; also return the preparations.
-
-    Variants that are fitted on the same rows share one set of statistics.
-    """
+def fit_variants(design: Design, variants: Sequence[str]) -> dict[str, Preparation]:
+    """The preparation of every TRIAL/VARIANT. Variants that are fitted on the same rows share their statistics."""
     recipes = {variant: VARIANTS[variant] for variant in variants}
-    refilled = [variant for variant, recipe in recipes.items() if recipe.fitted_on == "neighbour_filled"]
-    inputs = [(design, [variant for variant in variants if variant not in refilled])]
     fitted_on = {"train": design.train_rows, "all": design.rows}
-    if refilled:
-        filled = design.with_rows(materialize(fill_from_neighbours(design)))
-        inputs.append((filled, refilled))
-        fitted_on["neighbour_filled"] = filled.train_rows
-
     needed = sorted({recipe.fitted_on for recipe in recipes.values()})
-    statistics = field_statistics(union(derive(fitted_on[name], trial=f"concat(trial, '/{name}')") for name in needed))
-    trials, preparations = [], {}
-    for trial in design.trials:
-        for variant, recipe in recipes.items():
-            name = f"{trial.name}/{variant}"
-            trials.append(replace(trial, name=name, variant=variant))
-            preparations[name] = build_preparation(trial.layout, statistics, f"{trial.name}/{recipe.fitted_on}", recipe)
+    fitted_rows = union(derive(fitted_on[name], trial=f"concat(trial, '/{name}')") for name in needed)
+    statistics = field_statistics(fitted_rows, sorted({recipe.fill for recipe in recipes.values()}))
+
+    def fit(trial: Trial, recipe: Recipe) -> Preparation:
+        return build_preparation(trial.layout, statistics, f"{trial.name}/{recipe.fitted_on}", recipe)
+
+    return {f"{trial.name}/{name}": fit(trial, recipe) for trial in design.trials for name, recipe in recipes.items()}
+
+
+def _per_variant(rows: DataFrame, variants: Sequence[str]) -> DataFrame:
+    return derive(derive(rows, variant=f"explode({literal(variants)})"), trial="concat(trial, '/', variant)")
 
-    rows = union(derive(source.rows, variant=f"explode({literal(names)})") for source, names in inputs if names)
-    rows = encode(derive(rows, trial="concat(trial, '/', variant)"), "trial", preparations)
-    return Design(rows, tuple(trials)), preparations
+
+def prepare_variants(design: Design, variants: Sequence[str]) -> Design:
+    """Turn every trial into one per variant, with `variant` and `features`."""
+
+    def encoded(names: Sequence[str], asks_neighbours: bool) -> DataFrame:
+        source = design.with_rows(materialize(fill_from_neighbours(design))) if asks_neighbours else design
+        return encode(_per_variant(source.rows, names), "trial", fit_variants(source, names))
+
+    by_input = defaultdict(list)
+    for variant in variants:
+        by_input[VARIANTS[variant].asks_neighbours].append(variant)
+    parts = concurrently(design.rows.sparkSession, [partial(encoded, names, asks) for asks, names in by_input.items()])
+    trials = (replace(trial, name=f"{trial.name}/{name}", variant=name) for trial in design.trials for name in variants)
+    return Design(union(parts), tuple(trials))
 
 
 def compare_variants(design: Design, variants: Sequence[str]) -> DataFrame:
@@ -137,35 +147,28 @@ def compare_variants(design: Design, variants: Sequence[str]) -> DataFrame:
 
     Both encodings are computed side by side on the same row, so no join is needed. Features pair by name.
     """
-    shipped = fit_preparations(design)
-    varied, preparations = prepare_variants(design, variants)
-    shipped_by_variant = {f"{name}/{variant}": fit for name, fit in shipped.items() for variant in variants}
-    pairings = [
-        (
-            name,
-            [shipped_by_variant[name].feature_names.index(feature) for feature in preparation.feature_names],
-            preparation.feature_names == shipped_by_variant[name].feature_names,
-        )
-        for name, preparation in preparations.items()
-    ]
-    paired = join_parameters(
-        encode(varied.rows, "trial", shipped_by_variant, into="shipped"),
-        ["trial"],
-        pairings,
-        "trial string, places array<int>, same_features boolean",
-    )
-    gaps = derive(
-        paired,
-        gaps="""zip_with(features, transform(places, place -> shipped[place]), (own, standard) ->
-            if(abs(own - standard) <= 1e-8 + 1e-5 * abs(standard), 0D, abs(own - standard)))""",
+    actions = [lambda: fit_preparations(design), lambda: fit_variants(design, variants)]
+    shipped, varied = concurrently(design.rows.sparkSession, actions)
+    pairings = {}
+    for trial in design.trials:
+        usual = shipped[trial.name].feature_names
+        for variant in variants:
+            own = varied[f"{trial.name}/{variant}"].feature_names
+            pairings[f"{trial.name}/{variant}"] = None if own == usual else [usual.index(name) for name in own]
+    paired = derive(
+        encode(_per_variant(encode(design.rows, "trial", shipped, into="shipped"), variants), "trial", varied),
+        places=lookup("trial", pairings, "array<int>"),
     )
+    paired = derive(paired, shipped="coalesce(transform(places, place -> shipped[place]), shipped)")
+    gap = "if(abs(own - standard) <= 1e-8 + 1e-5 * abs(standard), 0D, abs(own - standard))"
+    gaps = f"if(features = shipped, array(), array_remove(zip_with(features, shipped, (own, standard) -> {gap}), 0D))"
     return aggregate(
-        derive(gaps, n_different="size(array_remove(gaps, 0D))"),
+        derive(paired, gaps=gaps),
         ["cohort", "variant"],
         n_rows="count(*)",
-        n_features="max(size(gaps))",
-        n_cells_different="sum(n_different)",
-        n_rows_different="count_if(n_different > 0)",
+        n_features="max(size(features))",
+        n_cells_different="sum(size(gaps))",
+        n_rows_different="count_if(size(gaps) > 0)",
         max_abs_diff="coalesce(max(array_max(gaps)), 0D)",
-        identical="bool_and(same_features AND n_different = 0)",
+        identical="bool_and(places IS NULL AND size(gaps) = 0)",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from riskloom.cohorts import Field, Layout
 from riskloom.frames import aggregate, derive, join_parameters, join_summary, local_table, project, union
 from riskloom.functions.literals import lookup
-from riskloom.functions.vectors import KeyedSums
+from riskloom.functions.vectors import KeyedPasses
 from riskloom.operators.cleaning import CleanCohorts
 from riskloom.operators.field_statistics import fence_columns
 from riskloom.operators.ranking import quantile, ranked_values, weighted_mean
@@ -221,7 +221,7 @@ def correlations(cohorts: CleanCohorts) -> DataFrame:
         present, centred = 1.0 - np.isnan(values), np.nan_to_num(values - centres[cohort])
         return np.array([present.T @ present, centred.T @ present, (centred**2).T @ present, centred.T @ centred])
 
-    totals = KeyedSums(cohorts.rows, "cohort", [_NUMBERS_AND_TARGET]).add_up(pair_sums)
+    totals = KeyedPasses(cohorts.rows, "cohort", [_NUMBERS_AND_TARGET]).add_up(pair_sums)
     entries = []
     for layout in cohorts.layouts:
         names = _number_columns(layout)

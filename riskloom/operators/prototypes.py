@@ -1,21 +1,21 @@
 """Summarising train rows as k-means prototypes, the background against which predictions are explained.
 
 Centres are seeded on a small weighted sample and then refined by Lloyd passes over all rows. Every trial is
-clustered in the same passes, and the result does not depend on how the rows are partitioned.
+clustered in the same passes, no row is shuffled, and the result does not depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, derive, join_parameters
+from riskloom.frames import aggregate, derive
 from riskloom.functions.arrays import sum_of
-from riskloom.functions.literals import lookup
-from riskloom.functions.vectors import KeyedSums, positions_by_key, squared_distances, to_numpy
+from riskloom.functions.literals import lookup, one_of
+from riskloom.functions.vectors import KeyedPasses, positions_by_key, squared_distances, to_numpy
 from riskloom.operators.designs import Design
 from riskloom.operators.sampling import uniform_draw
 from riskloom.operators.scaling import fit_scaling
@@ -23,15 +23,15 @@ from riskloom.settings import SEED
 
 PROTOTYPES = 25
 
-# The sample is drawn in lanes of at most a thousand points, which Spark trims before it shuffles them.
-SAMPLE_LANES = 4
-SAMPLE_PER_LANE = 1_000
+SEEDING_ROWS = 4_000
 RESTARTS = 3
 SEEDING_ITERATIONS = 25
 MAX_PASSES = 100
 # Refinement ends when moving the centres would lower the cost by less than this share.
 SETTLED_GAIN = 0.005
 
+WeightedPoints = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Prototypes:
@@ -42,29 +42,37 @@ class Prototypes:
     snapped: np.ndarray
 
 
-def _weighted_samples(design: Design) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Distinct points and their weights, by priority sampling (Duffield et al., 2007).
+def _collect_points(points: DataFrame) -> dict[str, WeightedPoints]:
+    table = points.select("trial", "features", "weight", "draw").toArrow().sort_by("draw")
+    trials, vectors, weights = (table[name].combine_chunks() for name in ("trial", "features", "weight"))
+    return {name: (to_numpy(vectors.take(rows)), to_numpy(weights)[rows]) for name, rows in positions_by_key(trials)}
+
+
+def _weighted_samples(design: Design) -> dict[str, WeightedPoints]:
+    """About `SEEDING_ROWS` of each trial's rows, weighted to stand for all (Bachem et al., 2018).
 
-    Points count for more the further they lie from the mean (Bachem et al., 2018), so a lone extreme patient,
-    who may dominate the cost, is not missed.
+    A row is likelier to be drawn the further it lies from the mean, so a lone extreme patient, who may dominate
+    the cost, is not missed.
     """
     scalings = fit_scaling(design)
     means = lookup("trial", {name: scaling.means for name, scaling in scalings.items()}, "array<double>")
     spreads = {name: float(np.square(scaling.deviations).sum()) or 1.0 for name, scaling in scalings.items()}
     remoteness = sum_of(f"zip_with(features, {means}, (value, mean) -> (value - mean) * (value - mean))")
-    points = aggregate(design.train_rows, ["trial", "features"], copies="count(*)")
-    points = derive(
-        derive(points, importance=f"copies * (1 + {remoteness} / {lookup('trial', spreads, 'double')})"),
-        priority=f"importance / {uniform_draw('features')}",
-        lane=f"pmod(hash(features), {SAMPLE_LANES})",
+    importance = f"(1 + {remoteness} / {lookup('trial', spreads, 'double')}) / 2"
+    weighted = derive(
+        design.describe(design.train_rows, "n_train"),
+        weight=f"greatest(1D, n_train / {SEEDING_ROWS} / ({importance}))",
+        draw=uniform_draw("record_id"),
     )
-    lane = "PARTITION BY trial, lane"
-    ranked = derive(points, place=f"row_number() OVER ({lane} ORDER BY priority DESC)")
-    bar = f"max(if(place = {SAMPLE_PER_LANE}, priority, 0D)) OVER ({lane})"
-    leading = derive(ranked.where(f"place <= {SAMPLE_PER_LANE}"), weight=f"copies * greatest(1D, {bar} / importance)")
-    table = leading.select("trial", "features", "weight", "priority").toArrow().sort_by("priority")
-    trials, vectors, weights = (table[name].combine_chunks() for name in ("trial", "features", "weight"))
-    return {name: (to_numpy(vectors.take(rows)), to_numpy(weights)[rows]) for name, rows in positions_by_key(trials)}
+    return _collect_points(weighted.where("draw * weight <= 1"))
+
+
+def _distinct_points(design: Design, trials: list[str], k: int) -> dict[str, WeightedPoints]:
+    """Up to k distinct points of each of the trials, the most often repeated first."""
+    rows = design.train_rows.where(one_of("trial", trials))
+    points = aggregate(rows, ["trial", "features"], weight="double(count(*))")
+    place = "row_number() OVER (PARTITION BY trial ORDER BY weight DESC, features)"
+    return _collect_points(derive(points, draw=place).where(f"draw <= {k}"))
 
 
 def _cluster_sums(centers: np.ndarray, points: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
@@ -110,29 +118,33 @@ def _sums_by_trial(centers: dict[str, np.ndarray], trial: str, features: np.ndar
     return _cluster_sums(centers[trial], features) if trial in centers else np.zeros(1)
 
 
-def _snap(design: Design, centers: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _flanking_values(centers: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """For each coordinate of each centre, the nearest feature value above it and, negated, the nearest below it."""
+    flanks = np.empty((2, *centers.shape))
+    for place, column in enumerate(features.T):
+        values = np.concatenate([[-np.inf], np.sort(column), [np.inf]])
+        above = values.searchsorted(centers[:, place])
+        flanks[:, :, place] = values[above], -values[above - 1]
+    return flanks
+
+
+def _snap(rows: KeyedPasses, centers: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Replace each coordinate by the nearest value that its feature takes, so that category codes stay valid."""
-    coordinates = [
-        (name, place, column.tolist()) for name, matrix in centers.items() for place, column in enumerate(matrix.T)
-    ]
-    values = design.train_rows.selectExpr("trial", "posexplode_outer(features) AS (place, value)").distinct()
-    paired = join_parameters(values, ["trial", "place"], coordinates, "trial string, place int, goals array<double>")
-    nearest = aggregate(
-        paired.selectExpr("trial", "place", "value", "posexplode(goals) AS (center_no, goal)"),
-        ["trial", "center_no", "place", "goal"],
-        below="max(if(value <= goal, value, double('-inf')))",
-        above="min(if(value >= goal, value, double('inf')))",
-    )
-    snapped = defaultdict(list)
-    for row in sorted(nearest.collect()):
-        snapped[row.trial].append(row.below if row.goal - row.below <= row.above - row.goal else row.above)
-    return {name: np.reshape(snapped[name], matrix.shape) for name, matrix in centers.items()}
+    snapped = {}
+    for name, flanks in rows.take_least(lambda trial, features: _flanking_values(centers[trial], features)).items():
+        above, negated_below = flanks.reshape(2, *centers[name].shape)
+        snapped[name] = np.where(centers[name] + negated_below <= above - centers[name], -negated_below, above)
+    return snapped
 
 
 def fit_prototypes(design: Design, k: int = PROTOTYPES) -> dict[str, Prototypes]:
     """Cluster each trial's stored, unscaled train features. Fewer than k distinct points are their own centres."""
-    moving = {name: _best_seed(points, weights, k) for name, (points, weights) in _weighted_samples(design).items()}
-    rows = KeyedSums(design.train_rows, "trial", ["features"])
+    samples = _weighted_samples(design)
+    if repetitive := [name for name, (points, _) in samples.items() if len(np.unique(points, axis=0)) < k]:
+        for name, further in _distinct_points(design, repetitive, k).items():
+            samples[name] = tuple(map(np.concatenate, zip(samples[name], further)))
+    moving = {name: _best_seed(points, weights, k) for name, (points, weights) in samples.items()}
+    rows = KeyedPasses(design.train_rows, "trial", ["features"])
     centers, sizes = {}, {}
     for _ in range(MAX_PASSES):
         if not moving:
@@ -146,5 +158,5 @@ def fit_prototypes(design: Design, k: int = PROTOTYPES) -> dict[str, Prototypes]
             moved, gain = _lloyd_step(current, sums)
             if gain >= SETTLED_GAIN:
                 moving[name] = moved
-    snapped = _snap(design, centers)
+    snapped = _snap(rows, centers)
     return {name: Prototypes(centers[name], sizes[name], snapped[name]) for name in centers}

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.frames import aggregate, derive, join_parameters, local_table, project, union
-from riskloom.functions.literals import array, literal, quoted
+from riskloom.functions.literals import array, literal
 from riskloom.functions.text import number, plain_decimals
 from riskloom.operators.cleaning import tidy_value
 from riskloom.sources.records import RawCohort
@@ -68,8 +68,9 @@ def check_categories(raws: Sequence[RawCohort]) -> DataFrame:
         for field in raw.layout.categorical_fields
         for choice in field.choices
     ]
+    schema = "cohort string, field_name string, is_text boolean, raw string"
     declared = project(
-        local_table(raws[0].rows.sparkSession, choices, "cohort string, field_name string, is_text boolean, raw string"),
+        local_table(raws[0].rows.sparkSession, choices, schema),
         "cohort",
         "field_name",
         code=f"if(is_text, NULL, {number('raw')})",

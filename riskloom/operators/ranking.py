@@ -11,8 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, collect_bounded, derive, project, union
-from riskloom.functions.literals import literal, one_of
+from riskloom.frames import aggregate, collect_bounded, derive, join_summary, project, union
+from riskloom.functions.literals import literal, one_of, parsed_constant
 from riskloom.settings import SEED
 from riskloom.workspace import materialize_counted, rows_per_task
 
@@ -20,6 +20,12 @@ from riskloom.workspace import materialize_counted, rows_per_task
 CUTS_PER_TASK = 8
 MAX_CUTS = 100_000
 
+# A sketch of this accuracy misplaces a quantile by a fifth of the margin at most. From the given group size on,
+# the rest of the margin also covers the neighbouring ranks that interpolation and rounding read.
+BRACKET_ACCURACY = 5_000
+BRACKET_MARGIN = 0.001
+BRACKETED_GROUP_ROWS = 5_000
+
 
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str], descending: bool = False
@@ -40,7 +46,7 @@ def running_totals(
     if n_rows <= rows_per_task(rows.sparkSession):
         return derive(rows, **sums_through(f"{group} ORDER BY {ordering} ROWS UNBOUNDED PRECEDING"), **totals)
 
-    sliced = derive(rows, slice_no=_slice_number(rows, n_rows, groups, order), opens_slice="false")
+    sliced = derive(with_slices(rows, n_rows, groups, order), opens_slice="false")
     slice_sums = aggregate(sliced, [*groups, "slice_no"], **{weight: f"sum({weight})" for weight in weights})
     earlier = f"{group} ORDER BY slice_no {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = {weight: f"sum({weight}) OVER ({earlier})" for weight in weights}
@@ -55,22 +61,22 @@ def running_totals(
     return opened.where("NOT opens_slice").select(*rows.columns, *sums_through(window), *totals)
 
 
-def _slice_number(rows: DataFrame, n_rows: int, groups: Sequence[str], order: Sequence[str]) -> str:
-    """SQL for the number of sampled keys at or below the row's key; 0 in groups too small to need slicing.
+def with_slices(rows: DataFrame, n_rows: int, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `slice_no`: the number of sampled keys at or below the row's key; 0 in groups too small to need slicing.
 
     The sample only balances the work. It is frozen into the plan, so recomputed tasks slice alike.
     """
     n_cuts = min(MAX_CUTS, CUTS_PER_TASK * n_rows // rows_per_task(rows.sparkSession))
-    group_hash, key = f"xxhash64({', '.join(groups)})", f"struct({', '.join(order)})"
-    drawn = project(rows.sample(min(1.0, n_cuts / n_rows), SEED), group_hash=group_hash, key=f"to_json({key})")
-    sample = collect_bounded(drawn, 2 * MAX_CUTS, "sampled keys")
+    keyed = derive(rows, group_hash=f"xxhash64({', '.join(groups)})", key=f"struct({', '.join(order)})", slice_no="0")
+    drawn = keyed.sample(min(1.0, n_cuts / n_rows), SEED).orderBy("key")
+    sample = collect_bounded(project(drawn, "group_hash", key="to_json(key)"), 2 * MAX_CUTS, "sampled keys")
+    # A binary search with one projection per step, each holding just the keys that its step can meet.
+    cuts_type = f"array<{rows.select(*order).schema.simpleString()}>"
+    for bit in reversed(range(len(sample).bit_length())):
+        cuts = parsed_constant(f"[{','.join(row.key for row in sample[2**bit - 1 :: 2 ** (bit + 1)])}]", cuts_type)
+        keyed = derive(keyed, slice_no=f"2 * slice_no + if(get({cuts}, slice_no) <= key, 1, 0)")
     large_groups = [group for group, hits in Counter(row.group_hash for row in sample).items() if hits > 1]
-    keys = "[" + ",".join(row.key for row in sample) + "]"
-    key_type = rows.select(*order).schema.simpleString()
-    cuts = f"sort_array(from_json({literal(keys)}, 'array<{key_type}>'))"
-    steps = [1 << bit for bit in reversed(range(max(1, len(sample).bit_length())))]
-    halve = f"(passed, step) -> if(get({cuts}, passed + step - 1) <= {key}, passed + step, passed)"
-    return f"if({one_of(group_hash, large_groups)}, aggregate({literal(steps)}, 0, {halve}), 0)"
+    return derive(keyed, slice_no=f"if({one_of('group_hash', large_groups)}, slice_no, 0)").drop("group_hash", "key")
 
 
 def ranked_values(rows: DataFrame, groups: Sequence[str], value: str = "value", **carried: str) -> DataFrame:
@@ -85,6 +91,19 @@ def ranked_values(rows: DataFrame, groups: Sequence[str], value: str = "value",
     return running_totals(counts, groups, ["value"], ["copies", "gaps"])
 
 
+def ranked_around(rows: DataFrame, groups: Sequence[str], value: str, level: float) -> DataFrame:
+    """`ranked_values` for reading exact order statistics at one quantile level, without shuffling the rows.
+
+    A sketch first brackets the level in each group. Moving all other values onto the bracket's ends changes no
+    order statistic inside it, and lets the map side merge all but a few per thousand of them.
+    """
+    values = project(rows, *groups, value=value).where("value IS NOT NULL")
+    levels = literal([max(level - BRACKET_MARGIN, 0.0), min(level + BRACKET_MARGIN, 1.0)])
+    bracket = f"if(count(*) >= {BRACKETED_GROUP_ROWS}, percentile_approx(value, {levels}, {BRACKET_ACCURACY}), NULL)"
+    bracketed = join_summary(values, aggregate(values, groups, bracket=bracket), groups, "left")
+    return ranked_values(bracketed, groups, "least(greatest(value, bracket[0]), bracket[1])")
+
+
 def nth_smallest(rank: str) -> str:
     """An aggregate over `ranked_values`: the value at a rank counted from 1. Null beyond the last rank."""
     return f"min(if(copies_through >= {rank}, value, NULL))"
@@ -113,4 +132,5 @@ def count_below(
     counts = aggregate(population, [*groups, value], members="count(*)")
     merged = union([derive(probes, members="0L"), counts])
     ranked = running_totals(merged, groups, [value, "members", *probe_keys], ["members"])
-    return project(ranked.where("members = 0"), *probes.columns, n_below="members_through", n_population="members_total")
+    ranked_probes = ranked.where("members = 0")
+    return project(ranked_probes, *probes.columns, n_below="members_through", n_population="members_total")

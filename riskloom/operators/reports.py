@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskloom.cohorts import Registry
-from riskloom.frames import derive, local_table, project
-from riskloom.functions.arrays import value_for
+from riskloom.frames import join_parameters, project
+from riskloom.functions import categories
 from riskloom.functions.json_objects import whole_object, with_numbers_as_written
 from riskloom.functions.literals import literal, lookup
-from riskloom.functions.text import category_key, tenth_percent, title_case, whole_percent
+from riskloom.functions.text import tenth_percent, three_digits, title_case, whole_percent
 from riskloom.models.bundle import Bundles
 from riskloom.settings import DEFAULT_THRESHOLD
 
@@ -53,18 +53,17 @@ def input_rows(log: DataFrame, registry: Registry) -> DataFrame:
             field.label,
             field.is_numeric,
             field.unit or None,
-            [choice.raw_value for choice in field.choices],
+            vars(categories.Index.of([choice.raw_value for choice in field.choices])),
             [choice.caption for choice in field.choices],
         )
         for cohort, fields in registry.items()
         for field in fields
     ]
-    schema = """cohort string, field_name string, label string, is_numeric boolean, unit string,
-        raw_values array<string>, captions array<string>"""
-    known = derive(local_table(log.sparkSession, specs, schema), codes=f"transform(raw_values, raw -> {category_key('raw')})")
-    caption = value_for(category_key("raw_text"), "codes", "captions")
+    schema = f"""cohort string, field_name string, label string, is_numeric boolean, unit string,
+        choices {categories.INDEX_TYPE}, captions array<string>"""
+    caption = f"get(captions, {categories.position('raw_text', 'choices')})"
     return project(
-        entries.fillna("None", ["raw_text"]).join(known.hint("broadcast"), ["cohort", "field_name"], "left"),
+        join_parameters(entries.fillna("None", ["raw_text"]), ["cohort", "field_name"], specs, schema, "left"),
         "prediction_id",
         "field_name",
         field_label="coalesce(label, field_name)",
@@ -79,3 +78,16 @@ def feature_label(bundles: Bundles, registry: Registry) -> str:
         declared = {field.name: field.label for field in registry.get(cohort, ())}
         labels[cohort] = [declared.get(name, title_case(name)) for name in bundle.preparation.feature_names]
     return lookup("cohort", labels, "array<string>") + "[place]"
+
+
+def contributor_texts(contributors: DataFrame, bundles: Bundles, registry: Registry) -> DataFrame:
+    """The report's table of contributing factors: label, value to three digits, effect and signed contribution."""
+    return project(
+        contributors,
+        "request_id",
+        "contributor_no",
+        feature_label=feature_label(bundles, registry),
+        value_text=three_digits("feature_value"),
+        effect_text="initcap(replace(direction, '_', ' '))",
+        contribution_text="format_string('%+.3f', contribution)",
+    )

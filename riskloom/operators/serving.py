@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from riskloom.frames import derive, project
 from riskloom.functions.json_objects import whole_object
-from riskloom.functions.literals import lookup
+from riskloom.functions.literals import lookup, one_of
 from riskloom.functions.rates import risk_level
-from riskloom.functions.text import category_key
 from riskloom.functions.vectors import apply_by_key
 from riskloom.models.bundle import Bundles, preparations
+from riskloom.models.scoring import with_probability
 from riskloom.operators.conformal import band_ends
 from riskloom.operators.designs import Design
-from riskloom.operators.encoding import encode, encode_inputs
+from riskloom.operators.encoding import encode, encode_texts, fixed_places, input_places
 
 
 def bundle_setting(bundles: Bundles, name: str, value_type: str) -> str:
@@ -21,9 +21,8 @@ def bundle_setting(bundles: Bundles, name: str, value_type: str) -> str:
     return lookup("cohort", {cohort: getattr(bundle, name) for cohort, bundle in bundles.items()}, value_type)
 
 
-def with_probability(encoded: DataFrame, bundles: Bundles) -> DataFrame:
-    predictors = {cohort: bundle.model.predict for cohort, bundle in bundles.items()}
-    return encoded.withColumn("probability", apply_by_key(predictors, "cohort"))
+def with_served_probability(encoded: DataFrame, bundles: Bundles) -> DataFrame:
+    return with_probability(encoded, "cohort", {cohort: bundle.model for cohort, bundle in bundles.items()})
 
 
 def assess(encoded: DataFrame, bundles: Bundles) -> DataFrame:
@@ -62,9 +61,10 @@ def assess_individually(encoded: DataFrame, bundles: Bundles) -> DataFrame:
 def encode_logged_inputs(log: DataFrame, bundles: Bundles) -> DataFrame:
     """Encode each log row whose `patient_input` is a JSON object. Of a repeated key, the last value counts."""
     parsed = whole_object("patient_input", "map<string, string>")
-    objects = project(log, "prediction_id", "cohort", inputs=f"explode({parsed})")
-    inputs = derive(objects, input_names="reverse(map_keys(inputs))", input_values="reverse(map_values(inputs))")
-    return encode_inputs(inputs, preparations(bundles)).select("prediction_id", "cohort", "features")
+    objects = project(log.where(one_of("cohort", bundles)), "prediction_id", "cohort", inputs=f"explode({parsed})")
+    inputs = derive(objects, names="reverse(map_keys(inputs))", texts="reverse(map_values(inputs))")
+    placed = derive(inputs, **input_places("names", preparations(bundles)))
+    return encode_texts(placed, "texts", preparations(bundles)).select("prediction_id", "cohort", "features")
 
 
 def encode_records(design: Design, bundles: Bundles) -> Design:
@@ -72,16 +72,13 @@ def encode_records(design: Design, bundles: Bundles) -> Design:
     design = design.keep(lambda trial: trial.cohort in bundles)
 
     def in_bundle_order(values: str, kind: str) -> str:
-        places = {}
-        for trial in design.trials:
-            known = [field.name for field in getattr(trial.layout, f"{kind}_fields")]
-            rules = bundles[trial.cohort].preparation.of_kind(kind)
-            places[trial.cohort] = [known.index(rule.name) if rule.name in known else -1 for rule in rules]
-        return f"transform({lookup('cohort', places, 'array<int>')}, place -> get({values}, place))"
+        fields = {trial.cohort: getattr(trial.layout, f"{kind}_fields") for trial in design.trials}
+        names = {cohort: [field.name for field in own] for cohort, own in fields.items()}
+        return f"transform({fixed_places(names, preparations(bundles), kind)}, place -> get({values}, place))"
 
     arranged = derive(
         design.rows,
         measurements=in_bundle_order("measurements", "numeric"),
-        choices=f"transform({in_bundle_order('choices', 'categorical')}, text -> {category_key('text')})",
+        choices=in_bundle_order("choices", "categorical"),
     )
     return design.with_rows(encode(arranged, "cohort", preparations(bundles)))

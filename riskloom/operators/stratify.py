@@ -75,7 +75,8 @@ class Partition:
 
 def partition_classes(rows: DataFrame, n_rows: int, stratum: str, order: str, starts: PartStarts) -> Partition:
     """Cut each class of each stratum at the zero-based positions `starts(class size, both class sizes)`."""
-    buckets_needed = max(2.0, n_rows / rows_per_task(rows.sparkSession))
+    # A bucket must fit in a task. Beyond that, more buckets mean more counts to collect but fewer rows to sort.
+    buckets_needed = max(2.0, n_rows / rows_per_task(rows.sparkSession), math.sqrt(n_rows) / 8)
     digits = min(MAX_PREFIX_DIGITS, math.ceil(math.log(buckets_needed, 16)))
     keyed = project(rows, "target", stratum=stratum, sort_key=order)
     keyed = derive(keyed, bucket=f"concat_ws('/', stratum, target, left(sort_key, {digits}))")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskloom.cohorts import Registry
-from riskloom.frames import aggregate, derive, project
+from riskloom.frames import aggregate, derive, derive_once, project
 from riskloom.functions import delimited
 from riskloom.functions.literals import array, literal, lookup, one_of
 from riskloom.functions.rates import risk_counts
 from riskloom.models.bundle import Bundles, preparations
-from riskloom.operators.encoding import encode_inputs
+from riskloom.operators.encoding import encode_texts, input_places
 from riskloom.operators.serving import assess
 
 SCORE_COLUMNS = (
@@ -57,9 +57,8 @@ def validate(uploads: DataFrame, registry: Registry) -> DataFrame:
         WHEN fault = {_BAD_NUMBER} THEN 'bad_number'
         ELSE 'ok'
     END"""
-    # Filters do not move below a generator. Otherwise one on the status would parse every file several times.
     return project(
-        derive(files, status=f"explode(array({status}))"),
+        derive_once(files, status=status),
         *("upload_id", "site_id", "cohort", "header", "records", "status"),
         missing_columns="if(status = 'missing_columns', lacking, array())",
         n_rows="if(status IN ('unknown_cohort', 'unreadable'), NULL, bigint(size(records)))",
@@ -69,15 +68,17 @@ def validate(uploads: DataFrame, registry: Registry) -> DataFrame:
 def score_rows(validated: DataFrame, bundles: Bundles) -> DataFrame:
     """Score every data row of the accepted uploads. `record` is the row as uploaded, padded to the header."""
     accepted = validated.where(f"status = 'ok' AND {one_of('cohort', bundles)}")
-    rows = project(accepted, "upload_id", "cohort", "posexplode(records) AS (place, record)", input_names="header")
-    inputs = derive(rows, input_values=f"transform({delimited.cells('record')}, cell -> {delimited.value('cell')})")
+    places = input_places("header", preparations(bundles))
+    files = project(accepted, "upload_id", "cohort", "records", width="size(header)", **places)
+    rows = project(files, "upload_id", "cohort", "width", *places, "posexplode(records) AS (row_index, record)")
+    rows = derive(rows, cells=f"transform({delimited.cells('record')}, cell -> {delimited.value('cell')})")
     patients = project(
-        encode_inputs(inputs, preparations(bundles)),
+        encode_texts(rows, "cells", preparations(bundles)),
         "upload_id",
         "cohort",
         "features",
-        row_no="place + 1",
-        record="concat(record, repeat(',', size(input_names) - size(input_values)))",
+        row_no="row_index + 1",
+        record="concat(record, repeat(',', width - size(cells)))",
     )
     return assess(patients, bundles).select("upload_id", "row_no", "cohort", *SCORE_COLUMNS, "record")
 

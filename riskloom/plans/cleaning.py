@@ -12,7 +12,9 @@ from riskloom.sources.records import read_raw_cohorts
 from riskloom.sources.store import Store
 
 
-def cleaned(spark: SparkSession, data_dir: str, cohorts: CohortNames = None, packing: Packing = by_kind) -> CleanCohorts:
+def cleaned(
+    spark: SparkSession, data_dir: str, cohorts: CohortNames = None, packing: Packing = by_kind
+) -> CleanCohorts:
     """The chosen cohorts' distinct labelled patients, which most other jobs start from."""
     return clean(read_raw_cohorts(spark, data_dir, cohorts), packing)
 

@@ -6,6 +6,8 @@ scoring failed are ignored throughout.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import concurrently, join_summary, project
@@ -30,10 +32,10 @@ def _cases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _served_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's test curve with its learned `decision_threshold`, or the default if it has none."""
-    calibration, tested = _cases(spark, data_dir)
-    curves = concurrently(spark, [lambda: metrics.score_curve(calibration, MODEL), lambda: metrics.score_curve(tested, MODEL)])
-    learned = thresholds.youden_thresholds(curves[0], MODEL).select(*MODEL, "decision_threshold")
-    return join_summary(curves[1], learned, MODEL, "left").fillna(DEFAULT_THRESHOLD, ["decision_threshold"])
+    curves = [partial(metrics.score_curve, cases, MODEL) for cases in _cases(spark, data_dir)]
+    calibration, tested = concurrently(spark, curves)
+    learned = thresholds.youden_thresholds(calibration, MODEL).select(*MODEL, "decision_threshold")
+    return join_summary(tested, learned, MODEL, "left").fillna(DEFAULT_THRESHOLD, ["decision_threshold"])
 
 
 def metrics_documents(evaluated: DataFrame, *keys: str) -> DataFrame:
@@ -62,7 +64,8 @@ def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes one nested JSON document per cohort and model to `metrics`, and the returned table to `comparison`
     as CSV.
     """
-    evaluated, store = materialize(thresholds.evaluate(_served_curve(spark, data_dir), MODEL)), Store.at(spark, output_dir)
+    evaluated = materialize(thresholds.evaluate(_served_curve(spark, data_dir), MODEL))
+    store = Store.at(spark, output_dir)
     concurrently(
         spark,
         [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.cohorts import CohortNames
+from riskloom.cohorts import CohortNames, Registry
 from riskloom.frames import aggregate, concurrently, derive, local_table, project, spread
 from riskloom.functions.vectors import apply_by_key
 from riskloom.models.bundle import Bundles
@@ -12,8 +12,13 @@ from riskloom.operators import explanations, forms
 from riskloom.operators.cleaning import repacked_by_storage
 from riskloom.operators.designs import Design
 from riskloom.operators.prototypes import PROTOTYPES, fit_prototypes
-from riskloom.operators.reports import feature_label
-from riskloom.operators.serving import assess_individually, encode_logged_inputs, encode_records, with_probability
+from riskloom.operators.reports import contributor_texts, feature_label
+from riskloom.operators.serving import (
+    assess_individually,
+    encode_logged_inputs,
+    encode_records,
+    with_served_probability,
+)
 from riskloom.plans.preparation import prepared_cohorts, split_cohorts
 from riskloom.plans.serving import read_logged_inputs, read_requests, serving_setup
 from riskloom.sources.bundles import read_bundles
@@ -24,6 +29,7 @@ from riskloom.workspace import materialize
 CONTRIBUTORS = 5
 EXAMPLE_CONTRIBUTORS = 3
 CHARTED_FEATURES = 12
+WATERFALL_BARS = 10
 # Patients whose features agree to this many decimals get the same explanation.
 SHARED_DECIMALS = 4
 
@@ -54,7 +60,7 @@ def kmeans_background(
 def shapley_attributions(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
     """Split every test patient's served probability into contributions of their features that add up to it."""
     tested, bundles = _served_test_split(spark, data_dir, cohorts)
-    explained = explanations.with_shapley_values(with_probability(tested.rows, bundles), bundles)
+    explained = explanations.with_shapley_values(with_served_probability(tested.rows, bundles), bundles)
     return project(
         project(explained, "*", "posexplode_outer(contributions) AS (place, shapley_value)"),
         "cohort",
@@ -67,6 +73,23 @@ def shapley_attributions(spark: SparkSession, data_dir: str, cohorts: CohortName
     )
 
 
+def shapley_distribution(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
+    """Describe how each feature's Shapley value is spread over the whole test split, as for a beeswarm chart."""
+    tested, bundles = _served_test_split(spark, data_dir, cohorts)
+    return explanations.contribution_spread(explanations.with_shapley_values(tested.rows, bundles), bundles)
+
+
+def shapley_waterfalls(
+    spark: SparkSession, data_dir: str, cohorts: CohortNames = None, bars: int = WATERFALL_BARS
+) -> DataFrame:
+    """Give every test patient the bars of a waterfall chart, from the background's probability to their own."""
+    tested, bundles = _served_test_split(spark, data_dir, cohorts)
+    explained = explanations.with_shapley_values(tested.rows.select("cohort", "record_id", "features"), bundles)
+    return explanations.waterfall_steps(explained, bundles, bars).select(
+        "cohort", "record_id", "bar_no", "feature", "feature_value", "n_features", "start_value", "end_value"
+    )
+
+
 def write_importance(store: Store, rows: DataFrame, bundles: Bundles) -> DataFrame:
     """Explain all the rows, replace their cohorts' part of `importance`, and return that part."""
     importance = explanations.global_importance(explanations.with_shapley_values(rows, bundles), bundles)
@@ -83,13 +106,24 @@ def explain_global_importance(
     return write_importance(Store.at(spark, output_dir), tested.rows, bundles)
 
 
+def _request_contributors(requests: DataFrame, registry: Registry, bundles: Bundles, count: int) -> DataFrame:
+    screened = forms.screen(forms.decode(requests, registry), bundles)
+    encoded = forms.encode_requests(screened, registry, bundles).select("request_id", "cohort", "features")
+    explained = explanations.with_shapley_values(encoded, bundles, SHARED_DECIMALS)
+    return explanations.top_contributors(explained, bundles, count)
+
+
+def patient_report_contributors(spark: SparkSession, data_dir: str, count: int = CONTRIBUTORS) -> DataFrame:
+    """Word the part of the patient report that says why, for every served form submission."""
+    registry, bundles = serving_setup(spark, data_dir)
+    contributors = _request_contributors(read_requests(spark, data_dir), registry, bundles, count)
+    return contributor_texts(contributors, bundles, registry)
+
+
 def explain_form_requests(spark: SparkSession, data_dir: str, count: int = CONTRIBUTORS) -> DataFrame:
     """Tell each served patient which features moved their probability most, and in which direction."""
-    registry, bundles = serving_setup(spark, data_dir)
-    screened = forms.screen(forms.decode(read_requests(spark, data_dir), registry), bundles)
-    encoded = forms.encode_requests(screened, bundles).select("request_id", "cohort", "features")
-    explained = explanations.with_shapley_values(encoded, bundles, SHARED_DECIMALS)
-    return explanations.top_contributors(explained, bundles, count).selectExpr(
+    contributors = _request_contributors(read_requests(spark, data_dir), *serving_setup(spark, data_dir), count)
+    return contributors.selectExpr(
         *("request_id", "contributor_no", "cohort", "feature", "feature_value"),
         *("contribution AS shapley_value", "direction", "base_value"),
     )
@@ -150,5 +184,6 @@ def worked_examples(
     ]
     contributors = "sort_array(collect_list((contributor_no, feature, feature_value, contribution, direction)))"
     strongest = explanations.top_contributors(explained, bundles, EXAMPLE_CONTRIBUTORS)
-    replace_json(aggregate(strongest, shown, contributors=contributors), Store.at(spark, output_dir).path("worked_examples"))
+    documents = aggregate(strongest, shown, contributors=contributors)
+    replace_json(documents, Store.at(spark, output_dir).path("worked_examples"))
     return explained.select(*shown)

@@ -13,34 +13,34 @@ from riskloom.plans.serving import read_logged_inputs
 from riskloom.sources.history import PredictionHistory
 from riskloom.sources.outputs import replace_csv
 from riskloom.sources.store import Store
-from riskloom.sources.tables import FIRST_LOG_COLUMNS, LATER_LOG_COLUMNS, read_registry, read_table
+from riskloom.sources.tables import LATER_LOG_COLUMNS, read_registry, read_table
 from riskloom.workspace import materialize
 
 # Formatting functions would route the time through the session's zone, where some hours do not exist.
 _ISO_TIME = """concat(
     replace(substring_index(string(logged_at), '.', 1), ' ', 'T'),
     '.', rpad(split_part(string(logged_at), '.', 2), 6, '0'), '+00:00')"""
-_HAS_OLD_LAYOUT = " AND ".join(f"{name} IS NULL" for name in LATER_LOG_COLUMNS)
+HAS_OLD_LAYOUT = " AND ".join(f"{name} IS NULL" for name in LATER_LOG_COLUMNS)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_log")
 
 
-def history_migrate_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the log into a stored history across a change of layout, and sum up what the history then holds.
+def open_history(spark: SparkSession, output_dir: str | None) -> PredictionHistory:
+    """The history in an output folder, where the serving jobs log their predictions."""
+    return PredictionHistory(spark, Store.at(spark, output_dir).path("history"))
 
-    Rows from before the later columns existed go into a table without them. That table is migrated and the
-    other rows are appended. Both steps are then repeated, as a retry would, which must change nothing.
+
+def migrate_and_append(history: PredictionHistory, predictions: DataFrame) -> DataFrame:
+    """Bring the history up to the current columns and add the predictions that it lacks. A retry changes nothing.
+
+    Returns what the history then holds, by cohort and by whether rows are of the old layout or the new one.
     """
-    log = _log(spark, data_dir)
-    history = PredictionHistory(spark, Store.at(spark, output_dir).path("history"), FIRST_LOG_COLUMNS)
-    history.append(log.where(_HAS_OLD_LAYOUT).select(*history.columns))
-    for _attempt in range(2):
-        history.migrate()
-        history.append(log.where(f"NOT ({_HAS_OLD_LAYOUT})"))
+    history.migrate()
+    history.append(predictions)
     return aggregate(
-        derive(history.read(), layout=f"if({_HAS_OLD_LAYOUT}, 'old', 'new')"),
+        derive(history.read(), layout=f"if({HAS_OLD_LAYOUT}, 'old', 'new')"),
         ["cohort", "layout"],
         n_rows="count(*)",
         n_ids="count(DISTINCT prediction_id)",
@@ -53,15 +53,16 @@ def history_migrate_append(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def history_clear_cohort(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: str | None = "liver"
-) -> DataFrame:
-    """Store the log as a history of this job's own, delete one cohort from it (or with None, all), and compare.
+def append_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the gathered prediction log to `history`, creating or migrating that table as needed, and sum it up."""
+    return migrate_and_append(open_history(spark, output_dir), _log(spark, data_dir))
+
+
+def clear_cohort(history: PredictionHistory, cohort: str | None) -> DataFrame:
+    """Delete one cohort's predictions from the history, or with None all of them.
 
     Returns each cohort's row count before, and its rows, sites and newest time after.
     """
-    history = PredictionHistory(spark, Store.at(spark, output_dir).path("history"))
-    history.append(_log(spark, data_dir))
     before = materialize(aggregate(history.read(), ["cohort"], n_before="count(*)"))
     history.clear(cohort)
     after = aggregate(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.cohorts import COHORTS, CohortNames, Field, Registry, choose
 from riskloom.frames import aggregate, concurrently, project, spread
 from riskloom.operators.deliveries import check_headerless_lines, check_paired_lines, typed_records
-from riskloom.sources.outputs import replace_table
+from riskloom.sources.outputs import empty_partition, replace_partitions, replace_table
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_registry, read_table, table_path
 from riskloom.workspace import materialize
@@ -33,12 +33,17 @@ def _source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(store: Store, source: str, checked: DataFrame, registry: Registry) -> None:
-    """Replace this source's part of each raw table and of the quarantine, and report what was written."""
+    """Replace what this source gave to these cohorts' raw tables and quarantine, and report what was written."""
     tables = {name: typed_records(checked, COHORTS[name], registry[name]) for name in registry if name in COHORTS}
-    outputs = {table_path(store.path("raw"), COHORTS[name].table): rows for name, rows in tables.items()}
-    outputs[store.path("quarantine")] = checked.where("status != 'ok'").drop("cells", "diagnosis")
-    writes = [partial(replace_table, rows, f"{path}/source={source}") for path, rows in outputs.items()]
+    bad_lines = checked.where("status != 'ok'").drop("cells", "diagnosis")
+    quarantine = store.path(f"quarantine/source={source}")
+    writes = [partial(replace_partitions, bad_lines, quarantine, ["cohort"])]
+    for name, rows in tables.items():
+        path = table_path(store.path("raw"), COHORTS[name].table)
+        writes.append(partial(replace_table, rows, f"{path}/source={source}"))
     counts = concurrently(store.spark, [aggregate(checked, ["cohort", "status"], n="count(*)").collect, *writes])[0]
+    for name in set(registry).difference(row.cohort for row in counts if row.status != "ok"):
+        empty_partition(bad_lines, quarantine, cohort=name)
     for name, rows in tables.items():
         by_status = {row.status: row.n for row in counts if row.cohort == name}
         figures = {"n_rows": by_status.pop("ok", 0), "n_columns": len(rows.columns), "set_aside": by_status}

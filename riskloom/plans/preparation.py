@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.cohorts import CohortNames, choose, choose_cohorts
-from riskloom.frames import derive, local_table
+from riskloom.frames import aggregate, derive, local_table
+from riskloom.functions.literals import literal
 from riskloom.operators.cleaning import CleanCohorts
 from riskloom.operators.designs import Design, Trial, assign_folds, holdout
 from riskloom.operators.encoding import Preparation, encode
@@ -22,11 +23,10 @@ from riskloom.operators.preparation import (
     prepare_variants,
     stored_features,
 )
-from riskloom.functions.literals import literal
 from riskloom.operators.scaling import standardize
 from riskloom.plans.cleaning import cleaned
 from riskloom.settings import REPEATS, SEED, TEST_SHARE
-from riskloom.sources.outputs import replace_partitions
+from riskloom.sources.outputs import empty_partition, replace_partitions
 from riskloom.sources.store import Store
 from riskloom.workspace import materialize
 
@@ -54,6 +54,12 @@ def stratified_split(
     return design.rows.select("cohort", "record_id", "target", "split")
 
 
+def split_summary(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
+    """Show how many patients each cohort's train and test split hold, and that both have the same share of ill ones."""
+    figures = {"n_rows": "count(*)", "n_positive": "sum(target)", "positive_rate": "avg(target)"}
+    return aggregate(split_cohorts(spark, data_dir, cohorts).rows, ["cohort", "split"], **figures)
+
+
 def stratified_folds(
     spark: SparkSession, data_dir: str, cohorts: CohortNames = None, repeats: int = REPEATS
 ) -> DataFrame:
@@ -93,7 +99,8 @@ def fit_preparation(
         _, preparation = load_fit(store, trial.cohort)
         for place, rule in enumerate(preparation.of_kind("numeric")):
             gaps = statistics.numeric.get((trial.name, place), NumericStatistics()).n_missing
-            rows.append((trial.cohort, rule.name, gaps, float(rule.fill), rule.lower_bound, rule.upper_bound, None, None))
+            bounds = (rule.lower_bound, rule.upper_bound)
+            rows.append((trial.cohort, rule.name, gaps, float(rule.fill), *bounds, None, None))
         for place, rule in enumerate(preparation.of_kind("categorical")):
             gaps = statistics.category_counts.get((trial.name, place), {}).get(None, 0)
             rows.append((trial.cohort, rule.name, gaps, None, None, None, rule.fill, rule.categories))
@@ -129,15 +136,12 @@ def write_processed(store: Store, cohorts: CleanCohorts) -> None:
     """The preprocess stage: replace these cohorts' train and test tables and their saved fits."""
     design = holdout(cohorts)
     preparations = fit_preparations(design)
-    emptied = [
-        (trial.cohort, split)
-        for trial in design.trials
-        for split, n_rows in (("train", trial.n_train), ("test", trial.n_test))
-        if n_rows == 0
-    ]
     rows = encode(design.rows, "trial", preparations).select(*_PROCESSED_COLUMNS)
-    replace_partitions(rows, store.path("processed"), ["cohort", "split"], emptied)
+    replace_partitions(rows, store.path("processed"), ["cohort", "split"])
     for trial in design.trials:
+        for split, n_rows in (("train", trial.n_train), ("test", trial.n_test)):
+            if n_rows == 0:
+                empty_partition(rows, store.path("processed"), cohort=trial.cohort, split=split)
         _save_fit(store, trial, preparations[trial.name])
         store.report(f"preprocess_{trial.cohort}", split_figures(trial, preparations[trial.name]))
 
@@ -172,7 +176,7 @@ def preparation_variants(
     spark: SparkSession, data_dir: str, cohorts: CohortNames = None, variants: Sequence[str] = SIDE_BY_SIDE_VARIANTS
 ) -> DataFrame:
     """Prepare every record once per variant, each of which changes one choice of the standard preparation."""
-    varied, _ = prepare_variants(split_cohorts(spark, data_dir, cohorts), choose("variant", variants, VARIANTS))
+    varied = prepare_variants(split_cohorts(spark, data_dir, cohorts), choose("variant", variants, VARIANTS))
     return varied.rows.select("cohort", "record_id", "variant", "split", "features")
 
 

@@ -5,6 +5,9 @@ Jobs use the bundles of the `model_bundles` table unless they are given others,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.cohorts import Registry
@@ -84,18 +87,21 @@ def decode_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_and_log(
-    requests: DataFrame, registry: Registry, bundles: Bundles, history: PredictionHistory, refusals_path: str
+    requests: DataFrame,
+    registry: Registry,
+    bundles: Bundles,
+    history: PredictionHistory,
+    set_aside: Callable[[DataFrame], object],
 ) -> DataFrame:
-    """Serve the requests, log the predictions that the history lacks, and set the refused requests aside."""
+    """Serve the requests, log the predictions that the history lacks, and hand the refused ones to `set_aside`."""
     screened = materialize(forms.screen(forms.decode(requests, registry), bundles))
 
     def log_served() -> DataFrame:
-        served = materialize(forms.serve(screened, bundles))
+        served = materialize(forms.serve(screened, registry, bundles))
         history.append(forms.as_history_rows(served))
         return served
 
-    actions = [log_served, lambda: replace_table(forms.refusals(screened), refusals_path)]
-    return concurrently(requests.sparkSession, actions)[0]
+    return concurrently(requests.sparkSession, [log_served, lambda: set_aside(forms.refusals(screened))])[0]
 
 
 def score_form_requests(
@@ -109,7 +115,8 @@ def score_form_requests(
     history = PredictionHistory(spark, store.path("history"))
     history.migrate()
     setup = serving_setup(spark, data_dir, bundles)
-    served = serve_and_log(read_requests(spark, data_dir), *setup, history, store.path("refused_requests"))
+    set_aside = partial(replace_table, path=store.path("refused_requests"))
+    served = serve_and_log(read_requests(spark, data_dir), *setup, history, set_aside)
     return served.select("request_id", "site_id", "cohort", "submitted_at", *PREDICTION_COLUMNS)
 
 

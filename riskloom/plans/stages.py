@@ -17,7 +17,7 @@ from riskloom.operators.cleaning import clean
 from riskloom.operators.designs import Design
 from riskloom.operators.metrics import score_curve
 from riskloom.operators.prototypes import fit_prototypes
-from riskloom.operators.serving import bundle_setting, with_probability
+from riskloom.operators.serving import bundle_setting, with_served_probability
 from riskloom.operators.thresholds import evaluate
 from riskloom.plans.evaluation import metrics_documents
 from riskloom.plans.explanation import write_importance
@@ -93,7 +93,7 @@ class _Stages:
 
     def evaluate(self, cohorts: Sequence[str]) -> None:
         design, bundles = self._trained(cohorts)
-        curve = score_curve(with_probability(design.test_rows, bundles), ["cohort"])
+        curve = score_curve(with_served_probability(design.test_rows, bundles), ["cohort"])
         served = derive(curve, decision_threshold=bundle_setting(bundles, "decision_threshold", "double"))
         for row in metrics_documents(evaluate(served, ["cohort"]), "cohort").collect():
             self.store.save(f"evaluations/{row.cohort}", row.asDict(recursive=True))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.cohorts import CohortNames, choose_cohorts
+from riskloom.cohorts import COHORTS, CohortNames, choose_cohorts
 from riskloom.frames import derive, local_table, project, spread
 from riskloom.functions.literals import one_of
 from riskloom.functions.vectors import apply_by_key
@@ -21,8 +21,8 @@ from riskloom.operators.conformal import RESIDUAL
 from riskloom.operators.designs import Design, Trial, with_inner_folds
 from riskloom.operators.encoding import Preparation
 from riskloom.operators.preparation import prepare_with_folds, stored_features
-from riskloom.plans.preparation import load_fit, prepared_cohorts, read_processed, split_cohorts, write_processed
 from riskloom.plans.cleaning import cleaned
+from riskloom.plans.preparation import load_fit, prepared_cohorts, read_processed, split_cohorts, write_processed
 from riskloom.settings import CONFORMAL_ALPHA, FOLDS
 from riskloom.sources.outputs import replace_partitions
 from riskloom.sources.store import Store
@@ -128,7 +128,8 @@ def out_of_fold_probabilities(
 
 def _plain_bundle(trial: Trial, preparation: Preparation, model: Model) -> Bundle:
     title = trial.layout.cohort.title
-    return Bundle(trial.cohort, title, f"{title} likely", f"{title} unlikely", preparation, model, n_train=trial.n_train)
+    labels = (f"{title} likely", f"{title} unlikely")
+    return Bundle(trial.cohort, title, *labels, preparation, model, n_train=trial.n_train)
 
 
 def write_bundles(store: Store, cohorts: CohortNames, learner: Learner, calibrated: bool) -> None:
@@ -149,7 +150,12 @@ def write_bundles(store: Store, cohorts: CohortNames, learner: Learner, calibrat
 
 
 def load_bundles(store: Store, cohorts: CohortNames = None) -> Bundles:
-    """The trained bundles of those of the cohorts that have train rows. Any serving job accepts them."""
+    """The trained bundles of those of the cohorts that have train rows. Any serving job accepts them.
+
+    Without names, these are the cohorts that the store holds a bundle for.
+    """
+    if cohorts is None:
+        cohorts = [name for name in COHORTS if store.holds(f"bundles/{name}.json")] or None
     bundles = {}
     for cohort in choose_cohorts(cohorts):
         if load_fit(store, cohort.name)[0].n_train > 0:

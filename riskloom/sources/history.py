@@ -72,7 +72,8 @@ class PredictionHistory:
 
     def _near(self, placed: DataFrame) -> DataFrame:
         months = aggregate(placed, ["log_month"], lowest="min(prediction_id)", highest="max(prediction_id)").collect()
-        lowest, highest = min((row.lowest for row in months), default=0), max((row.highest for row in months), default=0)
+        lowest = min((row.lowest for row in months), default=0)
+        highest = max((row.highest for row in months), default=0)
         same_month = one_of("log_month", [row.log_month for row in months])
         return self._stored().where(f"{same_month} AND prediction_id BETWEEN {lowest} AND {highest}")
 

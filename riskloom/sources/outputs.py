@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,19 +30,16 @@ def replace_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def replace_partitions(
-    frame: DataFrame, path: str, by: Sequence[str], emptied: Iterable[Sequence[str]] = ()
-) -> DataFrame:
-    """Replace the partitions that the frame has rows for, and return the whole table as read back.
-
-    `emptied` lists the values of further partitions that the run covers, but has no rows for.
-    """
-    spark = frame.sparkSession
+def replace_partitions(frame: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Replace the partitions that the frame has rows for, and return the whole table as read back."""
     frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
-    for values in emptied:
-        partition = "/".join(f"{column}={value}" for column, value in zip(by, values, strict=True))
-        frame.drop(*by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition}")
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def empty_partition(frame: DataFrame, path: str, **values: str) -> None:
+    """Replace a partition that a run covers but has no rows for, so that it keeps none of an earlier run."""
+    partition = "/".join(f"{column}={value}" for column, value in values.items())
+    frame.drop(*values).limit(0).write.mode("overwrite").parquet(f"{path}/{partition}")
 
 
 def replace_csv(frame: DataFrame, path: str) -> DataFrame:

@@ -29,7 +29,8 @@ def raw_cohort(cohort: Cohort, fields: tuple[Field, ...], rows: DataFrame) -> Ra
     text_columns = tuple(name for name, data_type in types.items() if data_type == "string")
     if mistyped := [field.name for field in fields if field.is_numeric and field.name in text_columns]:
         raise ValueError(f"The table {cohort.table} stores numeric fields as text: {', '.join(mistyped)}.")
-    return RawCohort(Layout(cohort, fields, text_columns), rows)
+    integer_columns = tuple(name for name, data_type in types.items() if data_type.endswith("int"))
+    return RawCohort(Layout(cohort, fields, text_columns, integer_columns), rows)
 
 
 def read_raw_cohorts(

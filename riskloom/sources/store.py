@@ -32,9 +32,12 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def holds(self, name: str) -> bool:
+        return exists(self.spark, self.path(name))
+
     def require(self, name: str, made_by: str) -> str:
         """The path of an earlier stage's output."""
-        if not exists(self.spark, self.path(name)):
+        if not self.holds(name):
             raise MissingInputError(f"{self.path(name)} is absent. Run the {made_by} stage first.")
         return self.path(name)
 

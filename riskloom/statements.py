@@ -8,33 +8,32 @@ available as relations.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-_FOLDERS = ("plans/sql", "streaming/sql")
+FOLDERS = (files("riskloom") / "plans" / "sql", files("riskloom") / "streaming" / "sql")
 
 
-def _text(name: str) -> str:
-    for folder in _FOLDERS:
-        if (path := files("riskloom") / folder / f"{name}.sql").is_file():
-            return path.read_text(encoding="utf-8")
-    raise KeyError(name)
+def _paths(folders: Sequence[Traversable]) -> dict[str, Traversable]:
+    return {path.name.removesuffix(".sql"): path for folder in folders for path in folder.iterdir()}
 
 
-def _with_uses(name: str) -> dict[str, str]:
+def _with_uses(name: str, paths: dict[str, Traversable]) -> dict[str, str]:
     """The statement after all those that it builds on."""
-    text, parts = _text(name), {}
+    text, parts = paths[name].read_text(encoding="utf-8"), {}
     for listed in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in listed.split(", "):
-            parts |= _with_uses(used)
+            parts |= _with_uses(used, paths)
     return parts | {name: text}
 
 
-def statement_names() -> list[str]:
-    paths = (path for folder in _FOLDERS for path in (files("riskloom") / folder).iterdir())
-    return sorted(path.name.removesuffix(".sql") for path in paths)
+def statement_names(folders: Sequence[Traversable] = FOLDERS) -> list[str]:
+    return sorted(_paths(folders))
 
 
-def statement(name: str) -> str:
+def statement(name: str, folders: Sequence[Traversable] = FOLDERS) -> str:
     """One complete query over the input tables."""
-    relations = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in _with_uses(name).items())
+    parts = _with_uses(name, _paths(folders))
+    relations = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
     return f"WITH {relations}\nSELECT * FROM {name}"

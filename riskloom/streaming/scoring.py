@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import spread
@@ -28,15 +30,19 @@ def stream_score_requests(
     """Score form submissions as they arrive, and return the `history` that each is logged in exactly once.
 
     The history itself tells which requests were served, so a copy is recognised however much later it comes.
-    Refused requests go to `refused_requests` with their reason.
+    Refused requests go to `refused_requests` with their reason, also once each.
     """
     store, setup = Store.at(spark, output_dir), serving_setup(spark, data_dir, bundles)
     history = PredictionHistory(spark, store.path("history"))
     history.migrate()
 
+    def set_aside(batch_id: int, refused: DataFrame) -> None:
+        known = read_if_present(spark, store.path("refused_requests"), "request_id bigint, batch_id bigint")
+        new = refused.join(known.where(f"batch_id < {batch_id}"), "request_id", "left_anti")
+        replace_table(new, store.path(f"refused_requests/batch_id={batch_id}"))
+
     def serve_batch(requests: DataFrame, batch_id: int) -> None:
-        refusals_path = store.path(f"refused_requests/batch_id={batch_id}")
-        serve_and_log(spread(requests, "request_id"), *setup, history, refusals_path)
+        serve_and_log(spread(requests, "request_id"), *setup, history, partial(set_aside, batch_id))
 
     run_stream(read_stream(spark, data_dir, "form_requests", pace), store, "requests", serve_batch, pace)
     return history.read().selectExpr(

@@ -108,7 +108,8 @@ def fold_models(own: Patients, features: np.ndarray, train: np.ndarray, c: float
     """The train rows' folds and out-of-fold probabilities, and every row's probability under each fold model."""
     folds = np.full(len(train), -1)
     folds[train] = own.folds(train)
-    by_model = np.column_stack([logistic(features, own.targets, train & (folds != k), c) for k in range(max(folds) + 1)])
+    fits = [logistic(features, own.targets, train & (folds != k), c) for k in range(max(folds) + 1)]
+    by_model = np.column_stack(fits)
     return folds[train], by_model[train, folds[train]], by_model
 
 

@@ -30,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config)
         # Results must not depend on the session's zone, so the tests use one with daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    if rows_per_task := pytestconfig.getoption("--rows-per-task"):
+    if rows_per_task := pytestconfig.getoption("--rows-per-task", None):
         settings[ROWS_PER_TASK_SETTING] = rows_per_task
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -63,7 +63,7 @@ def small(data_root: Path) -> Tables:
 @pytest.fixture(scope="session")
 def odd(data_root: Path, tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config) -> Tables:
     """The small tables with hand-made awkward rows added."""
-    if chosen := pytestconfig.getoption("--tables"):
+    if chosen := pytestconfig.getoption("--tables", None):
         return Tables(data_root / chosen)
     return Tables(write_odd_tables(data_root / "sf0.001", tmp_path_factory.mktemp("odd")))
 
@@ -71,4 +71,4 @@ def odd(data_root: Path, tmp_path_factory: pytest.TempPathFactory, pytestconfig:
 @pytest.fixture(scope="session")
 def medium(data_root: Path, pytestconfig: pytest.Config) -> Tables:
     """Tables large enough for statistical accuracy to be judged."""
-    return Tables(data_root / (pytestconfig.getoption("--tables") or "sf0.01"))
+    return Tables(data_root / (pytestconfig.getoption("--tables", None) or "sf0.01"))

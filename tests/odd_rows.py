@@ -42,6 +42,8 @@ UPLOADED_TEXTS = [
     f'{LIVER_HEADER},note\n{LIVER_ROW},"{'long, ""remark"" ' * 20_000}"\n',
 ]
 
+LOGGED_COHORTS = ("all", "", "Liver", "../liver", "h\N{EM DASH}t", "ckd")
+
 LOGGED_INPUTS = [
     "{}",
     "",
@@ -151,6 +153,7 @@ def _result_files() -> list[dict]:
         return json.dumps({"disease": "heart", "model": model, "folds": folds[::-1]})
 
     sets = dict.fromkeys(["coverage", "mean_set_size", "singleton_rate", "both_labels_rate", "empty_rate"], 0.5)
+    tied = {"shift_auroc": 1}
     documents = [
         ("cv_heart_transformer.json", '{"disease": "heart", "folds": [{"fo'),
         ("cv_heart_transformer.json", run("transformer", 0.9, 0.8, None, 0.7)),
@@ -172,7 +175,7 @@ def _result_files() -> list[dict]:
         ("ablate_threshold_a.json", '{"rules": {"fixed": [{"f1": 0.5}, null], "f1": []}}'),
         ("ablate_conformal_a.json", json.dumps({"methods": {"band": [sets], "cv_plus": [sets, sets], "x": [{}]}})),
         ("ablate_conformal_b.json", json.dumps({"methods": {"label_set": [sets]}})),
-        ("ablate_novelty_a.json", '{"detectors": {"a": {"shift_auroc": 1}, "A": {"shift_auroc": 1}, "b": {}, "c": null}}'),
+        ("ablate_novelty_a.json", json.dumps({"detectors": {"a": tied, "A": tied, "b": {}, "c": None}})),
         ("latency_a.json", '{"disease": "all", "single_call_ms": {"mean": 5}, "batched_call_ms_per_row": 0}'),
         ("latency_b.json", '{"single_call_ms": {"mean": 5}}'),
     ]
@@ -186,7 +189,7 @@ def _served(tables: Tables) -> dict[str, list[dict]]:
     ids, logged = count(9_000_000), tables.rows("prediction_log")[0] | {"cohort": "heart", "site_id": -1}
     log_edits = [
         *({"patient_input": text, "logged_at": MIDNIGHT} for text in LOGGED_INPUTS),
-        *({"cohort": name, "logged_at": SKIPPED_HOUR} for name in ("all", "", "Liver", "../liver", "h\N{EM DASH}t", "ckd")),
+        *({"cohort": name, "logged_at": SKIPPED_HOUR} for name in LOGGED_COHORTS),
         *({"probability": share, "decision_threshold": share} for share in (0.0, 1.0, 0.0625, 0.125, 0.0785, 0.0015)),
         {"out_of_distribution": 2, "risk_level": "high"},
         {"out_of_distribution": 1, "risk_level": "", "probability_low": 0.0},

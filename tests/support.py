@@ -43,12 +43,15 @@ class Tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
         return database
 
+    def query(self, sql: str) -> list[dict]:
+        result = self._database.sql(sql)
+        columns = result.columns
+        return [dict(zip(columns, row)) for row in result.fetchall()]
+
     def stated(self, name: str) -> list[dict]:
         """The rows of one of the library's SQL statements."""
         if name not in self._stated:
-            result = self._database.sql(statement(name))
-            columns = result.columns
-            self._stated[name] = [dict(zip(columns, row)) for row in result.fetchall()]
+            self._stated[name] = self.query(statement(name))
         return self._stated[name]
 
     def copy_to(self, folder: Path, **replaced: Iterable[dict] | None) -> Tables:

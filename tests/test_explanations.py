@@ -67,6 +67,16 @@ def test_estimators_explain_any_model(estimator):
     assert np.array_equal(explain(patients[17:18])[0], values[17])
 
 
+def test_knowing_the_coefficients_changes_no_estimate():
+    generator = np.random.default_rng(2)
+    model, patients = LinearModel(generator.normal(size=6), -0.4), generator.normal(size=(70, 6))
+    patients[0] *= 1e6
+    blind = PermutationExplainer.against(generator.normal(size=(10, 6)), model.predict)
+    knowing = blind.knowing(model.weights, model.intercept)
+    assert knowing(patients) == approx(blind(patients), abs=1e-9)
+    assert np.array_equal(knowing(patients[17:18])[0], knowing(patients)[17])
+
+
 def test_attributions_are_close_to_exact_and_add_up(spark, odd, bundles, exact_values):
     result = pandas_of(explanation.shapley_attributions(spark, odd.path), "record_id")
     for cohort, bundle in bundles.items():
@@ -90,6 +100,43 @@ def test_global_importance_is_the_mean_absolute_value(spark, odd, bundles, exact
         assert spark.read.parquet(f"{tmp_path}/importance/cohort={cohort}").count() == len(own)
 
 
+def test_the_distribution_describes_the_values_of_all_test_patients(spark, odd, bundles, exact_values):
+    result = pandas_of(explanation.shapley_distribution(spark, odd.path), "cohort")
+    for cohort, bundle in bundles.items():
+        own = result[result.cohort == cohort].set_index("feature").loc[[rule["feature"] for rule in bundle["features"]]]
+        expected = np.quantile(exact_values[cohort], [0, 0.25, 0.5, 0.75, 1], axis=0).T
+        assert own[["min_value", "q1", "median", "q3", "max_value"]].to_numpy() == approx(expected, abs=0.02)
+        assert set(own.n_rows) == {len(exact_values[cohort])}
+
+
+def test_waterfalls_lead_from_the_base_value_to_the_probability(spark, odd, bundles, exact_values):
+    result = pandas_of(explanation.shapley_waterfalls(spark, odd.path), "record_id", "bar_no")
+    for cohort, bundle in bundles.items():
+        names, patients = [rule["feature"] for rule in bundle["features"]], served_test_patients(odd, bundle)[2]
+        base_value = np.mean([brute_force.served_figures(bundle, np.array(row))[0] for row in bundle["background"]])
+        charts = result[result.cohort == cohort].groupby("record_id")
+        for (_, bars), features, exact in zip(charts, patients, exact_values[cohort], strict=True):
+            probability, named = brute_force.served_figures(bundle, features)[0], bars.dropna()
+            assert [*bars.start_value, probability] == approx([base_value, *bars.end_value])
+            assert (len(bars), len(named), bars.n_features.sum()) == (10, 9 + (len(names) == 10), len(names))
+            places, lengths = [names.index(name) for name in named.feature], named.end_value - named.start_value
+            assert named.feature_value.tolist() == approx(features[places])
+            assert lengths.tolist() == approx(exact[places], abs=0.05) and (np.diff(lengths.abs()) < 1e-12).all()
+
+
+def test_the_report_words_each_contributor(spark, odd):
+    texts, figures = (
+        pandas_of(job(spark, odd.path), "request_id", "contributor_no")
+        for job in (explanation.patient_report_contributors, explanation.explain_form_requests)
+    )
+    labels = {(spec["cohort"], spec["field_name"]): spec["field_label"] for spec in odd.rows("field_specs")}
+    for worded, row in zip(texts.itertuples(), figures.itertuples(), strict=True):
+        assert worded.feature_label == labels.get((row.cohort, row.feature), row.feature.replace("_", " ").title())
+        assert worded.value_text in {f"{row.feature_value * nudge:.3g}" for nudge in (1, 1 + 1e-12)}
+        assert worded.effect_text == ("Increases Risk" if row.shapley_value > 0 else "Decreases Risk")
+        assert worded.contribution_text == f"{row.shapley_value:+.3f}"
+
+
 def test_each_served_request_gets_its_five_strongest_features(spark, odd, bundles):
     features = {}
     for row in sorted(odd.stated("served_features"), key=lambda row: row["place"]):
@@ -136,7 +183,8 @@ def test_prototypes_are_settled_and_snapped_to_real_values(spark, medium):
 
 
 def test_worked_examples_follow_the_fixed_rule(spark, odd, bundles, tmp_path):
-    examples = {(row["cohort"], row["pick"]): row for row in rows_of(explanation.worked_examples(spark, odd.path, tmp_path))}
+    picked = rows_of(explanation.worked_examples(spark, odd.path, tmp_path))
+    examples = {(row["cohort"], row["pick"]): row for row in picked}
     assert len(examples) == 12
     for cohort, bundle in bundles.items():
         ids, targets, features = served_test_patients(odd, bundle)

@@ -48,7 +48,8 @@ def test_clearing_removes_files_and_leaves_a_usable_table(spark, log, tmp_path):
 
 def test_the_export_is_plain_csv_with_each_site_newest_first(spark, odd, log, tmp_path):
     shown = history.history_export(spark, odd.path, tmp_path, cohorts=(), with_inputs=False)
-    rows = [row for path in sorted(tmp_path.glob("export/*.csv")) for row in csv.DictReader(path.read_text().splitlines())]
+    parts = sorted(tmp_path.glob("export/*.csv"))
+    rows = [row for path in parts for row in csv.DictReader(path.read_text().splitlines())]
     assert len(rows) == shown.count() == log.count()
     assert set(rows[0]) == {*LOG_COLUMNS, "row_no"} - {"patient_input"}
     order = [(-int(row["site_id"]), row["logged_at"]) for row in rows]
@@ -78,7 +79,8 @@ def test_loading_the_same_or_older_documents_changes_nothing(spark, odd, tmp_pat
         results.load_result_files(spark, tables.path, tmp_path)
     inventory = odd.stated("load_result_files")
     current = spark.read.parquet(f"{tmp_path}/current_files")
-    assert sorted(row.file_id for row in current.collect()) == sorted(row["file_id"] for row in inventory if row["file_id"])
+    current_ids = sorted(row["file_id"] for row in inventory if row["file_id"])
+    assert sorted(row.file_id for row in current.collect()) == current_ids
     assert current.where("kind = 'cv' AND size(cv.folds) > 0").count() > 0
     assert spark.read.parquet(f"{tmp_path}/unreadable_files").count() == sum(row["n_unreadable"] for row in inventory)
 
@@ -99,7 +101,17 @@ def test_an_upsert_that_was_stopped_is_finished_by_the_next(spark, tmp_path, mon
     assert sorted(stored) == [(key, 1 + (key == 3)) for key in range(21)]
 
 
-def test_the_audit_reports_its_counts(spark, odd, tmp_path):
-    disagreeing = results.audit_result_tables(spark, odd.path, tmp_path).count()
-    report = read_json(tmp_path / "reports/audit.json")
-    assert report["n_checked"] > report["n_disagreeing"] == disagreeing
+def test_the_audit_finds_changed_invented_and_omitted_cells(spark, odd, tmp_path):
+    omitted, changed, *right = (tuple(cell.values()) for cell in odd.stated("result_table_cells"))
+    invented = (-2, "cv_heart_rf.json", "auc", "0.999")
+    cells = [(*changed[:3], "9.999"), invented, *right]
+    published = local_table(spark, cells, "study_id bigint, file_name string, cell string, text string")
+
+    listed = results.audit_published_tables(spark, odd.path, published, tmp_path).collect()
+
+    assert {row.status: tuple(row)[:5] for row in listed} == {
+        "unpublished": (*omitted[:3], None, omitted[3]),
+        "mismatch": (*changed[:3], "9.999", changed[3]),
+        "unsupported": (*invented, None),
+    }
+    assert read_json(tmp_path / "reports/audit.json") == {"n_checked": len(right) + 3, "n_disagreeing": 3}

@@ -6,7 +6,7 @@ from pytest import approx
 
 from riskloom.frames import derive, local_table
 from riskloom.operators import neighbours
-from riskloom.operators.regions import RegionTree
+from riskloom.operators.regions import Region, RegionTree
 from riskloom.plans.preparation import knn_imputation
 from tests import brute_force
 from tests.support import rows_of
@@ -39,7 +39,19 @@ def test_the_join_is_exact_across_regions_lanes_and_shards(spark, small_tasks, m
         assert [entry["distance"] for entry in row["neighbours"]] == approx(others[:4], abs=1e-6)
         assert len({entry["record_id"] for entry in row["neighbours"]} - {row["record_id"]}) == 4
         for entry in row["neighbours"]:
-            assert (entry["distance"], entry["value"]) == approx((distances[entry["record_id"]], entry["record_id"] / 2))
+            number = entry["record_id"]
+            assert (entry["distance"], entry["value"]) == approx((distances[number], number / 2))
+
+
+@pytest.mark.parametrize("has_gaps", [False, True])
+@pytest.mark.parametrize("offset", [1e3, 1e9, 1e14])
+def test_sifting_in_single_precision_loses_no_neighbour(has_gaps, offset):
+    points = awkward_points(has_gaps)
+    points[::2] += offset
+    rows, _, squares = Region(points, points, has_gaps).nearest(points, np.full(len(points), np.inf), 3)
+    expected = [np.sort(brute_force.gapped_distances(point, points))[:3] for point in points]
+    assert rows.tolist() == np.repeat(np.arange(len(points)), 3).tolist()
+    assert np.sqrt(squares) == approx(np.ravel(expected), rel=1e-12)
 
 
 def test_few_or_no_candidates(spark):

@@ -7,7 +7,7 @@ import pytest
 from pytest import approx
 
 from riskloom.frames import aggregate, join_summary
-from riskloom.functions.vectors import KeyedSums
+from riskloom.functions.vectors import KeyedPasses
 from riskloom.operators import ranking
 from riskloom.plans import evaluation, history, preparation, results
 from tests.support import assert_same_rows, pandas_of
@@ -36,8 +36,7 @@ def test_sliced_running_totals_equal_a_window_over_the_whole_group(skewed, small
 
 
 def test_no_slice_holds_much_of_a_hot_group(skewed, small_tasks):
-    slice_no = ranking._slice_number(skewed, 3_000, ["grp"], ["value", "id"])
-    sizes = skewed.selectExpr("grp", f"{slice_no} AS slice_no").groupBy("grp", "slice_no").count()
+    sizes = ranking.with_slices(skewed, 3_000, ["grp"], ["value", "id"]).groupBy("grp", "slice_no").count()
     assert max(row["count"] for row in sizes.collect()) <= small_tasks
 
 
@@ -49,6 +48,19 @@ def test_quantiles_are_exact(skewed, small_tasks):
     assert pandas_of(found, "grp")[list(levels)].to_numpy() == approx(expected.to_numpy(), rel=1e-15, nan_ok=True)
 
 
+@pytest.mark.parametrize("level", [0.0, 0.9, 0.975, 1.0])
+def test_a_bracketed_quantile_is_exact_and_ranks_few_values(spark, level):
+    rows = spark.range(0, 60_000, 1, 7).selectExpr(
+        "CASE WHEN id < 40 THEN 'tiny' WHEN id % 3 = 0 THEN 'tied' ELSE 'hot' END AS grp",
+        "CASE WHEN id % 50 = 0 THEN NULL WHEN id % 3 = 0 THEN rint(randn(1)) ELSE exp(5 * randn(2)) END AS value",
+    )
+    ranked = ranking.ranked_around(rows, ["grp"], "value", level)
+    found = pandas_of(aggregate(ranked, ["grp"], value=ranking.quantile(level)), "grp")
+    expected = pandas_of(rows, "grp").groupby("grp").value.quantile(level)
+    assert found.value.tolist() == approx(expected.tolist(), rel=1e-12)
+    assert ranked.count() < 200
+
+
 def test_probes_count_strictly_smaller_members(skewed, small_tasks):
     probes = skewed.fillna("none").where("value IS NOT NULL")
     counted = pandas_of(ranking.count_below(probes, probes.where("id % 2 = 0"), ["grp"], "value", ["id"]), "id")
@@ -69,8 +81,11 @@ def test_only_small_summaries_are_broadcast(spark, small_tasks, capsys, keys, jo
 @pytest.mark.parametrize("partitions", [3, 40])
 def test_keyed_sums_are_the_same_with_few_and_many_tasks(spark, partitions):
     rows = spark.range(0, 1_000, 1, partitions).selectExpr("string(id % 2) AS key", "array(1D, id) AS vector")
-    sums = KeyedSums(rows, "key", ["vector"]).add_up(lambda _, vectors: vectors.sum(axis=0))
+    passes = KeyedPasses(rows, "key", ["vector"])
+    sums = passes.add_up(lambda _, vectors: vectors.sum(axis=0))
     assert {key: total.tolist() for key, total in sums.items()} == {"0": [500, 249_500], "1": [500, 250_000]}
+    least = passes.take_least(lambda _, vectors: -vectors.max(axis=0))
+    assert {key: entries.tolist() for key, entries in least.items()} == {"0": [-1, -998], "1": [-1, -999]}
 
 
 @pytest.mark.parametrize(

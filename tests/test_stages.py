@@ -36,7 +36,7 @@ def test_a_whole_run_describes_exact_fits(small, finished):
             "intercept": bundle.model.intercept,
             "background": store.load(f"explanations/{row['cohort']}")["background"],
         }
-        importance = np.mean([np.abs(brute_force.linear_shapley(linear, patient)) for patient in features[~train]], axis=0)
+        importance = np.abs([brute_force.linear_shapley(linear, patient) for patient in features[~train]]).mean(axis=0)
         assert importance[bundle.preparation.feature_names.index(row["top_feature"])] >= importance.max() - 0.002
 
 
@@ -95,6 +95,7 @@ def test_bad_requests_fail_clearly(spark, tmp_path):
 def test_ingested_lines_feed_the_next_stage_and_a_rerun_adds_none(spark, odd, tmp_path):
     ingestion.ingest_paired_files(spark, odd.path, tmp_path)
     summary = stages.run_all_stages(spark, odd.path, tmp_path, stages=["preprocess", "ingest"], skip_ingestion=False)
+    ingestion.ingest_paired_files(spark, odd.path, tmp_path, "liver")
     lines = odd.stated("ingest_paired_files") + odd.stated("ingest_headerless_files")
     for row in summary.collect():
         good = sum(line["status"] == "ok" and line.get("cohort", "diabetes") == row.cohort for line in lines)

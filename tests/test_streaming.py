@@ -45,3 +45,6 @@ def test_shuffled_batches_and_a_stop_lose_and_double_nothing(spark, odd, tmp_pat
     deliver(2)
 
     assert_same_rows(job(spark, arriving.path, output, pace=Pace(files_per_batch=1)), job(spark, odd.path))
+    if table == "form_requests":
+        n_refused = len({row["request_id"] for row in rows}) - len(odd.stated("score_form_requests"))
+        assert spark.read.parquet(f"{output}/refused_requests").count() == n_refused

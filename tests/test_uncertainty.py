@@ -31,7 +31,8 @@ def assert_intervals_match(intervals, tested, calibration):
 
 def test_cv_plus_matches_the_matrix_of_all_residuals(spark, odd):
     calibration, tested = scored_cases(odd, "oof"), scored_cases(odd, "test").sort_values("case_id")
-    tested = tested[[means is not None and np.isfinite(means).sum() == len(means) == 5 for means in tested.fold_probabilities]]
+    by_fold = tested.fold_probabilities
+    tested = tested[[means is not None and np.isfinite(means).sum() == len(means) == 5 for means in by_fold]]
     result = pandas_of(evaluation.cv_plus_intervals(spark, odd.path), "case_id")
     assert len(result) == len(tested)
     for (cohort, model), intervals in result.groupby(["cohort", "model"]):
@@ -50,7 +51,8 @@ def test_cv_plus_labels_are_exact_at_the_very_edge(spark, small_tasks):
         "model string, fold int, target int, probability double",
         "model string, case_id bigint, target int, fold_probabilities array<double>",
     )
-    frames = [local_table(spark, rows.itertuples(index=False), ddl) for rows, ddl in zip((calibration, tested), schemas)]
+    sides = zip((calibration, tested), schemas)
+    frames = [local_table(spark, rows.itertuples(index=False), ddl) for rows, ddl in sides]
     intervals = pandas_of(conformal.cv_plus(*frames, ["model"]), "case_id")
     assert 0 < intervals.has_negative[:100].mean() < 1 and 0 < intervals.has_positive[100:].mean() < 1
     assert_intervals_match(intervals, tested, calibration)
@@ -115,7 +117,8 @@ def test_metric_intervals_fit_a_bootstrap_of_the_cases(spark, medium):
         scores, targets = groups.get_group(key)[["probability", "target"]].to_numpy().T
 
         def metrics(picks):
-            default, served = (brute_force.rule_scores(scores[picks] >= t, targets[picks]) for t in (0.5, thresholds[key]))
+            calls = (scores[picks] >= threshold for threshold in (0.5, thresholds[key]))
+            default, served = (brute_force.rule_scores(called, targets[picks]) for called in calls)
             served = {f"served_{name}": value for name, value in served.items()}
             return {"auc": brute_force.roc_area(scores[picks], targets[picks]), **default, **served}
 

@@ -51,13 +51,13 @@ def judge(upload: dict, specs: list[dict]) -> tuple[str, list[str], list[dict] |
 
 def prediction(bundle: dict, patient: dict) -> dict:
     probability, distance = brute_force.served_figures(bundle, brute_force.served_features(bundle, patient))
-    residuals = bundle["residuals"]
+    residuals, threshold = bundle["residuals"], bundle["decision_threshold"] or 0.5
     width = residuals and float(brute_force.half_width(np.array(residuals), np.zeros(len(residuals))))
     return {
         "probability": probability,
         "probability_low": width and max(0.0, probability - width),
         "probability_high": width and min(1.0, probability + width),
-        "predicted_label": bundle["positive_label" if probability >= (bundle["decision_threshold"] or 0.5) else "negative_label"],
+        "predicted_label": bundle["positive_label" if probability >= threshold else "negative_label"],
         "risk_level": ["Low", "Moderate", "High"][(probability >= 0.33) + (probability >= 0.66)],
         "out_of_distribution": distance and bool(distance > np.quantile(bundle["novelty"]["distances"], 0.975)),
     }
@@ -117,8 +117,9 @@ def test_every_patient_of_an_accepted_upload_is_scored(scored, expected_scores):
 
 def test_every_upload_gets_a_receipt_and_refused_ones_a_reason(spark, scored, judged, expected_receipts):
     assert_same_rows(spark.read.parquet(f"{scored[1]}/receipts"), expected_receipts)
-    refused = {row.upload_id: (row.reason, row.missing_columns) for row in spark.read.parquet(f"{scored[1]}/refused_uploads").collect()}
-    assert refused == {upload["upload_id"]: (status, lacking) for upload, status, lacking, _ in judged if status != "ok"}
+    refused = spark.read.parquet(f"{scored[1]}/refused_uploads").collect()
+    expected = {upload["upload_id"]: (status, lacking) for upload, status, lacking, _ in judged if status != "ok"}
+    assert {row.upload_id: (row.reason, row.missing_columns) for row in refused} == expected
 
 
 def test_exports_are_the_uploads_with_the_available_scores_appended(spark, scored, judged, expected_scores):
