@@ -21,25 +21,33 @@ from riskloom.streaming.runner import Pace
 # How a parameter becomes an option, by the parameter's annotation.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "str": {},
-    "str | None": {},
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Learner": {"choices": list(FIXED_MODELS), "help": "the model family"},
-    "DataFrame": {"metavar": "PATH", "help": "a Parquet table"},
-    "Bundles | None": {"metavar": "OUTPUT_DIR", "help": "serve the bundles that were trained into this folder"},
+    "DataFrame": {"metavar": "PATH", "help": "a Parquet table, or CSV with a header if it ends in .csv"},
+    "Bundles": {"metavar": "OUTPUT_DIR", "help": "serve the bundles that were trained into this folder"},
     "Pace": {"metavar": "INTERVAL", "help": "keep running and look for input this often, such as '1 minute'"},
 }
-_NAME_LISTS = ("Names", "[str]", "[str] | None")
+_NAME_LISTS = ("Names", "[str]")
 
 
 def _summary(job: Job) -> str:
     return inspect.getdoc(job).partition("\n")[0]
 
 
+def _type_name(parameter: inspect.Parameter) -> str:
+    return parameter.annotation.removesuffix(" | None")
+
+
+def _read_frame(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        option = {"nargs": "+"} if parameter.annotation.endswith(_NAME_LISTS) else _OPTIONS.get(parameter.annotation)
+        type_name = _type_name(parameter)
+        option = {"nargs": "+"} if type_name.endswith(_NAME_LISTS) else _OPTIONS.get(type_name)
         if option is not None:
             required = parameter.default is parameter.empty
             usual = {} if required or parameter.default is None else {"help": f"default: {parameter.default}"}
@@ -72,13 +80,13 @@ def _run(spark: SparkSession, command: str, options: dict[str, Any]) -> DataFram
         return clear_cohort(open_history(spark, options["output_dir"]), options["cohort"])
     readers = {
         "Learner": FIXED_MODELS.get,
-        "DataFrame": spark.read.parquet,
-        "Bundles | None": lambda folder: load_bundles(Store.at(spark, folder)),
+        "DataFrame": lambda path: _read_frame(spark, path),
+        "Bundles": lambda folder: load_bundles(Store.at(spark, folder)),
         "Pace": lambda interval: Pace(interval=interval),
     }
     parameters = inspect.signature(JOBS[command]).parameters
     for name, given in options.items():
-        if read := readers.get(parameters[name].annotation):
+        if read := readers.get(_type_name(parameters[name])):
             options[name] = read(given)
     return JOBS[command](spark, **options)
 

@@ -7,6 +7,7 @@ every cohort, fold and model at once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate
+from riskloom.functions.literals import constant
 
 # Up to this many tasks hand in their partial sums directly; more are first added up by a shuffle.
 DIRECT_SUM_TASKS = 32
@@ -108,9 +110,15 @@ class KeyedPasses:
     """
 
     def __init__(self, rows: DataFrame, key: str, columns: Sequence[str]):
-        self._rows = rows.selectExpr(key, *columns)
+        self._rows = rows.selectExpr(f"{key} AS key", *columns)
         self._direct = self._rows.rdd.getNumPartitions() <= DIRECT_SUM_TASKS
 
+    def only(self, keys: Iterable[str]) -> KeyedPasses:
+        """Passes over just these keys' rows, for when the others' fits have finished."""
+        fewer = copy(self)
+        fewer._rows = self._rows.where(f"array_contains({constant(list(keys), 'array<string>')}, key)")
+        return fewer
+
     def add_up(self, summarise: Callable[..., np.ndarray]) -> dict[str, np.ndarray]:
         """Sum `summarise(key, *columns)` over batches of each key's rows, and return the sums flattened."""
         return self._reduce(summarise, np.add, "sum")

@@ -30,6 +30,7 @@ TOPICS: dict[str, list[Job]] = {
     "Ingestion": [
         ingestion.ingest_paired_files,
         ingestion.ingest_headerless_files,
+        ingestion.ingest_csv_files,
     ],
     "Cleaning and data quality": [
         cleaning.clean_cohorts,
@@ -109,6 +110,7 @@ TOPICS: dict[str, list[Job]] = {
     "Serving": [
         serving.validate_uploads,
         serving.score_batch_uploads,
+        serving.score_patient_table,
         serving.decode_form_requests,
         serving.score_form_requests,
         serving.replay_preparation,

@@ -6,6 +6,7 @@ scikit-learn's `fit` and `predict_proba` can be named; it must be installed on t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,35 +14,41 @@ from pkgutil import resolve_name
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from riskloom.functions.vectors import in_blocks, repeatable_product
+from riskloom.frames import derive, in_lanes, project
+from riskloom.functions.literals import lookup
+from riskloom.functions.vectors import repeatable_product, to_numpy
 from riskloom.models.base import ConstantModel, FitRequest, Model, fold_column
 from riskloom.operators.designs import Design
-from riskloom.operators.sampling import sample_vectors
+from riskloom.operators.ranking import running_totals
+from riskloom.operators.sampling import sample_vectors, uniform_draw
 
 
 class KernelAttention:
     """The built-in context classifier, for when no pretrained one is installed. It has no pretrained weights.
 
     A patient attends to the context rows that lie near them along Fisher's discriminant of the context, and
-    gets the attention-weighted share of positive labels.
+    gets the attention-weighted share of positive labels, interpolated between evenly spaced anchors.
     """
 
+    ANCHORS = 200
+
     def fit(self, features: np.ndarray, targets: np.ndarray) -> KernelAttention:
         self.direction = np.linalg.lstsq(features - features.mean(axis=0), targets, rcond=1e-10)[0]
-        self.context, self.targets = repeatable_product(features, self.direction), targets.astype(float)
-        self.bandwidth = self.context.std() * len(features) ** -0.2 or 1.0
+        context = repeatable_product(features, self.direction)
+        self.anchors = np.linspace(context.min(), context.max(), self.ANCHORS)
+        bandwidth = context.std() * len(features) ** -0.2 or 1.0
+        gaps = np.square(np.subtract.outer(self.anchors, context) / bandwidth) / 2
+        attention = np.exp(gaps.min(axis=1, keepdims=True) - gaps)
+        self.shares = np.minimum(attention @ targets / attention.sum(axis=1), 1)
         return self
 
     def predict_proba(self, features: np.ndarray) -> np.ndarray:
-        positive = in_blocks(self._attend, repeatable_product(features, self.direction), 32)
+        positive = np.interp(repeatable_product(features, self.direction), self.anchors, self.shares)
         return np.column_stack([1 - positive, positive])
 
-    def _attend(self, positions: np.ndarray) -> np.ndarray:
-        gaps = np.square(np.subtract.outer(positions, self.context)) * (0.5 / self.bandwidth**2)
-        attention = np.exp(gaps.min(axis=1, keepdims=True) - gaps)
-        return (attention * self.targets).sum(axis=1) / attention.sum(axis=1)
-
 
 @dataclass(frozen=True)
 class ContextModel:
@@ -51,6 +58,10 @@ class ContextModel:
     features: np.ndarray
     targets: np.ndarray
 
+    @classmethod
+    def over(cls, classifier: str | None, features: np.ndarray, targets: np.ndarray) -> Model:
+        return ConstantModel.for_counts(len(targets), targets.sum()) or cls(classifier, features, targets)
+
     @cached_property
     def _loaded(self) -> Any:
         classifier = resolve_name(self.classifier)() if self.classifier else KernelAttention()
@@ -63,7 +74,10 @@ class ContextModel:
 
 @dataclass(frozen=True)
 class InContext:
-    """`classifier` is a name like 'package.module:Class'. Its context is a uniform sample of the train rows."""
+    """`classifier` is a name like 'package.module:Class', and `context_rows` the largest context that it accepts.
+
+    A bundle goes to every task, so as a learner it keeps a single context: a uniform sample of the train rows.
+    """
 
     classifier: str | None = None
     context_rows: int = 2_000
@@ -79,7 +93,33 @@ class InContext:
         for request in requests:
             sample = samples.get(request.trial, np.empty((0, 2)))
             context = sample[sample[:, -1] != request.held_out][: request.learner.context_rows]
-            features, targets = context[:, :-2], context[:, -2].astype(int)
-            constant = ConstantModel.for_counts(len(targets), targets.sum())
-            models.append(constant or ContextModel(request.learner.classifier, features, targets))
+            models.append(ContextModel.over(request.learner.classifier, context[:, :-2], context[:, -2].astype(int)))
         return models
+
+
+def score_in_contexts(design: Design, setting: InContext) -> DataFrame:
+    """Give every row a `probability`, with every train row serving as context.
+
+    A trial's train rows are dealt, class by class, into as few contexts as the classifier's limit allows. Each
+    patient meets one of them, chosen by their features so that equal patients get equal probabilities.
+    """
+    needed = {trial.name: math.ceil(trial.n_train / setting.context_rows) for trial in design.trials}
+    n_contexts, patient = lookup("trial", needed, "bigint"), ["cohort", "record_id", "split", "target"]
+    shuffled = derive(design.train_rows, draw=uniform_draw("record_id"), rows="1L")
+    numbered = running_totals(shuffled, ["trial"], ["target", "draw", "record_id"], ["rows"])
+    examples = project(numbered, "trial", "target", "features", "draw", context=f"rows_through % {n_contexts}")
+    asking = project(design.rows, "trial", *patient, "features", context=f"pmod(xxhash64(features), {n_contexts})")
+
+    def score(patients: pa.Table, context: pa.Table) -> pa.Table:
+        if not patients.num_rows:
+            return pa.table({})
+        ordered = context.sort_by("draw")
+        features, targets = (to_numpy(ordered[name].combine_chunks()) for name in ("features", "target"))
+        model = ContextModel.over(setting.classifier, features, targets)
+        probabilities = model.predict(to_numpy(patients["features"].combine_chunks()))
+        return patients.select(patient).append_column("probability", pa.array(probabilities))
+
+    keys = ["context", "trial"]
+    patients, contexts = (side.groupBy(*keys, "lane") for side in in_lanes(asking, examples, keys, "record_id"))
+    schema = f"{asking.select(*patient).schema.toNullable().toDDL()}, probability double"
+    return patients.cogroup(contexts).applyInArrow(score, schema)

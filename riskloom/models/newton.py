@@ -70,8 +70,6 @@ def _sums_at(
     coefficients: dict[str, np.ndarray], held_out: dict[str, np.ndarray], loss: Loss, expand: Expansion
 ) -> Callable[..., np.ndarray]:
     def summarise(trial: str, features: np.ndarray, targets: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        if trial not in coefficients:
-            return np.zeros(1)
         n_fits, width = coefficients[trial].shape
         sums = np.zeros((n_fits, 1 + width + width * width))
         for start in range(0, len(features), ROWS_AT_ONCE):
@@ -99,7 +97,7 @@ def solve(rows: KeyedPasses, problems: Iterable[Problem], loss: Loss, expand: Ex
             by_trial[problem.trial].append(problem)
         coefficients = {name: np.array([fit.coefficients for fit in fits]) for name, fits in by_trial.items()}
         held_out = {name: np.array([fit.held_out for fit in fits], dtype=float) for name, fits in by_trial.items()}
-        totals = rows.add_up(_sums_at(coefficients, held_out, loss, expand))
+        totals = rows.only(by_trial).add_up(_sums_at(coefficients, held_out, loss, expand))
         for name, fits in by_trial.items():
             for problem, sums in zip(fits, totals[name].reshape(len(fits), -1)):
                 problem.advance(sums)

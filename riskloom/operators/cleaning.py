@@ -41,10 +41,10 @@ def by_storage(layout: Layout, value: Callable[[Field], str]) -> dict[str, str]:
 def repacked_by_storage(layouts: Iterable[Layout]) -> dict[str, str]:
     """SQL for the `numbers` and `texts` of records that are packed by kind."""
     packed = {layout.name: by_storage(layout, lambda field: layout.slot(field.name)) for layout in layouts}
-    return {
-        column: switch("cohort", {cohort: own[column] for cohort, own in packed.items()})
-        for column in ("numbers", "texts")
-    }
+    numbers, texts = (
+        switch("cohort", {cohort: own[column] for cohort, own in packed.items()}) for column in ("numbers", "texts")
+    )
+    return {"numbers": f"CAST({numbers} AS array<double>)", "texts": f"CAST({texts} AS array<string>)"}
 
 
 @dataclass(frozen=True)

@@ -100,6 +100,12 @@ def _with_estimated_ends(cases: DataFrame, residuals: DataFrame, groups: Sequenc
     return paired.applyInArrow(estimate, schema)
 
 
+def _least_reaching_one(mean: str) -> str:
+    """SQL for the smallest residual r with mean + r >= 1. Rounding can put it just below 1 - mean, as for 0.7 + 0.3."""
+    candidates = [f"1 - {mean} - {literal(2.0**exponent)}" for exponent in (-53, -54)]
+    return f"CASE {' '.join(f'WHEN {mean} + ({r}) >= 1 THEN {r}' for r in candidates)} ELSE 1 - {mean} END"
+
+
 def cv_plus(
     calibration: DataFrame, cases: DataFrame, groups: Sequence[str], alpha: float = CONFORMAL_ALPHA
 ) -> DataFrame:
@@ -115,7 +121,8 @@ def cv_plus(
 
     doubtful = estimated.where(f"least(abs(low_end), abs(high_end - 1)) <= 2 / {GRID_STEPS}")
     by_fold = project(doubtful, *case, "posexplode(fold_probabilities) AS (fold, mean)")
-    probes = project(by_fold, *case, "fold", "posexplode(array(mean, 1 - mean)) AS (label, residual)")
+    needed = f"posexplode(array(mean, {_least_reaching_one('mean')})) AS (label, residual)"
+    probes = project(by_fold, *case, "fold", needed)
     ranked = count_below(probes, residuals, [*groups, "fold"], "residual", ["case_id", "label"])
     n = "sum(if(label = 0, n_population, 0))"
     settled = aggregate(

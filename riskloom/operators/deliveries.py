@@ -14,8 +14,8 @@ _LINE = ["delivery_id", "cohort", "line_no"]
 
 # Records are numbered by delivery and line. The few that would not fit get a hashed, negative number.
 _RECORD_ID = f"""if(
-    delivery_id BETWEEN 0 AND {2**43 - 1} AND line_no BETWEEN 0 AND {2**20 - 1},
-    shiftleft(delivery_id, 20) | line_no,
+    delivery_id BETWEEN 0 AND {2**39 - 1} AND line_no BETWEEN 0 AND {2**24 - 1},
+    shiftleft(delivery_id, 24) | line_no,
     xxhash64(delivery_id, line_no) | shiftleft(1L, 63))"""
 
 
@@ -68,6 +68,18 @@ def check_headerless_lines(source_lines: DataFrame, cohort: str, n_fields: int)
     return _checked(lines, status, f"written[{n_fields}]", "line_text")
 
 
+def check_csv_lines(lines: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
+    """Give a `status` to each line of CSV, in which cells may be quoted: the fields in order, then the diagnosis."""
+    places = literal([place for place, field in enumerate(fields) if field.is_numeric])
+    status = f"""CASE
+        WHEN size(written) != {len(fields) + 1} THEN 'bad_width'
+        WHEN exists({places}, place -> {delimited.is_bad_number("written[place]")}) THEN 'bad_number'
+        ELSE 'ok'
+    END"""
+    split = derive(lines, written=delimited.cells("line_text"))
+    return _checked(split, status, delimited.value(f"written[{len(fields)}]"), "line_text")
+
+
 def typed_records(checked: DataFrame, cohort: Cohort, fields: tuple[Field, ...]) -> DataFrame:
     """One cohort's good lines as a raw table with named columns. Nothing is cleaned yet."""
     columns = {

@@ -68,6 +68,10 @@ class Preparation:
     def feature_names(self) -> list[str]:
         return [rule.name for rule in self.rules]
 
+    @property
+    def input_names(self) -> list[str]:
+        return [rule.name for rule in self.rules if rule.kind in INPUT_KINDS]
+
     @property
     def categorical_positions(self) -> list[int]:
         return [position for position, rule in enumerate(self.rules) if rule.kind == "categorical"]

@@ -115,7 +115,7 @@ def _best_seed(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
 
 
 def _sums_by_trial(centers: dict[str, np.ndarray], trial: str, features: np.ndarray) -> np.ndarray:
-    return _cluster_sums(centers[trial], features) if trial in centers else np.zeros(1)
+    return _cluster_sums(centers[trial], features)
 
 
 def _flanking_values(centers: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -149,7 +149,7 @@ def fit_prototypes(design: Design, k: int = PROTOTYPES) -> dict[str, Prototypes]
     for _ in range(MAX_PASSES):
         if not moving:
             break
-        totals = rows.add_up(partial(_sums_by_trial, moving))
+        totals = rows.only(moving).add_up(partial(_sums_by_trial, moving))
         measured, moving = moving, {}
         for name, current in measured.items():
             sums = totals[name].reshape(len(current), -1)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from riskloom.frames import derive, project
 from riskloom.functions.json_objects import whole_object
-from riskloom.functions.literals import lookup, one_of
+from riskloom.functions.literals import array, literal, lookup, one_of, quoted
 from riskloom.functions.rates import risk_level
+from riskloom.functions.text import finite, number
 from riskloom.functions.vectors import apply_by_key
-from riskloom.models.bundle import Bundles, preparations
+from riskloom.models.bundle import Bundle, Bundles, preparations
 from riskloom.models.scoring import with_probability
 from riskloom.operators.conformal import band_ends
 from riskloom.operators.designs import Design
@@ -58,6 +59,35 @@ def assess_individually(encoded: DataFrame, bundles: Bundles) -> DataFrame:
     )
 
 
+def score_table(patients: DataFrame, bundle: Bundle) -> DataFrame:
+    """Append the prediction to a table or stream that has one column of raw values per input, and any others.
+
+    An uncalibrated bundle appends no band or novelty columns. Text that is no number counts as missing.
+    """
+    types = dict(patients.dtypes)
+    if lacking := sorted(name for name in bundle.preparation.input_names if name not in types):
+        raise ValueError(f"Missing required columns for {bundle.cohort}: {', '.join(lacking)}.")
+
+    def measurement(name: str) -> str:
+        return number(quoted(name)) if types[name] == "string" else finite(quoted(name))
+
+    def choice(name: str) -> str:
+        return quoted(name) if types[name] == "string" else f"string({finite(quoted(name))})"
+
+    inputs = project(
+        patients,
+        given="struct(*)",
+        cohort=literal(bundle.cohort),
+        measurements=array((measurement(rule.name) for rule in bundle.preparation.of_kind("numeric")), "double"),
+        choices=array((choice(rule.name) for rule in bundle.preparation.of_kind("categorical")), "string"),
+    )
+    assessed = assess(encode(inputs, "cohort", {bundle.cohort: bundle.preparation}), {bundle.cohort: bundle})
+    band = ["probability_low", "probability_high"] if bundle.half_width is not None else []
+    novelty = ["out_of_distribution"] if bundle.detector else []
+    scores = ["probability", *band, "predicted_label", "risk_level", *novelty]
+    return assessed.select(*(f"given.{quoted(name)}" for name in types if name not in scores), *scores)
+
+
 def encode_logged_inputs(log: DataFrame, bundles: Bundles) -> DataFrame:
     """Encode each log row whose `patient_input` is a JSON object. Of a repeated key, the last value counts."""
     parsed = whole_object("patient_input", "map<string, string>")

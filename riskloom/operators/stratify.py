@@ -25,14 +25,16 @@ from riskloom.workspace import rows_per_task
 
 MAX_PREFIX_DIGITS = 4
 
+_SORT_KEY_TYPE = "struct<digest string, record_id bigint>"
+
 ClassSizes = tuple[int, int]
+SortKey = dict[str, str | int]
 PartStarts = Callable[[int, ClassSizes], Sequence[int]]
 
 
 def seeded_order(*salt: str, seed: int = SEED) -> str:
-    """SQL for a record's sort key: the digest of 'seed:salt:record_id', then the identifier to break ties."""
-    digest = f"md5(concat_ws(':', {', '.join([str(seed), *salt, 'record_id'])}))"
-    return f"concat({digest}, lpad(hex(record_id ^ shiftleft(1L, 63)), 16, '0'))"
+    """SQL for the digest of 'seed:salt:record_id' that records are ordered by. The identifier breaks ties."""
+    return f"md5(concat_ws(':', {', '.join([str(seed), *salt, 'record_id'])}))"
 
 
 def held_out_count(class_size: int, share: float) -> int:
@@ -56,18 +58,15 @@ class Partition:
     stratum: str
     order: str
     class_sizes: dict[str, ClassSizes]
-    first_keys: dict[str, list[str]]
+    first_keys: dict[str, list[SortKey]]
 
     def sizes(self, stratum: str) -> ClassSizes:
         return self.class_sizes.get(stratum, (0, 0))
 
     def assign(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the number of each row's part, counted from 0."""
-        keyed = derive(
-            rows,
-            sort_key=self.order,
-            first_keys=lookup(f"concat({self.stratum}, '/', target)", self.first_keys, "array<string>"),
-        )
+        first_keys = lookup(f"concat({self.stratum}, '/', target)", self.first_keys, f"array<{_SORT_KEY_TYPE}>")
+        keyed = derive(rows, sort_key=f"struct({self.order} AS digest, record_id)", first_keys=first_keys)
         most = max(map(len, self.first_keys.values()), default=0)
         passed = " + ".join(f"if(sort_key >= get(first_keys, {part}), 1, 0)" for part in range(most))
         return derive(keyed, **{column: passed or "0"}).drop("sort_key", "first_keys")
@@ -78,35 +77,33 @@ def partition_classes(rows: DataFrame, n_rows: int, stratum: str, order: str, st
     # A bucket must fit in a task. Beyond that, more buckets mean more counts to collect but fewer rows to sort.
     buckets_needed = max(2.0, n_rows / rows_per_task(rows.sparkSession), math.sqrt(n_rows) / 8)
     digits = min(MAX_PREFIX_DIGITS, math.ceil(math.log(buckets_needed, 16)))
-    keyed = project(rows, "target", stratum=stratum, sort_key=order)
-    keyed = derive(keyed, bucket=f"concat_ws('/', stratum, target, left(sort_key, {digits}))")
+    bucket = f"concat_ws('/', left({order}, {digits}), target, {stratum})"
+    keyed = project(rows, "record_id", digest=order, bucket=bucket)
 
-    buckets = defaultdict(list)
-    for row in sorted(aggregate(keyed, ["stratum", "target", "bucket"], size="count(*)").collect()):
-        buckets[row.stratum, row.target].append(row)
-    class_sizes = {
-        name: tuple(sum(row.size for row in buckets.get((name, target), ())) for target in (0, 1))
-        for name, _ in buckets
-    }
+    buckets = defaultdict(dict)
+    for counted in aggregate(keyed, ["bucket"], size="count(*)").toArrow().sort_by("bucket").to_pylist():
+        _, target, name = counted["bucket"].split("/", 2)
+        buckets[name, int(target)][counted["bucket"]] = counted["size"]
+    class_sizes = {name: tuple(sum(buckets.get((name, own), {}).values()) for own in (0, 1)) for name, _ in buckets}
 
     wanted = defaultdict(list)
-    for (name, target), members in buckets.items():
-        edges = [0, *accumulate(row.size for row in members)]
+    for (name, target), sizes in buckets.items():
+        members, edges = list(sizes), [0, *accumulate(sizes.values())]
         for position in starts(edges[-1], class_sizes[name]):
             if position < edges[-1]:
                 index = bisect_right(edges, position) - 1
-                wanted[f"{name}/{target}"].append((members[index].bucket, position - edges[index]))
+                wanted[f"{name}/{target}"].append((members[index], position - edges[index]))
 
     keys = _keys_at(keyed, {place for places in wanted.values() for place in places})
     first_keys = {name: [keys[place] for place in places] for name, places in wanted.items()}
     return Partition(stratum, order, class_sizes, first_keys)
 
 
-def _keys_at(keyed: DataFrame, places: set[tuple[str, int]]) -> dict[tuple[str, int], str]:
+def _keys_at(keyed: DataFrame, places: set[tuple[str, int]]) -> dict[tuple[str, int], SortKey]:
     """The sort keys at given positions within given buckets."""
     numbered = derive(
         keyed.where(one_of("bucket", sorted({bucket for bucket, _ in places}))),
-        place="row_number() OVER (PARTITION BY bucket ORDER BY sort_key) - 1",
+        place="row_number() OVER (PARTITION BY bucket ORDER BY digest, record_id) - 1",
     )
     found = numbered.where(one_of("concat(bucket, '/', place)", sorted(f"{bucket}/{at}" for bucket, at in places)))
-    return {(row.bucket, row.place): row.sort_key for row in found.collect()}
+    return {(row.bucket, row.place): {"digest": row.digest, "record_id": row.record_id} for row in found.collect()}

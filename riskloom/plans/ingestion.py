@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.cohorts import COHORTS, CohortNames, Field, Registry, choose
 from riskloom.frames import aggregate, concurrently, project, spread
-from riskloom.operators.deliveries import check_headerless_lines, check_paired_lines, typed_records
+from riskloom.operators.deliveries import check_csv_lines, check_headerless_lines, check_paired_lines, typed_records
 from riskloom.sources.outputs import empty_partition, replace_partitions, replace_table
+from riskloom.sources.records import read_file_lines
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_registry, read_table, table_path
 from riskloom.workspace import materialize
@@ -78,3 +79,18 @@ def ingest_headerless_files(spark: SparkSession, data_dir: str, output_dir: str
     names = [*HEADERLESS_FIELDS, COHORTS[HEADERLESS_COHORT].diagnosis]
     values = {name: f"double(cells[{place}])" for place, name in enumerate(names)}
     return project(checked, "delivery_id", "line_no", "status", **values)
+
+
+def ingest_csv_files(
+    spark: SparkSession, data_dir: str, path: str, cohort: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read one cohort's plain CSV files, whose columns are its fields in registry order and then the diagnosis.
+
+    Writes `raw/COHORT_records.parquet` and `quarantine`, where a header line ends up too. Returns every non-empty
+    line with its status and, if it is good, its cells and diagnosis as written.
+    """
+    registry = read_registry(spark, data_dir)
+    fields = registry[choose("cohort", cohort, registry)[0]]
+    checked = materialize(check_csv_lines(read_file_lines(spark, path, cohort), fields))
+    _publish(Store.at(spark, output_dir), "csv", checked, {cohort: fields})
+    return checked.select("line_text", "status", "cells", "diagnosis")

@@ -10,16 +10,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.cohorts import Registry
+from riskloom.cohorts import COHORTS, Registry, choose
 from riskloom.frames import concurrently, spread
 from riskloom.models.bundle import Bundles
 from riskloom.operators import forms, uploads
-from riskloom.operators.serving import encode_logged_inputs
+from riskloom.operators.serving import encode_logged_inputs, score_table
 from riskloom.sources.bundles import read_bundles
 from riskloom.sources.history import PredictionHistory
 from riskloom.sources.outputs import replace_table
 from riskloom.sources.store import Store
-from riskloom.sources.tables import read_registry, read_table
+from riskloom.sources.tables import read_registry, read_table, table_path
 from riskloom.workspace import materialize
 
 PREDICTION_COLUMNS = (
@@ -81,6 +81,24 @@ def score_batch_uploads(
     return scored.drop("record")
 
 
+def score_patient_table(
+    spark: SparkSession,
+    data_dir: str,
+    cohort: str = "heart",
+    patients: DataFrame | None = None,
+    bundles: Bundles | None = None,
+) -> DataFrame:
+    """Append the prediction to every row of a table of one cohort's patients, however large, without a shuffle.
+
+    Unless another is given, the table is the cohort's raw records. It is refused if it lacks an input of the model.
+    """
+    bundles = read_bundles(spark, data_dir) if bundles is None else bundles
+    choose("served cohort", cohort, bundles)
+    if patients is None:
+        patients = spark.read.parquet(table_path(data_dir, COHORTS[cohort].table))
+    return score_table(patients, bundles[cohort])
+
+
 def decode_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn form answers into raw patient values, with presets for untouched fields and a check of each answer."""
     return forms.decoded_fields(forms.decode(read_requests(spark, data_dir), read_registry(spark, data_dir)))

@@ -13,7 +13,7 @@ from riskloom.functions.vectors import apply_by_key
 from riskloom.models.base import Learner, Model
 from riskloom.models.bundle import Bundle, Bundles
 from riskloom.models.calibration import calibrate
-from riskloom.models.in_context import InContext
+from riskloom.models.in_context import InContext, score_in_contexts
 from riskloom.models.linear import Logistic, SupportVectors
 from riskloom.models.training import TUNING_GRIDS, TrainedModels, train
 from riskloom.models.trees import Boosting, Forest
@@ -30,14 +30,18 @@ from riskloom.sources.store import Store
 _SCORED = ("record_id", "split", "target", "probability")
 
 
-def _fit_and_score(design: Design, learner: Learner) -> DataFrame:
-    design = design.keep(lambda trial: trial.n_train > 0)
-    return train(design, [learner]).score(spread(design.rows, "record_id"))
+def _trainable(spark: SparkSession, data_dir: str, cohorts: CohortNames) -> Design:
+    return prepared_cohorts(spark, data_dir, cohorts).keep(lambda trial: trial.n_train > 0)
+
+
+def _tree_scores(design: Design, learner: Learner) -> DataFrame:
+    return train(design, [learner]).score(spread(design.rows, "record_id")).select(*_SCORED)
 
 
 def logistic_scores(spark: SparkSession, data_dir: str, cohorts: CohortNames = None, c: float = 1.0) -> DataFrame:
     """Fit a regularised logistic regression per cohort on its train split, and score every patient."""
-    scored = _fit_and_score(prepared_cohorts(spark, data_dir, cohorts), Logistic(c))
+    design = _trainable(spark, data_dir, cohorts)
+    scored = train(design, [Logistic(c)]).score(design.rows)
     return project(scored, "cohort", *_SCORED, predicted="int(probability > 0.5D)")
 
 
@@ -45,19 +49,19 @@ def boosted_tree_scores(
     spark: SparkSession, data_dir: str, cohort: str = "diabetes", learner: Boosting = Boosting()
 ) -> DataFrame:
     """Fit gradient-boosted trees on a cohort's train split, and score every patient."""
-    return _fit_and_score(prepared_cohorts(spark, data_dir, cohort), learner).select(*_SCORED)
+    return _tree_scores(_trainable(spark, data_dir, cohort), learner)
 
 
 def random_forest_scores(
     spark: SparkSession, data_dir: str, cohort: str = "ckd", learner: Forest = Forest()
 ) -> DataFrame:
     """Fit a random forest on a cohort's train split, and score every patient."""
-    return _fit_and_score(prepared_cohorts(spark, data_dir, cohort), learner).select(*_SCORED)
+    return _tree_scores(_trainable(spark, data_dir, cohort), learner)
 
 
 def margin_classifier_scores(spark: SparkSession, data_dir: str, cohort: str = "heart", c: float = 1.0) -> DataFrame:
     """Fit a support vector classifier on a cohort's train split; give every patient a margin and a probability."""
-    design = prepared_cohorts(spark, data_dir, cohort).keep(lambda trial: trial.n_train > 0)
+    design = _trainable(spark, data_dir, cohort)
     trained = train(design, [SupportVectors(c)])
     margin = apply_by_key({name: model.margins for name, model in trained.full.items()}, "trial")
     return trained.score(design.rows).select(*_SCORED, margin.alias("margin"))
@@ -73,10 +77,10 @@ def pretrained_model_scoring(
     """Score whole cohorts in batches with a classifier that reads train rows as its context.
 
     `classifier` names an installed pretrained model as 'package.module:Class'. Without it, the built-in
-    kernel attention classifier is used, which has no pretrained weights.
+    kernel attention classifier is used, which has no pretrained weights. A train split of more than
+    `context_rows` rows is dealt into several contexts.
     """
-    scored = _fit_and_score(prepared_cohorts(spark, data_dir, cohorts), InContext(classifier, context_rows))
-    return scored.select("cohort", *_SCORED)
+    return score_in_contexts(_trainable(spark, data_dir, cohorts), InContext(classifier, context_rows))
 
 
 def logistic_grid_search(
@@ -175,7 +179,8 @@ def train_calibrated_models(
     """Train each cohort's classifier and bundle it with its band, decision threshold and novelty detector.
 
     Preprocesses the cohorts, trains on the stored train tables, writes `bundles/COHORT.json`, and returns one
-    row per bundle as loaded back. Without `calibrated`, the threshold is 0.5 and there is no band or detector.
+    row per bundle as loaded back. A bundle's residuals grow with the cohort, so they lie beside it in the table
+    `out_of_fold`. Without `calibrated`, the threshold is 0.5 and there is no band or detector.
     """
     store = Store.at(spark, output_dir)
     write_processed(store, cleaned(spark, data_dir, cohorts))

@@ -8,9 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.cohorts import Cohort, CohortNames, Field, Layout, choose_cohorts
-from riskloom.frames import concurrently
+from riskloom.frames import concurrently, project
+from riskloom.functions.literals import literal
 from riskloom.sources.tables import read_registry, table_path
 
+# Far above the numbers of real deliveries, so that records from both sources can share a table.
+FIRST_FILE_DELIVERY = 2**38
+
 
 @dataclass(frozen=True)
 class RawCohort:
@@ -45,3 +49,14 @@ def read_raw_cohorts(
     readers = [partial(read_registry, spark, data_dir), *(partial(open_table, cohort) for cohort in chosen)]
     registry, *tables = concurrently(spark, readers)
     return [raw_cohort(cohort, registry.get(cohort.name, ()), rows) for cohort, rows in zip(chosen, tables)]
+
+
+def read_file_lines(spark: SparkSession, path: str, cohort: str) -> DataFrame:
+    """The non-empty lines of text files, numbered like delivered ones. Each input split counts as a delivery."""
+    return project(
+        spark.read.text(path).where("value != ''"),
+        delivery_id=f"{FIRST_FILE_DELIVERY} + spark_partition_id()",
+        cohort=literal(cohort),
+        line_no=f"int(monotonically_increasing_id() % {2**31})",
+        line_text="value",
+    )

@@ -8,9 +8,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pytest import approx
 
 from riskloom.frames import local_table
+from riskloom.models.in_context import InContext
 from riskloom.models.linear import Logistic
+from riskloom.models.training import train as train_models
 from riskloom.models.trees import BoostedModel, ForestModel, Trees
 from riskloom.plans import training
+from riskloom.plans.preparation import prepared_cohorts
 from riskloom.sources.store import Store
 from tests import brute_force
 from tests.support import pandas_of
@@ -53,6 +56,13 @@ def test_grid_search_refits_the_best_mean_area(spark, odd, tmp_path):
         assert saved["model"].predict(features) == approx(exact, abs=2e-4)
 
 
+def test_pooled_scores_rate_the_settings_as_exact_ones_do(spark, medium, request):
+    exact = pandas_of(training.logistic_grid_search(spark, medium.path, cohorts="liver"), "grid_no")
+    request.getfixturevalue("small_tasks")
+    pooled = pandas_of(training.logistic_grid_search(spark, medium.path, cohorts="liver"), "grid_no")
+    assert pooled.mean_auc.tolist() == approx(exact.mean_auc.tolist(), abs=2e-4)
+
+
 def assert_about_as_good_as_logistic(scored, tables, cohort):
     own, train, features = brute_force.shipped(tables, cohort)
     assert scored.record_id.tolist() == own.ids.tolist()
@@ -97,13 +107,27 @@ class ContextSize:
 """
 
 
-def test_an_outside_classifier_gets_a_context_of_the_asked_size(spark, small, tmp_path):
-    (tmp_path / "outside_model.py").write_text(OUTSIDE_CLASSIFIER)
-    spark.sparkContext.addPyFile(str(tmp_path / "outside_model.py"))
-    scored = training.pretrained_model_scoring(spark, small.path, "liver", "outside_model:ContextSize", context_rows=50)
+@pytest.fixture(scope="module")
+def outside_classifier(spark, tmp_path_factory):
+    module = tmp_path_factory.mktemp("outside") / "outside_model.py"
+    module.write_text(OUTSIDE_CLASSIFIER)
+    spark.sparkContext.addPyFile(str(module))
+    return "outside_model:ContextSize"
+
+
+def test_a_bundled_outside_classifier_gets_a_context_of_the_asked_size(spark, small, outside_classifier):
+    design = prepared_cohorts(spark, small.path, "liver")
+    scored = train_models(design, [InContext(outside_classifier, context_rows=50)]).score(design.rows)
     assert set(pandas_of(scored, "record_id").probability) == {0.05}
 
 
+def test_all_train_rows_are_dealt_into_contexts_that_an_outside_classifier_accepts(spark, small, outside_classifier):
+    scored = training.pretrained_model_scoring(spark, small.path, "liver", outside_classifier, context_rows=50)
+    _, train, _ = brute_force.shipped(small, "liver")
+    contexts = np.array_split(np.flatnonzero(train), np.ceil(train.sum() / 50))
+    assert set(pandas_of(scored, "record_id").probability) == {len(context) / 1000 for context in contexts}
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     generator = np.random.default_rng(0)

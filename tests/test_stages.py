@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+import csv
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
 from riskloom.operators import preparation as preparation_steps
+from riskloom.operators.cleaning import clean
 from riskloom.operators.encoding import encode
 from riskloom.plans import cleaning, ingestion, preparation, serving, stages, training
+from riskloom.sources.records import read_raw_cohorts
 from riskloom.sources.store import MissingInputError, Store
 from tests import brute_force
 from tests.support import assert_same_rows, pandas_of, read_json, rows_of
@@ -106,6 +110,21 @@ def test_ingested_lines_feed_the_next_stage_and_a_rerun_adds_none(spark, odd, tm
     assert read_json(tmp_path / "reports/ingest_paired_liver.json")["n_columns"] == 14
 
 
+def test_plain_csv_files_give_the_same_clean_patients_as_their_table(spark, small, tmp_path):
+    with (tmp_path / "ckd.csv").open("w", newline="") as file:
+        records = [[cell if cell == cell else "NaN" for cell in row.values()][1:] for row in small.rows("ckd_records")]
+        # The last two lines are damaged on purpose.
+        damaged = [records[0][:5], ["old", *records[0][1:]]]
+        csv.writer(file, quoting=csv.QUOTE_STRINGS).writerows([["name"] * 25, *records, [], *damaged])
+    lines = pandas_of(ingestion.ingest_csv_files(spark, small.path, f"{tmp_path}/ckd.csv", "ckd", tmp_path), "status")
+    assert lines.status.value_counts().to_dict() == {"ok": len(records), "bad_number": 2, "bad_width": 1}
+    ingested, given = (
+        clean(read_raw_cohorts(spark, small.path, "ckd", folder)).rows.orderBy("record_id").drop("record_id")
+        for folder in (f"{tmp_path}/raw", None)
+    )
+    assert ingested.collect() == given.collect()
+
+
 def test_training_again_replaces_only_that_cohort_and_may_skip_calibration(spark, small, tmp_path):
     (calibrated,) = training.train_calibrated_models(spark, small.path, tmp_path, "heart").collect()
     assert 0 < calibrated.half_width < 1 and calibrated.distance_cutoff > 0

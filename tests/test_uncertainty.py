@@ -40,13 +40,10 @@ def test_cv_plus_matches_the_matrix_of_all_residuals(spark, odd):
         assert_intervals_match(intervals, tested.query(own), calibration.query(f"{own} and 0 <= fold <= 4"))
 
 
-def test_cv_plus_labels_are_exact_at_the_very_edge(spark, small_tasks):
-    generator = np.random.default_rng(5)
-    errors = 0.25 + generator.integers(-50, 50, 400) / 2**30
-    calibration = pd.DataFrame({"model": "m", "fold": np.arange(400) % 3, "target": 0, "probability": errors})
-    edges = np.repeat([[0.25 + 40 / 2**30], [0.75 - 40 / 2**30]], 100, axis=0)
-    means = edges + generator.integers(-4, 5, (200, 3)) / 2**30
-    tested = pd.DataFrame({"model": "m", "case_id": range(200), "target": 1, "fold_probabilities": list(means)})
+def checked_intervals(spark, errors, means):
+    """The intervals of cases with three fold probabilities each, after comparing them with the brute-force ones."""
+    calibration = pd.DataFrame({"model": "m", "fold": np.arange(len(errors)) % 3, "target": 0, "probability": errors})
+    tested = pd.DataFrame({"model": "m", "case_id": range(len(means)), "target": 1, "fold_probabilities": list(means)})
     schemas = (
         "model string, fold int, target int, probability double",
         "model string, case_id bigint, target int, fold_probabilities array<double>",
@@ -54,8 +51,22 @@ def test_cv_plus_labels_are_exact_at_the_very_edge(spark, small_tasks):
     sides = zip((calibration, tested), schemas)
     frames = [local_table(spark, rows.itertuples(index=False), ddl) for rows, ddl in sides]
     intervals = pandas_of(conformal.cv_plus(*frames, ["model"]), "case_id")
-    assert 0 < intervals.has_negative[:100].mean() < 1 and 0 < intervals.has_positive[100:].mean() < 1
     assert_intervals_match(intervals, tested, calibration)
+    return intervals
+
+
+def test_cv_plus_labels_are_exact_at_the_very_edge(spark, small_tasks):
+    generator = np.random.default_rng(5)
+    errors = 0.25 + generator.integers(-50, 50, 400) / 2**30
+    edges = np.repeat([[0.25 + 40 / 2**30], [0.75 - 40 / 2**30]], 100, axis=0)
+    intervals = checked_intervals(spark, errors, edges + generator.integers(-4, 5, (200, 3)) / 2**30)
+    assert 0 < intervals.has_negative[:100].mean() < 1 and 0 < intervals.has_positive[100:].mean() < 1
+
+
+@pytest.mark.parametrize("error", [0.3, 0.82])
+def test_cv_plus_holds_the_label_when_an_end_rounds_to_one(spark, error):
+    means = round(1 - error, 2) + np.arange(-8, 9) / 2**55
+    assert 0 < checked_intervals(spark, np.full(30, error), np.column_stack([means] * 3)).has_positive.mean() < 1
 
 
 def assert_sketch_is_close(row, scores, targets):

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from riskloom.cohorts import COHORTS
 from riskloom.plans import serving
 from riskloom.streaming.scoring import stream_upload_summaries
 from tests import brute_force
@@ -16,6 +17,7 @@ from tests.odd_rows import BYTE_ORDER_MARK
 from tests.support import assert_same_rows, rows_of
 
 MISSING = ("", "NA", "NaN")
+NO_VALUE = ("None", "nan", "inf", "-inf")
 
 csv.field_size_limit(10_000_000)
 
@@ -139,3 +141,22 @@ def test_exports_are_the_uploads_with_the_available_scores_appended(spark, score
 def test_the_stream_gives_the_same_receipts(spark, odd, expected_receipts, expected_scores, tmp_path):
     assert_same_rows(stream_upload_summaries(spark, odd.path, tmp_path), expected_receipts)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/upload_scores").drop("record", "batch_id"), expected_scores)
+
+
+@pytest.mark.parametrize("cohort", COHORTS)
+def test_a_table_keeps_its_columns_and_gets_the_available_scores(spark, odd, cohort):
+    (bundle,) = (row for row in odd.rows("model_bundles") if row["cohort"] == cohort)
+    expected = []
+    for record in odd.rows(f"{cohort}_records"):
+        patient = {name: str(value) for name, value in record.items() if repr(value) not in NO_VALUE}
+        scores = {name: score for name, score in prediction(bundle, patient).items() if score is not None}
+        expected.append({"record_id": record["record_id"]} | scores)
+    scored = serving.score_patient_table(spark, odd.path, cohort)
+    assert scored.columns == [*record, *scores]
+    assert_same_rows(scored.select("record_id", *scores), expected)
+
+
+def test_a_table_that_lacks_inputs_is_refused(spark, odd):
+    patients = spark.read.parquet(f"{odd.path}/heart_records.parquet").drop("thal", "chol", "num")
+    with pytest.raises(ValueError, match="Missing required columns for heart: chol, thal"):
+        serving.score_patient_table(spark, odd.path, "heart", patients)
