@@ -8,34 +8,61 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskloom.frames import derive
-from riskloom.functions.literals import lookup
+from riskloom.frames import derive, union
+from riskloom.functions.literals import array, literal, lookup
 from riskloom.functions.vectors import apply_by_key
 from riskloom.models.base import Model
 from riskloom.models.linear import LinearModel
+from riskloom.models.spark_ml import SparkModel
 
 
-def with_probability(rows: DataFrame, key: str, models: Mapping[str, Model]) -> DataFrame:
-    """Add the `probability` of each row's `features`.
-
-    Logistic models become a generated expression and never leave the JVM. All others score Arrow batches.
-    """
-    if not all(isinstance(model, LinearModel) for model in models.values()):
-        predictors = {name: model.predict for name, model in models.items()}
-        return rows.withColumn("probability", apply_by_key(predictors, key))
+def _with_logistic(rows: DataFrame, key: str, models: Mapping[str, LinearModel], into: str) -> DataFrame:
     coefficients = {name: np.append(model.intercept, model.weights) for name, model in models.items()}
     width = max((len(model.weights) for model in models.values()), default=0)
     terms = [f"coalesce(get(features, {place}) * get(coefficients, {place + 1}), 0D)" for place in range(width)]
     weighted = derive(rows, coefficients=lookup(key, coefficients, "array<double>"))
     log_odds = " + ".join([*terms, "coefficients[0]"])
-    return derive(weighted, probability=f"1 / (1 + exp(-({log_odds})))").drop("coefficients")
+    return derive(weighted, **{into: f"1 / (1 + exp(-({log_odds})))"}).drop("coefficients")
+
+
+def _score_alone(rows: DataFrame, model: Model | SparkModel, into: str) -> DataFrame:
+    if isinstance(model, SparkModel):
+        return model.score(rows, into)
+    return with_probability(rows, "'only'", {"only": model}, into)
+
+
+def with_probability(
+    rows: DataFrame, key: str, models: Mapping[str, Model | SparkModel], into: str = "probability"
+) -> DataFrame:
+    """Add the probability of each row's `features`.
+
+    Logistic models become a generated expression and Spark ML models transform their own rows, so neither leaves
+    the JVM. All others score Arrow batches.
+    """
+    if all(isinstance(model, LinearModel) for model in models.values()):
+        return _with_logistic(rows, key, models, into)
+    if any(isinstance(model, SparkModel) for model in models.values()):
+        return union(_score_alone(rows.where(f"{key} = {literal(name)}"), own, into) for name, own in models.items())
+    return rows.withColumn(into, apply_by_key({name: model.predict for name, model in models.items()}, key))
 
 
 def _side_by_side(models: Sequence[Model], features: np.ndarray) -> np.ndarray:
     return np.column_stack([model.predict(features) for model in models])
 
 
-def with_probabilities(rows: DataFrame, key: str, models: Mapping[str, Sequence[Model]], into: str) -> DataFrame:
+def _one_after_another(rows: DataFrame, models: Sequence[Model | SparkModel], into: str) -> DataFrame:
+    columns = [f"{into}_{number}" for number in range(len(models))]
+    for column, model in zip(columns, models):
+        rows = _score_alone(rows, model, column)
+    return derive(rows, **{into: array(columns)}).drop(*columns)
+
+
+def with_probabilities(
+    rows: DataFrame, key: str, models: Mapping[str, Sequence[Model | SparkModel]], into: str
+) -> DataFrame:
     """Add an array with one probability from each of the key's models."""
+    if any(isinstance(model, SparkModel) for own in models.values() for model in own):
+        parts = ((rows.where(f"{key} = {literal(name)}"), own) for name, own in models.items())
+        return union(_one_after_another(part, own, into) for part, own in parts)
     predictors = {name: partial(_side_by_side, own) for name, own in models.items()}
     return rows.withColumn(into, apply_by_key(predictors, key, returns="array<double>"))

@@ -7,24 +7,16 @@ can be explained, bundled and scored next to other folds' models in one pass.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
-from riskloom.frames import aggregate, concurrently, derive
-from riskloom.functions.literals import literal
 from riskloom.functions.vectors import in_blocks
-from riskloom.models.base import ConstantModel, FitRequest, Model, fold_column, sigmoid
-from riskloom.operators.designs import Design
+from riskloom.models.base import Model, sigmoid
+from riskloom.models.spark_ml import fit_each
 from riskloom.settings import SEED
-from riskloom.workspace import materialize, rows_per_task
 
 # The deepest tree that Spark ML can grow.
 UNLIMITED_DEPTH = 30
@@ -91,31 +83,6 @@ class ForestModel:
         return np.clip(self.trees.total(features) / len(self.trees.roots), 0, 1)
 
 
-def _examples(rows: DataFrame, n_rows: int, min_partition_rows: int) -> DataFrame:
-    """The rows as Spark ML takes them. It draws at random by partition and position, so both are fixed by record."""
-    spark = rows.sparkSession
-    enough = max(spark.sparkContext.defaultParallelism, n_rows // rows_per_task(spark))
-    dealt = rows.repartition(max(1, min(enough, n_rows // min_partition_rows)), "record_id")
-    ordered = dealt.sortWithinPartitions("record_id")
-    return materialize(ordered.select(array_to_vector(rows.features).alias("features"), rows.target.alias("label")))
-
-
-def _fit_each(design: Design, requests: Sequence[FitRequest]) -> list[Model]:
-    """Run one distributed Spark ML fit per request, several at a time."""
-    rows = derive(design.train_rows, fold=fold_column(design))
-    counts = aggregate(rows, ["trial", "fold"], n_rows="count(*)", n_positive="sum(target)").collect()
-
-    def fit(request: FitRequest) -> Model:
-        folds = [row for row in counts if row.trial == request.trial and row.fold != request.held_out]
-        n_rows = sum(row.n_rows for row in folds)
-        if constant := ConstantModel.for_counts(n_rows, sum(row.n_positive for row in folds)):
-            return constant
-        own = rows.where(f"trial = {literal(request.trial)} AND NOT fold <=> {literal(request.held_out)}")
-        return request.learner.fit(_examples(own, n_rows, request.learner.min_partition_rows))
-
-    return concurrently(rows.sparkSession, [partial(fit, request) for request in requests])
-
-
 @dataclass(frozen=True)
 class Boosting:
     """Gradient-boosted trees with log loss."""
@@ -125,13 +92,15 @@ class Boosting:
     rate: float = 0.05
     seed: int = SEED
 
-    # Boosting takes hundreds of short passes, in which smaller partitions cost more to schedule than to scan.
-    min_partition_rows: ClassVar[int] = 20_000
-    fit_all = staticmethod(_fit_each)
+    fit_all = staticmethod(fit_each)
 
-    def fit(self, examples: DataFrame) -> Model:
-        booster = GBTClassifier(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, seed=self.seed)
-        return BoostedModel(Trees.from_description(booster.fit(examples).toDebugString))
+    @property
+    def estimator(self) -> GBTClassifier:
+        return GBTClassifier(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, seed=self.seed)
+
+    @staticmethod
+    def adopt(fitted: GBTClassificationModel) -> Model:
+        return BoostedModel(Trees.from_description(fitted.toDebugString))
 
 
 @dataclass(frozen=True)
@@ -143,15 +112,18 @@ class Forest:
     min_leaf: int = 3
     seed: int = SEED
 
-    min_partition_rows: ClassVar[int] = 5_000
-    fit_all = staticmethod(_fit_each)
+    fit_all = staticmethod(fit_each)
 
-    def fit(self, examples: DataFrame) -> Model:
-        forest = RandomForestRegressor(
+    @property
+    def estimator(self) -> RandomForestRegressor:
+        return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
-        return ForestModel(Trees.from_description(forest.fit(examples).toDebugString))
+
+    @staticmethod
+    def adopt(fitted: RandomForestRegressionModel) -> Model:
+        return ForestModel(Trees.from_description(fitted.toDebugString))

@@ -66,8 +66,9 @@ def _rule_scores(positives: np.ndarray, negatives: np.ndarray, is_called: np.nda
 
 def _per_group(cells: DataFrame, groups: Sequence[str], summarise: Callable, columns: str) -> DataFrame:
     schema = f"{cells.select(*groups).schema.toNullable().toDDL()}, {columns}"
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    return cells.repartition(cores, *groups).groupBy(*groups).applyInPandas(summarise, schema)
+    # Cells are small but costly to resample, so adaptive execution must not merge them all into one task.
+    n_tasks = 2 * cells.sparkSession.sparkContext.defaultParallelism
+    return cells.repartition(n_tasks, *reversed(groups)).groupBy(*groups).applyInPandas(summarise, schema)
 
 
 def metric_intervals(curve: DataFrame, groups: Sequence[str], resamples: int = BOOTSTRAP_RESAMPLES) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from riskloom.cohorts import Layout
-from riskloom.frames import aggregate, concurrently, derive, union
+from riskloom.frames import aggregate, concurrently, derive, spread, union
 from riskloom.functions.literals import literal, lookup
 from riskloom.functions.text import plain_decimal
 from riskloom.operators.designs import Design, Trial, with_inner_folds
@@ -155,8 +155,9 @@ def compare_variants(design: Design, variants: Sequence[str]) -> DataFrame:
         for variant in variants:
             own = varied[f"{trial.name}/{variant}"].feature_names
             pairings[f"{trial.name}/{variant}"] = None if own == usual else [usual.index(name) for name in own]
+    usual_rows = encode(spread(design.rows, "record_id"), "trial", shipped, into="shipped")
     paired = derive(
-        encode(_per_variant(encode(design.rows, "trial", shipped, into="shipped"), variants), "trial", varied),
+        encode(_per_variant(usual_rows, variants), "trial", varied),
         places=lookup("trial", pairings, "array<int>"),
     )
     paired = derive(paired, shipped="coalesce(transform(places, place -> shipped[place]), shipped)")

@@ -88,6 +88,6 @@ def contributor_texts(contributors: DataFrame, bundles: Bundles, registry: Regis
         "contributor_no",
         feature_label=feature_label(bundles, registry),
         value_text=three_digits("feature_value"),
-        effect_text="initcap(replace(direction, '_', ' '))",
+        effect_text="if(contribution > 0, 'Increases Risk', 'Decreases Risk')",
         contribution_text="format_string('%+.3f', contribution)",
     )

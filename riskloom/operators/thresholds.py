@@ -27,11 +27,12 @@ _SCALED_J = f"{_product('tp', 'n_negative')} - {_product('fp', 'n_positive')}"
 def youden_thresholds(curve: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The highest score with the largest Youden's J, that is sensitivity + specificity - 1.
 
-    Candidates are compared as exact fractions. A model that is no better than chance gets the default.
+    Candidates are compared as exact fractions. J only rises at the score of a positive case, and is 0 at the lowest
+    score. A model that is no better than chance gets the default.
     """
     lowest, highest = map(literal, THRESHOLD_RANGE)
     best = aggregate(
-        derive(curve, scaled_j=_SCALED_J),
+        derive(curve.where("positives > 0 OR point_no = 1"), scaled_j=_SCALED_J),
         groups,
         n_positive="max(n_positive)",
         n_negative="max(n_negative)",
@@ -40,7 +41,7 @@ def youden_thresholds(curve: DataFrame, groups: Sequence[str]) -> DataFrame:
     clamped = f"least(greatest(best.score, {lowest}), {highest})"
     return derive(
         best,
-        best_j="try_divide(double(best.scaled_j), double(n_positive) * n_negative)",
+        best_j="try_divide(greatest(double(best.scaled_j), 0D), double(n_positive) * n_negative)",
         decision_threshold=f"if(best.scaled_j > 0, {clamped}, {literal(DEFAULT_THRESHOLD)})",
     ).drop("best")
 

@@ -15,6 +15,7 @@ from riskloom.models.bundle import Bundle, Bundles
 from riskloom.models.calibration import calibrate
 from riskloom.models.in_context import InContext, score_in_contexts
 from riskloom.models.linear import Logistic, SupportVectors
+from riskloom.models.spark_ml import SparkLearner
 from riskloom.models.training import TUNING_GRIDS, TrainedModels, train
 from riskloom.models.trees import Boosting, Forest
 from riskloom.operators.conformal import RESIDUAL
@@ -34,8 +35,8 @@ def _trainable(spark: SparkSession, data_dir: str, cohorts: CohortNames) -> Desi
     return prepared_cohorts(spark, data_dir, cohorts).keep(lambda trial: trial.n_train > 0)
 
 
-def _tree_scores(design: Design, learner: Learner) -> DataFrame:
-    return train(design, [learner]).score(spread(design.rows, "record_id")).select(*_SCORED)
+def _tree_scores(design: Design, learner: Boosting | Forest) -> DataFrame:
+    return train(design, [SparkLearner(learner.estimator)]).score(spread(design.rows, "record_id")).select(*_SCORED)
 
 
 def logistic_scores(spark: SparkSession, data_dir: str, cohorts: CohortNames = None, c: float = 1.0) -> DataFrame:

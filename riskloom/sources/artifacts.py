@@ -6,6 +6,7 @@ from dataclasses import fields, is_dataclass
 from typing import Any
 
 import numpy as np
+from pyspark.ml import Estimator
 
 from riskloom.cohorts import Choice, Cohort, Field, Layout
 from riskloom.models.base import ConstantModel
@@ -35,6 +36,8 @@ def to_document(value: Any) -> Any:
     if is_dataclass(value):
         members = {field.name: getattr(value, field.name) for field in fields(value)}
         return {"@type": type(value).__name__, **to_document(members)}
+    if isinstance(value, Estimator):
+        return {type(value).__name__: {param.name: setting for param, setting in value.extractParamMap().items()}}
     if isinstance(value, np.ndarray):
         return {"@array": value.tolist()}
     if isinstance(value, dict):

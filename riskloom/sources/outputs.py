@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import aggregate, derive, local_table, union
 from riskloom.functions.literals import one_of
-from riskloom.sources.files import exists, write_document
+from riskloom.sources.files import exists, read_document, write_document
 from riskloom.workspace import materialize
 
 # CSV as RFC 4180 writes it, with nothing trimmed, so that any text survives a round trip.
@@ -21,8 +21,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-UPSERT_BUCKETS = 8
-
 
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
     """Store the frame as a Parquet table and return the table as read back."""
@@ -53,14 +51,16 @@ def replace_json(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], version: str, buckets: int = UPSERT_BUCKETS) -> None:
+def upsert(changes: DataFrame, path: str, keys: Sequence[str], version: str) -> None:
     """Merge rows into a Parquet table, keeping for each key the row with the largest `version`.
 
-    The table is partitioned by a hash of the keys, and only buckets with changes are rewritten; `buckets`
-    must stay the same for the table's life. Merged buckets are staged beside the table before they replace
-    the old ones. If a run stops between the two, the next one finishes the replacement first.
+    The table is partitioned by a hash of the keys, into as many buckets as the cluster had cores when it was made.
+    Only buckets with changes are rewritten. They are staged beside the table before they replace the old ones;
+    if a run stops between the two, the next one finishes the replacement first.
     """
     spark, staging = changes.sparkSession, f"{path}-staged"
+    is_new = not exists(spark, f"{path}/_COMPLETE")
+    buckets = spark.sparkContext.defaultParallelism if is_new else read_document(spark, f"{path}/_COMPLETE")["buckets"]
     changes = derive(changes, bucket=f"int(pmod(xxhash64({', '.join(keys)}), {buckets}))")
 
     def read(folder: str) -> DataFrame:
@@ -77,9 +77,9 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], version: str, buc
         rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").option(
             "partitionOverwriteMode", "static"
         ).parquet(folder)
-        write_document(spark, f"{folder}/_COMPLETE", {})
+        write_document(spark, f"{folder}/_COMPLETE", {"buckets": buckets})
 
-    if not exists(spark, f"{path}/_COMPLETE"):
+    if is_new:
         write(newest(changes), path)
         return
     if exists(spark, f"{staging}/_COMPLETE") and not exists(spark, f"{staging}/_PUBLISHED"):

@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,6 +50,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Materialize the frame and count its rows in the same pass."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, F.expr("count(*) AS n_rows")))
-    return stored, observation.get["n_rows"]
+    # In Spark 4.1 an Observation object leaves the session unserialisable, which breaks Spark ML models that hold
+    # it, and waits on a listener event that a busy cluster may drop. The executed plan has the count as well.
+    name = f"rows_{uuid.uuid4().hex}"
+    observed = frame.observe(name, F.expr("count(*) AS n_rows"))
+    stored = materialize(observed)
+    return stored, observed._jdf.queryExecution().observedMetrics().apply(name).getLong(0)

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pytest import approx
@@ -10,10 +10,12 @@ from pytest import approx
 from riskloom.frames import local_table
 from riskloom.models.in_context import InContext
 from riskloom.models.linear import Logistic
+from riskloom.models.spark_ml import SparkLearner
 from riskloom.models.training import train as train_models
 from riskloom.models.trees import BoostedModel, ForestModel, Trees
+from riskloom.operators.preparation import prepare_with_folds
 from riskloom.plans import training
-from riskloom.plans.preparation import prepared_cohorts
+from riskloom.plans.preparation import prepared_cohorts, split_cohorts
 from riskloom.sources.store import Store
 from tests import brute_force
 from tests.support import pandas_of
@@ -63,6 +65,17 @@ def test_pooled_scores_rate_the_settings_as_exact_ones_do(spark, medium, request
     assert pooled.mean_auc.tolist() == approx(exact.mean_auc.tolist(), abs=2e-4)
 
 
+def test_any_spark_ml_classifier_is_cross_fitted_and_agrees_with_the_own_solver(spark, medium):
+    design = prepare_with_folds(split_cohorts(spark, medium.path, "liver"))
+
+    def unseen_scores(learner):
+        trained = train_models(design, [learner], cross_fit=True)
+        scored = pandas_of(trained.score_by_fold_models(trained.score_unseen(design.rows)), "record_id")
+        return np.column_stack([scored.probability, np.stack(scored.fold_probabilities)])
+
+    assert unseen_scores(SparkLearner(LogisticRegression(tol=1e-9))) == approx(unseen_scores(Logistic(1e9)), abs=1e-3)
+
+
 def assert_about_as_good_as_logistic(scored, tables, cohort):
     own, train, features = brute_force.shipped(tables, cohort)
     assert scored.record_id.tolist() == own.ids.tolist()
