@@ -19,6 +19,8 @@ from riskloom.workspace import materialize_counted, rows_per_task
 # With this many cuts per task's worth of rows, a group of that size is all but sure to be noticed.
 CUTS_PER_TASK = 8
 MAX_CUTS = 100_000
+# Narrow rows are worth a task of their own long before their bytes would earn them one.
+MIN_SORTED_ROWS = 10_000
 
 # A sketch of this accuracy misplaces a quantile by a fifth of the margin at most. From the given group size on,
 # the rest of the margin also covers the neighbouring ranks that interpolation and rounding read.
@@ -44,6 +46,8 @@ def running_totals(
         return {f"{weight}_through": f"sum({weight}) OVER ({window})" for weight in weights}
 
     if n_rows <= rows_per_task(rows.sparkSession):
+        n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 1 + n_rows // MIN_SORTED_ROWS)
+        rows = rows.repartition(n_tasks, *groups)
         return derive(rows, **sums_through(f"{group} ORDER BY {ordering} ROWS UNBOUNDED PRECEDING"), **totals)
 
     sliced = derive(with_slices(rows, n_rows, groups, order), opens_slice="false")

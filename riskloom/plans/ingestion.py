@@ -43,11 +43,11 @@ def _publish(store: Store, source: str, checked: DataFrame, registry: Registry)
         path = table_path(store.path("raw"), COHORTS[name].table)
         writes.append(partial(replace_table, rows, f"{path}/source={source}"))
     counts = concurrently(store.spark, [aggregate(checked, ["cohort", "status"], n="count(*)").collect, *writes])[0]
-    for name in set(registry).difference(row.cohort for row in counts if row.status != "ok"):
-        empty_partition(bad_lines, quarantine, cohort=name)
     for name, rows in tables.items():
         by_status = {row.status: row.n for row in counts if row.cohort == name}
         figures = {"n_rows": by_status.pop("ok", 0), "n_columns": len(rows.columns), "set_aside": by_status}
+        if not by_status:
+            empty_partition(bad_lines, quarantine, cohort=COHORTS[name].name)
         store.report(f"ingest_{source}_{name}", figures)
 
 

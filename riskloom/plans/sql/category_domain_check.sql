@@ -5,7 +5,8 @@ WITH observed AS (
     FROM raw_cells WHERE kind = 'categorical' AND category IS NOT NULL GROUP BY ALL
 ), declared AS (
     SELECT DISTINCT cohort, field_name, true AS is_declared,
-           coalesce(regexp_replace(try_cast(choice.raw_value AS DOUBLE)::VARCHAR, '\.0$', ''), choice.raw_value) AS category
+           coalesce(regexp_replace(try_cast(choice.raw_value AS DOUBLE)::VARCHAR, '\.0$', ''),
+               choice.raw_value) AS category
     FROM (SELECT cohort, field_name, unnest(categories) AS choice FROM field_specs WHERE kind = 'categorical')
     WHERE choice.raw_value IS NOT NULL
 )

@@ -10,7 +10,9 @@ WITH pooled AS (
            1.96 * sqrt(coverage * (1 - coverage) / trials + pull / (4 * trials)) AS margin
     FROM pooled
 )
-SELECT file_id, study_id, cohort, model, coalesce(n, 0)::BIGINT AS n_cases, coalesce(k, 0)::BIGINT AS n_covered, coverage,
-       (coverage + pull / 2 - margin) / (1 + pull) AS wilson_low, (coverage + pull / 2 + margin) / (1 + pull) AS wilson_high,
+SELECT file_id, study_id, cohort, model, coalesce(n, 0)::BIGINT AS n_cases, coalesce(k, 0)::BIGINT AS n_covered,
+       coverage,
+       (coverage + pull / 2 - margin) / (1 + pull) AS wilson_low,
+       (coverage + pull / 2 + margin) / (1 + pull) AS wilson_high,
        mean_h, mean_width
 FROM current_files LEFT JOIN shares USING (file_id) WHERE kind = 'coverage'

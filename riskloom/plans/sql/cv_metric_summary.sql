@@ -4,7 +4,8 @@ SELECT file_id, study_id, cohort, model, metric, count(score)::INT AS n_folds, a
        stddev_samp(score) AS sd_value
 FROM (
     SELECT *, try_cast(entry ->> metric AS DOUBLE) AS score
-    FROM (SELECT *, unnest(['auc', 'accuracy', 'precision', 'recall', 'f1']) AS metric FROM current_files WHERE kind = 'cv')
+    FROM (SELECT *, unnest(['auc', 'accuracy', 'precision', 'recall', 'f1']) AS metric FROM current_files
+        WHERE kind = 'cv')
     LEFT JOIN saved_folds USING (file_id)
 )
 GROUP BY file_id, study_id, cohort, model, metric

@@ -2,7 +2,8 @@
 -- uses: current_files
 WITH entries AS (
     SELECT file_id, detector, json_extract(document -> 'detectors', detector) AS entry
-    FROM (SELECT *, unnest(json_keys(document, 'detectors')) AS detector FROM current_files WHERE kind = 'ablate_novelty')
+    FROM (SELECT *, unnest(json_keys(document, 'detectors')) AS detector FROM current_files
+        WHERE kind = 'ablate_novelty')
 ), ranked AS (
     SELECT detector, (entry ->> 'shift_auroc')::DOUBLE AS area, (entry ->> 'cv_flag_rate')::DOUBLE AS flag_rate,
            (entry ->> 'query_us')::DOUBLE AS query_us, rank() OVER (PARTITION BY file_id ORDER BY area DESC) AS place

@@ -18,6 +18,7 @@ SELECT cohort, model, n AS n_test, (rank_sum - p * (p + 1) / 2) / nullif(p * (n
        tp / greatest(tp + fp, 1) AS "precision", tp / greatest(p, 1) AS recall, 2 * tp / greatest(tp + fp + p, 1) AS f1,
        threshold AS decision_threshold,
        n - p - served_fp AS served_tn, served_fp, p - served_tp AS served_fn, served_tp,
-       (served_tp + served_tn) / n AS served_accuracy, served_tp / greatest(served_tp + served_fp, 1) AS served_precision,
+       (served_tp + served_tn) / n AS served_accuracy,
+       served_tp / greatest(served_tp + served_fp, 1) AS served_precision,
        served_tp / greatest(p, 1) AS served_recall, 2 * served_tp / greatest(served_tp + served_fp + p, 1) AS served_f1
 FROM counts

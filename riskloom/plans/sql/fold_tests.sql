@@ -15,7 +15,8 @@ WITH runs AS (
     FROM saved_series own JOIN saved_series usual USING (file_id, place) JOIN current_files USING (file_id)
     WHERE own.kind = 'ablate_preproc' AND usual.name = 'standard' AND own.name != 'standard'
     UNION ALL
-    SELECT file_id, own.name, (served.entry ->> 'balanced_accuracy')::DOUBLE - (own.entry ->> 'balanced_accuracy')::DOUBLE, 1, 4
+    SELECT file_id, own.name,
+           (served.entry ->> 'balanced_accuracy')::DOUBLE - (own.entry ->> 'balanced_accuracy')::DOUBLE, 1, 4
     FROM saved_series own JOIN saved_series served USING (file_id, place)
     WHERE own.kind = 'ablate_threshold' AND served.name = 'youden' AND own.name != 'youden'
 ), statistics AS (

@@ -18,6 +18,7 @@ WITH lines AS (
     FROM pairs JOIN (SELECT cohort, list(kind ORDER BY field_no) AS kinds FROM field_specs GROUP BY 1) USING (cohort)
 )
 SELECT delivery_id, cohort, line_no, status,
-       if(status = 'ok', list_transform(written, lambda cell: if(cell IN ('', 'NA', 'NaN'), NULL, cell)), NULL) AS cells,
+       if(status = 'ok', list_transform(written, lambda cell: if(cell IN ('', 'NA', 'NaN'), NULL, cell)),
+           NULL) AS cells,
        if(status = 'ok', target_text, NULL) AS diagnosis
 FROM judged

@@ -2,7 +2,8 @@
 -- uses: logged_values
 SELECT prediction_id, field_name, coalesce(field_label, field_name) AS field_label,
        if(kind = 'numeric', concat_ws(' ', text, nullif(unit, '')), coalesce(
-           list_filter(categories, lambda c: coalesce(try_cast(c.raw_value AS DOUBLE) = number, c.raw_value = text))[1].caption,
+           list_filter(categories,
+               lambda c: coalesce(try_cast(c.raw_value AS DOUBLE) = number, c.raw_value = text))[1].caption,
            text)) AS display_value
 FROM (
     SELECT *, coalesce(given, 'None') AS text,

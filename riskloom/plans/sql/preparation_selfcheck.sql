@@ -3,7 +3,8 @@
 WITH compared AS (
     SELECT cohort, record_id, feature, own.variant, abs(own.value - usual.value) AS gap,
            own.value IS NULL OR gap > 1e-8 + 1e-5 * abs(usual.value) AS differs
-    FROM variant_features own JOIN (FROM variant_features WHERE variant = 'standard') usual USING (cohort, record_id, feature)
+    FROM variant_features own JOIN (FROM variant_features WHERE variant = 'standard') usual
+    USING (cohort, record_id, feature)
 )
 SELECT cohort, variant, count(DISTINCT record_id) AS n_rows, count(DISTINCT feature)::INT AS n_features,
        count(*) FILTER (differs) AS n_cells_different, count(DISTINCT record_id) FILTER (differs) AS n_rows_different,

@@ -3,7 +3,8 @@
 WITH bundles AS (
     SELECT *, coalesce(nullif(decision_threshold, 0), 0.5) AS threshold,
            coalesce(residuals[least(
-               len(residuals), ceil((len(residuals) + 1) * (1 - coalesce(conformal_alpha, 0.1))))::BIGINT], 0) AS half_width,
+               len(residuals), ceil((len(residuals) + 1) * (1 - coalesce(conformal_alpha, 0.1))))::BIGINT],
+               0) AS half_width,
            list_aggregate(novelty.distances, 'quantile_cont', 0.975) AS cutoff
     FROM model_bundles
 ), patients AS (
@@ -22,5 +23,6 @@ SELECT request_id, site_id, cohort, submitted_at, probability,
        CASE WHEN probability < 0.33 THEN 'Low' WHEN probability < 0.66 THEN 'Moderate' ELSE 'High' END AS risk_level,
        greatest(probability, 1 - probability) AS confidence, threshold AS decision_threshold,
        coalesce(distance > cutoff, false) AS out_of_distribution,
-       coalesce(len(list_filter(novelty.distances, lambda d: d < distance)) / len(novelty.distances), 0) AS novelty_score
+       coalesce(len(list_filter(novelty.distances, lambda d: d < distance)) / len(novelty.distances),
+           0) AS novelty_score
 FROM scored JOIN (SELECT DISTINCT request_id, site_id, submitted_at FROM form_requests) USING (request_id)

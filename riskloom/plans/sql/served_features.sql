@@ -7,7 +7,8 @@ WITH inputs AS (
     SELECT 'form', request_id, cohort, field_name, coalesce(number_value::VARCHAR, raw_value) FROM decode_form_requests
     QUALIFY NOT bool_or(origin = 'invalid') OVER (PARTITION BY request_id)
 ), rules AS (
-    SELECT * EXCLUDE (background), list_sum(list_transform(background, lambda b: b[place])) / len(background) AS baseline
+    SELECT * EXCLUDE (background),
+           list_sum(list_transform(background, lambda b: b[place])) / len(background) AS baseline
     FROM (SELECT cohort, background, generate_subscripts(features, 1) AS place, unnest(features, max_depth := 2)
           FROM model_bundles)
 ), filled AS (

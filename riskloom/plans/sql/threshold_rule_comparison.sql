@@ -7,7 +7,8 @@ WITH grid AS (
     FROM (SELECT *, unnest(range(5, 96)) AS k FROM holdout_scores WHERE split = 'oof' AND probability IS NOT NULL)
     GROUP BY cohort, model, k
 ), rules AS (
-    SELECT cohort, model, 'f1' AS rule, first(threshold ORDER BY f1 DESC, threshold) AS threshold FROM grid GROUP BY 1, 2
+    SELECT cohort, model, 'f1' AS rule, first(threshold ORDER BY f1 DESC, threshold) AS threshold FROM grid GROUP BY 1,
+           2
     UNION ALL
     SELECT cohort, model, unnest(['fixed', 'youden', 'prevalence']),
            unnest([0.5, decision_threshold, n_positive / (n_positive + n_negative)])

@@ -24,7 +24,8 @@ WITH encoded AS (
                 'ast_alt_ratio': x['sgot'] / if(x['sgpt'] = -0.001, 'inf'::DOUBLE, x['sgpt'] + 0.001),
                 'bilirubin_ratio': x['db'] / if(x['tb'] = -0.001, 'inf'::DOUBLE, x['tb'] + 0.001)}
             END AS formulas
-        FROM (SELECT variant, cohort, record_id, map_from_entries(list((feature, value))) AS x FROM encoded GROUP BY ALL)
+        FROM (SELECT variant, cohort, record_id, map_from_entries(list((feature, value))) AS x
+            FROM encoded GROUP BY ALL)
     )
     WHERE variant != 'no_derived'
 )
