@@ -85,7 +85,7 @@ def site_totals(log: DataFrame) -> DataFrame:
 
 
 def newest_first(log: DataFrame) -> DataFrame:
-    """Add `row_no`, which numbers each site's predictions from its newest. Busy sites are numbered in slices."""
+    """The log by site and newest first, with `row_no` counting within each site. Busy sites are split over tasks."""
     order = ["logged_at", "prediction_id"]
-    ranked = running_totals(derive(log, rows="1L"), ["site_id"], order, ["rows"], descending=True)
-    return project(ranked, *log.columns, row_no="rows_through")
+    ranked = running_totals(derive(log, rows="1L"), ["site_id"], order, ["rows"], descending=True, in_ranges=True)
+    return project(ranked, *log.columns, row_no="rows_through").sortWithinPartitions("site_id", "row_no")

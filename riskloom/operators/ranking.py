@@ -30,12 +30,22 @@ BRACKETED_GROUP_ROWS = 5_000
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str], descending: bool = False
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    weights: Sequence[str],
+    descending: bool = False,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Add, for each weight column W, `W_through` (its sum up to this row) and `W_total` (its group's sum).
 
     The `order` columns should tell a group's rows apart. Pre-aggregate ties, or end on an identifier.
+    With `in_ranges`, the result's partitions follow that order too, so a sorted output needs no second shuffle.
     """
+
+    def dealt(frame: DataFrame, *by: int | str) -> DataFrame:
+        return frame.repartitionByRange(*by) if in_ranges else frame.repartition(*by)
+
     rows, n_rows = materialize_counted(rows)
     direction = "DESC" if descending else "ASC"
     ordering = ", ".join(f"{column} {direction}" for column in order)
@@ -47,18 +57,19 @@ def running_totals(
 
     if n_rows <= rows_per_task(rows.sparkSession):
         n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 1 + n_rows // MIN_SORTED_ROWS)
-        rows = rows.repartition(n_tasks, *groups)
+        rows = dealt(rows, n_tasks, *groups)
         return derive(rows, **sums_through(f"{group} ORDER BY {ordering} ROWS UNBOUNDED PRECEDING"), **totals)
 
-    sliced = derive(with_slices(rows, n_rows, groups, order), opens_slice="false")
+    sliced = with_slices(rows, n_rows, groups, order)
+    sliced = derive(sliced, slice_no="-slice_no" if descending else "slice_no", opens_slice="false")
     slice_sums = aggregate(sliced, [*groups, "slice_no"], **{weight: f"sum({weight})" for weight in weights})
-    earlier = f"{group} ORDER BY slice_no {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"{group} ORDER BY slice_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = {weight: f"sum({weight}) OVER ({earlier})" for weight in weights}
     # What a slice needs from the others travels as an extra first row, which spares the rows a join.
     openers = project(slice_sums, *groups, "slice_no", **carried, **totals, opens_slice="true")
     window = f"{group}, slice_no ORDER BY opens_slice DESC, {ordering} ROWS UNBOUNDED PRECEDING"
     opened = derive(
-        union([sliced, openers]),
+        dealt(union([sliced, openers]), *groups, "slice_no"),
         **sums_through(window),
         **{total: f"first({total}) OVER ({window})" for total in totals},
     )

@@ -23,6 +23,7 @@ from riskloom.functions.literals import lookup, one_of
 from riskloom.settings import FOLDS, SEED
 from riskloom.workspace import rows_per_task
 
+# So at most 65,536 counts per class are collected, however many records there are.
 MAX_PREFIX_DIGITS = 4
 
 _SORT_KEY_TYPE = "struct<digest string, record_id bigint>"

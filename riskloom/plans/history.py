@@ -91,7 +91,7 @@ def history_export(
     chosen = log.where(one_of("cohort", cohorts)) if cohorts else log
     numbered = monitoring.newest_first(chosen if with_inputs else chosen.drop("patient_input"))
     rows = derive(numbered, logged_at=_ISO_TIME)
-    exported = replace_csv(rows.orderBy("site_id", "row_no"), Store.at(spark, output_dir).path("export"))
+    exported = replace_csv(rows, Store.at(spark, output_dir).path("export"))
     # The log's texts are never null, but CSV reads an empty one as null.
     return exported.fillna("").selectExpr(
         *("prediction_id", "site_id", "row_no", "logged_at AS logged_at_text"),

@@ -15,7 +15,7 @@ from riskloom.models.bundle import Bundle, Bundles
 from riskloom.models.calibration import calibrate
 from riskloom.models.in_context import InContext, score_in_contexts
 from riskloom.models.linear import Logistic, SupportVectors
-from riskloom.models.spark_ml import SparkLearner
+from riskloom.models.spark_ml import SparkLearner, SparkModel
 from riskloom.models.training import TUNING_GRIDS, TrainedModels, train
 from riskloom.models.trees import Boosting, Forest
 from riskloom.operators.conformal import RESIDUAL
@@ -108,8 +108,15 @@ def logistic_grid_search(
 
 def _keep_out_of_fold(store: Store, design: Design, trained: TrainedModels) -> DataFrame:
     """Store the fold models and the train rows' probabilities and residuals under them."""
+
+    def as_document(name: str, model: Model | SparkModel) -> Model | dict[str, str]:
+        if not isinstance(model, SparkModel):
+            return model
+        model.fitted.write().overwrite().save(store.path(f"fold_models/{name}"))
+        return {"spark_ml_class": type(model.fitted).__name__, "folder": name}
+
     for cohort, models in trained.by_fold.items():
-        store.save(f"fold_models/{cohort}", models)
+        store.save(f"fold_models/{cohort}", [as_document(f"{cohort}/{fold}", own) for fold, own in enumerate(models)])
     scored = trained.score_unseen(design.train_rows)
     rows = project(scored, "record_id", "fold", "target", "probability", residual=RESIDUAL, cohort="cohort")
     return replace_partitions(rows, store.path("out_of_fold"), ["cohort"]).where(one_of("cohort", trained.by_fold))
@@ -139,6 +146,8 @@ def _plain_bundle(trial: Trial, preparation: Preparation, model: Model) -> Bundl
 
 def write_bundles(store: Store, cohorts: CohortNames, learner: Learner, calibrated: bool) -> None:
     """The train stage: replace the bundle of each cohort that has stored train rows."""
+    if isinstance(learner, SparkLearner):
+        raise ValueError("A bundle is served and explained inside tasks, which a Spark ML model cannot be.")
     design, preparations = read_processed(store, cohorts)
     design = design.with_rows(design.train_rows).keep(lambda trial: trial.n_train > 0)
     if calibrated:

@@ -11,6 +11,8 @@ from riskloom.sources.history import PredictionHistory
 from riskloom.sources.tables import FIRST_LOG_COLUMNS, LATER_LOG_COLUMNS, LOG_COLUMNS, read_table
 from tests.support import assert_same_rows, read_json
 
+MERGES_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 @pytest.fixture
 def log(spark, odd):
@@ -46,11 +48,16 @@ def test_clearing_removes_files_and_leaves_a_usable_table(spark, log, tmp_path):
     assert_same_rows(stored.read(), log.where("cohort = 'ckd'"))
 
 
-def test_the_export_is_plain_csv_with_each_site_newest_first(spark, odd, log, tmp_path):
+@pytest.mark.parametrize("in_slices", [False, True])
+def test_the_export_is_plain_csv_with_each_site_newest_first(spark, odd, log, tmp_path, request, in_slices):
+    if in_slices:
+        request.getfixturevalue("small_tasks")
+        spark.conf.set(MERGES_PARTITIONS, "false")
+        request.addfinalizer(lambda: spark.conf.unset(MERGES_PARTITIONS))
     shown = history.history_export(spark, odd.path, tmp_path, cohorts=(), with_inputs=False)
     parts = sorted(tmp_path.glob("export/*.csv"))
     rows = [row for path in parts for row in csv.DictReader(path.read_text().splitlines())]
-    assert len(rows) == shown.count() == log.count()
+    assert len(rows) == shown.count() == log.count() and len(parts) > in_slices
     assert set(rows[0]) == {*LOG_COLUMNS, "row_no"} - {"patient_input"}
     order = [(-int(row["site_id"]), row["logged_at"]) for row in rows]
     assert order == sorted(order, reverse=True)

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pytest import approx
@@ -76,6 +76,15 @@ def test_any_spark_ml_classifier_is_cross_fitted_and_agrees_with_the_own_solver(
     assert unseen_scores(SparkLearner(LogisticRegression(tol=1e-9))) == approx(unseen_scores(Logistic(1e9)), abs=1e-3)
 
 
+def test_spark_ml_fold_models_are_kept_in_their_own_format_but_not_bundled(spark, small, tmp_path):
+    learner, store = SparkLearner(NaiveBayes(modelType="gaussian")), Store.at(spark, tmp_path)
+    training.out_of_fold_probabilities(spark, small.path, tmp_path, "liver", learner)
+    kept = store.load("fold_models/liver")
+    assert len(kept) == 5 and NaiveBayesModel.load(store.path(f"fold_models/{kept[4]['folder']}")).numFeatures == 12
+    with pytest.raises(ValueError, match="inside tasks"):
+        training.write_bundles(store, "liver", learner, calibrated=True)
+
+
 def assert_about_as_good_as_logistic(scored, tables, cohort):
     own, train, features = brute_force.shipped(tables, cohort)
     assert scored.record_id.tolist() == own.ids.tolist()
