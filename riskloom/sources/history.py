@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import aggregate, derive
 from riskloom.functions.literals import literal, one_of
-from riskloom.sources.files import exists, read_document, write_document
+from riskloom.sources.files import exists, qualified, read_document, write_document
 from riskloom.sources.tables import LOG_COLUMNS, ddl
 
 _PARTITION_COLUMNS = {"cohort_key": "string", "log_month": "int"}
+# Served requests and gathered logs are numbered independently, so an identifier alone may stand for two predictions.
+_PREDICTION = ["prediction_id", "logged_at"]
 
 
 def _cohort_key(cohort: str) -> str:
@@ -29,6 +31,7 @@ class PredictionHistory:
 
     def __init__(self, spark: SparkSession, location: str, columns: Mapping[str, str] = LOG_COLUMNS):
         """Open the history, creating it with the given columns if it is absent."""
+        location = qualified(spark, location)
         self._spark, self._layout_path = spark, f"{location}/_columns.json"
         self.table = f"prediction_history_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         is_new = not exists(spark, self._layout_path)
@@ -66,7 +69,7 @@ class PredictionHistory:
             predictions, cohort_key=_cohort_key("cohort"), log_month="year(logged_at) * 100 + month(logged_at)"
         )
         if self._spark.sql(f"SHOW PARTITIONS {self.table}").take(1):
-            placed = placed.join(self._near(placed).select("prediction_id"), "prediction_id", "left_anti")
+            placed = placed.join(self._near(placed).select(*_PREDICTION), _PREDICTION, "left_anti")
         rows = placed.select(*self.columns, *_PARTITION_COLUMNS)
         rows.hint("rebalance", *_PARTITION_COLUMNS).write.insertInto(self.table)
 

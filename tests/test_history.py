@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import os
 
 import pytest
 
@@ -34,6 +35,14 @@ def test_a_migrated_history_survives_a_new_catalog_and_overlapping_appends(spark
     assert_same_rows(reopened.read(), old.unionByName(log.where("prediction_id % 2 != 0"), allowMissingColumns=True))
 
 
+def test_a_relative_folder_holds_both_served_and_gathered_predictions(spark, odd, log, tmp_path):
+    folder = tmp_path / "my output"
+    n_served = serving.score_form_requests(spark, odd.path, os.path.relpath(folder)).count()
+    summary = history.append_to_history(spark, odd.path, folder).collect()
+    n_stored = spark.read.parquet(f"{folder}/history").count()
+    assert n_stored == sum(row.n_rows for row in summary) == n_served + log.count()
+
+
 def test_clearing_removes_files_and_leaves_a_usable_table(spark, log, tmp_path):
     stored = PredictionHistory(spark, str(tmp_path))
     stored.append(log)
