@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.frames import derive, in_lanes, project
 from riskloom.functions.literals import lookup
-from riskloom.functions.vectors import repeatable_product, to_numpy
+from riskloom.functions.vectors import in_blocks, repeatable_product, to_numpy
 from riskloom.models.base import ConstantModel, FitRequest, Model, fold_column
 from riskloom.operators.designs import Design
 from riskloom.operators.ranking import running_totals
@@ -40,9 +40,13 @@ class KernelAttention:
         context = repeatable_product(features, self.direction)
         self.anchors = np.linspace(context.min(), context.max(), self.ANCHORS)
         bandwidth = context.std() * len(features) ** -0.2 or 1.0
-        gaps = np.square(np.subtract.outer(self.anchors, context) / bandwidth) / 2
-        attention = np.exp(gaps.min(axis=1, keepdims=True) - gaps)
-        self.shares = np.minimum(attention @ targets / attention.sum(axis=1), 1)
+
+        def attend(anchors: np.ndarray) -> np.ndarray:
+            gaps = np.square(np.subtract.outer(anchors, context)) * (0.5 / bandwidth**2)
+            attention = np.exp(gaps.min(axis=1, keepdims=True) - gaps)
+            return np.minimum(attention @ targets / attention.sum(axis=1), 1)
+
+        self.shares = in_blocks(attend, self.anchors, 8)
         return self
 
     def predict_proba(self, features: np.ndarray) -> np.ndarray:
