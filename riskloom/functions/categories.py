@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from riskloom.functions.arrays import value_for
 from riskloom.functions.text import number, read_number
 
-INDEX_TYPE = "struct<by_text map<string, int>, numbers array<double>>"
+INDEX_TYPE = "struct<spellings array<string>, places array<int>, numbers array<double>>"
 
 
 @dataclass(frozen=True)
 class Index:
     """The first matching position of each usual spelling, and the categories as numbers for all other spellings."""
 
-    by_text: dict[str, int]
+    spellings: list[str]
+    places: list[int]
     numbers: list[float | None]
 
     @classmethod
@@ -26,14 +28,17 @@ class Index:
                 by_text[category] = by_text.setdefault(repr(value), place)
             elif category is not None:
                 by_text.setdefault(category, place)
-        return cls(by_text, numbers)
+        return cls(list(by_text), list(by_text.values()), numbers)
 
     def find(self, text: str | None) -> int:
         """`position` for a setting held in Python."""
         value = read_number(text)
-        return self.numbers.index(value) if value is not None and value in self.numbers else self.by_text.get(text, -1)
+        if value is not None and value in self.numbers:
+            return self.numbers.index(value)
+        return self.places[self.spellings.index(text)] if text in self.spellings else -1
 
 
 def position(text: str, index: str) -> str:
     """SQL for the zero-based position of the first category that matches the text, or -1."""
-    return f"coalesce({index}.by_text[{text}], int(array_position({index}.numbers, {number(text)})) - 1, -1)"
+    as_spelled = value_for(text, f"{index}.spellings", f"{index}.places")
+    return f"coalesce({as_spelled}, int(array_position({index}.numbers, {number(text)})) - 1, -1)"

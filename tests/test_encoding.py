@@ -49,6 +49,12 @@ def test_a_category_is_the_first_that_matches_as_number_or_as_text(spark):
     assert features_of(spark, [rule], *({"c": value} for value in codes)) == [[code] for code in codes.values()]
 
 
+def test_very_long_and_unprintable_categories_match_as_whole_texts(spark):
+    known = ("x" * 200_000, "x" * 200_000 + "y", "\0\x7f\N{PILL}")
+    rule = FeatureRule("c", "categorical", categories=known)
+    assert features_of(spark, [rule], *({"c": value} for value in (*known, "x"))) == [[0], [1], [2], [-1]]
+
+
 def test_derived_features_use_clipped_values_and_keep_their_place(spark):
     rules = [
         FeatureRule("heart_rate_reserve", "derived"),
