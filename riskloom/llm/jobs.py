@@ -2,14 +2,43 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.frames import project
+from riskloom.frames import aggregate, project
+from riskloom.llm.decontamination import find_leaks
 from riskloom.llm.embedding_dedup import near_duplicate_vectors
 from riskloom.llm.importance_resampling import select_by_quality
 from riskloom.llm.jaccard_join import jaccard_components
+from riskloom.llm.licenses import fit_license_model, scan_licenses
 from riskloom.llm.repeated_spans import remove_repeated_spans
-from riskloom.llm.tables import read_corpus_table
+from riskloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskloom.llm.tables import read_corpus_table, tokenizer_file
+from riskloom.llm.tasks import TEXT, with_computed
+from riskloom.llm.texts import Lists
+from riskloom.llm.token_store import read_token_store, write_token_store
+from riskloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from riskloom.workspace import output_folder
+
+# The labels of a third of the documents are kept from training, so that the scores can be judged on them.
+HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+TOXIC_FROM_SCORE = 0.7
+
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document. Labels supply the confirmed toxic examples and their share, but no clean examples."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    known = aggregate(labels.where(f"NOT {HELD_OUT} AND toxic IN (0, 1)"), ["doc_id"], toxic="max(toxic) = 1")
+    (prior,) = known.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()
+    scored = score_toxicity(docs, fit_toxicity_model(docs, known.where("toxic"), prior))
+    return project(scored, "doc_id", held_out=HELD_OUT, score="score", predicted=f"int(score >= {TOXIC_FROM_SCORE})")
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,17 +53,51 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence families that each document states, and the paragraphs that state them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scan_licenses(docs, fit_license_model(docs)).select("doc_id", "licenses", "findings")
+
+
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to the good ones, and draw as many as are likely good."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return project(select_by_quality(docs, labels), "doc_id", "log_weight", "sampling_key", kept="selected")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds benchmark items, and which."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, items).select("doc_id", "contaminated", "leaks")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more."""
     return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
 
 
+def _checksums(column: pa.Array) -> Sequence:
+    ids = Lists.from_arrow(column)
+    return ids.lengths, [zlib.crc32(row.astype("<u4")) for row in ids]
+
+
+def stored_token_checksums(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as compressed token ids to the new folder `tokens`, and checksum each document as read back."""
+    docs, path = read_corpus_table(spark, data_dir, "documents"), f"{output_folder(spark, output_dir)}/tokens"
+    write_token_store(docs, path, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
+    stored = read_token_store(spark, path)
+    return with_computed(stored, ["ids"], _checksums, "n_tokens bigint, ids_crc32 bigint").drop("ids")
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group embeddings of equal label whose cosine is 0.93 or more, and keep one of each group."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and say whether they decode to its text again."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    decoded = decode_pieces(encode_pieces(read_corpus_table(spark, data_dir, "documents"), model), model)
+    return project(decoded, "doc_id", "ids", n_tokens="bigint(size(ids))", round_trip=f"decoded = {TEXT}")

@@ -76,7 +76,7 @@ class Tile:
         nodes, copies, shingles = members.flatten().flatten()
         nodes, copies, sets = nodes.to_numpy(), copies.to_numpy(), Lists.from_arrow(shingles)
         common, frequencies = (field.to_numpy() for field in shared.flatten().flatten())
-        member_bounds, shared_bounds = (bounds_of(part.value_lengths().fill_null(0)) for part in (members, shared))
+        member_bounds, shared_bounds = Lists.bounds_in(members), Lists.bounds_in(shared)
         for row in range(len(column)):
             own, known = np.arange(*member_bounds[row : row + 2]), slice(*shared_bounds[row : row + 2])
             yield cls(nodes[own], copies[own], sets.take(own), common[known], frequencies[known])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,10 +79,19 @@ class Lists:
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of(cls, rows: Sequence[Sequence[int]], dtype: type) -> Lists:
+        bounds = bounds_of(np.fromiter(map(len, rows), np.int64, len(rows)))
+        return cls(np.fromiter(itertools.chain.from_iterable(rows), dtype, bounds[-1]), bounds)
+
     @classmethod
     def from_arrow(cls, column: pa.Array) -> Lists:
-        """From a column of arrays; a null is an empty list."""
-        return cls(column.flatten().to_numpy(), bounds_of(column.value_lengths().fill_null(0).to_numpy()))
+        return cls(column.flatten().to_numpy(), cls.bounds_in(column))
+
+    @staticmethod
+    def bounds_in(column: pa.Array) -> np.ndarray:
+        """The bounds of a column of arrays; a null is an empty list."""
+        return bounds_of(column.value_lengths().fill_null(0).to_numpy())
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -147,12 +157,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return hashes
 
 
-def word_spans(texts: Lists, kinds: bytes) -> tuple[Lists, np.ndarray]:
-    """Where each text's words start among the bytes, and the length of every word."""
+def word_spans(texts: Lists, kinds: bytes, cuts: np.ndarray | int = 0) -> tuple[Lists, np.ndarray]:
+    """Where each text's words start among the bytes, and the length of every word. No word runs across `cuts`."""
     kind = np.frombuffer(texts.values.tobytes().translate(kinds), np.uint8)
     edges = np.empty(len(kind) + 1, bool)
     edges[1:-1] = kind[1:] != kind[:-1]
-    edges[texts.bounds] = True
+    edges[texts.bounds] = edges[cuts] = True
     inside = kind != 0
     starts, lasts = np.flatnonzero(edges[:-1] & inside), np.flatnonzero(edges[1:] & inside)
     return Lists(starts, np.searchsorted(starts, texts.bounds)), lasts + 1 - starts
