@@ -24,6 +24,10 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 10
 
+# `look_up` splits this many of the most frequent keys. Any other holds less than one part in so many of the rows.
+HOT_KEYS = 10_000
+ROWS_PER_LANE = 64
+
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression."""
@@ -93,6 +97,25 @@ def join_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return frame.join(_sized_for_joining(summary), list(keys), how)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table by keys that may be skewed, with neither side broadcast.
+
+    The rows of a frequent key are dealt over lanes by the SQL in `spread_by`, and the table's rows are copied into
+    each lane. The keys of `rows` are read twice, so it should be cheap to compute.
+    """
+    spark, key_hash = rows.sparkSession, f"xxhash64({', '.join(keys)})"
+    rows, table = derive(rows, key_hash=key_hash), derive(table, key_hash=key_hash)
+    frequent = aggregate(rows, ["key_hash"], n_rows="count(*)").where(f"n_rows >= {2 * ROWS_PER_LANE}")
+    hottest = frequent.orderBy(F.desc("n_rows")).limit(HOT_KEYS).collect()
+    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    split = [(hot.key_hash, min(hot.n_rows // ROWS_PER_LANE, most)) for hot in hottest]
+    lanes = F.broadcast(local_table(spark, split, "key_hash bigint, n_lanes int"))
+    dealt = derive(rows.join(lanes, "key_hash", "left"), lane=f"pmod(hash({spread_by}), coalesce(n_lanes, 1))")
+    copied = derive(table.join(lanes, "key_hash", "left"), lane="explode(sequence(0, coalesce(n_lanes, 1) - 1))")
+    dealt, copied = (side.drop("key_hash", "n_lanes") for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), [*keys, "lane"], how).drop("lane")
+
+
 def in_lanes(rows: DataFrame, shared: DataFrame, keys: Sequence[str], identifier: str) -> tuple[DataFrame, DataFrame]:
     """Salt both sides of a cogroup with a `lane`, so that no task gets a whole large group.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from riskloom.functions.literals import literal
 
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
@@ -16,19 +18,25 @@ def parse(text: str, schema: str) -> str:
     return f"from_json({text}, {literal(schema)}, map({_STRICT}))"
 
 
-def whole_object(text: str, object_type: str) -> str:
+def whole_object(text: str, members: Sequence[str] | None = None) -> str:
     """An array holding the parsed object if the text is exactly one valid JSON object, else an empty one.
 
-    `from_json` stops reading after the first value and may salvage part of a damaged one. Placing the text
-    in a list before a closing element makes it read to the end. `object_type` must accept any member, so its
-    values are strings.
+    The object is a struct of these `members`, or else a map of all; either way the values are strings.
+
+    `from_json` stops reading after the first value and may salvage part of a damaged one. The text is therefore
+    placed in a list between two seals that hold its own digest, which no text can contain. Both come back in the
+    same list only if the text neither closed that list nor left anything open.
     """
+    fields = "" if members is None else ", ".join(f"{name} string" for name in (*members, "seal"))
+    object_type = f"struct<{fields}>" if fields else "map<string, string>"
     parsed = f"""from_json(
-        concat('{{"items": [', {text}, ', null]}}'),
+        concat('{{"items": [{{"seal": "', seal, '"}}, ', given, ', {{"seal": "', seal, '"}}]}}'),
         {literal(f"items array<{object_type}>, damage string")},
         map({_STRICT}, 'columnNameOfCorruptRecord', 'damage'))"""
-    intact = "parsed.damage IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 0) IS NOT NULL"
-    return f"transform(filter(array({parsed}), parsed -> {intact}), parsed -> parsed.items[0])"
+    intact = """parsed.damage IS NULL AND size(parsed.items) = 3 AND get(parsed.items, 1) IS NOT NULL
+        AND get(parsed.items, 0)['seal'] = seal AND get(parsed.items, 2)['seal'] = seal"""
+    checked = f"transform(filter(array({parsed}), parsed -> {intact}), parsed -> parsed.items[1])"
+    return f"transform(array({text}), given -> transform(array(md5(given)), seal -> {checked})[0])[0]"
 
 
 def with_numbers_as_written(text: str) -> str:

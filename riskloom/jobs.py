@@ -130,6 +130,7 @@ TOPICS: dict[str, list[Job]] = {
         monitoring.stream_site_totals,
     ],
     "Experiments": [
+        experiments.tune_on_fixed_split,
         experiments.experiment_fixed_split,
         experiments.experiment_repeated_cv,
         experiments.experiment_band_coverage,

@@ -14,16 +14,22 @@ from riskloom.settings import CONFORMAL_ALPHA, DEFAULT_THRESHOLD
 
 @dataclass(frozen=True)
 class NoveltyDetector:
-    """A Gaussian, the distance above which it flags, and ascending distances that stand for its train rows."""
+    """A Gaussian, and the distance above which it flags.
+
+    `train_distances`, ascending, are given only where the bundle has no tables to hold them.
+    """
 
     gaussian: Gaussian
     cutoff: float
-    train_distances: np.ndarray
+    train_distances: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """An uncalibrated bundle has the default threshold, no half width and no detector."""
+    """An uncalibrated bundle has the default threshold, no half width and no detector.
+
+    What grows with the train split lies in the folder `tables`, which is written once and never changed.
+    """
 
     cohort: str
     display_name: str
@@ -37,20 +43,18 @@ class Bundle:
     detector: NoveltyDetector | None = None
     background: np.ndarray | None = None
     n_train: int | None = None
+    fit_seconds: float | None = None
+    tables: str | None = None
 
     def distances(self, features: np.ndarray) -> np.ndarray:
         """Each patient's novelty distance; 0 without a detector."""
         return self.detector.gaussian.distances(features) if self.detector else np.zeros(len(features))
 
-    def assess(self, features: np.ndarray) -> np.ndarray:
-        """Per patient: probability, whether they are out of distribution, and novelty score (NaN if unchecked)."""
-        figures = np.full((len(features), 3), np.nan)
-        figures[:, 0] = self.model.predict(features)
-        if self.detector is not None:
-            distances, known = self.distances(features), self.detector.train_distances
-            figures[:, 1] = distances > self.detector.cutoff
-            figures[:, 2] = known.searchsorted(distances) / len(known)
-        return figures
+    def novelty(self, features: np.ndarray) -> np.ndarray:
+        """Per patient: the distance, and the share of `train_distances` below it, or 0 if there are none."""
+        distances, known = self.distances(features), self.detector and self.detector.train_distances
+        shares = np.zeros(len(features)) if known is None else known.searchsorted(distances) / len(known)
+        return np.column_stack([distances, shares])
 
 
 Bundles = dict[str, Bundle]

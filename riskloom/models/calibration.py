@@ -1,60 +1,75 @@
-"""Learning a bundle's band, threshold and novelty detector from its train rows."""
+"""Learning a bundle's band, threshold and novelty detector from its train rows, and the tables that back them."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import replace
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.frames import aggregate, concurrently
+from riskloom.frames import aggregate, concurrently, derive, local_table, project, union
+from riskloom.functions.literals import literal
 from riskloom.models.bundle import Bundles, NoveltyDetector
 from riskloom.novelty.gaussian import fit_scatter, score_distances
-from riskloom.operators.conformal import half_widths
+from riskloom.operators.conformal import RESIDUAL, half_widths
 from riskloom.operators.designs import Design
 from riskloom.operators.metrics import score_curve
 from riskloom.operators.ranking import quantile, ranked_values
 from riskloom.operators.thresholds import youden_thresholds
 from riskloom.settings import NOVELTY_QUANTILE
 
-# A bundle goes to every task, so it keeps at most this many evenly spaced train distances. Served novelty
-# scores are exact for smaller train sets, and right to one part in this many for larger ones.
-KEPT_DISTANCES = 2_000
+# Every train row's out-of-fold error, and every distinct train distance with its count and rank.
+BUNDLE_TABLES = {
+    "residuals": "record_id bigint, fold int, target int, probability double, residual double, cohort string",
+    "distances": "value double, copies bigint, copies_through bigint, copies_total bigint, cohort string",
+}
 
 
-def fit_detectors(design: Design) -> dict[str, NoveltyDetector]:
+def read_bundle_table(spark: SparkSession, bundles: Bundles, name: str) -> DataFrame:
+    """One of the `BUNDLE_TABLES`, for those of the bundles that have tables."""
+    parts = [
+        spark.read.schema(BUNDLE_TABLES[name]).parquet(f"{bundle.tables}/{name}").where(f"cohort = {literal(cohort)}")
+        for cohort, bundle in bundles.items()
+        if bundle.tables
+    ]
+    return union(parts or [local_table(spark, [], BUNDLE_TABLES[name])])
+
+
+def _write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    columns = [column.split() for column in BUNDLE_TABLES[name].split(", ")]
+    typed = project(rows, **{column: f"CAST({column} AS {kind})" for column, kind in columns})
+    typed.write.partitionBy("cohort").parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(BUNDLE_TABLES[name]).parquet(f"{folder}/{name}")
+
+
+def _fit_detectors(design: Design, folder: str) -> dict[str, NoveltyDetector]:
     gaussians = {name: scatter.shrunk() for name, scatter in fit_scatter(design).items()}
+    ranked = ranked_values(score_distances(design.with_rows(design.train_rows), gaussians), ["cohort"], "score")
+    cutoffs = aggregate(_write_table(ranked, folder, "distances"), ["cohort"], cutoff=quantile(NOVELTY_QUANTILE))
+    return {cohort: NoveltyDetector(gaussians[cohort], cutoff) for cohort, cutoff in cutoffs.collect()}
+
+
+def with_alpha(spark: SparkSession, bundles: Bundles, alpha: float) -> Bundles:
+    """The bundles with bands that cover 1 - alpha, from their stored residuals. Others stay as they are."""
+    if not 0 < alpha < 1:
+        raise ValueError("alpha must lie between 0 and 1.")
+    widths = half_widths(read_bundle_table(spark, bundles, "residuals"), ["cohort"], alpha).collect()
+    return bundles | {name: replace(bundles[name], conformal_alpha=alpha, half_width=width) for name, width in widths}
+
+
+def calibrate(bundles: Bundles, design: Design, out_of_fold: DataFrame, alpha: float, folder: str) -> Bundles:
+    """Complete bundles from their out-of-fold probabilities, and write their tables to a new folder."""
+    spark, bundles = out_of_fold.sparkSession, {name: replace(own, tables=folder) for name, own in bundles.items()}
+
+    def with_band_and_threshold() -> Bundles:
+        residuals = _write_table(derive(out_of_fold, residual=RESIDUAL), folder, "residuals")
+        banded, chosen = concurrently(
+            spark,
+            [
+                lambda: with_alpha(spark, bundles, alpha),
+                lambda: youden_thresholds(score_curve(residuals, ["cohort"]), ["cohort"]).collect(),
+            ],
+        )
+        return {row.cohort: replace(banded[row.cohort], decision_threshold=row.decision_threshold) for row in chosen}
 
-    def kept_through(rank: str) -> str:
-        return f"({rank}) * least(copies_total, {KEPT_DISTANCES}) DIV copies_total"
-
-    times_kept = f"{kept_through('copies_through')} - {kept_through('copies_through - copies')}"
-    summaries = aggregate(
-        ranked_values(score_distances(design.with_rows(design.train_rows), gaussians), ["trial"], "score"),
-        ["trial"],
-        cutoff=quantile(NOVELTY_QUANTILE),
-        kept=f"flatten(collect_list(if({times_kept} > 0, array_repeat(value, int({times_kept})), NULL)))",
-    ).collect()
-    return {row.trial: NoveltyDetector(gaussians[row.trial], row.cutoff, np.sort(row.kept)) for row in summaries}
-
-
-def calibrate(bundles: Bundles, design: Design, out_of_fold: DataFrame, alpha: float) -> Bundles:
-    """Complete bundles whose trials are named after their cohorts, from their out-of-fold probabilities."""
-    widths, thresholds, detectors = concurrently(
-        out_of_fold.sparkSession,
-        [
-            lambda: half_widths(out_of_fold, ["trial"], alpha).collect(),
-            lambda: youden_thresholds(score_curve(out_of_fold, ["trial"]), ["trial"]).collect(),
-            lambda: fit_detectors(design),
-        ],
-    )
-    learned = defaultdict(dict)
-    for row in widths:
-        learned[row.trial]["half_width"] = row.half_width
-    for row in thresholds:
-        learned[row.trial]["decision_threshold"] = row.decision_threshold
-    return {
-        name: replace(bundle, conformal_alpha=alpha, detector=detectors.get(name), **learned[name])
-        for name, bundle in bundles.items()
-    }
+    learned, detectors = concurrently(spark, [with_band_and_threshold, lambda: _fit_detectors(design, folder)])
+    return {name: replace(bundle, detector=detectors.get(name)) for name, bundle in (bundles | learned).items()}

@@ -6,7 +6,6 @@ scikit-learn's `fit` and `predict_proba` can be named; it must be installed on t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,16 +13,11 @@ from pkgutil import resolve_name
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from riskloom.frames import derive, in_lanes, project
-from riskloom.functions.literals import lookup
-from riskloom.functions.vectors import in_blocks, repeatable_product, to_numpy
+from riskloom.functions.vectors import in_blocks, repeatable_product
 from riskloom.models.base import ConstantModel, FitRequest, Model, fold_column
 from riskloom.operators.designs import Design
-from riskloom.operators.ranking import running_totals
-from riskloom.operators.sampling import sample_vectors, uniform_draw
+from riskloom.operators.sampling import sample_vectors
 
 
 class KernelAttention:
@@ -80,7 +74,7 @@ class ContextModel:
 class InContext:
     """`classifier` is a name like 'package.module:Class', and `context_rows` the largest context that it accepts.
 
-    A bundle goes to every task, so as a learner it keeps a single context: a uniform sample of the train rows.
+    All patients meet the same context: a seeded, uniform sample of the train rows.
     """
 
     classifier: str | None = None
@@ -99,31 +93,3 @@ class InContext:
             context = sample[sample[:, -1] != request.held_out][: request.learner.context_rows]
             models.append(ContextModel.over(request.learner.classifier, context[:, :-2], context[:, -2].astype(int)))
         return models
-
-
-def score_in_contexts(design: Design, setting: InContext) -> DataFrame:
-    """Give every row a `probability`, with every train row serving as context.
-
-    A trial's train rows are dealt, class by class, into as few contexts as the classifier's limit allows. Each
-    patient meets one of them, chosen by their features so that equal patients get equal probabilities.
-    """
-    needed = {trial.name: math.ceil(trial.n_train / setting.context_rows) for trial in design.trials}
-    n_contexts, patient = lookup("trial", needed, "bigint"), ["cohort", "record_id", "split", "target"]
-    shuffled = derive(design.train_rows, draw=uniform_draw("record_id"), rows="1L")
-    numbered = running_totals(shuffled, ["trial"], ["target", "draw", "record_id"], ["rows"])
-    examples = project(numbered, "trial", "target", "features", "draw", context=f"rows_through % {n_contexts}")
-    asking = project(design.rows, "trial", *patient, "features", context=f"pmod(xxhash64(features), {n_contexts})")
-
-    def score(patients: pa.Table, context: pa.Table) -> pa.Table:
-        if not patients.num_rows:
-            return pa.table({})
-        ordered = context.sort_by("draw")
-        features, targets = (to_numpy(ordered[name].combine_chunks()) for name in ("features", "target"))
-        model = ContextModel.over(setting.classifier, features, targets)
-        probabilities = model.predict(to_numpy(patients["features"].combine_chunks()))
-        return patients.select(patient).append_column("probability", pa.array(probabilities))
-
-    keys = ["context", "trial"]
-    patients, contexts = (side.groupBy(*keys, "lane") for side in in_lanes(asking, examples, keys, "record_id"))
-    schema = f"{asking.select(*patient).schema.toNullable().toDDL()}, probability double"
-    return patients.cogroup(contexts).applyInArrow(score, schema)

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, concurrently, derive
@@ -23,43 +23,69 @@ MIN_PARTITION_ROWS = 5_000
 MIN_ITERATED_PARTITION_ROWS = 20_000
 
 
-def _examples(rows: DataFrame, partitions: int) -> DataFrame:
-    """The rows as Spark ML takes them. It draws at random by partition and position, so both are fixed by record."""
-    ordered = rows.repartition(partitions, "record_id").sortWithinPartitions("record_id")
-    return materialize(ordered.select(array_to_vector(rows.features).alias("features"), rows.target.alias("label")))
+def _as_vector(n_categories: Sequence[int]) -> Column:
+    """`features` with the categorical ones marked. Spark ML takes no negative code, so unknown is one code more."""
+    if not any(n_categories):
+        return array_to_vector(F.col("features")).alias("features")
+    unknown = f"{literal([count or -1 for count in n_categories])}[place]"
+    codes = F.expr(f"transform(features, (value, place) -> if(value = -1, {unknown}, value))")
+    nominal = [{"idx": place, "num_vals": count + 1} for place, count in enumerate(n_categories) if count]
+    described = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(n_categories)}}
+    return array_to_vector(codes).alias("features", metadata=described)
+
+
+@dataclass(frozen=True)
+class SparkModel:
+    """A fitted Spark ML model. It scores frames in the JVM, so it cannot be bundled or explained inside a task."""
+
+    fitted: PredictionModel
+    n_categories: tuple[int, ...] = ()
+
+    @classmethod
+    def fit(cls, estimator: Predictor, examples: DataFrame, n_categories: Sequence[int]) -> SparkModel:
+        """Fit on `features` and `label`. Trees split a feature by sets of categories if each can have a bin."""
+        n_bins = estimator.getMaxBins() if estimator.hasParam("maxBins") else 0
+        n_categories = tuple(count if count < n_bins else 0 for count in n_categories)
+        return cls(estimator.copy().fit(examples.select(_as_vector(n_categories), "label")), n_categories)
+
+    def score(self, rows: DataFrame, into: str) -> DataFrame:
+        vectors = rows.select(F.struct("*").alias("given"), _as_vector(self.n_categories))
+        is_classifier = self.fitted.hasParam("probabilityCol")
+        probability = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
+        return self.fitted.transform(vectors).select("given.*", probability.alias(into))
 
 
 def fit_each(design: Design, requests: Sequence[FitRequest]) -> list[Model]:
-    """Run one distributed fit of each request's `estimator`, several at a time, and let its learner `adopt` it."""
-    rows = derive(design.train_rows, fold=fold_column(design))
+    """Run one distributed fit of each request's `estimator`, several at a time, and let its learner `adopt` it.
+
+    All settings that are fitted on the same rows share one stored set of examples.
+    """
+    rows, trials = derive(design.train_rows, fold=fold_column(design)), {trial.name: trial for trial in design.trials}
     counts = aggregate(rows, ["trial", "fold"], n_rows="count(*)", n_positive="sum(target)").collect()
     spark = rows.sparkSession
     cores_per_fit = math.ceil(spark.sparkContext.defaultParallelism * min(1, 2 / len(requests)))
+    smallest = MIN_ITERATED_PARTITION_ROWS if requests[0].learner.estimator.hasParam("maxIter") else MIN_PARTITION_ROWS
 
-    def fit(request: FitRequest) -> Model:
-        folds = [row for row in counts if row.trial == request.trial and row.fold != request.held_out]
-        n_rows, estimator = sum(row.n_rows for row in folds), request.learner.estimator.copy()
+    def gather(trial: str, held_out: int | None) -> DataFrame | ConstantModel:
+        folds = [row for row in counts if row.trial == trial and row.fold != held_out]
+        n_rows = sum(row.n_rows for row in folds)
         if constant := ConstantModel.for_counts(n_rows, sum(row.n_positive for row in folds)):
             return constant
-        smallest = MIN_ITERATED_PARTITION_ROWS if estimator.hasParam("maxIter") else MIN_PARTITION_ROWS
         partitions = max(1, min(cores_per_fit, n_rows // smallest), n_rows // rows_per_task(spark))
-        own = rows.where(f"trial = {literal(request.trial)} AND NOT fold <=> {literal(request.held_out)}")
-        return request.learner.adopt(estimator.fit(_examples(own, partitions)))
-
-    return concurrently(spark, [partial(fit, request) for request in requests])
+        own = rows.where(f"trial = {literal(trial)} AND NOT fold <=> {literal(held_out)}")
+        # Spark ML draws at random by partition and position, so both are fixed by record.
+        ordered = own.repartition(partitions, "record_id").sortWithinPartitions("record_id")
+        return materialize(ordered.selectExpr("features", "target AS label"))
 
+    subsets = list(dict.fromkeys((request.trial, request.held_out) for request in requests))
+    examples = dict(zip(subsets, concurrently(spark, [partial(gather, *subset) for subset in subsets])))
 
-@dataclass(frozen=True)
-class SparkModel:
-    """A fitted Spark ML model. It scores frames in the JVM, so it cannot be bundled or explained inside a task."""
-
-    fitted: PredictionModel
+    def fit(request: FitRequest) -> Model:
+        if isinstance(own := examples[request.trial, request.held_out], ConstantModel):
+            return own
+        return request.learner.adopt(SparkModel.fit(request.learner.estimator, own, trials[request.trial].n_categories))
 
-    def score(self, rows: DataFrame, into: str) -> DataFrame:
-        vectors = rows.select(F.struct("*").alias("given"), array_to_vector(rows.features).alias("features"))
-        is_classifier = self.fitted.hasParam("probabilityCol")
-        probability = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        return self.fitted.transform(vectors).select("given.*", probability.alias(into))
+    return concurrently(spark, [partial(fit, request) for request in requests])
 
 
 @dataclass(frozen=True)
@@ -69,4 +95,7 @@ class SparkLearner:
     estimator: Predictor
 
     fit_all = staticmethod(fit_each)
-    adopt = SparkModel
+
+    @staticmethod
+    def adopt(model: SparkModel) -> SparkModel:
+        return model

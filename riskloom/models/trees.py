@@ -1,57 +1,51 @@
 """Boosted trees and random forests, trained by Spark ML.
 
 Trained trees are copied into plain arrays. That gives them the same `predict` as every other model, so they
-can be explained, bundled and scored next to other folds' models in one pass.
+can be explained, bundled and scored next to other folds' models in one pass. An ensemble that is too large for
+that stays in the JVM, where it gives the same scores.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-
-from riskloom.functions.vectors import in_blocks
-from riskloom.models.base import Model, sigmoid
-from riskloom.models.spark_ml import fit_each
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import SparkSession
+
+from riskloom.frames import project
+from riskloom.functions.vectors import in_blocks, to_numpy
+from riskloom.models.base import FitRequest, Model, sigmoid
+from riskloom.models.spark_ml import SparkModel, fit_each
+from riskloom.operators.designs import Design
 from riskloom.settings import SEED
+from riskloom.sources.files import scratch_folder
 
 # The deepest tree that Spark ML can grow.
 UNLIMITED_DEPTH = 30
+MAX_COPIED_NODES = 200_000
 
-_DESCRIBED_NODE = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# The table of nodes in a saved Spark ML ensemble.
+_SAVED_NODES = """treeID int, nodeData struct<id int, prediction double, leftChild int, rightChild int,
+    split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"""
 
 
 @dataclass(frozen=True)
 class Trees:
-    """Binary trees as flat node arrays. Both `children` of a leaf are the leaf itself."""
+    """Binary trees as flat node arrays. Both `children` of a leaf are the leaf itself.
+
+    A node sends a row to the left if its feature is at most `cut`. Where `left_codes` is not 0, the feature is a
+    category code c, -1 if unknown, and the row goes left if bit c + 1 is set.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     children: np.ndarray
     value: np.ndarray
-
-    @classmethod
-    def from_description(cls, description: str) -> Trees:
-        """Read the `toDebugString` of a Spark ML ensemble, which lists each tree's nodes in pre-order."""
-        roots, nodes, open_slots, weight = [], [], [], 1.0
-        for tree_weight, feature, cut, prediction in _DESCRIBED_NODE.findall(description):
-            number = len(nodes)
-            if tree_weight:
-                roots.append(number)
-                weight = float(tree_weight)
-                continue
-            if open_slots:
-                siblings, side = open_slots.pop()
-                siblings[side] = number
-            children = [number, number]
-            nodes.append((int(feature or 0), float(cut or 0), children, weight * float(prediction or 0)))
-            if feature:
-                open_slots += [(children, 1), (children, 0)]
-        return cls(np.array(roots), *map(np.array, zip(*nodes)))
+    left_codes: np.ndarray | None = None
 
     def total(self, features: np.ndarray) -> np.ndarray:
         """For each row, the sum over the trees of the value of the leaf that it falls in."""
@@ -62,11 +56,40 @@ class Trees:
         row_starts = np.arange(len(features))[:, np.newaxis] * features.shape[1]
         nodes, previous = np.tile(self.roots, (len(features), 1)), None
         while not np.array_equal(nodes, previous):
-            goes_right = values.take(row_starts + self.feature.take(nodes)) > self.cut.take(nodes)
+            tested = values.take(row_starts + self.feature.take(nodes))
+            goes_right = tested > self.cut.take(nodes)
+            if self.left_codes is not None:
+                codes = self.left_codes.take(nodes)
+                by_code = np.flatnonzero(codes)
+                goes_right.put(by_code, (codes.take(by_code) >> (tested.take(by_code).astype(np.int64) + 1)) % 2 == 0)
             nodes, previous = children.take(2 * nodes + goes_right), nodes
         return self.value.take(nodes).sum(axis=1)
 
 
+def _copy_trees(model: SparkModel) -> Trees:
+    """Read an ensemble from the table of nodes that Spark ML saves."""
+    spark = SparkSession.active()
+    with scratch_folder(spark) as folder:
+        model.fitted.save(folder)
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
+        add_bit = "(bits, code) -> bits | shiftleft(1L, int((code + 1) % numCategories))"
+        nodes = project(
+            saved.selectExpr("treeID", "nodeData.*", "nodeData.split.*"),
+            "treeID",
+            "id",
+            "prediction",
+            feature="greatest(featureIndex, 0)",
+            cut="coalesce(get(leftCategoriesOrThreshold, 0), 0)",
+            left_codes=f"if(numCategories > 0, aggregate(leftCategoriesOrThreshold, 0L, {add_bit}), 0)",
+            children="if(leftChild < 0, array(id, id), array(leftChild, rightChild))",
+        ).toArrow()
+    ordered = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    columns = (to_numpy(column.combine_chunks()) for column in ordered.columns)
+    tree, number, prediction, feature, cut, left_codes, children = columns
+    roots, weights = np.flatnonzero(number == 0), np.array(model.fitted.treeWeights)
+    return Trees(roots, feature, cut, children + roots[tree, np.newaxis], prediction * weights[tree], left_codes)
+
+
 @dataclass(frozen=True)
 class BoostedModel:
     trees: Trees
@@ -92,15 +115,29 @@ class Boosting:
     rate: float = 0.05
     seed: int = SEED
 
-    fit_all = staticmethod(fit_each)
+    @staticmethod
+    def fit_all(design: Design, requests: Sequence[FitRequest]) -> list[Model]:
+        """Of settings that differ only in their number of trees, fit the longest: the others are its first trees."""
+
+        def but_for_length(request: FitRequest) -> FitRequest:
+            return replace(request, learner=replace(request.learner, trees=0))
+
+        longest = {but_for_length(request): request for request in sorted(requests, key=lambda own: own.learner.trees)}
+        models = dict(zip(longest.values(), fit_each(design, list(longest.values()))))
+        for request in requests:
+            if isinstance(whole := models[longest[but_for_length(request)]], BoostedModel):
+                models[request] = BoostedModel(replace(whole.trees, roots=whole.trees.roots[: request.learner.trees]))
+        if remaining := [request for request in requests if request not in models]:
+            models |= zip(remaining, fit_each(design, remaining))
+        return [models[request] for request in requests]
 
     @property
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, seed=self.seed)
 
     @staticmethod
-    def adopt(fitted: GBTClassificationModel) -> Model:
-        return BoostedModel(Trees.from_description(fitted.toDebugString))
+    def adopt(model: SparkModel) -> Model | SparkModel:
+        return model if model.fitted.totalNumNodes > MAX_COPIED_NODES else BoostedModel(_copy_trees(model))
 
 
 @dataclass(frozen=True)
@@ -125,5 +162,5 @@ class Forest:
         )
 
     @staticmethod
-    def adopt(fitted: RandomForestRegressionModel) -> Model:
-        return ForestModel(Trees.from_description(fitted.toDebugString))
+    def adopt(model: SparkModel) -> Model | SparkModel:
+        return model if model.fitted.totalNumNodes > MAX_COPIED_NODES else ForestModel(_copy_trees(model))

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, derive, project
+from riskloom.frames import aggregate, derive, look_up, project
 from riskloom.functions.literals import literal
 from riskloom.operators.metrics import score_curve
 from riskloom.settings import BOOTSTRAP_RESAMPLES, DEFAULT_THRESHOLD, SEED
@@ -23,9 +23,8 @@ INTERVAL_PERCENTILES = (2.5, 97.5)
 
 # Each class's scores are cut into this many rank bins, which narrow towards both ends.
 RANK_BINS = 256
-# Two models are compared case by case up to this many cases, and through influence values beyond.
-MAX_PAIRED_CELLS = 4_096
-INFLUENCE_BINS_PER_E_FOLD = 32
+# Paired cases are cut into this many rank bins by each model's score.
+PAIRED_BINS = 64
 
 # Over a curve: the share of each class that ranks above a score, ties counting half.
 _POSITIVES_ABOVE = "(tp - positives / 2) / n_positive"
@@ -33,11 +32,14 @@ _NEGATIVES_ABOVE = "(fp - negatives / 2) / n_negative"
 _BOTH_CLASSES = "n_positive > 0 AND n_negative > 0"
 
 
-def _resample(key: tuple, cells: pd.DataFrame, resamples: int) -> tuple[np.ndarray, np.ndarray]:
+def _generator(key: tuple) -> np.random.Generator:
+    return np.random.default_rng([SEED, zlib.crc32(repr(key).encode())])
+
+
+def _resample(generator: np.random.Generator, cells: pd.DataFrame, resamples: int) -> tuple[np.ndarray, np.ndarray]:
     """Counts of positives and negatives per cell: first as observed, then in each resample with both classes."""
     observed = np.concatenate([cells["positives"], cells["negatives"]])
     total, occupied = observed.sum(), observed > 0
-    generator = np.random.default_rng([SEED, zlib.crc32(repr(key).encode())])
     counts = np.tile(observed.astype(float), (resamples + 1, 1))
     counts[1:, occupied] = generator.multinomial(total, observed[occupied] / total, resamples)
     positives, negatives = np.hsplit(counts, 2)
@@ -81,7 +83,7 @@ def metric_intervals(curve: DataFrame, groups: Sequence[str], resamples: int = B
     def summarise(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values("score")
         scores = cells["score"].to_numpy()
-        positives, negatives = _resample(key, cells, resamples)
+        positives, negatives = _resample(_generator(key), cells, resamples)
         areas = _roc_areas(positives, negatives, scores)
         exact_area = cells["wins"].sum() / (positives[0].sum() * negatives[0].sum())
         default = _rule_scores(positives, negatives, cells["is_default_positive"].to_numpy())
@@ -117,58 +119,64 @@ def metric_intervals(curve: DataFrame, groups: Sequence[str], resamples: int = B
     return _per_group(cells, groups, summarise, columns)
 
 
-def _paired_cells(pairs: DataFrame, groups: Sequence[str], max_cells: int) -> DataFrame:
-    """Cells of paired cases with their mean `gain`.
+def _paired_cells(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Cells of paired cases by both models' rank bins, with the mean and spread of each class's gains.
 
     A case's gain is the share of the other class that the main model orders correctly against it, less that
     share under the other model.
     """
     sides = project(pairs, *groups, "target", "stack(2, 'main', main, 'other', other) AS (side, probability)")
     curves = materialize(score_curve(sides, [*groups, "side"]).where(_BOTH_CLASSES))
+    rank_bin = f"int({PAIRED_BINS} * (1 - (tp + fp - (positives + negatives) / 2) / (n_positive + n_negative)))"
     for side in ("main", "other"):
-        placements = project(
-            curves.where(f"side = '{side}'"),
-            *groups,
-            **{side: "score", f"{side}_placed": f"array({_POSITIVES_ABOVE}, 1 - {_NEGATIVES_ABOVE})"},
-            n_pairs="n_positive + n_negative",
-        )
-        pairs = pairs.drop("n_pairs").join(placements, [*groups, side])
-    gained = derive(pairs, gain="main_placed[target] - other_placed[target]", is_exact=f"n_pairs <= {max_cells}")
-    binned = derive(
-        gained,
-        main=f"if(is_exact, main, signum(gain) * rint(log1p(abs(gain) * n_pairs) * {INFLUENCE_BINS_PER_E_FOLD}))",
-        other="if(is_exact, other, 0D)",
-    )
+        figures = {f"{side}_placed": f"array({_POSITIVES_ABOVE}, 1 - {_NEGATIVES_ABOVE})", f"{side}_bin": rank_bin}
+        placements = project(curves.where(f"side = '{side}'"), *groups, f"score AS {side}", **figures)
+        pairs = look_up(pairs, placements, [*groups, side], "case_id")
     return aggregate(
-        binned,
-        [*groups, "is_exact", "main", "other", "target"],
+        derive(pairs, gain="main_placed[target] - other_placed[target]"),
+        [*groups, "main_bin", "other_bin"],
         positives="count_if(target = 1)",
         negatives="count_if(target = 0)",
-        gain="avg(gain)",
+        **{
+            f"{name}_{figure}": f"coalesce({function}(gain) FILTER (WHERE target = {target}), 0)"
+            for target, name in enumerate(("negatives", "positives"))
+            for figure, function in (("gain", "avg"), ("spread", "stddev_pop"))
+        },
     )
 
 
-def paired_area_intervals(
-    pairs: DataFrame, groups: Sequence[str], resamples: int = BOOTSTRAP_RESAMPLES, max_cells: int = MAX_PAIRED_CELLS
-) -> DataFrame:
+def _binned_gains(cells: pd.DataFrame, rivals: str) -> np.ndarray:
+    """The share of the rival class in lower bins, ties counting half: under the main model less under the other."""
+    shares = []
+    for bins in (cells["main_bin"].to_numpy(), cells["other_bin"].to_numpy()):
+        counts = np.bincount(bins, cells[rivals])
+        shares.append((counts.cumsum() - counts / 2)[bins] / counts.sum())
+    return shares[0] - shares[1]
+
+
+def paired_area_intervals(pairs: DataFrame, groups: Sequence[str], resamples: int = BOOTSTRAP_RESAMPLES) -> DataFrame:
     """The exact difference between the ROC areas of the scores `main` and `other`, with a paired interval.
 
-    Small groups recompute both areas on every resample. In large groups the difference is, to first order,
-    a sum of per-case influences (DeLong et al., 1988), and cases of nearly equal influence share a cell.
+    Every resample recomputes both areas from the bins. The order within bins is a sum of small per-case terms
+    (DeLong et al., 1988), which is added back with the mean and variance that the drawn cases give it.
     """
 
     def summarise(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["main", "other", "target"])
-        positives, negatives = _resample(key, cells, resamples)
-        if cells["is_exact"].iloc[0]:
-            main, other = (_roc_areas(positives, negatives, cells[side].to_numpy()) for side in ("main", "other"))
-            differences = main - other
-        else:
-            ill, well = (counts @ cells["gain"].to_numpy() / counts.sum(axis=1) for counts in (positives, negatives))
-            differences = np.round(ill + well - well[0], 13)
+        cells, generator = cells.sort_values(["main_bin", "other_bin"]), _generator(key)
+        positives, negatives = _resample(generator, cells, resamples)
+        main, other = (_roc_areas(positives, negatives, cells[side].to_numpy()) for side in ("main_bin", "other_bin"))
+
+        def within_bins(counts: np.ndarray, name: str, binned_gains: np.ndarray) -> np.ndarray:
+            means = counts @ (cells[f"{name}_gain"].to_numpy() - binned_gains)
+            variances = np.append(0, counts[1:] @ np.square(cells[f"{name}_spread"].to_numpy()))
+            return generator.normal(means, np.sqrt(variances)) / counts.sum(axis=1)
+
+        ill = within_bins(positives, "positives", _binned_gains(cells, "negatives"))
+        well = within_bins(negatives, "negatives", -_binned_gains(cells, "positives"))
+        differences = np.round(main - other + ill + well - well[0], 12)
         low, high = np.percentile(differences[1:], INTERVAL_PERCENTILES)
         n_pairs = int(positives[0].sum() + negatives[0].sum())
         return pd.DataFrame([(*key, n_pairs, differences[0], low, high, low > 0 or high < 0)])
 
     columns = "n_pairs bigint, auc_diff double, ci_low double, ci_high double, excludes_zero boolean"
-    return _per_group(_paired_cells(materialize(pairs), groups, max_cells), groups, summarise, columns)
+    return _per_group(_paired_cells(materialize(pairs), groups), groups, summarise, columns)

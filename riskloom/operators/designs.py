@@ -8,7 +8,7 @@ more passes than one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from riskloom.cohorts import Layout
 from riskloom.frames import aggregate, derive, spread, union
 from riskloom.functions.literals import lookup, one_of
 from riskloom.operators.cleaning import CleanCohorts
+from riskloom.operators.encoding import Preparation
 from riskloom.operators.ranking import quantile, ranked_values
 from riskloom.operators.stratify import (
     ClassSizes,
@@ -40,6 +41,8 @@ class Trial:
     repeat_no: int = 0
     fold: int | None = None
     variant: str = "standard"
+    # Per feature, its number of categories, or 0 if it is a number. Known once the trial is prepared.
+    n_categories: tuple[int, ...] = ()
 
     @property
     def cohort(self) -> str:
@@ -86,6 +89,11 @@ class Design:
     def with_rows(self, rows: DataFrame) -> Design:
         return replace(self, rows=rows)
 
+    def prepared_by(self, preparations: Mapping[str, Preparation]) -> Design:
+        """The design with each trial told which of its features are categorical."""
+        counts = {name: tuple(len(rule.categories) for rule in own.rules) for name, own in preparations.items()}
+        return replace(self, trials=tuple(replace(trial, n_categories=counts[trial.name]) for trial in self.trials))
+
     def keep(self, wanted: Callable[[Trial], bool]) -> Design:
         """The design without the trials that fail the test."""
         kept = tuple(filter(wanted, self.trials))

@@ -38,7 +38,7 @@ def is_of_kind(kind: str) -> str:
 
 def inspect(saves: DataFrame) -> DataFrame:
     """Add each save's `kind`, whether it `is_readable`, and the `cohort`, `model` and `git_head` that it names."""
-    heading = whole_object("body", "struct<disease string, model string, provenance string>")
+    heading = whole_object("body", ["disease", "model", "provenance"])
     return project(
         derive(saves, heading=f"explode_outer({heading})"),
         *saves.columns,

@@ -115,7 +115,7 @@ def serve(screened: DataFrame, registry: Registry, bundles: Bundles) -> DataFram
     """The full prediction of every request that can be served, with its raw values as JSON in `patient_input`."""
     inputs = switch("cohort", {cohort: _as_json(fields) for cohort, fields in registry.items()})
     encoded = derive(encode_requests(screened, registry, bundles), patient_input=f"string({inputs})")
-    return assess_individually(encoded.drop("raw_values"), bundles).drop("features")
+    return assess_individually(encoded.drop("raw_values"), bundles, "request_id").drop("features")
 
 
 def as_history_rows(served: DataFrame) -> DataFrame:

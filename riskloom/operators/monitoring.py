@@ -85,7 +85,7 @@ def site_totals(log: DataFrame) -> DataFrame:
 
 
 def newest_first(log: DataFrame) -> DataFrame:
-    """The log by site and newest first, with `row_no` counting within each site. Busy sites are split over tasks."""
-    order = ["logged_at", "prediction_id"]
-    ranked = running_totals(derive(log, rows="1L"), ["site_id"], order, ["rows"], descending=True, in_ranges=True)
+    """A stored log by site and newest first, with `row_no` counting in each site. Busy sites are split over tasks."""
+    order, counted = ["logged_at", "prediction_id"], derive(log, rows="1L")
+    ranked = running_totals(counted, ["site_id"], order, ["rows"], descending=True, in_ranges=True, is_stored=True)
     return project(ranked, *log.columns, row_no="rows_through").sortWithinPartitions("site_id", "row_no")

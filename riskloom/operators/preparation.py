@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 
@@ -91,9 +92,13 @@ def fit_preparations(design: Design) -> dict[str, Preparation]:
     return {trial.name: build_preparation(trial.layout, statistics, trial.name) for trial in design.trials}
 
 
+def _encoded(design: Design, preparations: dict[str, Preparation]) -> Design:
+    return design.with_rows(encode(design.rows, "trial", preparations)).prepared_by(preparations)
+
+
 def prepare(design: Design) -> Design:
     """Fit each trial's preparation on its train rows, and add `features` to all its rows."""
-    return design.with_rows(encode(design.rows, "trial", fit_preparations(design)))
+    return _encoded(design, fit_preparations(design))
 
 
 def stored_features(prepared: Design) -> Design:
@@ -105,8 +110,7 @@ def stored_features(prepared: Design) -> Design:
 def prepare_with_folds(design: Design) -> Design:
     """Stored features with inner folds. The preparation is fitted on all train rows, not per inner fold."""
     actions = [lambda: with_inner_folds(design), lambda: fit_preparations(design)]
-    folded, preparations = concurrently(design.rows.sparkSession, actions)
-    return stored_features(folded.with_rows(encode(folded.rows, "trial", preparations)))
+    return stored_features(_encoded(*concurrently(design.rows.sparkSession, actions)))
 
 
 def fit_variants(design: Design, variants: Sequence[str]) -> dict[str, Preparation]:
@@ -130,16 +134,16 @@ def _per_variant(rows: DataFrame, variants: Sequence[str]) -> DataFrame:
 def prepare_variants(design: Design, variants: Sequence[str]) -> Design:
     """Turn every trial into one per variant, with `variant` and `features`."""
 
-    def encoded(names: Sequence[str], asks_neighbours: bool) -> DataFrame:
+    def encoded(names: Sequence[str], asks_neighbours: bool) -> Design:
         source = design.with_rows(materialize(fill_from_neighbours(design))) if asks_neighbours else design
-        return encode(_per_variant(source.rows, names), "trial", fit_variants(source, names))
+        trials = (replace(own, name=f"{own.name}/{name}", variant=name) for own in design.trials for name in names)
+        return _encoded(Design(_per_variant(source.rows, names), tuple(trials)), fit_variants(source, names))
 
     by_input = defaultdict(list)
     for variant in variants:
         by_input[VARIANTS[variant].asks_neighbours].append(variant)
     parts = concurrently(design.rows.sparkSession, [partial(encoded, names, asks) for asks, names in by_input.items()])
-    trials = (replace(trial, name=f"{trial.name}/{name}", variant=name) for trial in design.trials for name in variants)
-    return Design(union(parts), tuple(trials))
+    return reduce(add, parts)
 
 
 def compare_variants(design: Design, variants: Sequence[str]) -> DataFrame:

@@ -158,5 +158,7 @@ def fit_prototypes(design: Design, k: int = PROTOTYPES) -> dict[str, Prototypes]
             moved, gain = _lloyd_step(current, sums)
             if gain >= SETTLED_GAIN:
                 moving[name] = moved
+    if moving:
+        raise RuntimeError(f"The centres of {', '.join(sorted(moving))} did not settle in {MAX_PASSES} passes.")
     snapped = _snap(rows, centers)
     return {name: Prototypes(centers[name], sizes[name], snapped[name]) for name in centers}

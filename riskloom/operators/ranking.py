@@ -36,17 +36,19 @@ def running_totals(
     weights: Sequence[str],
     descending: bool = False,
     in_ranges: bool = False,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add, for each weight column W, `W_through` (its sum up to this row) and `W_total` (its group's sum).
 
     The `order` columns should tell a group's rows apart. Pre-aggregate ties, or end on an identifier.
     With `in_ranges`, the result's partitions follow that order too, so a sorted output needs no second shuffle.
+    The rows are read several times, so they are checkpointed first unless they come from a table that `is_stored`.
     """
 
     def dealt(frame: DataFrame, *by: int | str) -> DataFrame:
         return frame.repartitionByRange(*by) if in_ranges else frame.repartition(*by)
 
-    rows, n_rows = materialize_counted(rows)
+    rows, n_rows = (rows, rows.count()) if is_stored else materialize_counted(rows)
     direction = "DESC" if descending else "ASC"
     ordering = ", ".join(f"{column} {direction}" for column in order)
     group = f"PARTITION BY {', '.join(groups)}"
@@ -137,14 +139,20 @@ def weighted_mean() -> str:
 
 
 def count_below(
-    probes: DataFrame, population: DataFrame, groups: Sequence[str], value: str, probe_keys: Sequence[str]
+    probes: DataFrame,
+    population: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    probe_keys: Sequence[str],
+    copies: str = "1",
 ) -> DataFrame:
     """Give each probe the size of its group's population, and how many of them have a strictly smaller value.
 
     Probes are sorted in among the population's distinct values with a weight of zero. Nothing is joined,
-    and even probes that share one value spread over many tasks. Adds `n_below` and `n_population`.
+    and even probes that share one value spread over many tasks. A row of the population stands for so many
+    `copies`. Adds `n_below` and `n_population`.
     """
-    counts = aggregate(population, [*groups, value], members="count(*)")
+    counts = aggregate(population, [*groups, value], members=f"sum({copies})")
     merged = union([derive(probes, members="0L"), counts])
     ranked = running_totals(merged, groups, [value, "members", *probe_keys], ["members"])
     ranked_probes = ranked.where("members = 0")

@@ -38,7 +38,7 @@ def input_rows(log: DataFrame, registry: Registry) -> DataFrame:
 
     Inputs that the registry does not know pass through as they were logged.
     """
-    parsed = whole_object(with_numbers_as_written("patient_input"), "map<string, string>")
+    parsed = whole_object(with_numbers_as_written("patient_input"))
     objects = project(log, "prediction_id", "cohort", inputs=f"explode({parsed})")
     last_of_each_key = """if(
         size(array_distinct(map_keys(inputs))) = size(inputs),

@@ -11,10 +11,12 @@ from riskloom.functions.rates import risk_level
 from riskloom.functions.text import finite, number
 from riskloom.functions.vectors import apply_by_key
 from riskloom.models.bundle import Bundle, Bundles, preparations
+from riskloom.models.calibration import read_bundle_table
 from riskloom.models.scoring import with_probability
 from riskloom.operators.conformal import band_ends
 from riskloom.operators.designs import Design
 from riskloom.operators.encoding import encode, encode_texts, fixed_places, input_places
+from riskloom.operators.ranking import count_below
 
 
 def bundle_setting(bundles: Bundles, name: str, value_type: str) -> str:
@@ -27,13 +29,12 @@ def with_served_probability(encoded: DataFrame, bundles: Bundles) -> DataFrame:
 
 
 def assess(encoded: DataFrame, bundles: Bundles) -> DataFrame:
-    """Add the full prediction. Band and novelty columns are null where the bundle was not calibrated."""
-    assessors = {cohort: bundle.assess for cohort, bundle in bundles.items()}
+    """Add the prediction. Band and novelty flag are null where the bundle was not calibrated."""
+    cutoffs = lookup("cohort", {name: own.detector.cutoff for name, own in bundles.items() if own.detector}, "double")
+    novelty = apply_by_key({name: own.novelty for name, own in bundles.items()}, "cohort", returns="array<double>")
     scored = derive(
-        encoded.withColumn("figures", apply_by_key(assessors, "cohort", returns="array<double>")),
-        probability="figures[0]",
-        out_of_distribution="nanvl(figures[1], NULL) = 1",
-        novelty_score="nanvl(figures[2], NULL)",
+        with_served_probability(encoded, bundles).withColumn("novelty", novelty),
+        out_of_distribution=f"novelty[0] > {cutoffs}",
         decision_threshold=bundle_setting(bundles, "decision_threshold", "double"),
         display_name=bundle_setting(bundles, "display_name", "string"),
         half_width=bundle_setting(bundles, "half_width", "double"),
@@ -45,17 +46,26 @@ def assess(encoded: DataFrame, bundles: Bundles) -> DataFrame:
         predicted_label=f"if(probability >= decision_threshold, {positive}, {negative})",
         risk_level=risk_level("probability"),
         confidence="greatest(probability, 1 - probability)",
-    ).drop("figures", "half_width")
+    ).drop("half_width")
 
 
-def assess_individually(encoded: DataFrame, bundles: Bundles) -> DataFrame:
+def _with_novelty_score(assessed: DataFrame, bundles: Bundles, identifier: str) -> DataFrame:
+    """Add the exact share of train rows at a smaller distance, ranking against the bundle's table if it has one."""
+    scored = derive(assessed, distance="novelty[0]", novelty_score="novelty[1]").drop("novelty")
+    if any(bundle.tables for bundle in bundles.values()):
+        known = derive(read_bundle_table(assessed.sparkSession, bundles, "distances"), distance="value")
+        ranked = count_below(scored, known, ["cohort"], "distance", [identifier], "copies")
+        scored = derive(ranked, novelty_score="coalesce(try_divide(n_below, n_population), novelty_score)")
+    return scored.drop("distance", "n_below", "n_population")
+
+
+def assess_individually(encoded: DataFrame, bundles: Bundles, identifier: str) -> DataFrame:
     """`assess` for a patient's own result, which has no gaps: no band is a point, and no check is no warning."""
     return derive(
-        assess(encoded, bundles),
+        _with_novelty_score(assess(encoded, bundles), bundles, identifier),
         probability_low="coalesce(probability_low, probability)",
         probability_high="coalesce(probability_high, probability)",
         out_of_distribution="coalesce(out_of_distribution, false)",
-        novelty_score="coalesce(novelty_score, 0D)",
     )
 
 
@@ -90,7 +100,7 @@ def score_table(patients: DataFrame, bundle: Bundle) -> DataFrame:
 
 def encode_logged_inputs(log: DataFrame, bundles: Bundles) -> DataFrame:
     """Encode each log row whose `patient_input` is a JSON object. Of a repeated key, the last value counts."""
-    parsed = whole_object("patient_input", "map<string, string>")
+    parsed = whole_object("patient_input")
     objects = project(log.where(one_of("cohort", bundles)), "prediction_id", "cohort", inputs=f"explode({parsed})")
     inputs = derive(objects, names="reverse(map_keys(inputs))", texts="reverse(map_values(inputs))")
     placed = derive(inputs, **input_places("names", preparations(bundles)))

@@ -145,4 +145,4 @@ def bootstrap_auc_difference(
     tested, case = _cases(spark, data_dir)[1], ["cohort", "case_id", "target"]
     main = project(tested.where(f"model = {literal(main_model)}"), *case, main="probability")
     others = project(tested.where(f"model != {literal(main_model)}"), *case, "model", other="probability")
-    return bootstrap.paired_area_intervals(others.join(main, case).drop("case_id"), MODEL, resamples)
+    return bootstrap.paired_area_intervals(others.join(main, case), MODEL, resamples)

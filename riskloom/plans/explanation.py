@@ -1,4 +1,7 @@
-"""Explaining the served models, patient by patient and over whole populations."""
+"""Explaining the served models, patient by patient and over whole populations.
+
+Jobs that take `bundles` explain those, such as freshly trained ones, in place of the `model_bundles` table.
+"""
 
 from __future__ import annotations
 
@@ -34,13 +37,17 @@ WATERFALL_BARS = 10
 SHARED_DECIMALS = 4
 
 
-def split_with_bundles(spark: SparkSession, data_dir: str, cohorts: CohortNames) -> tuple[Design, Bundles]:
-    actions = [lambda: split_cohorts(spark, data_dir, cohorts), lambda: read_bundles(spark, data_dir)]
+def split_with_bundles(
+    spark: SparkSession, data_dir: str, cohorts: CohortNames, bundles: Bundles | None = None
+) -> tuple[Design, Bundles]:
+    actions = [lambda: split_cohorts(spark, data_dir, cohorts), lambda: bundles or read_bundles(spark, data_dir)]
     return tuple(concurrently(spark, actions))
 
 
-def _served_test_split(spark: SparkSession, data_dir: str, cohorts: CohortNames) -> tuple[Design, Bundles]:
-    design, bundles = split_with_bundles(spark, data_dir, cohorts)
+def _served_test_split(
+    spark: SparkSession, data_dir: str, cohorts: CohortNames, bundles: Bundles | None
+) -> tuple[Design, Bundles]:
+    design, bundles = split_with_bundles(spark, data_dir, cohorts, bundles)
     return encode_records(design.with_rows(spread(design.test_rows, "record_id")), bundles), bundles
 
 
@@ -57,9 +64,11 @@ def kmeans_background(
     return local_table(spark, rows, schema)
 
 
-def shapley_attributions(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
+def shapley_attributions(
+    spark: SparkSession, data_dir: str, cohorts: CohortNames = None, bundles: Bundles | None = None
+) -> DataFrame:
     """Split every test patient's served probability into contributions of their features that add up to it."""
-    tested, bundles = _served_test_split(spark, data_dir, cohorts)
+    tested, bundles = _served_test_split(spark, data_dir, cohorts, bundles)
     explained = explanations.with_shapley_values(with_served_probability(tested.rows, bundles), bundles)
     return project(
         project(explained, "*", "posexplode_outer(contributions) AS (place, shapley_value)"),
@@ -73,17 +82,23 @@ def shapley_attributions(spark: SparkSession, data_dir: str, cohorts: CohortName
     )
 
 
-def shapley_distribution(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
+def shapley_distribution(
+    spark: SparkSession, data_dir: str, cohorts: CohortNames = None, bundles: Bundles | None = None
+) -> DataFrame:
     """Describe how each feature's Shapley value is spread over the whole test split, as for a beeswarm chart."""
-    tested, bundles = _served_test_split(spark, data_dir, cohorts)
+    tested, bundles = _served_test_split(spark, data_dir, cohorts, bundles)
     return explanations.contribution_spread(explanations.with_shapley_values(tested.rows, bundles), bundles)
 
 
 def shapley_waterfalls(
-    spark: SparkSession, data_dir: str, cohorts: CohortNames = None, bars: int = WATERFALL_BARS
+    spark: SparkSession,
+    data_dir: str,
+    cohorts: CohortNames = None,
+    bars: int = WATERFALL_BARS,
+    bundles: Bundles | None = None,
 ) -> DataFrame:
     """Give every test patient the bars of a waterfall chart, from the background's probability to their own."""
-    tested, bundles = _served_test_split(spark, data_dir, cohorts)
+    tested, bundles = _served_test_split(spark, data_dir, cohorts, bundles)
     explained = explanations.with_shapley_values(tested.rows.select("cohort", "record_id", "features"), bundles)
     return explanations.waterfall_steps(explained, bundles, bars).select(
         "cohort", "record_id", "bar_no", "feature", "feature_value", "n_features", "start_value", "end_value"
@@ -99,10 +114,14 @@ def write_importance(store: Store, rows: DataFrame, bundles: Bundles) -> DataFra
 
 
 def explain_global_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohorts: CohortNames = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cohorts: CohortNames = None,
+    bundles: Bundles | None = None,
 ) -> DataFrame:
     """Rank the features that drive each served model over the whole test split. Writes `importance`."""
-    tested, bundles = _served_test_split(spark, data_dir, cohorts)
+    tested, bundles = _served_test_split(spark, data_dir, cohorts, bundles)
     return write_importance(Store.at(spark, output_dir), tested.rows, bundles)
 
 
@@ -113,17 +132,21 @@ def _request_contributors(requests: DataFrame, registry: Registry, bundles: Bund
     return explanations.top_contributors(explained, bundles, count)
 
 
-def patient_report_contributors(spark: SparkSession, data_dir: str, count: int = CONTRIBUTORS) -> DataFrame:
+def patient_report_contributors(
+    spark: SparkSession, data_dir: str, count: int = CONTRIBUTORS, bundles: Bundles | None = None
+) -> DataFrame:
     """Word the part of the patient report that says why, for every served form submission."""
-    registry, bundles = serving_setup(spark, data_dir)
+    registry, bundles = serving_setup(spark, data_dir, bundles)
     contributors = _request_contributors(read_requests(spark, data_dir), registry, bundles, count)
     return contributor_texts(contributors, bundles, registry)
 
 
-def explain_form_requests(spark: SparkSession, data_dir: str, count: int = CONTRIBUTORS) -> DataFrame:
+def explain_form_requests(
+    spark: SparkSession, data_dir: str, count: int = CONTRIBUTORS, bundles: Bundles | None = None
+) -> DataFrame:
     """Tell each served patient which features moved their probability most, and in which direction."""
-    contributors = _request_contributors(read_requests(spark, data_dir), *serving_setup(spark, data_dir), count)
-    return contributors.selectExpr(
+    registry, bundles = serving_setup(spark, data_dir, bundles)
+    return _request_contributors(read_requests(spark, data_dir), registry, bundles, count).selectExpr(
         *("request_id", "contributor_no", "cohort", "feature", "feature_value"),
         *("contribution AS shapley_value", "direction", "base_value"),
     )
@@ -157,14 +180,18 @@ def attribution_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worked_examples(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohorts: CohortNames = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cohorts: CohortNames = None,
+    bundles: Bundles | None = None,
 ) -> DataFrame:
     """Show what each served model says about three test patients: the first ill, the first healthy, the most novel.
 
     The fixed rule keeps the examples from being hand-picked. Writes them to `worked_examples` as JSON, with
     their strongest contributors.
     """
-    tested, bundles = _served_test_split(spark, data_dir, cohorts)
+    tested, bundles = _served_test_split(spark, data_dir, cohorts, bundles)
     distance = apply_by_key({cohort: bundle.distances for cohort, bundle in bundles.items()}, "cohort")
     patient = "struct(record_id, target, measurements, choices, features)"
     picks = {
@@ -174,7 +201,7 @@ def worked_examples(
     }
     picked = aggregate(tested.rows.withColumn("distance", distance), ["cohort"], **picks)
     examples = picked.unpivot("cohort", list(picks), "pick", "patient").where("patient IS NOT NULL")
-    assessed = assess_individually(examples.select("cohort", "pick", "patient.*"), bundles)
+    assessed = assess_individually(examples.select("cohort", "pick", "patient.*"), bundles, "record_id")
     as_recorded = repacked_by_storage(trial.layout for trial in tested.trials)
     explained = materialize(derive(explanations.with_shapley_values(assessed, bundles), **as_recorded))
 

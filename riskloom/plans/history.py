@@ -1,4 +1,8 @@
-"""Keeping, exporting, monitoring and reporting on the history of served predictions."""
+"""Keeping, exporting, monitoring and reporting on the history of served predictions.
+
+Jobs read the gathered `prediction_log` table. Given `history_dir`, the output folder of a serving job, they read what
+was served there instead.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,9 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.frames import aggregate, derive, spread
+from riskloom.frames import aggregate, derive, project, spread
 from riskloom.functions.literals import one_of
 from riskloom.operators import monitoring, reports
-from riskloom.plans.serving import read_logged_inputs
 from riskloom.sources.history import PredictionHistory
 from riskloom.sources.outputs import replace_csv
 from riskloom.sources.store import Store
@@ -23,8 +26,14 @@ _ISO_TIME = """concat(
 HAS_OLD_LAYOUT = " AND ".join(f"{name} IS NULL" for name in LATER_LOG_COLUMNS)
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_log")
+def _log(spark: SparkSession, data_dir: str, history_dir: str | None, cohorts: Collection[str] = ()) -> DataFrame:
+    if history_dir is None:
+        log = read_table(spark, data_dir, "prediction_log")
+        return log.where(one_of("cohort", cohorts)) if cohorts else log
+    Store.at(spark, history_dir).require("history", made_by="serving")
+    served = open_history(spark, history_dir).read(cohorts)
+    lacking = {name: f"CAST(NULL AS {kind})" for name, kind in LATER_LOG_COLUMNS.items() if name not in served.columns}
+    return project(served, "*", **lacking)
 
 
 def open_history(spark: SparkSession, output_dir: str | None) -> PredictionHistory:
@@ -55,7 +64,7 @@ def migrate_and_append(history: PredictionHistory, predictions: DataFrame) -> Da
 
 def append_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the gathered prediction log to `history`, creating or migrating that table as needed, and sum it up."""
-    return migrate_and_append(open_history(spark, output_dir), _log(spark, data_dir))
+    return migrate_and_append(open_history(spark, output_dir), read_table(spark, data_dir, "prediction_log"))
 
 
 def clear_cohort(history: PredictionHistory, cohort: str | None) -> DataFrame:
@@ -81,14 +90,14 @@ def history_export(
     output_dir: str | None = None,
     cohorts: Collection[str] = ("heart", "ckd"),
     with_inputs: bool = True,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Export the chosen cohorts' predictions (all, if none is named) as CSV, by site and newest first.
 
     Writes `export` with every log column, or for display without `patient_input`, and returns its main
     columns as read back.
     """
-    log = _log(spark, data_dir)
-    chosen = log.where(one_of("cohort", cohorts)) if cohorts else log
+    chosen = _log(spark, data_dir, history_dir, cohorts)
     numbered = monitoring.newest_first(chosen if with_inputs else chosen.drop("patient_input"))
     rows = derive(numbered, logged_at=_ISO_TIME)
     exported = replace_csv(rows, Store.at(spark, output_dir).path("export"))
@@ -100,21 +109,22 @@ def history_export(
     )
 
 
-def history_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_dashboard(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Give the monitoring page its headline figures and risk distribution, per cohort and overall."""
-    return monitoring.headline_figures(_log(spark, data_dir))
+    return monitoring.headline_figures(_log(spark, data_dir, history_dir))
 
 
-def history_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_daily_trend(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Follow each site's served probabilities and its share of out-of-distribution patients from day to day."""
-    return monitoring.daily_site_trend(_log(spark, data_dir))
+    return monitoring.daily_site_trend(_log(spark, data_dir, history_dir))
 
 
-def patient_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_report_summary(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Word the summary of the patient report for every logged prediction."""
-    return reports.summary_texts(spread(_log(spark, data_dir), "prediction_id"))
+    return reports.summary_texts(spread(_log(spark, data_dir, history_dir), "prediction_id"))
 
 
-def patient_report_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_report_inputs(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Turn every logged patient input into the report's rows of labels, captions and units."""
-    return reports.input_rows(read_logged_inputs(spark, data_dir), read_registry(spark, data_dir))
+    inputs = _log(spark, data_dir, history_dir).select("prediction_id", "cohort", "patient_input")
+    return reports.input_rows(spread(inputs, "prediction_id"), read_registry(spark, data_dir))

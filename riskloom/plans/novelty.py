@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.cohorts import CohortNames
 from riskloom.frames import local_table
 from riskloom.novelty import proximity
-from riskloom.novelty.boundary import one_class_boundary
-from riskloom.novelty.flags import flag_novel, with_novelty_score
+from riskloom.novelty.boundary import LANDMARKS, POOL_ROWS, one_class_boundary
+from riskloom.novelty.flags import flag_novel, rank_and_flag
 from riskloom.novelty.gaussian import empirical_mahalanobis, fit_scatter, shrunk_mahalanobis
 from riskloom.novelty.isolation import isolation_forest
 from riskloom.plans.preparation import prepared_cohorts
@@ -35,8 +35,8 @@ def shrunk_gaussian_fit(spark: SparkSession, data_dir: str, cohorts: CohortNames
 
 def mahalanobis_novelty(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
     """Give every patient their distance under the shrunk Gaussian, its rank among train patients, and a flag."""
-    flagged = flag_novel(shrunk_mahalanobis(prepared_cohorts(spark, data_dir, cohorts)))
-    return with_novelty_score(flagged).selectExpr(*_DISTANCES, "novelty_score")
+    flagged = rank_and_flag(shrunk_mahalanobis(prepared_cohorts(spark, data_dir, cohorts)))
+    return flagged.selectExpr(*_DISTANCES, "novelty_score")
 
 
 def empirical_mahalanobis_novelty(spark: SparkSession, data_dir: str, cohorts: CohortNames = None) -> DataFrame:
@@ -65,6 +65,12 @@ def isolation_forest_novelty(spark: SparkSession, data_dir: str, cohort: str = "
     return flag_novel(isolation_forest(prepared_cohorts(spark, data_dir, cohort))).select(*_SCORES)
 
 
-def one_class_boundary_novelty(spark: SparkSession, data_dir: str, cohort: str = "heart") -> DataFrame:
-    """Flag patients outside a radial-kernel support vector boundary that leaves out 2.5% of the train rows."""
-    return flag_novel(one_class_boundary(prepared_cohorts(spark, data_dir, cohort))).select(*_SCORES)
+def one_class_boundary_novelty(
+    spark: SparkSession, data_dir: str, cohort: str = "heart", landmarks: int = LANDMARKS, pool_rows: int = POOL_ROWS
+) -> DataFrame:
+    """Flag patients outside a radial-kernel support vector boundary that leaves out 2.5% of the train rows.
+
+    All train rows are fitted. The kernel is represented by so many `landmarks`, picked from `pool_rows` of them.
+    """
+    scored = one_class_boundary(prepared_cohorts(spark, data_dir, cohort), landmarks=landmarks, pool_rows=pool_rows)
+    return flag_novel(scored).select(*_SCORES)

@@ -151,7 +151,8 @@ def read_processed(store: Store, cohorts: CohortNames) -> tuple[Design, dict[str
     fits = dict(load_fit(store, cohort.name) for cohort in choose_cohorts(cohorts))
     folders = [store.require(f"processed/cohort={trial.cohort}", made_by="preprocess") for trial in fits]
     rows = store.spark.read.schema(_PROCESSED_SCHEMA).option("basePath", store.path("processed")).parquet(*folders)
-    return Design(derive(rows, trial="cohort"), tuple(fits)), {trial.name: fit for trial, fit in fits.items()}
+    preparations = {trial.name: fit for trial, fit in fits.items()}
+    return Design(derive(rows, trial="cohort"), tuple(fits)).prepared_by(preparations), preparations
 
 
 def preprocess_cohorts(

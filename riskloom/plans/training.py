@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.cohorts import COHORTS, CohortNames, choose_cohorts
-from riskloom.frames import derive, local_table, project, spread
-from riskloom.functions.literals import one_of
+from riskloom.frames import concurrently, derive, local_table, project, spread, union
+from riskloom.functions.literals import literal, one_of
 from riskloom.functions.vectors import apply_by_key
 from riskloom.models.base import Learner, Model
 from riskloom.models.bundle import Bundle, Bundles
-from riskloom.models.calibration import calibrate
-from riskloom.models.in_context import InContext, score_in_contexts
+from riskloom.models.calibration import calibrate, read_bundle_table, with_alpha
+from riskloom.models.in_context import InContext
 from riskloom.models.linear import Logistic, SupportVectors
+from riskloom.models.scoring import with_probabilities
 from riskloom.models.spark_ml import SparkLearner, SparkModel
 from riskloom.models.training import TUNING_GRIDS, TrainedModels, train
 from riskloom.models.trees import Boosting, Forest
@@ -22,6 +28,8 @@ from riskloom.operators.conformal import RESIDUAL
 from riskloom.operators.designs import Design, Trial, with_inner_folds
 from riskloom.operators.encoding import Preparation
 from riskloom.operators.preparation import prepare_with_folds, stored_features
+from riskloom.operators.prototypes import fit_prototypes
+from riskloom.operators.serving import with_served_probability
 from riskloom.plans.cleaning import cleaned
 from riskloom.plans.preparation import load_fit, prepared_cohorts, read_processed, split_cohorts, write_processed
 from riskloom.settings import CONFORMAL_ALPHA, FOLDS
@@ -78,10 +86,11 @@ def pretrained_model_scoring(
     """Score whole cohorts in batches with a classifier that reads train rows as its context.
 
     `classifier` names an installed pretrained model as 'package.module:Class'. Without it, the built-in
-    kernel attention classifier is used, which has no pretrained weights. A train split of more than
-    `context_rows` rows is dealt into several contexts.
+    kernel attention classifier is used, which has no pretrained weights. All patients of a cohort meet the
+    same context: a seeded sample of at most `context_rows` train rows.
     """
-    return score_in_contexts(_trainable(spark, data_dir, cohorts), InContext(classifier, context_rows))
+    design = _trainable(spark, data_dir, cohorts)
+    return train(design, [InContext(classifier, context_rows)]).score(design.rows).select("cohort", *_SCORED)
 
 
 def logistic_grid_search(
@@ -138,10 +147,10 @@ def out_of_fold_probabilities(
     return stored.select("cohort", "record_id", "fold", "target", "probability")
 
 
-def _plain_bundle(trial: Trial, preparation: Preparation, model: Model) -> Bundle:
+def _plain_bundle(trial: Trial, preparation: Preparation, model: Model, **details: Any) -> Bundle:
     title = trial.layout.cohort.title
     labels = (f"{title} likely", f"{title} unlikely")
-    return Bundle(trial.cohort, title, *labels, preparation, model, n_train=trial.n_train)
+    return Bundle(trial.cohort, title, *labels, preparation, model, n_train=trial.n_train, **details)
 
 
 def write_bundles(store: Store, cohorts: CohortNames, learner: Learner, calibrated: bool) -> None:
@@ -150,23 +159,33 @@ def write_bundles(store: Store, cohorts: CohortNames, learner: Learner, calibrat
         raise ValueError("A bundle is served and explained inside tasks, which a Spark ML model cannot be.")
     design, preparations = read_processed(store, cohorts)
     design = design.with_rows(design.train_rows).keep(lambda trial: trial.n_train > 0)
-    if calibrated:
-        design = stored_features(with_inner_folds(design))
-    trained = train(design, [learner], cross_fit=calibrated)
-    bundles = {
-        trial.name: _plain_bundle(trial, preparations[trial.name], trained.full[trial.name]) for trial in design.trials
-    }
-    if calibrated:
-        out_of_fold = derive(_keep_out_of_fold(store, design, trained), trial="cohort")
-        bundles = calibrate(bundles, design, out_of_fold, CONFORMAL_ALPHA)
-    for cohort, bundle in bundles.items():
-        store.save(f"bundles/{cohort}", bundle)
-
-
-def load_bundles(store: Store, cohorts: CohortNames = None) -> Bundles:
-    """The trained bundles of those of the cohorts that have train rows. Any serving job accepts them.
-
-    Without names, these are the cohorts that the store holds a bundle for.
+    tables = f"bundles/tables-{uuid.uuid4().hex}" if calibrated else None
+
+    def fit() -> Bundles:
+        folded, started = stored_features(with_inner_folds(design)) if calibrated else design, time.perf_counter()
+        trained, seconds = train(folded, [learner], cross_fit=calibrated), time.perf_counter() - started
+        if any(isinstance(model, SparkModel) for model in chain(trained.full.values(), *trained.by_fold.values())):
+            raise ValueError("These trees are too large for a bundle. Limit their depth or their number.")
+        bundles = {
+            trial.name: _plain_bundle(trial, preparations[trial.name], trained.full[trial.name], fit_seconds=seconds)
+            for trial in design.trials
+        }
+        if not calibrated:
+            return bundles
+        store.save(f"{tables}/fold_models", trained.by_fold)
+        return calibrate(bundles, folded, trained.score_unseen(folded.rows), CONFORMAL_ALPHA, store.path(tables))
+
+    fitted, prototypes = concurrently(store.spark, [fit, lambda: fit_prototypes(design)])
+    for cohort, bundle in fitted.items():
+        # The folder is saved relative to the store, so that a copy of the store is complete.
+        store.save(f"bundles/{cohort}", replace(bundle, background=prototypes[cohort].snapped, tables=tables))
+
+
+def load_bundles(store: Store, cohorts: CohortNames = None, alpha: float | None = None) -> Bundles:
+    """The trained bundles of those of the cohorts that have train rows. Any serving or explaining job accepts them.
+
+    Without names, these are the cohorts that the store holds a bundle for. With `alpha`, their bands are set anew
+    to cover 1 - alpha.
     """
     if cohorts is None:
         cohorts = [name for name in COHORTS if store.holds(f"bundles/{name}.json")] or None
@@ -174,8 +193,25 @@ def load_bundles(store: Store, cohorts: CohortNames = None) -> Bundles:
     for cohort in choose_cohorts(cohorts):
         if load_fit(store, cohort.name)[0].n_train > 0:
             store.require(f"bundles/{cohort.name}.json", made_by="train")
-            bundles[cohort.name] = store.load(f"bundles/{cohort.name}")
-    return bundles
+            saved = store.load(f"bundles/{cohort.name}")
+            bundles[cohort.name] = replace(saved, tables=saved.tables and store.path(saved.tables))
+    return bundles if alpha is None else with_alpha(store.spark, bundles, alpha)
+
+
+def holdout_cases(test_rows: DataFrame, bundles: Bundles, model_name: str = "served") -> DataFrame:
+    """Trained bundles' out-of-fold and test probabilities, as rows for the table `holdout_scores`."""
+    spark = test_rows.sparkSession
+    by_fold = {name: Store(spark, own.tables).load("fold_models")[name] for name, own in bundles.items() if own.tables}
+    tested, has_folds = with_served_probability(test_rows, bundles), one_of("cohort", by_fold)
+    cases = union(
+        [
+            derive(read_bundle_table(spark, bundles, "residuals"), split="'oof'"),
+            with_probabilities(tested.where(has_folds), "cohort", by_fold, "fold_probabilities"),
+            tested.where(f"NOT {has_folds}"),
+        ]
+    )
+    columns = ("split", "fold", "target", "probability", "fold_probabilities", "cohort")
+    return project(cases, *columns, case_id="record_id", model=literal(model_name))
 
 
 def train_calibrated_models(
@@ -189,8 +225,8 @@ def train_calibrated_models(
     """Train each cohort's classifier and bundle it with its band, decision threshold and novelty detector.
 
     Preprocesses the cohorts, trains on the stored train tables, writes `bundles/COHORT.json`, and returns one
-    row per bundle as loaded back. A bundle's residuals grow with the cohort, so they lie beside it in the table
-    `out_of_fold`. Without `calibrated`, the threshold is 0.5 and there is no band or detector.
+    row per bundle as loaded back. Its residuals and train distances grow with the cohort, so they are Parquet tables
+    in a folder that the bundle names. Without `calibrated`, the threshold is 0.5 and there is no band or detector.
     """
     store = Store.at(spark, output_dir)
     write_processed(store, cleaned(spark, data_dir, cohorts))

@@ -1,12 +1,16 @@
-"""Small JSON documents on whichever file system Spark is configured for."""
+"""Folders and small JSON documents on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from riskloom.workspace import output_folder
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,6 +28,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files in a folder, and their bytes."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared one, which is removed again when the block ends."""
+    file_system, location = _locate(spark, folder := output_folder(spark, None))
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON file, replacing an earlier version of it."""
     content = json.dumps(document, indent=1).encode()

@@ -60,8 +60,8 @@ class PredictionHistory:
     def append(self, predictions: DataFrame) -> None:
         """Add those of the distinct predictions that the table does not hold yet, so a retry is harmless.
 
-        A prediction that is sent again keeps its time, so only the months and the identifier range of the new
-        rows are searched for it.
+        A prediction that is sent again keeps its cohort and time, so only the cohorts, months and identifier range
+        of the new rows are searched for it.
         """
         if lacking := [name for name in LOG_COLUMNS if name in predictions.columns and name not in self.columns]:
             raise ValueError(f"The history lacks the columns {', '.join(lacking)}. Migrate it first.")
@@ -74,11 +74,10 @@ class PredictionHistory:
         rows.hint("rebalance", *_PARTITION_COLUMNS).write.insertInto(self.table)
 
     def _near(self, placed: DataFrame) -> DataFrame:
-        months = aggregate(placed, ["log_month"], lowest="min(prediction_id)", highest="max(prediction_id)").collect()
-        lowest = min((row.lowest for row in months), default=0)
-        highest = max((row.highest for row in months), default=0)
-        same_month = one_of("log_month", [row.log_month for row in months])
-        return self._stored().where(f"{same_month} AND prediction_id BETWEEN {lowest} AND {highest}")
+        parts = aggregate(placed, _PARTITION_COLUMNS, low="min(prediction_id)", high="max(prediction_id)").collect()
+        lowest, highest = min((row.low for row in parts), default=0), max((row.high for row in parts), default=0)
+        touched = " AND ".join(one_of(column, {row[column] for row in parts}) for column in _PARTITION_COLUMNS)
+        return self._stored().where(f"{touched} AND prediction_id BETWEEN {lowest} AND {highest}")
 
     def _stored(self) -> DataFrame:
         self._spark.catalog.refreshTable(self.table)

@@ -6,10 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.frames import aggregate, derive, local_table, union
-from riskloom.functions.literals import one_of
-from riskloom.sources.files import exists, read_document, write_document
-from riskloom.workspace import materialize
+from riskloom.frames import local_table
+from riskloom.sources.files import exists
 
 # CSV as RFC 4180 writes it, with nothing trimmed, so that any text survives a round trip.
 CSV_OPTIONS = {
@@ -51,45 +49,6 @@ def replace_json(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], version: str) -> None:
-    """Merge rows into a Parquet table, keeping for each key the row with the largest `version`.
-
-    The table is partitioned by a hash of the keys, into as many buckets as the cluster had cores when it was made.
-    Only buckets with changes are rewritten. They are staged beside the table before they replace the old ones;
-    if a run stops between the two, the next one finishes the replacement first.
-    """
-    spark, staging = changes.sparkSession, f"{path}-staged"
-    is_new = not exists(spark, f"{path}/_COMPLETE")
-    buckets = spark.sparkContext.defaultParallelism if is_new else read_document(spark, f"{path}/_COMPLETE")["buckets"]
-    changes = derive(changes, bucket=f"int(pmod(xxhash64({', '.join(keys)}), {buckets}))")
-
-    def read(folder: str) -> DataFrame:
-        return spark.read.schema(changes.schema).parquet(folder)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, keys, newest=f"max_by(struct(*), {version})").select("newest.*")
-
-    def publish_staged() -> None:
-        replace_partitions(read(staging), path, ["bucket"])
-        write_document(spark, f"{staging}/_PUBLISHED", {})
-
-    def write(rows: DataFrame, folder: str) -> None:
-        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").option(
-            "partitionOverwriteMode", "static"
-        ).parquet(folder)
-        write_document(spark, f"{folder}/_COMPLETE", {"buckets": buckets})
-
-    if is_new:
-        write(newest(changes), path)
-        return
-    if exists(spark, f"{staging}/_COMPLETE") and not exists(spark, f"{staging}/_PUBLISHED"):
-        publish_staged()
-    changes = materialize(changes)
-    touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
-    write(newest(union([read(path).where(one_of("bucket", touched)), changes])), staging)
-    publish_staged()
-
-
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """These columns of a stored table; empty if nothing was written yet."""
     empty = local_table(spark, [], schema)

@@ -12,15 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.monitoring import daily_cohort_figures, site_totals
-from riskloom.sources.outputs import read_if_present, upsert
+from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.store import Store
 from riskloom.streaming.runner import Pace, read_stream, run_stream
 
 
 def _keep_current(totals: DataFrame, store: Store, name: str, keys: Sequence[str], pace: Pace) -> DataFrame:
-    path = store.path(name)
-    run_stream(totals, store, name, lambda changed, _: upsert(changed, path, keys, version="n_predictions"), pace)
-    return read_if_present(store.spark, path, totals.schema.toNullable().toDDL())
+    table = KeyedTable(store.spark, store.path(name), keys, version="n_predictions")
+    run_stream(totals, store, name, lambda changed, _: table.upsert(changed), pace)
+    return table.read(totals.schema.toNullable().toDDL())
 
 
 def stream_daily_monitor(

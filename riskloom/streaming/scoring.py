@@ -6,10 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.frames import spread
+from riskloom.frames import aggregate, derive, spread, union
 from riskloom.models.bundle import Bundles
 from riskloom.operators import uploads
 from riskloom.plans.serving import serve_and_log, serving_setup
+from riskloom.sources.files import exists
 from riskloom.sources.history import PredictionHistory
 from riskloom.sources.outputs import read_if_present, replace_table
 from riskloom.sources.store import Store
@@ -20,6 +21,19 @@ _RECEIPT_SCHEMA = """upload_id bigint, site_id bigint, status string, n_scored b
     n_low bigint, n_moderate bigint, n_high bigint, n_out_of_distribution bigint"""
 
 
+def _append_refusals(refused: DataFrame, path: str) -> None:
+    """Add the refusals that are not stored yet. A copy keeps its time, so only the batch's months are searched."""
+    spark, refused = refused.sparkSession, derive(refused, month="year(submitted_at) * 100 + month(submitted_at)")
+    months = aggregate(refused, ["month"], lowest="min(request_id)", highest="max(request_id)").collect()
+    known = [
+        spark.read.schema("request_id bigint").parquet(folder).where(f"request_id BETWEEN {lowest} AND {highest}")
+        for month, lowest, highest in months
+        if exists(spark, folder := f"{path}/month={month}")
+    ]
+    new = refused.join(union(known), "request_id", "left_anti") if known else refused
+    new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)
+
+
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -35,14 +49,10 @@ def stream_score_requests(
     store, setup = Store.at(spark, output_dir), serving_setup(spark, data_dir, bundles)
     history = PredictionHistory(spark, store.path("history"))
     history.migrate()
+    set_aside = partial(_append_refusals, path=store.path("refused_requests"))
 
-    def set_aside(batch_id: int, refused: DataFrame) -> None:
-        known = read_if_present(spark, store.path("refused_requests"), "request_id bigint, batch_id bigint")
-        new = refused.join(known.where(f"batch_id < {batch_id}"), "request_id", "left_anti")
-        replace_table(new, store.path(f"refused_requests/batch_id={batch_id}"))
-
-    def serve_batch(requests: DataFrame, batch_id: int) -> None:
-        serve_and_log(spread(requests, "request_id"), *setup, history, partial(set_aside, batch_id))
+    def serve_batch(requests: DataFrame, _: int) -> None:
+        serve_and_log(spread(requests, "request_id"), *setup, history, set_aside)
 
     run_stream(read_stream(spark, data_dir, "form_requests", pace), store, "requests", serve_batch, pace)
     return history.read().selectExpr(

@@ -199,3 +199,10 @@ def test_worked_examples_follow_the_fixed_rule(spark, odd, bundles, tmp_path):
             assert examples[cohort, pick]["probability"] == approx(probabilities[place])
     lines = [line for path in tmp_path.glob("worked_examples/*.json") for line in path.read_text().splitlines()]
     assert [len(json.loads(line)["contributors"]) for line in lines] == [3] * 12
+
+
+def test_centres_that_do_not_settle_are_refused(spark, small, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.prototypes.MAX_PASSES", 1)
+    monkeypatch.setattr("riskloom.operators.prototypes.SETTLED_GAIN", -1)
+    with pytest.raises(RuntimeError, match="liver did not settle"):
+        explanation.kmeans_background(spark, small.path, "liver")

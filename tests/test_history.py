@@ -7,8 +7,9 @@ import pytest
 
 from riskloom.frames import local_table
 from riskloom.plans import history, results, serving
-from riskloom.sources import outputs
+from riskloom.sources import keyed
 from riskloom.sources.history import PredictionHistory
+from riskloom.sources.store import Store
 from riskloom.sources.tables import FIRST_LOG_COLUMNS, LATER_LOG_COLUMNS, LOG_COLUMNS, read_table
 from tests.support import assert_same_rows, read_json
 
@@ -94,27 +95,43 @@ def test_loading_the_same_or_older_documents_changes_nothing(spark, odd, tmp_pat
     for tables in (some, odd, some):
         results.load_result_files(spark, tables.path, tmp_path)
     inventory = odd.stated("load_result_files")
-    current = spark.read.parquet(f"{tmp_path}/current_files")
+    current, unreadable = (table.read() for table in results.loaded_tables(Store.at(spark, tmp_path)))
     current_ids = sorted(row["file_id"] for row in inventory if row["file_id"])
     assert sorted(row.file_id for row in current.collect()) == current_ids
     assert current.where("kind = 'cv' AND size(cv.folds) > 0").count() > 0
-    assert spark.read.parquet(f"{tmp_path}/unreadable_files").count() == sum(row["n_unreadable"] for row in inventory)
+    assert unreadable.count() == sum(row["n_unreadable"] for row in inventory)
 
 
-def test_an_upsert_that_was_stopped_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    def merge(*rows):
-        outputs.upsert(local_table(spark, rows, "key int, version int"), f"{tmp_path}/table", ["key"], "version")
+def upsert(table, *rows):
+    table.upsert(local_table(table.spark, rows, "key int, version int"))
 
+
+def test_a_small_change_rewrites_no_earlier_file(spark, tmp_path):
+    table = keyed.KeyedTable(spark, str(tmp_path), ["key"], "version")
+    upsert(table, *((key, 1) for key in range(1000)))
+    before = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    upsert(table, (3, 2), (4, 0), (1000, 1))
+    after = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    assert before.items() < after.items() and len(after) == len(before) + 1
+    assert sorted(table.read().collect()) == [(key, 1 + (key == 3)) for key in range(1001)]
+
+
+def test_compaction_bounds_the_files_and_loses_nothing_when_it_is_stopped(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    merge(*((key, 1) for key in range(20)))
+    monkeypatch.setattr(keyed, "FILES_BEFORE_COMPACTION", 2)
+    table = keyed.KeyedTable(spark, str(tmp_path), ["key"], "version")
+    upsert(table, (0, 0))
+    upsert(table, (0, 1), (1, 1))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(outputs, "replace_partitions", stop)
-        merge((3, 2))
-    merge((4, 0), (20, 1))
-    stored = spark.read.parquet(f"{tmp_path}/table").select("key", "version").collect()
-    assert sorted(stored) == [(key, 1 + (key == 3)) for key in range(21)]
+        patch.setattr(keyed, "write_document", stop)
+        upsert(table, (0, 2), (2, 2))
+    assert sorted(table.read().collect()) == [(0, 2), (1, 1), (2, 2)]
+    for version in range(3, 10):
+        upsert(table, (0, version), (version, version))
+    assert sorted(table.read().collect()) == [(0, 9), *zip(range(1, 10), range(1, 10))]
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 6
 
 
 def test_the_audit_finds_changed_invented_and_omitted_cells(spark, odd, tmp_path):

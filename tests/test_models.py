@@ -2,17 +2,18 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes, NaiveBayesModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel
 from pytest import approx
 
 from riskloom.frames import local_table
+from riskloom.models import trees
+from riskloom.models.base import FitRequest
 from riskloom.models.in_context import InContext
 from riskloom.models.linear import Logistic
-from riskloom.models.spark_ml import SparkLearner
+from riskloom.models.scoring import with_probabilities
+from riskloom.models.spark_ml import SparkLearner, SparkModel
 from riskloom.models.training import train as train_models
-from riskloom.models.trees import BoostedModel, ForestModel, Trees
+from riskloom.models.trees import Boosting, Forest
 from riskloom.operators.preparation import prepare_with_folds
 from riskloom.plans import training
 from riskloom.plans.preparation import prepared_cohorts, split_cohorts
@@ -58,11 +59,12 @@ def test_grid_search_refits_the_best_mean_area(spark, odd, tmp_path):
         assert saved["model"].predict(features) == approx(exact, abs=2e-4)
 
 
-def test_pooled_scores_rate_the_settings_as_exact_ones_do(spark, medium, request):
-    exact = pandas_of(training.logistic_grid_search(spark, medium.path, cohorts="liver"), "grid_no")
+def test_the_size_of_tasks_does_not_change_the_tuning(spark, medium, request):
+    whole = pandas_of(training.logistic_grid_search(spark, medium.path, cohorts="diabetes"), "grid_no")
     request.getfixturevalue("small_tasks")
-    pooled = pandas_of(training.logistic_grid_search(spark, medium.path, cohorts="liver"), "grid_no")
-    assert pooled.mean_auc.tolist() == approx(exact.mean_auc.tolist(), abs=2e-4)
+    sliced = pandas_of(training.logistic_grid_search(spark, medium.path, cohorts="diabetes"), "grid_no")
+    assert sliced.mean_auc.tolist() == approx(whole.mean_auc.tolist(), abs=1e-12)
+    assert sliced.chosen.tolist() == whole.chosen.tolist()
 
 
 def test_any_spark_ml_classifier_is_cross_fitted_and_agrees_with_the_own_solver(spark, medium):
@@ -126,6 +128,11 @@ class ContextSize:
 
     def predict_proba(self, features):
         return [[1 - self.share, self.share]] * len(features)
+
+
+class ContextSum(ContextSize):
+    def fit(self, features, targets):
+        self.share = features.sum() % 1
 """
 
 
@@ -143,31 +150,45 @@ def test_a_bundled_outside_classifier_gets_a_context_of_the_asked_size(spark, sm
     assert set(pandas_of(scored, "record_id").probability) == {0.05}
 
 
-def test_all_train_rows_are_dealt_into_contexts_that_an_outside_classifier_accepts(spark, small, outside_classifier):
-    scored = training.pretrained_model_scoring(spark, small.path, "liver", outside_classifier, context_rows=50)
-    _, train, _ = brute_force.shipped(small, "liver")
-    contexts = np.array_split(np.flatnonzero(train), np.ceil(train.sum() / 50))
-    assert set(pandas_of(scored, "record_id").probability) == {len(context) / 1000 for context in contexts}
+def test_all_patients_of_a_cohort_meet_the_same_context(spark, small, outside_classifier):
+    scored = training.pretrained_model_scoring(spark, small.path, "liver", "outside_model:ContextSum", context_rows=50)
+    assert pandas_of(scored, "record_id").probability.nunique() == 1
 
 
 @pytest.fixture(scope="module")
 def examples(spark):
+    """Three numbers of very different size, and a category whose odd codes are ill. The last rows have code -1."""
     generator = np.random.default_rng(0)
-    features = generator.normal(size=(300, 3)) * [1e-5, 1, 1e9]
-    labels = features[:, 0] * 1e5 + features[:, 2] / 1e9 > generator.normal(size=300)
-    rows = local_table(spark, zip(features.tolist(), labels.astype(float)), "values array<double>, label double")
-    return features, rows.withColumn("features", array_to_vector(rows["values"]))
-
-
-def test_copied_boosted_trees_predict_as_spark_does(examples):
-    features, rows = examples
-    fitted = GBTClassifier(maxIter=4, maxDepth=3).fit(rows)
-    expected = [row[0][1] for row in fitted.transform(rows).select(vector_to_array("probability")).collect()]
-    assert BoostedModel(Trees.from_description(fitted.toDebugString)).predict(features) == approx(expected, abs=1e-12)
-
-
-def test_a_copied_forest_predicts_as_spark_does(examples):
-    features, rows = examples
-    fitted = RandomForestRegressor(numTrees=5, maxDepth=12, minInstancesPerNode=3).fit(rows)
-    expected = [row.prediction for row in fitted.transform(rows).collect()]
-    assert ForestModel(Trees.from_description(fitted.toDebugString)).predict(features) == approx(expected, abs=1e-12)
+    features = np.column_stack([generator.normal(size=(300, 3)) * [1e-5, 1, 1e9], np.arange(300) % 5])
+    labels = features[:, 0] * 1e5 + features[:, 2] / 1e9 + 6 * (features[:, 3] % 2) > generator.normal(3, size=300)
+    features[-20:, 3] = -1
+    return features, local_table(spark, zip(features.tolist(), labels * 1.0), "features array<double>, label double")
+
+
+@pytest.mark.parametrize("learner", [Boosting(trees=4), Forest(trees=5, depth=12)], ids=["boosting", "forest"])
+def test_copied_and_saved_trees_split_categories_and_predict_as_spark_does(spark, examples, tmp_path, learner):
+    (features, rows), store = examples, Store.at(spark, tmp_path)
+    fitted = SparkModel.fit(learner.estimator, rows.where("features[3] >= 0"), (0, 0, 0, 5))
+    store.save("model", learner.adopt(fitted))
+    expected = [row.probability for row in fitted.score(rows, "probability").collect()]
+    assert store.load("model").predict(features) == approx(expected, abs=1e-12)
+    assert 0b101010 in store.load("model").trees.left_codes
+
+
+def test_a_trained_forest_is_told_the_cohorts_categories(spark, small, tmp_path):
+    training.train_calibrated_models(spark, small.path, tmp_path, "heart", Forest(trees=10), calibrated=False)
+    bundle = training.load_bundles(Store.at(spark, tmp_path))["heart"]
+    by_codes = set(bundle.model.trees.feature[bundle.model.trees.left_codes != 0])
+    assert by_codes and by_codes <= set(bundle.preparation.categorical_positions)
+
+
+def test_shorter_boosting_is_read_off_the_longer_and_large_ensembles_score_alike(spark, small, monkeypatch):
+    design = prepared_cohorts(spark, small.path, "heart")
+    requests = [FitRequest("heart", Boosting(trees=count)) for count in (3, 6)]
+    copied = Boosting.fit_all(design, requests)
+    assert copied[0].trees.value is copied[1].trees.value
+    monkeypatch.setattr(trees, "MAX_COPIED_NODES", 0)
+    in_jvm = Boosting.fit_all(design, requests)
+    scored = with_probabilities(design.rows, "trial", {"heart": [*copied, *in_jvm]}, "all")
+    scores = np.stack(pandas_of(scored, "record_id")["all"])
+    assert isinstance(in_jvm[0], SparkModel) and scores[:, :2] == approx(scores[:, 2:], abs=1e-12)

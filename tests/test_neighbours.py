@@ -7,9 +7,10 @@ from pytest import approx
 from riskloom.frames import derive, local_table
 from riskloom.operators import neighbours
 from riskloom.operators.regions import Region, RegionTree
+from riskloom.plans import novelty
 from riskloom.plans.preparation import knn_imputation
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import pandas_of, rows_of
 
 
 def awkward_points(has_gaps: bool) -> np.ndarray:
@@ -23,14 +24,14 @@ def awkward_points(has_gaps: bool) -> np.ndarray:
 
 
 @pytest.mark.parametrize(("has_gaps", "max_sample"), [(False, 1_000_000), (True, 1_000_000), (False, 150)])
-def test_the_join_is_exact_across_regions_lanes_and_shards(spark, small_tasks, monkeypatch, has_gaps, max_sample):
+def test_without_slack_the_join_is_exact_across_lanes_and_shards(spark, small_tasks, monkeypatch, has_gaps, max_sample):
     monkeypatch.setattr(neighbours, "MAX_SAMPLE", max_sample)
     points = awkward_points(has_gaps)
     rows = [("s", number, [None if np.isnan(x) else x for x in point]) for number, point in enumerate(points)]
     queries = local_table(spark, rows, "search string, record_id bigint, point array<double>")
     candidates = derive(queries.where("record_id < 700"), value="record_id / 2")
 
-    found = rows_of(neighbours.nearest_neighbours(queries, candidates, 4, has_gaps))
+    found = rows_of(neighbours.nearest_neighbours(queries, candidates, 4, has_gaps, slack=0))
 
     assert len(found) == len(points)
     for row in found:
@@ -84,3 +85,49 @@ def test_gaps_are_filled_from_the_nearest_train_donors(spark, odd):
         assert np.sort(distances[donors]) == approx(np.sort(distances[np.isfinite(distances)])[:5], abs=1e-9)
         assert fill["donor_ids"] == sorted(set(fill["donor_ids"]))
         assert fill["filled_value"] == approx(values[donors or has_field, column].mean())
+
+
+def test_in_twelve_dimensions_slack_saves_most_visits_and_more_so_with_more_regions():
+    visits = {}
+    for n_regions in (16, 256):
+        points = np.random.default_rng(0).normal(size=(1024 * n_regions, 12))
+        tree, queries = RegionTree.grow(points[: 64 * n_regions], points[:256], 64, False), points[-60:]
+        tree, regions = tree.enclosing(tree.region_boxes(points)), tree.locate(points)
+        at_home = (np.linalg.norm(points[regions == own] - query, axis=1) for query, own in zip(queries, regions[-60:]))
+        radii = np.array([np.sort(distances)[5] for distances in at_home])
+        visits[n_regions] = [len(tree.within_reach(queries, radii / (1 + slack))[0]) for slack in (0, neighbours.SLACK)]
+    assert visits[16][1] < 0.6 * visits[16][0] and visits[256][1] < 0.3 * visits[256][0]
+    assert visits[256][1] < 4.5 * visits[16][1]
+
+
+def nearest_train_rows(tables, cohort, k):
+    _, train, features = brute_force.shipped(tables, cohort)
+    scaled = (features - features[train].mean(axis=0)) / features[train].std(axis=0)
+    distances = np.array([np.where(train, np.linalg.norm(scaled - row, axis=1), np.inf) for row in scaled])
+    np.fill_diagonal(distances, np.inf)
+    nearest = np.argpartition(distances, k, axis=1)[:, :k]
+    return nearest, np.take_along_axis(distances, nearest, axis=1)
+
+
+def test_mean_distances_over_many_regions_are_nearly_exact(spark, medium, small_tasks):
+    exact = nearest_train_rows(medium, "liver", 5)[1].mean(axis=1)
+    scores = pandas_of(novelty.knn_distance_novelty(spark, medium.path), "record_id").score
+    assert scores.between(exact - 1e-6, (1 + neighbours.SLACK) * exact).all()
+    assert np.mean(scores <= 1.05 * exact) >= 0.95
+
+
+def test_outlier_factors_over_many_regions_are_nearly_exact(spark, medium, small_tasks):
+    nearest, distances = nearest_train_rows(medium, "diabetes", 20)
+    densities = 1 / (np.maximum(distances, distances.max(axis=1)[nearest]).mean(axis=1) + 1e-10)
+    scores = pandas_of(novelty.local_outlier_novelty(spark, medium.path), "record_id").score
+    assert np.mean(np.abs(scores * densities / densities[nearest].mean(axis=1) - 1) <= 0.03) >= 0.95
+
+
+def test_donors_over_many_regions_are_nearly_all_the_nearest(spark, medium, small_tasks):
+    own, train, _ = brute_force.shipped(medium, "diabetes")
+    values, are_nearest = own.numeric.to_numpy(), []
+    for fill in rows_of(knn_imputation(spark, medium.path)):
+        distances = brute_force.gapped_distances(values[own.ids.searchsorted(fill["record_id"])], values)
+        fifth = np.sort(distances[train & own.numeric[fill["field_name"]].notna()])[4]
+        are_nearest.extend(distances[own.ids.searchsorted(fill["donor_ids"])] <= fifth + 1e-9)
+    assert np.mean(are_nearest) >= 0.9

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from riskloom.plans import novelty
@@ -70,3 +71,24 @@ def test_the_boundary_leaves_out_the_nominal_share_of_remote_patients(spark, med
     assert np.mean(scored.score[train] > 0) == approx(0.025, abs=0.015)
     assert scored.flagged[~train].mean() < 0.07
     assert brute_force.roc_area(brute_force.neighbour_distance(features, train), scored.flagged) > 0.85
+
+
+def full_kernel_boundary(features, train, outside_share=0.025):
+    """How far each row lies outside, from the dual problem: weight moves between two rows until none gains."""
+    scaled = (features - features[train].mean(axis=0)) / features[train].std(axis=0)
+    kernel = np.exp(-np.square(scaled[:, None] - scaled[train]).mean(axis=2))
+    gram, most = kernel[train], 1 / (outside_share * train.sum())
+    weights = np.full(train.sum(), 1 / train.sum())
+    for _ in range(20_000):
+        levels = gram @ weights
+        up, down = np.where(weights < most, levels, np.inf).argmin(), np.where(weights > 0, levels, -np.inf).argmax()
+        step = min((levels[down] - levels[up]) / (2 - 2 * gram[up, down] + 1e-12), most - weights[up], weights[down])
+        weights[[up, down]] += step, -step
+    return levels[up] - kernel @ weights
+
+
+@pytest.mark.parametrize("landmarks", [128, 1000])
+def test_landmarks_give_the_boundary_of_the_full_kernel(spark, small, landmarks):
+    scored = pandas_of(novelty.one_class_boundary_novelty(spark, small.path, landmarks=landmarks), "record_id")
+    _, train, features = brute_force.shipped(small, "heart")
+    assert np.corrcoef(scored.score, full_kernel_boundary(features, train))[0, 1] > 0.98

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from riskloom.operators.serving import assess, encode_logged_inputs, with_served_probability
+from riskloom.operators.serving import assess, encode_logged_inputs
 from riskloom.plans import evaluation, history, results
 from riskloom.sources.bundles import read_bundles
 from riskloom.sources.tables import read_table
@@ -24,7 +24,7 @@ def plan_of(capsys):
 def test_serving_shuffles_nothing_and_scores_a_logistic_model_without_python(spark, small, plan_of):
     bundles = read_bundles(spark, small.path)
     encoded = encode_logged_inputs(read_table(spark, small.path, "prediction_log"), bundles)
-    assert not re.search("Exchange|Python", plan_of(with_served_probability(encoded, bundles)))
+    assert not re.search("Exchange|Python", plan_of(assess(encoded, bundles).select("probability", "predicted_label")))
     full_plan = plan_of(assess(encoded, bundles))
     assert not re.search("Exchange|BatchEvalPython", full_plan)
     assert full_plan.count("from_json(") == 1 and len(re.findall(r"\(\d+\) ArrowEvalPython", full_plan)) == 1

@@ -1,16 +1,20 @@
 from __future__ import annotations
 
 import csv
+import math
+import shutil
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
+from riskloom.models.linear import Logistic
 from riskloom.operators import preparation as preparation_steps
 from riskloom.operators.cleaning import clean
 from riskloom.operators.encoding import encode
-from riskloom.plans import cleaning, ingestion, preparation, serving, stages, training
+from riskloom.operators.serving import assess_individually
+from riskloom.plans import cleaning, evaluation, explanation, history, ingestion, preparation, serving, stages, training
 from riskloom.sources.records import read_raw_cohorts
 from riskloom.sources.store import MissingInputError, Store
 from tests import brute_force
@@ -48,20 +52,55 @@ def test_loaded_bundles_carry_their_calibration(small, finished):
     for cohort, bundle in training.load_bundles(finished[1]).items():
         own, train, features = brute_force.shipped(small, cohort)
         out_of_fold, targets = brute_force.fold_models(own, features, train)[1], own.targets[train]
-        distances, figures = brute_force.mahalanobis(features, train), bundle.assess(features)
-        assert figures[:, 0] == approx(brute_force.logistic(features, own.targets, train), abs=2e-4)
+        distances = brute_force.mahalanobis(features, train)
+        assert bundle.model.predict(features) == approx(brute_force.logistic(features, own.targets, train), abs=2e-4)
         assert bundle.half_width == approx(brute_force.half_width(out_of_fold, targets), abs=2e-4)
         best_j = brute_force.youden_j(out_of_fold, targets, out_of_fold).max()
         assert brute_force.youden_j(out_of_fold, targets, bundle.decision_threshold - 2e-5) == approx(best_j)
         assert bundle.detector.cutoff == approx(np.quantile(distances[train], 0.975))
-        assert figures[~train, 2] == approx([np.mean(distances[train] < own) for own in distances[~train]])
 
 
-def test_trained_bundles_can_be_served(spark, small, finished):
-    bundles = training.load_bundles(finished[1], "liver")
-    served = pandas_of(serving.score_form_requests(spark, small.path, bundles=bundles), "request_id")
+def test_a_copied_bundle_of_thousands_of_rows_gives_exact_novelty_scores_and_any_band(spark, medium, tmp_path):
+    training.train_calibrated_models(spark, medium.path, tmp_path / "trained", "diabetes")
+    store = Store.at(spark, shutil.copytree(tmp_path / "trained", tmp_path / "copy"))
+    training.out_of_fold_probabilities(spark, medium.path, store.root, "diabetes", Logistic(1e-5))
+    own, train, features = brute_force.shipped(medium, "diabetes")
+    distances, bundles = brute_force.mahalanobis(features, train), training.load_bundles(store, alpha=0.25)
+
+    tested = preparation.read_processed(store, "diabetes")[0].test_rows
+    scores = pandas_of(assess_individually(tested, bundles, "record_id"), "record_id").novelty_score
+    assert train.sum() > 3000 and bundles["diabetes"].tables.startswith(store.root)
+    assert scores.tolist() == [np.mean(distances[train] < distance) for distance in distances[~train]]
+    residuals = np.sort(np.abs(brute_force.fold_models(own, features, train)[1] - own.targets[train]))
+    assert bundles["diabetes"].half_width == approx(residuals[math.ceil(0.75 * (train.sum() + 1)) - 1], abs=2e-4)
+
+
+def test_trained_bundles_are_served_explained_judged_and_monitored(spark, small, finished, tmp_path):
+    summaries, store = finished
+    bundles = training.load_bundles(store, "liver")
+    served = pandas_of(serving.score_form_requests(spark, small.path, tmp_path, bundles), "request_id")
     assert set(served.cohort) == {"liver"} and set(served.decision_threshold) == {bundles["liver"].decision_threshold}
-    assert (served.probability_low < served.probability_high).all()
+    assert (served.probability_low < served.probability_high).all() and served.novelty_score.nunique() > 5
+
+    contributors = explanation.explain_form_requests(spark, small.path, count=99, bundles=bundles)
+    by_request = pandas_of(contributors, "request_id").groupby("request_id")
+    explained = by_request.base_value.first() + by_request.shapley_value.sum()
+    assert explained.tolist() == approx(served.probability.tolist(), abs=1e-3)
+
+    curve = pandas_of(evaluation.roc_curve_points(spark, store.root).where("cohort = 'liver'"), "point_no")
+    (summary,) = (row for row in summaries if row["cohort"] == "liver")
+    assert np.trapezoid(curve.tpr, curve.fpr) == approx(summary["roc_auc"])
+    assert evaluation.cv_plus_intervals(spark, store.root).count() == sum(row["n_test"] for row in summaries)
+
+    total = history.history_dashboard(spark, small.path, history_dir=tmp_path).where("is_total").first()
+    assert (total.n_predictions, total.mean_probability) == approx((len(served), served.probability.mean()))
+    exported = history.history_export(spark, small.path, cohorts=["liver"], history_dir=tmp_path)
+    assert pandas_of(exported, "prediction_id").prediction_id.tolist() == served.request_id.tolist()
+
+
+def test_an_uncalibrated_run_is_evaluated_and_explained_too(spark, small, finished):
+    rows = stages.run_all_stages(spark, small.path, cohorts="liver", calibrated=False)
+    assert_same_rows(rows, [row for row in finished[0] if row["cohort"] == "liver"], tolerance=1e-3)
 
 
 def test_the_saved_fit_reproduces_the_processed_rows(spark, small, finished):

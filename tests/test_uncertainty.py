@@ -161,13 +161,13 @@ def test_paired_intervals_fit_a_bootstrap_of_the_pairs_and_repeat(spark, medium)
     assert_same_rows(result, evaluation.bootstrap_auc_difference(spark, medium.path), tolerance=0)
 
 
-@pytest.mark.parametrize("noise", [0.02, 1.0])
-def test_large_comparisons_through_influence_values(spark, noise):
+@pytest.mark.parametrize(("n_pairs", "noise"), [(50, 1.0), (300, 0.02), (3_000, 0.02), (3_000, 1.0), (20_000, 0.3)])
+def test_comparisons_of_every_size_fit_a_bootstrap_of_the_pairs(spark, n_pairs, noise):
     generator = np.random.default_rng(2)
-    targets = generator.integers(0, 2, 3_000)
+    targets = generator.integers(0, 2, n_pairs)
     main = generator.normal(2.0 * targets)
-    other = np.round(main + generator.normal(0, noise, 3_000), 2)
-    rows = [("m", *case) for case in zip(targets.tolist(), main, other)]
-    pairs = local_table(spark, rows, "model string, target int, main double, other double")
-    (row,) = bootstrap.paired_area_intervals(pairs, ["model"], max_cells=100).collect()
+    other = np.round(main + generator.normal(0, noise, n_pairs), 2)
+    rows = [("m", *case) for case in zip(range(n_pairs), targets.tolist(), main, other)]
+    pairs = local_table(spark, rows, "model string, case_id int, target int, main double, other double")
+    (row,) = bootstrap.paired_area_intervals(pairs, ["model"]).collect()
     assert_difference_fits(row, main, other, targets)
