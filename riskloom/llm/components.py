@@ -5,9 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, project, union
+from riskloom.frames import aggregate, look_up, project, union
 from riskloom.llm.scratch import Store
-from riskloom.llm.skew import look_up
 
 # What a task reports about a member instead of its links: one member that it can reach, and how many it links with.
 LINK_SUMMARY = "node bigint, parent bigint, n_links bigint"

@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate, derive, project, union
+from riskloom.frames import aggregate, derive, look_up, project, union
 from riskloom.functions.vectors import to_numpy
 from riskloom.llm.components import LINK_SUMMARY, resolve_links, summarise_links
 from riskloom.llm.scratch import Store, scratch_tables
-from riskloom.llm.skew import look_up
 from riskloom.llm.tables import one_row_per_id
 from riskloom.llm.tasks import in_chunks, in_whole_groups, map_batches
 from riskloom.llm.texts import Lists, bounds_of, runs

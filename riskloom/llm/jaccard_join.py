@@ -24,11 +24,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, derive, derive_once, project, union
+from riskloom.frames import aggregate, derive, derive_once, look_up, project, union
 from riskloom.llm.components import LINK_SUMMARY, resolve_links, summarise_links
 from riskloom.llm.scratch import Store, scratch_tables
 from riskloom.llm.shingles import Tile, least_overlap, shingle_sets
-from riskloom.llm.skew import look_up, salted, with_saturating_count
+from riskloom.llm.skew import salted, with_saturating_count
 from riskloom.llm.tables import one_row_per_id
 from riskloom.llm.tasks import TEXT, in_chunks, map_batches
 from riskloom.llm.texts import ranges

@@ -11,9 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, derive, derive_once, project, union
+from riskloom.frames import aggregate, derive, derive_once, look_up, project, union
 from riskloom.functions.literals import literal
-from riskloom.llm.skew import look_up
 from riskloom.llm.tasks import TEXT, with_computed
 from riskloom.llm.texts import Lists, bounds_of
 from riskloom.llm.tokenizing import TextEncoder

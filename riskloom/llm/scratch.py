@@ -8,7 +8,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.workspace import output_folder
+from riskloom.sources.files import scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -31,18 +31,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     A result that is needed after the block must be passed through `materialize` inside it.
     """
-    folder, numbers = output_folder(spark, None), count()
+    numbers, before = count(), spark.conf.get(SHUFFLE_CLEANUP)
 
     def store(frame: DataFrame) -> DataFrame:
         path = f"{folder}/{next(numbers)}"
         frame.write.options(**PARQUET_OPTIONS).parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield store
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+    with scratch_folder(spark) as folder:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            yield store
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)

@@ -1,4 +1,4 @@
-"""Joins and counts that stay balanced when one key holds a large share of the rows."""
+"""Counts that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,35 +7,11 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate, derive, local_table
+from riskloom.frames import derive
 from riskloom.llm.tasks import in_large_batches
 from riskloom.llm.texts import ranges, runs
 
-# This many of the most frequent keys are split. Any other key holds less than one part in so many of the rows.
-HOT_KEYS = 10_000
-ROWS_PER_LANE = 64
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join rows to a table by keys that may be skewed, with neither side broadcast.
-
-    The rows of a frequent key are dealt over lanes by the SQL in `spread_by`, and the table's rows are copied into
-    each lane. The keys of `rows` are read twice, so it should be cheap to compute.
-    """
-    spark, key_hash = rows.sparkSession, f"xxhash64({', '.join(keys)})"
-    rows, table = derive(rows, key_hash=key_hash), derive(table, key_hash=key_hash)
-    frequent = aggregate(rows, ["key_hash"], n_rows="count(*)").where(f"n_rows >= {2 * ROWS_PER_LANE}")
-    hottest = frequent.orderBy(F.desc("n_rows")).limit(HOT_KEYS).collect()
-    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    split = [(hot.key_hash, min(hot.n_rows // ROWS_PER_LANE, most)) for hot in hottest]
-    lanes = F.broadcast(local_table(spark, split, "key_hash bigint, n_lanes int"))
-    dealt = derive(rows.join(lanes, "key_hash", "left"), lane=f"pmod(hash({spread_by}), coalesce(n_lanes, 1))")
-    copied = derive(table.join(lanes, "key_hash", "left"), lane="explode(sequence(0, coalesce(n_lanes, 1) - 1))")
-    dealt, copied = (side.drop("key_hash", "n_lanes") for side in (dealt, copied))
-    return dealt.join(copied.hint("merge"), [*keys, "lane"], how).drop("lane")
-
 
 def salted(batches: Iterable[pa.RecordBatch], key: str, ceiling: int) -> Iterator[Sequence]:
     """The columns, and the salt for `with_saturating_count`: 0 for a key's first `ceiling` rows, then 1, 2, ..."""

@@ -71,7 +71,7 @@ def test_a_cluster_with_a_third_of_the_rows_exact_copies_and_labels(spark):
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, embedding, 1) for n, embedding in enumerate(unusable * 2)]
-    rows += [(20, [1.0, 0.0], 1), (21, [1e300, 0.0], 1), (22, [1.0, -0.0], 1), (22, [1.0, -0.0], 1), (21, [0.0, 1.0], 1)]
+    rows += [(20, [1.0, 0.0], 1), (21, [1e300, 0.0], 1), (21, [0.0, 1.0], 1), *[(22, [1.0, -0.0], 1)] * 2]
     rows += [(23, [1.0, 0.0], None), (24, [1.0, 0.0], None), (25, [1.0, 0.0, 0.0], 1), (None, [1.0, 0.0], 1)]
     found = by_id(near_duplicate_vectors(with_clashing_columns(local_table(spark, rows, SCHEMA))), "vec_id")
     expected = {n: (n, 0, n, True) for n in [*range(12), 23, 24, 25]} | {n: (n, 2, 20, n == 20) for n in (20, 21, 22)}

@@ -10,10 +10,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.frames import local_table
+from riskloom.frames import local_table, look_up
 from riskloom.llm.components import connected_components
 from riskloom.llm.scratch import scratch_tables
-from riskloom.llm.skew import look_up, salted, with_saturating_count
+from riskloom.llm.skew import salted, with_saturating_count
 from riskloom.llm.tasks import in_whole_groups, map_batches
 from riskloom.llm.texts import BETWEEN_SPACES, LETTERS_AND_DIGITS, folded, hash_words, utf8
 from tests.llm.support import components_of

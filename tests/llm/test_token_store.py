@@ -42,7 +42,8 @@ def test_a_full_cache_forgets_words_but_never_confuses_them():
     cache, prose = WordCache(lambda words: Lists.of(words, np.int32), slot_bits=5, pool_ids=900), Prose(1)
     for text in (prose.text(n) for n in range(0, 300, 7)):
         data = utf8(pa.array([text]))
-        assert cache.encode(data, *word_spans(data, BETWEEN_SPACES)).values.tolist() == [*text.replace(" ", "").encode()]
+        ids = cache.encode(data, *word_spans(data, BETWEEN_SPACES))
+        assert ids.values.tolist() == [*text.replace(" ", "").encode()]
 
 
 @settings(deadline=None, database=None, max_examples=200)
