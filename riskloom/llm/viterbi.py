@@ -75,7 +75,8 @@ class Segmenter:
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a stream of characters, each as soon as it is certain."""
-        # Per position since the last emitted boundary: the backpointer, the score, and the path's boundaries as bits.
+        # Backpointers are kept from the last emitted boundary on. Only positions in the window keep their path's
+        # total score, and its boundaries as bits.
         last_pieces, totals, paths, window = [""], [0.0], [1], ""
         for character in characters:
             window, candidates = self._steps[window + character]
@@ -88,17 +89,18 @@ class Segmenter:
                 for piece, length in candidates:
                     if (through := totals[-length] + self._scores.get(piece, self._unknown_score)) > total:
                         chosen, width, total = piece, length, through
+            paths.append(common := paths[-width] | 1 << len(last_pieces))
             last_pieces.append(chosen)
             totals.append(total)
-            paths.append(common := paths[-width] | 1 << len(paths))
-            for path in paths[~len(window) : -1]:
+            del paths[: ~len(window)], totals[: ~len(window)]
+            for path in paths:
                 common &= path
             if common > 1:
                 boundary = common.bit_length() - 1
                 yield from _trace_back(last_pieces, boundary)
-                del last_pieces[:boundary], totals[:boundary]
-                paths = [path >> boundary for path in paths[boundary:]]
-        yield from _trace_back(last_pieces, len(paths) - 1)
+                del last_pieces[:boundary]
+                paths = [path >> boundary for path in paths]
+        yield from _trace_back(last_pieces, len(last_pieces) - 1)
 
 
 def _trace_back(last_pieces: Sequence[str], position: int) -> Iterator[str]:
