@@ -1,7 +1,7 @@
 """Finding benchmark items in training text: BM25 retrieval of every passage, then a check of the overlap.
 
-The index is the small side, so it travels to the texts and no text is shuffled. Items are indexed in entries of at
-most `ENTRY_WORDS` words. Passages are twice as long and overlap by half, so a copied entry lies whole in one.
+The index is the small side, so it travels to the texts. Items are indexed in entries of at most `ENTRY_WORDS` words.
+Passages are twice as long and overlap by half, so a copied entry lies whole in one.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.frames import derive, project
+from riskloom.frames import aggregate, derive, look_up, project, union
 from riskloom.llm.bm25 import Bm25Index
 from riskloom.llm.tasks import TEXT, with_computed
 from riskloom.llm.texts import LETTERS_AND_DIGITS, Lists, bounds_of, folded, hash_words, ngrams, ranges, runs
+from riskloom.workspace import materialize
 
 ENTRY_WORDS = 64
 # An item's word counts as present in a document that shares so many consecutive words around it.
@@ -27,6 +29,7 @@ MIN_ITEM_WORDS = 8
 ANSWER_SHARE = 0.25
 
 LEAKS = "array<struct<item_id bigint, score double, question_overlap double, answer_overlap double>>"
+_DIGEST = f"sha2({TEXT}, 256)"
 _SHARES = dict.fromkeys(["score", "question_overlap", "answer_overlap"], pa.float64())
 _LEAK = pa.struct({"item_id": pa.int64(), **_SHARES})
 
@@ -100,14 +103,18 @@ def _item_shards(items: DataFrame, shard_chars: int) -> Iterator[pa.Table]:
         yield rows.sort_by([("item_id", "ascending"), ("text", "ascending")])
 
 
-def _with_more_leaks(docs: DataFrame, index: ItemIndex) -> DataFrame:
+def _with_leaks(docs: DataFrame, index: ItemIndex) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(index)
 
-    def search(texts: pa.Array, earlier: pa.Array) -> Sequence:
-        known = ([tuple(leak.values()) for leak in leaks] for leaks in earlier.to_pylist())
-        return [pa.array([old + new for old, new in zip(known, shipped.value.leaks(texts))], pa.list_(_LEAK))]
+    def search(texts: pa.Array) -> Sequence:
+        return [pa.array(shipped.value.leaks(texts), pa.list_(_LEAK))]
 
-    return with_computed(docs, [TEXT, "leaks"], search, f"leaks {LEAKS}")
+    return with_computed(docs, [TEXT], search, f"leaks {LEAKS}")
+
+
+def _leaks_by_digest(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    found = project(_with_leaks(docs.select("text"), index), digest=_DIGEST, leak="explode(leaks)")
+    return materialize(found.distinct())
 
 
 def find_leaks(
@@ -124,7 +131,13 @@ def find_leaks(
     Null and empty texts are clean, and so is everything when there are no items. Items of fewer than eight words are
     ignored and repeated ones count once. Every row of `docs` is judged by itself and keeps its other columns.
     """
-    docs = derive(docs, leaks=f"CAST(array() AS {LEAKS})")
-    for shard in _item_shards(items, shard_chars):
-        docs = _with_more_leaks(docs, ItemIndex(shard, min_score, min_overlap))
-    return derive(docs, leaks="sort_array(leaks)", contaminated="size(leaks) > 0")
+    indexes = (ItemIndex(shard, min_score, min_overlap) for shard in _item_shards(items, shard_chars))
+    searched = _with_leaks(docs, next(indexes))
+    # Further shards take a pass each, so that a task never holds more than one.
+    if further := [_leaks_by_digest(docs, index) for index in indexes]:
+        more = aggregate(union(further), ["digest"], more="collect_list(leak)")
+        wrapped = project(searched, given="struct(*)", digest=_DIGEST)
+        joined = look_up(wrapped, more, ["digest"], "given.doc_id", "left")
+        leaks = F.expr("concat(given.leaks, coalesce(more, array()))")
+        searched = joined.select(joined.given.withField("leaks", leaks).alias("given")).select("given.*")
+    return derive(searched, leaks="sort_array(leaks)", contaminated="size(leaks) > 0")
