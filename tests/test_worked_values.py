@@ -9,7 +9,7 @@ from datetime import date, datetime
 import pytest
 from pytest import approx
 
-from riskloom.plans import evaluation, history, results, serving
+from riskloom.plans import cleaning, evaluation, explanation, exploration, history, results, serving
 
 NOON = datetime(2025, 3, 4, 12)
 
@@ -217,3 +217,112 @@ def test_threshold_rules_are_tested_against_the_served_one(run):
     files = saves(("ablate_threshold_heart_rf", {"rules": rules}))
     found = run(results.threshold_rule_tests, "rule balanced_accuracy n_pairs mean_diff p_value", result_files=files)
     assert found == close_to(("fixed", 0.5, 3, 0.2, P_VALUE), ("youden", 0.8, 0, None, None))
+
+
+def test_effect_ranges_by_model_group(run):
+    def ablation(model, areas):
+        body = {"model": model, "n_train": 80, "n_test": 20, "aucs": {"standard": [0.5] * 3, "leaky": areas}}
+        return f"ablate_preproc_heart_{model}", body
+
+    files = saves(ablation("rf", [0.6, 0.7, 0.8]), ablation(None, [0.2]), ablation("transformer", [0.7, 0.71, 0.72]))
+    columns = "model_group n_comparisons min_diff max_abs_diff n_tested n_significant"
+    expected = close_to(("baseline", 2, -0.3, 0.3, 1, 0), ("main", 1, 0.21, 0.21, 1, 1))
+    assert run(results.preparation_effect_ranges, columns, result_files=files) == expected
+
+
+def test_a_method_equals_the_band_only_in_every_fold_and_figure(run):
+    fold = {"coverage": 0.9, "mean_set_size": 1, "singleton_rate": 1, "both_labels_rate": 0, "empty_rate": 0}
+    methods = {"band": [fold], "close": [fold | {"coverage": 0.900005}], "gap": [fold | {"empty_rate": None}]}
+    files = saves(("ablate_conformal_heart_rf", {"methods": methods | {"long": [fold, fold | {"coverage": 0.7}]}}))
+    found = run(results.conformal_method_summary, "method coverage same_as_band", result_files=files)
+    assert found == close_to(("band", 0.9, True), ("close", 0.900005, True), ("gap", 0.9, False), ("long", 0.8, False))
+
+
+def test_tied_detectors_share_a_rank(run):
+    studies = {"heart": {"a": 0.9, "b": 0.9, "c": 0.5}, "liver": {"a": 0.6, "b": 0.8, "c": None}}
+    bodies = {cohort: {name: {"shift_auroc": area} for name, area in own.items()} for cohort, own in studies.items()}
+    files = saves(*((f"ablate_novelty_{cohort}", {"detectors": body}) for cohort, body in bodies.items()))
+    found = run(results.detector_ranking, "detector n_files n_first mean_rank worst_rank", result_files=files)
+    assert found == [("a", 2, 1, 1.5, 2), ("b", 2, 2, 1, 1), ("c", 1, 0, 3, 3)]
+
+
+def test_a_batched_time_of_zero_gives_no_speedup(run):
+    timings = [(10, 1), (40, 2), (100, 0)]
+    bodies = [{"single_call_ms": {"mean": single}, "batched_call_ms_per_row": batched} for single, batched in timings]
+    files = saves(*((f"latency_{number}", body) for number, body in enumerate(bodies)))
+    columns = "cohort n_files n_speedups mean_single_ms median_single_ms median_speedup"
+    expected = [(cohort, 3, 2, 50, 40, 15) for cohort in ("all", "heart")]
+    assert run(results.latency_summary, columns, result_files=files) == expected
+
+
+def test_thresholds_are_learned_out_of_fold_and_scored_on_test_cases(run):
+    scores = cases("m", "oof", [0.8, 0.4], [0.255, 0.1, 0.1, 0.1]) + cases("m", "test", [0.9, 0.5], [0.5, 0.3])
+    columns = "roc_auc tp fp decision_threshold served_tp served_fp served_f1"
+    assert run(evaluation.evaluate_models, columns, holdout_scores=scores) == close_to((7 / 8, 1, 0, 0.4, 2, 1, 0.8))
+    assert run(evaluation.threshold_rule_comparison, "rule threshold specificity balanced_accuracy") == close_to(
+        ("f1", 0.26, 0, 0.5), ("fixed", 0.5, 0.5, 0.75), ("prevalence", 1 / 3, 0.5, 0.75), ("youden", 0.4, 0.5, 0.75)
+    )
+
+
+def test_linear_contributions_against_the_background(run):
+    inputs = ['{"age":40,"thal":6}', '{"age":50,"thal":3}', '{"age":60,"thal":6}']
+    tables = {"prediction_log": logged(*({"patient_input": text} for text in inputs)), "model_bundles": [BUNDLE]}
+    columns = "prediction_id contributor_no feature_label contribution direction"
+    assert run(explanation.linear_top_contributors, columns, field_specs=FIELDS, **tables)[:4] == [
+        (0, 1, "Age", -10, "decreases_risk"),
+        (0, 2, "Scan", 1, "increases_risk"),
+        (1, 1, "Age", 0, "decreases_risk"),
+        (1, 2, "Scan", 0, "decreases_risk"),
+    ]
+    spread = run(explanation.attribution_distribution, "importance_rank feature n_increasing q1 median mean_abs")
+    assert spread == close_to((1, "age", 1, -5, 0, 20 / 3), (2, "thal", 2, 0.5, 1, 2 / 3))
+    assert run(explanation.attribution_rank_agreement, "prediction_id spearman") == close_to((0, 1), (1, None), (2, 1))
+
+
+@pytest.fixture
+def on_liver(run, small):
+    """Run a job on eight liver records, and give the rows of one field. One is a padded copy, one has no diagnosis."""
+    patients = [(10, "Male", 1, 1), (20, "Male", 2, 1), (30, "Female", 3, 1), (40, "Female", math.nan, 1)]
+    patients += [(110, "male", None, 1), (60, None, 6, 2), (10, " Male\t", 1, 1), (50, "Male", 5, None)]
+    names = ("record_id", "age", "gender", "tb", "selector")
+    tables = dict.fromkeys(["heart_records", "diabetes_records", "ckd_records"], ())
+    tables["liver_records"] = [dict(zip(names, (number, *values))) for number, values in enumerate(patients)]
+    genders = [{"raw_value": "Male"}, {"raw_value": "Other"}]
+    declared = {"age": {"min_value": 20, "max_value": 60}, "gender": {"categories": genders}}
+    tables["field_specs"] = [spec | declared.get(spec["field_name"], {}) for spec in small.rows("field_specs")]
+
+    def rows(job, columns: str, *wanted: str):
+        found = run(job, f"cohort {columns}", **tables)
+        return [row[1 + len(wanted) :] for row in found if row[: 1 + len(wanted)] == ("liver", *wanted)]
+
+    return rows
+
+
+def test_raw_rows_are_accounted_for_and_checked(on_liver):
+    assert on_liver(cleaning.cleaning_summary, "n_raw n_unlabelled n_duplicates n_positive") == [(8, 1, 1, 5)]
+    assert on_liver(cleaning.range_violations, "field_name n_below n_valid n_above", "age") == [(2, 5, 1)]
+    assert on_liver(cleaning.category_domain_check, "field_name category n_rows status", "gender") == [
+        ("Female", 2, "undeclared"),
+        ("Male", 4, "ok"),
+        ("Other", 0, "never_seen"),
+        ("male", 1, "undeclared"),
+    ]
+
+
+def test_profiles_of_the_six_clean_rows(on_liver):
+    ages = on_liver(exploration.column_profile, "column_name mean_value sd_value q1 median q3", "age")
+    assert ages == close_to((45, math.sqrt(1310), 22.5, 35, 55))
+    assert on_liver(exploration.column_profile, "column_name n_distinct top_value", "gender") == [(3, "Female")]
+    gaps = on_liver(exploration.missing_value_report, "field_name missing_percent missing_rank", "tb")
+    assert gaps == close_to((100 / 3, 8))
+    bins = on_liver(exploration.class_histograms, "field_name target bin_no density", "age")
+    assert bins == close_to((0, 50, 1), *((1, bin_no, 0.2) for bin_no in (0, 10, 20, 30, 99)))
+    boxes = on_liver(exploration.class_box_statistics, "field_name target q1 q3 whisker_high n_outliers_high", "age")
+    assert boxes == [(0, 60, 60, 60, 0), (1, 20, 40, 40, 1)]
+
+
+def test_correlations_use_complete_pairs(on_liver):
+    pair = on_liver(exploration.correlation_matrix, "column_a column_b n_pairs correlation", "age", "tb")
+    assert pair == close_to((4, 1))
+    ranking = on_liver(exploration.target_correlation_ranking, "strength_rank field_name correlation")[:3]
+    assert ranking == close_to((1, "tb", -3 / 10.5**0.5), (2, "age", -15 / (6550 * 5 / 6) ** 0.5), (3, "db", None))
