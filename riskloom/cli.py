@@ -23,6 +23,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "str": {},
     "int": {"type": int},
     "float": {"type": float},
+    "Sequence[float]": {"type": float, "nargs": "+"},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Learner": {"choices": list(FIXED_MODELS), "help": "the model family"},
     "DataFrame": {"metavar": "PATH", "help": "a Parquet table, or CSV with a header if it ends in .csv"},

@@ -20,6 +20,8 @@ from riskloom.plans import (
     results,
     serving,
     stages,
+    study,
+    trained,
     training,
 )
 from riskloom.streaming import monitoring, scoring
@@ -84,6 +86,8 @@ TOPICS: dict[str, list[Job]] = {
         evaluation.approx_calibration,
         evaluation.bootstrap_metric_intervals,
         evaluation.bootstrap_auc_difference,
+        trained.evaluate_trained_models,
+        trained.saved_bundle_bands,
     ],
     "Novelty": [
         novelty.shrunk_gaussian_fit,
@@ -113,6 +117,7 @@ TOPICS: dict[str, list[Job]] = {
         serving.score_patient_table,
         serving.decode_form_requests,
         serving.score_form_requests,
+        trained.serve_trained_models,
         serving.replay_preparation,
     ],
     "History and reports": [
@@ -120,6 +125,7 @@ TOPICS: dict[str, list[Job]] = {
         history.history_export,
         history.history_dashboard,
         history.history_daily_trend,
+        history.serve_and_monitor,
         history.patient_report_summary,
         history.patient_report_inputs,
     ],
@@ -141,6 +147,7 @@ TOPICS: dict[str, list[Job]] = {
         diagnostics.experiment_age_shift,
         diagnostics.ablation_novelty_detectors,
         diagnostics.experiment_explanation_stability,
+        study.run_study,
     ],
     "Analysis of saved studies": [
         results.load_result_files,

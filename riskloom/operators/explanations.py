@@ -65,6 +65,11 @@ def with_linear_contributions(encoded: DataFrame, bundles: Bundles) -> DataFrame
     return derive(encoded, contributions=f"zip_with({offsets}, {weights}, (excess, weight) -> weight * excess + 0D)")
 
 
+def strongest_features(bundles: Bundles, count: int) -> str:
+    """SQL for the names of the features with the strongest `contributions`; ties go by feature order."""
+    return f"transform({strongest_positions('contributions', count)}, place -> {feature_name(bundles)})"
+
+
 def top_contributors(explained: DataFrame, bundles: Bundles, count: int) -> DataFrame:
     """Turn each row into one per strongest contribution, numbered by `contributor_no`; ties go by feature order."""
     strongest = strongest_positions("contributions", count)

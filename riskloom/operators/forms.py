@@ -115,11 +115,10 @@ def serve(screened: DataFrame, registry: Registry, bundles: Bundles) -> DataFram
     """The full prediction of every request that can be served, with its raw values as JSON in `patient_input`."""
     inputs = switch("cohort", {cohort: _as_json(fields) for cohort, fields in registry.items()})
     encoded = derive(encode_requests(screened, registry, bundles), patient_input=f"string({inputs})")
-    return assess_individually(encoded.drop("raw_values"), bundles, "request_id").drop("features")
+    return assess_individually(encoded.drop("raw_values"), bundles, "request_id")
 
 
 def as_history_rows(served: DataFrame) -> DataFrame:
     """A prediction is logged under its request's identifier and UTC time, so serving it again changes nothing."""
-    return derive(
-        served, prediction_id="request_id", logged_at="submitted_at", out_of_distribution="int(out_of_distribution)"
-    )
+    logged = derive(served, prediction_id="request_id", logged_at="submitted_at", is_served="true")
+    return derive(logged, out_of_distribution="int(out_of_distribution)")

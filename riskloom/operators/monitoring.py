@@ -11,33 +11,38 @@ from riskloom.operators.ranking import quantile, ranked_values, running_totals,
 _LOG_DATE = "CAST(logged_at AS date)"
 _FLAGGED = "count_if(out_of_distribution = 1)"
 _CHECKED = "count(out_of_distribution)"
+_COUNTS = {**risk_counts(), "n_out_of_distribution": _FLAGGED}
+
+# Summing per site first gives the exact number of distinct sites without a second shuffle of the log.
+_PER_SITE = {
+    "n_predictions": "count(*)",
+    "probability_sum": "sum(probability)",
+    **_COUNTS,
+    "first_at": "min(logged_at)",
+    "last_at": "max(logged_at)",
+}
+_OVER_SITES = {
+    "n_predictions": "coalesce(sum(n_predictions), 0)",
+    "n_sites": "count(DISTINCT site_id)",
+    "mean_probability": "sum(probability_sum) / sum(n_predictions)",
+    **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS},
+    "first_at": "min(first_at)",
+    "last_at": "max(last_at)",
+}
 
 
 def headline_figures(log: DataFrame) -> DataFrame:
-    """Volume, sites, mean probability, risk levels and novel patients, per cohort and overall.
+    """Volume, sites, mean probability, risk levels and novel patients, per cohort and overall."""
+    return with_total(aggregate(log, ["cohort", "site_id"], **_PER_SITE), "cohort", **_OVER_SITES)
 
-    Summing per site first gives the exact number of distinct sites without a second shuffle of the log.
-    """
-    counts = {**risk_counts(), "n_out_of_distribution": _FLAGGED}
-    sites = aggregate(
-        log,
-        ["cohort", "site_id"],
-        n_predictions="count(*)",
-        probability_sum="sum(probability)",
-        **counts,
-        first_at="min(logged_at)",
-        last_at="max(logged_at)",
-    )
-    return with_total(
-        sites,
-        "cohort",
-        n_predictions="coalesce(sum(n_predictions), 0)",
-        n_sites="count(DISTINCT site_id)",
-        mean_probability="sum(probability_sum) / sum(n_predictions)",
-        **{name: f"coalesce(sum({name}), 0)" for name in counts},
-        first_at="min(first_at)",
-        last_at="max(last_at)",
-    )
+
+def daily_headline_figures(history: DataFrame) -> DataFrame:
+    """The headline figures per cohort and day, and the part of them that was served here."""
+    day, served = ["cohort", "log_date"], "sum(probability) FILTER (WHERE is_served)"
+    dated = derive(history, log_date="date(logged_at)")
+    sites = aggregate(dated, [*day, "site_id"], **_PER_SITE, served_count="count_if(is_served)", served_sum=served)
+    served_mean = "try_divide(sum(served_sum), sum(served_count))"
+    return aggregate(sites, day, **_OVER_SITES, n_served="sum(served_count)", served_mean_probability=served_mean)
 
 
 def daily_site_trend(log: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.frames import aggregate, derive, project, spread
+from riskloom.frames import aggregate, concurrently, derive, project, spread
 from riskloom.functions.literals import one_of
+from riskloom.models.bundle import Bundles
 from riskloom.operators import monitoring, reports
+from riskloom.plans.serving import serve_forms
 from riskloom.sources.history import PredictionHistory
-from riskloom.sources.outputs import replace_csv
+from riskloom.sources.outputs import replace_csv, replace_table
 from riskloom.sources.store import Store
 from riskloom.sources.tables import LATER_LOG_COLUMNS, read_registry, read_table
 from riskloom.workspace import materialize
@@ -84,6 +86,10 @@ def clear_cohort(history: PredictionHistory, cohort: str | None) -> DataFrame:
     return before.join(after, "cohort", "left").fillna(0)
 
 
+def _export(log: DataFrame, store: Store) -> DataFrame:
+    return replace_csv(derive(monitoring.newest_first(log), logged_at=_ISO_TIME), store.path("export"))
+
+
 def history_export(
     spark: SparkSession,
     data_dir: str,
@@ -98,9 +104,7 @@ def history_export(
     columns as read back.
     """
     chosen = _log(spark, data_dir, history_dir, cohorts)
-    numbered = monitoring.newest_first(chosen if with_inputs else chosen.drop("patient_input"))
-    rows = derive(numbered, logged_at=_ISO_TIME)
-    exported = replace_csv(rows, Store.at(spark, output_dir).path("export"))
+    exported = _export(chosen if with_inputs else chosen.drop("patient_input"), Store.at(spark, output_dir))
     # The log's texts are never null, but CSV reads an empty one as null.
     return exported.fillna("").selectExpr(
         *("prediction_id", "site_id", "row_no", "logged_at AS logged_at_text"),
@@ -119,6 +123,32 @@ def history_daily_trend(spark: SparkSession, data_dir: str, history_dir: str | N
     return monitoring.daily_site_trend(_log(spark, data_dir, history_dir))
 
 
+def serve_and_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cohorts: Collection[str] = (),
+    bundles: Bundles | None = None,
+) -> DataFrame:
+    """Serve the form submissions into `history`, and sum up all that it then holds by cohort and day.
+
+    Also writes that history's `dashboard` and `daily_trend`, and its `export` for the chosen cohorts or for all.
+    """
+    store = Store.at(spark, output_dir)
+    serve_forms(store, data_dir, bundles)
+    history = open_history(spark, store.root)
+    logged, chosen = history.read(with_origin=True), history.read(cohorts)
+    concurrently(
+        spark,
+        [
+            lambda: replace_table(monitoring.headline_figures(logged), store.path("dashboard")),
+            lambda: replace_table(monitoring.daily_site_trend(logged), store.path("daily_trend")),
+            lambda: _export(chosen, store),
+        ],
+    )
+    return monitoring.daily_headline_figures(logged)
+
+
 def patient_report_summary(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Word the summary of the patient report for every logged prediction."""
     return reports.summary_texts(spread(_log(spark, data_dir, history_dir), "prediction_id"))

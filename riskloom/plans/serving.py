@@ -110,18 +110,29 @@ def serve_and_log(
     bundles: Bundles,
     history: PredictionHistory,
     set_aside: Callable[[DataFrame], object],
+    with_features: bool = False,
 ) -> DataFrame:
     """Serve the requests, log the predictions that the history lacks, and hand the refused ones to `set_aside`."""
     screened = materialize(forms.screen(forms.decode(requests, registry), bundles))
 
     def log_served() -> DataFrame:
-        served = materialize(forms.serve(screened, registry, bundles))
+        served = forms.serve(screened, registry, bundles)
+        served = materialize(served if with_features else served.drop("features"))
         history.append(forms.as_history_rows(served))
         return served
 
     return concurrently(requests.sparkSession, [log_served, lambda: set_aside(forms.refusals(screened))])[0]
 
 
+def serve_forms(store: Store, data_dir: str, bundles: Bundles | None, with_features: bool = False) -> DataFrame:
+    """Serve the table of form submissions into the store's `history` and `refused_requests`."""
+    history = PredictionHistory(store.spark, store.path("history"))
+    history.migrate()
+    setup = serving_setup(store.spark, data_dir, bundles)
+    set_aside = partial(replace_table, path=store.path("refused_requests"))
+    return serve_and_log(read_requests(store.spark, data_dir), *setup, history, set_aside, with_features)
+
+
 def score_form_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundles: Bundles | None = None
 ) -> DataFrame:
@@ -129,12 +140,7 @@ def score_form_requests(
 
     Appends the predictions to `history`, where a rerun logs none twice, and writes `refused_requests`.
     """
-    store = Store.at(spark, output_dir)
-    history = PredictionHistory(spark, store.path("history"))
-    history.migrate()
-    setup = serving_setup(spark, data_dir, bundles)
-    set_aside = partial(replace_table, path=store.path("refused_requests"))
-    served = serve_and_log(read_requests(spark, data_dir), *setup, history, set_aside)
+    served = serve_forms(Store.at(spark, output_dir), data_dir, bundles)
     return served.select("request_id", "site_id", "cohort", "submitted_at", *PREDICTION_COLUMNS)
 
 

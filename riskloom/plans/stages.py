@@ -4,30 +4,29 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.cohorts import COHORTS, CohortNames, choose
 from riskloom.frames import derive, local_table, spread
-from riskloom.functions.literals import one_of
 from riskloom.models.base import Learner
 from riskloom.models.bundle import Bundles
 from riskloom.models.linear import Logistic
 from riskloom.operators.cleaning import clean
 from riskloom.operators.designs import Design
 from riskloom.operators.metrics import score_curve
+from riskloom.operators.prototypes import fit_prototypes
 from riskloom.operators.serving import bundle_setting
 from riskloom.operators.thresholds import evaluate
 from riskloom.plans.evaluation import metrics_documents
 from riskloom.plans.explanation import write_importance
 from riskloom.plans.ingestion import HEADERLESS_COHORT, ingest_headerless_files, ingest_paired_files
 from riskloom.plans.preparation import load_fit, read_processed, split_figures, write_processed
-from riskloom.plans.training import holdout_cases, load_bundles, write_bundles
-from riskloom.sources.outputs import replace_partitions
+from riskloom.plans.training import holdout_cases, load_bundles, write_bundles, write_holdout_scores
 from riskloom.sources.records import read_raw_cohorts
 from riskloom.sources.store import Store
-from riskloom.sources.tables import table_path
+from riskloom.workspace import materialize
 
 STAGES = ("ingest", "preprocess", "train", "evaluate", "explain")
 
@@ -95,18 +94,20 @@ class _Stages:
 
     def evaluate(self, cohorts: Sequence[str]) -> None:
         design, bundles = self._trained(cohorts)
-        path = table_path(self.store.root, "holdout_scores")
-        cases = replace_partitions(holdout_cases(design.test_rows, bundles), path, ["cohort"])
-        curve = score_curve(cases.where(f"split = 'test' AND {one_of('cohort', bundles)}"), ["cohort"])
+        cases = materialize(holdout_cases(design.test_rows, bundles))
+        write_holdout_scores(self.store, cases)
+        curve = score_curve(cases.where("split = 'test'"), ["cohort"])
         served = derive(curve, decision_threshold=bundle_setting(bundles, "decision_threshold", "double"))
         for row in metrics_documents(evaluate(served, ["cohort"]), "cohort").collect():
             self.store.save(f"evaluations/{row.cohort}", row.asDict(recursive=True))
 
     def explain(self, cohorts: Sequence[str]) -> None:
         design, bundles = self._trained(cohorts)
+        backgrounds = {cohort: fit.snapped for cohort, fit in fit_prototypes(design).items()}
+        bundles = {cohort: replace(bundle, background=backgrounds[cohort]) for cohort, bundle in bundles.items()}
         importance = write_importance(self.store, spread(design.test_rows, "record_id"), bundles)
         for row in importance.where("importance_rank = 1").collect():
-            summary = {"top_feature": row.feature, "background": bundles[row.cohort].background}
+            summary = {"top_feature": row.feature, "background": backgrounds[row.cohort]}
             self.store.save(f"explanations/{row.cohort}", summary)
 
 

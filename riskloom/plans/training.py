@@ -35,6 +35,10 @@ from riskloom.plans.preparation import load_fit, prepared_cohorts, read_processe
 from riskloom.settings import CONFORMAL_ALPHA, FOLDS
 from riskloom.sources.outputs import replace_partitions
 from riskloom.sources.store import Store
+from riskloom.sources.tables import table_path
+
+# A bundle explains single patients against this many prototypes of its train rows.
+BACKGROUND_ROWS = 10
 
 _SCORED = ("record_id", "split", "target", "probability")
 
@@ -153,18 +157,27 @@ def _plain_bundle(trial: Trial, preparation: Preparation, model: Model, **detail
     return Bundle(trial.cohort, title, *labels, preparation, model, n_train=trial.n_train, **details)
 
 
-def write_bundles(store: Store, cohorts: CohortNames, learner: Learner, calibrated: bool) -> None:
-    """The train stage: replace the bundle of each cohort that has stored train rows."""
+def _bundle_name(model: str | None, name: str) -> str:
+    return f"bundles/{model}/{name}" if model else f"bundles/{name}"
+
+
+def write_bundles(
+    store: Store, cohorts: CohortNames, learner: Learner, calibrated: bool, model: str | None = None
+) -> None:
+    """The train stage: replace the bundle of each cohort that has stored train rows.
+
+    Bundles with different `model` names lie side by side.
+    """
     if isinstance(learner, SparkLearner):
         raise ValueError("A bundle is served and explained inside tasks, which a Spark ML model cannot be.")
     design, preparations = read_processed(store, cohorts)
     design = design.with_rows(design.train_rows).keep(lambda trial: trial.n_train > 0)
-    tables = f"bundles/tables-{uuid.uuid4().hex}" if calibrated else None
+    tables = _bundle_name(model, f"tables-{uuid.uuid4().hex}") if calibrated else None
 
     def fit() -> Bundles:
         folded, started = stored_features(with_inner_folds(design)) if calibrated else design, time.perf_counter()
         trained, seconds = train(folded, [learner], cross_fit=calibrated), time.perf_counter() - started
-        if any(isinstance(model, SparkModel) for model in chain(trained.full.values(), *trained.by_fold.values())):
+        if any(isinstance(own, SparkModel) for own in chain(trained.full.values(), *trained.by_fold.values())):
             raise ValueError("These trees are too large for a bundle. Limit their depth or their number.")
         bundles = {
             trial.name: _plain_bundle(trial, preparations[trial.name], trained.full[trial.name], fit_seconds=seconds)
@@ -175,25 +188,27 @@ def write_bundles(store: Store, cohorts: CohortNames, learner: Learner, calibrat
         store.save(f"{tables}/fold_models", trained.by_fold)
         return calibrate(bundles, folded, trained.score_unseen(folded.rows), CONFORMAL_ALPHA, store.path(tables))
 
-    fitted, prototypes = concurrently(store.spark, [fit, lambda: fit_prototypes(design)])
+    fitted, prototypes = concurrently(store.spark, [fit, lambda: fit_prototypes(design, BACKGROUND_ROWS)])
     for cohort, bundle in fitted.items():
         # The folder is saved relative to the store, so that a copy of the store is complete.
-        store.save(f"bundles/{cohort}", replace(bundle, background=prototypes[cohort].snapped, tables=tables))
+        store.save(_bundle_name(model, cohort), replace(bundle, background=prototypes[cohort].snapped, tables=tables))
 
 
-def load_bundles(store: Store, cohorts: CohortNames = None, alpha: float | None = None) -> Bundles:
+def load_bundles(
+    store: Store, cohorts: CohortNames = None, alpha: float | None = None, model: str | None = None
+) -> Bundles:
     """The trained bundles of those of the cohorts that have train rows. Any serving or explaining job accepts them.
 
     Without names, these are the cohorts that the store holds a bundle for. With `alpha`, their bands are set anew
     to cover 1 - alpha.
     """
     if cohorts is None:
-        cohorts = [name for name in COHORTS if store.holds(f"bundles/{name}.json")] or None
+        cohorts = [name for name in COHORTS if store.holds(_bundle_name(model, f"{name}.json"))] or None
     bundles = {}
     for cohort in choose_cohorts(cohorts):
         if load_fit(store, cohort.name)[0].n_train > 0:
-            store.require(f"bundles/{cohort.name}.json", made_by="train")
-            saved = store.load(f"bundles/{cohort.name}")
+            store.require(_bundle_name(model, f"{cohort.name}.json"), made_by="train")
+            saved = store.load(_bundle_name(model, cohort.name))
             bundles[cohort.name] = replace(saved, tables=saved.tables and store.path(saved.tables))
     return bundles if alpha is None else with_alpha(store.spark, bundles, alpha)
 
@@ -214,6 +229,11 @@ def holdout_cases(test_rows: DataFrame, bundles: Bundles, model_name: str = "ser
     return project(cases, *columns, case_id="record_id", model=literal(model_name))
 
 
+def write_holdout_scores(store: Store, cases: DataFrame) -> None:
+    """Replace these cohorts' and models' part of the store's table `holdout_scores`."""
+    replace_partitions(cases, table_path(store.root, "holdout_scores"), ["cohort", "model"])
+
+
 def train_calibrated_models(
     spark: SparkSession,
     data_dir: str,

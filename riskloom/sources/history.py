@@ -6,15 +6,18 @@ import hashlib
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate, derive
+from riskloom.frames import aggregate, derive, project
 from riskloom.functions.literals import literal, one_of
 from riskloom.sources.files import exists, qualified, read_document, write_document
 from riskloom.sources.tables import LOG_COLUMNS, ddl
 
 _PARTITION_COLUMNS = {"cohort_key": "string", "log_month": "int"}
-# Served requests and gathered logs are numbered independently, so an identifier alone may stand for two predictions.
-_PREDICTION = ["prediction_id", "logged_at"]
+# Served requests and gathered logs are numbered independently, so the history notes which of the two a row is.
+HISTORY_COLUMNS = LOG_COLUMNS | {"is_served": "boolean"}
+# A row from before that column was added may be either, and is told by its time.
+_IS_KNOWN = "prediction_id = known_id AND logged_at = known_at AND coalesce(is_served = known_served, true)"
 
 
 def _cohort_key(cohort: str) -> str:
@@ -29,7 +32,7 @@ class PredictionHistory:
     table can register it without opening every file.
     """
 
-    def __init__(self, spark: SparkSession, location: str, columns: Mapping[str, str] = LOG_COLUMNS):
+    def __init__(self, spark: SparkSession, location: str, columns: Mapping[str, str] = HISTORY_COLUMNS):
         """Open the history, creating it with the given columns if it is absent."""
         location = qualified(spark, location)
         self._spark, self._layout_path = spark, f"{location}/_columns.json"
@@ -49,9 +52,9 @@ class PredictionHistory:
     def migrate(self) -> list[str]:
         """Add the current layout's columns that the table lacks, and name them. No file is rewritten."""
         registered = self._spark.table(self.table).columns
-        if unregistered := {name: kind for name, kind in LOG_COLUMNS.items() if name not in registered}:
+        if unregistered := {name: kind for name, kind in HISTORY_COLUMNS.items() if name not in registered}:
             self._spark.sql(f"ALTER TABLE {self.table} ADD COLUMNS ({ddl(unregistered)})")
-        added = {name: kind for name, kind in LOG_COLUMNS.items() if name not in self.columns}
+        added = {name: kind for name, kind in HISTORY_COLUMNS.items() if name not in self.columns}
         if added:
             self.columns |= added
             write_document(self._spark, self._layout_path, self.columns)
@@ -68,8 +71,11 @@ class PredictionHistory:
         placed = derive(
             predictions, cohort_key=_cohort_key("cohort"), log_month="year(logged_at) * 100 + month(logged_at)"
         )
+        placed = placed if "is_served" in placed.columns else derive(placed, is_served="false")
         if self._spark.sql(f"SHOW PARTITIONS {self.table}").take(1):
-            placed = placed.join(self._near(placed).select(*_PREDICTION), _PREDICTION, "left_anti")
+            origin = "is_served" if "is_served" in self.columns else "NULL"
+            known = project(self._near(placed), known_id="prediction_id", known_at="logged_at", known_served=origin)
+            placed = placed.join(known, F.expr(_IS_KNOWN), "left_anti")
         rows = placed.select(*self.columns, *_PARTITION_COLUMNS)
         rows.hint("rebalance", *_PARTITION_COLUMNS).write.insertInto(self.table)
 
@@ -83,12 +89,12 @@ class PredictionHistory:
         self._spark.catalog.refreshTable(self.table)
         return self._spark.table(self.table)
 
-    def read(self, cohorts: Collection[str] = ()) -> DataFrame:
+    def read(self, cohorts: Collection[str] = (), with_origin: bool = False) -> DataFrame:
         """The predictions of the given cohorts, or all of them. Other cohorts' files are not opened."""
         rows = self._stored()
         if cohorts:
             rows = rows.where(f"cohort_key IN ({', '.join(_cohort_key(literal(name)) for name in cohorts)})")
-        return rows.select(*self.columns)
+        return rows.select([name for name in self.columns if with_origin or name != "is_served"])
 
     def clear(self, cohort: str | None = None) -> None:
         """Delete one cohort's predictions, or all, by overwriting their partitions with no rows."""

@@ -40,6 +40,11 @@ def lopsided(small, tmp_path_factory):
     {
         "cleaning_summary": 4,
         "run_all_stages": 0,
+        "serve_trained_models": 0,
+        "saved_bundle_bands": 0,
+        "evaluate_trained_models": 0,
+        "serve_and_monitor": 0,
+        "run_study": 0,
         "local_outlier_novelty": 0,
         "label_set_statistics": 0,
         "score_batch_uploads": 0,

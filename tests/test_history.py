@@ -27,7 +27,7 @@ def test_a_migrated_history_survives_a_new_catalog_and_overlapping_appends(spark
     stored.append(old)
     with pytest.raises(ValueError, match="Migrate it first"):
         stored.append(log)
-    assert stored.migrate() == list(LATER_LOG_COLUMNS)
+    assert stored.migrate() == [*LATER_LOG_COLUMNS, "is_served"]
 
     spark.sql(f"DROP TABLE {stored.table}")
     reopened = PredictionHistory(spark, str(tmp_path))
