@@ -11,17 +11,16 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate
 from riskloom.functions.literals import constant
+from riskloom.shipping import ship
 
 # Up to this many tasks hand in their partial sums directly; more are first added up by a shuffle.
 DIRECT_SUM_TASKS = 32
 SUMMING_BATCH_ROWS = 50_000
-MAX_SHIPPED_BYTES = 1 << 30
 
 
 def to_numpy(column: pa.Array) -> np.ndarray:
@@ -83,17 +82,12 @@ def apply_by_key(
     returns: str = "double",
 ) -> Column:
     """Apply to each row's vector the function of its key. Functions map a matrix to one result per row."""
-    pickled, loaded = cloudpickle.dumps(dict(functions)), {}
-    if len(pickled) > MAX_SHIPPED_BYTES:
-        raise ValueError(f"The fitted models take {len(pickled):,} bytes, too much to send to every task at once.")
-    shipped = SparkContext.getOrCreate().broadcast(pickled)
+    shipped = ship(dict(functions))
 
     @F.arrow_udf(returns)
     def apply_fitted(keys: pa.Array, vectors: pa.Array) -> pa.Array:
-        if not loaded:
-            loaded.update(cloudpickle.loads(shipped.value))
         groups = list(positions_by_key(keys))
-        results = [to_arrow(loaded[name](to_numpy(vectors.take(rows)))) for name, rows in groups]
+        results = [to_arrow(shipped.value[name](to_numpy(vectors.take(rows)))) for name, rows in groups]
         return pa.concat_arrays(results).take(np.argsort(np.concatenate([rows for _, rows in groups])))
 
     return apply_fitted(F.expr(key), F.expr(vector))
