@@ -18,6 +18,7 @@ from riskloom.frames import aggregate, derive, look_up, project, union
 from riskloom.llm.bm25 import Bm25Index
 from riskloom.llm.tasks import TEXT, with_computed
 from riskloom.llm.texts import LETTERS_AND_DIGITS, Lists, bounds_of, folded, hash_words, ngrams, ranges, runs
+from riskloom.shipping import ship
 from riskloom.workspace import materialize
 
 ENTRY_WORDS = 64
@@ -104,7 +105,7 @@ def _item_shards(items: DataFrame, shard_chars: int) -> Iterator[pa.Table]:
 
 
 def _with_leaks(docs: DataFrame, index: ItemIndex) -> DataFrame:
-    shipped = docs.sparkSession.sparkContext.broadcast(index)
+    shipped = ship(index)
 
     def search(texts: pa.Array) -> Sequence:
         return [pa.array(shipped.value.leaks(texts), pa.list_(_LEAK))]

@@ -28,6 +28,7 @@ from riskloom.llm.tables import one_row_per_id
 from riskloom.llm.tasks import in_chunks, in_whole_groups, map_batches
 from riskloom.llm.texts import Lists, bounds_of, runs
 from riskloom.settings import SEED
+from riskloom.shipping import ship
 from riskloom.workspace import materialize
 
 # Half a window's width, in standard deviations of the projected gap between two vectors that are just linked.
@@ -212,7 +213,7 @@ def near_duplicate_vectors(
         members = look_up(classes, spaces, ["label", "length"], "node")
         members = members.select("embedding", "node", "copies", "space", "n_vectors")
         sample = members.orderBy(F.xxhash64("node", F.lit(seed))).limit(sample_size).toArrow()
-        centres = spark.sparkContext.broadcast(search.clique_centres(sample, total))
+        centres = ship(search.clique_centres(sample, total))
         schema = ", ".join([*map(" ".join, members.dtypes), "clique int", "cells array<bigint>"])
         members = store(map_batches(members, lambda batches: search.place(batches, centres.value), schema))
 

@@ -21,6 +21,7 @@ from riskloom.llm.tasks import TEXT, bucket_counts, with_computed
 from riskloom.llm.texts import WORDS_AND_MARKS, Lists, bounds_of, hash_words, ngrams, ranges, utf8
 from riskloom.operators.ranking import nth_smallest, ranked_around
 from riskloom.settings import SEED
+from riskloom.shipping import ship
 from riskloom.workspace import materialize_counted
 
 # Log ratios are whole multiples of this, so that a sum does not depend on the batch that a text is in.
@@ -89,7 +90,7 @@ def resample(
     """
     if (k is None) == (share is None):
         raise ValueError("Give either k or share.")
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = ship(model)
 
     def weigh(texts: pa.Array) -> Sequence:
         return [shipped.value.log_weights(texts)]

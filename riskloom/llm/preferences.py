@@ -16,6 +16,7 @@ from riskloom.functions.literals import literal
 from riskloom.llm.tasks import TEXT, with_computed
 from riskloom.llm.texts import Lists, bounds_of
 from riskloom.llm.tokenizing import TextEncoder
+from riskloom.shipping import ship
 
 SIDES = ("chosen", "rejected")
 SECTIONS = ("prompt", *SIDES)
@@ -93,7 +94,7 @@ def format_preferences(
     role is empty. Rows without `conv_id` or `turn` are dropped. Repeated rows count once, and different rows with one
     turn number are all kept, in the order of their hashes. Other columns are ignored. Empty tables give an empty table.
     """
-    encoder = chosen.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file, special_as_text=True))
+    encoder = ship(TextEncoder(tokenizer_file, special_as_text=True))
 
     def encode(turns: pa.Array, sizes: pa.Array) -> Sequence:
         ids, mask = template.encode(turns.flatten(), encoder.value)

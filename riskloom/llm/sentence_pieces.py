@@ -21,6 +21,7 @@ from riskloom.llm.tasks import TEXT, with_computed
 from riskloom.llm.texts import Lists, utf8
 from riskloom.llm.viterbi import Remembered, Segmenter
 from riskloom.llm.word_cache import WordCache
+from riskloom.shipping import ship
 
 SPACE_MARK = "▁"
 
@@ -125,7 +126,7 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
     Null and empty texts have no ids. Every row is encoded by itself and keeps its other columns. User-defined symbols
     get no precedence over other pieces.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(model_file))
+    codec = ship(PieceCodec(model_file))
     return with_computed(docs, [TEXT], lambda texts: [codec.value.encode(texts).to_arrow()], "ids array<int>")
 
 
@@ -136,6 +137,6 @@ def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     space. Null and empty lists give an empty text, and control ids nothing. Null ids and ids beyond the vocabulary
     read as the unknown piece, and bytes that are not UTF-8 as U+FFFD. Other columns are kept.
     """
-    codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(model_file))
+    codec = ship(PieceCodec(model_file))
     spelled = with_computed(encoded, ["ids"], lambda ids: [codec.value.decode(ids)], "decoded binary")
     return derive(spelled, decoded="make_valid_utf8(string(decoded))")

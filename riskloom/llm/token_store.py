@@ -24,6 +24,7 @@ from riskloom.llm.tasks import TEXT, in_chunks, map_batches
 from riskloom.llm.texts import Lists, bounds_of
 from riskloom.llm.tokenizing import TextEncoder
 from riskloom.operators.ranking import running_totals
+from riskloom.shipping import ship
 
 MAX_SHARDS_PER_RANGE = 64
 
@@ -46,7 +47,7 @@ def write_token_store(
     document, with the greatest of their texts. Other columns are ignored. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_file))
+    encoder = ship(TextEncoder(tokenizer_file))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for shard in in_chunks(batches, shard_bytes):

@@ -24,6 +24,7 @@ from riskloom.llm.tables import sample_ids, with_membership
 from riskloom.llm.tasks import TEXT, bucket_counts, with_computed
 from riskloom.llm.texts import LETTERS_AND_DIGITS, Lists, distinct, eight_bytes, folded, hash_spans, mix, word_spans
 from riskloom.settings import SEED
+from riskloom.shipping import ship
 from riskloom.workspace import materialize
 
 BUCKET_BITS = 21
@@ -150,7 +151,7 @@ def fit_toxicity_model(
         raise ValueError("Give a prior in (0, 1) and 1 to 32,767 cues.")
     sampled_toxic = materialize(sample_ids(toxic_ids, max_toxic, seed))
     marked = with_membership(docs.select("doc_id", "text"), sampled_toxic, "is_toxic")
-    cues = docs.sparkSession.sparkContext.broadcast(_find_cues(marked, prior, max_cues))
+    cues = ship(_find_cues(marked, prior, max_cues))
 
     def featurise(texts: pa.Array) -> Sequence:
         found = Rates.of(texts, cues.value)
@@ -174,5 +175,5 @@ def fit_toxicity_model(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with `score`, from 0 to 1, added or replaced. Null and empty texts get the model's lowest score."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = ship(model)
     return with_computed(docs, [TEXT], lambda texts: [shipped.value.scores(texts)], "score double")
