@@ -106,15 +106,17 @@ def _place_in_tiles(members: DataFrame, radius: Fraction, tile_rows: int, store:
     heads = aggregate(sketches, ["shingle"], head="min_by(node, (int(log2(n_shingles)), node))")
     votes = store(aggregate(look_up(sketches, heads, ["shingle"], "node"), ["node"], head="mode(head, true)"))
 
-    beside_head = look_up(votes, project(members, head="node", of_head="shingles"), ["head"], "node")
-    common = "if(head = node, n_shingles, size(array_intersect(shingles, of_head)))"
-    measured = derive_once(beside_head.join(members, "node"), common=common)
-    measured = derive(measured, either="n_shingles + size(of_head) - common")
+    followers = votes.where("head != node")
+    head_sets = project(members, head="node", of_head="shingles")
+    head_sets = store(head_sets.join(followers.select("head").distinct(), "head"))
+    beside_head = members.join(look_up(followers, head_sets, ["head"], "node"), "node", "left")
+    measured = derive_once(beside_head, common="coalesce(array_size(array_intersect(shingles, of_head)), n_shingles)")
+    measured = derive(measured, either="n_shingles + coalesce(array_size(of_head), n_shingles) - common")
     measured = project(
         measured,
         "node",
         "copies",
-        head="if(2 * common >= either, head, node)",
+        head="if(2 * common >= either, coalesce(head, node), node)",
         near=f"2 * common >= either AND (either - common) * {radius.denominator} <= either * {radius.numerator}",
         load=f"greatest(n_shingles, {TILE_SHINGLES // tile_rows})",
     )
@@ -155,7 +157,7 @@ def _fill_tiles(members: DataFrame, places: DataFrame, store: Store) -> DataFram
 
 
 def _candidate_tiles(tiles: DataFrame, join: _Join, store: Store) -> DataFrame:
-    """The `content` of each tile beside that of every `other` that it must be compared with."""
+    """The pairs of different tiles that must be compared."""
     sharing = tiles.where("shared IS NOT NULL").select("family", "n_tiles", "content")
     schema = "order_no int, shingle bigint, family bigint, n_tiles int"
     postings = store(map_batches(sharing, join.further_prefixes, schema).distinct())
@@ -169,12 +171,19 @@ def _candidate_tiles(tiles: DataFrame, join: _Join, store: Store) -> DataFrame:
     pairs = union([families, derive(large, other_family="family", other_n_tiles="n_tiles")])
     pairs = derive(pairs, tile="explode(sequence(0, n_tiles - 1))").repartition("family", "tile", "other_family")
     pairs = derive(pairs, other_tile="explode(sequence(0, other_n_tiles - 1))")
-    pairs = store(pairs.where("family < other_family OR tile < other_tile"))
-    pairs = look_up(pairs, tiles.select("family", "tile", "content"), ["family", "tile"], "other_family, other_tile")
-    others = project(tiles, other_family="family", other_tile="tile", other="content")
-    pairs = look_up(pairs, others, ["other_family", "other_tile"], "family, tile")
-    by_themselves = tiles.where("size(members) > 1 AND NOT is_clique")
-    return union([pairs.select("content", "other"), by_themselves.select("content")])
+    return store(pairs.where("family < other_family OR tile < other_tile"))
+
+
+def _verify_tiles(tiles: DataFrame, pairs: DataFrame, join: _Join, store: Store) -> DataFrame:
+    """Link summaries from within each tile, and from between the paired ones."""
+    own, other = ["family", "tile"], ["other_family", "other_tile"]
+    paired = pairs.select(own).union(pairs.select(other)).distinct().join(tiles.select(*own, "first_node"), own)
+    paired = store(tiles.join(paired.select("first_node"), "first_node").select(*own, "content"))
+    between = look_up(pairs, paired, own, ", ".join(other))
+    between = look_up(between, paired.toDF(*other, "other"), other, ", ".join(own))
+    within = tiles.where("size(members) > 1 AND NOT is_clique")
+    contents = union([between.select("content", "other"), within.select("content")])
+    return map_batches(contents, join.verify, LINK_SUMMARY)
 
 
 def jaccard_components(
@@ -206,9 +215,10 @@ def jaccard_components(
         classes = store(aggregate(survivors, ["digest"], node="min(doc_id)", copies="count(*)"))
         members = project(survivors, "n_shingles", "shingles", node="doc_id").join(classes, "node")
         places = _place_in_tiles(members, radius, tile_rows, store)
-        candidates = _candidate_tiles(_fill_tiles(members, places, store), join, store)
+        tiles = _fill_tiles(members, places, store)
+        verified = _verify_tiles(tiles, _candidate_tiles(tiles, join, store), join, store)
         in_cliques = project(places.where("n_clique IS NOT NULL"), "node", parent="head", n_links="n_clique - copies")
-        summaries = store(union([map_batches(candidates, join.verify, LINK_SUMMARY), in_cliques]))
+        summaries = store(union([verified, in_cliques]))
 
         linked = look_up(survivors, resolve_links(classes, summaries, store), ["digest"], "doc_id")
         alone = derive(sets.where("digest IS NULL"), component_id="doc_id", n_links="0L")
