@@ -19,13 +19,15 @@ from functools import cached_property
 
 import numpy as np
 
-from riskloom.llm.texts import ODD, Lists, bounds_of, distinct
+from riskloom.llm.texts import ODD, Lists, bounds_of, distinct, mix
 
 MAGIC = int.from_bytes(b"RPG1", "little")
 # A rule takes the room of four symbols, so a rarer pair is not worth one.
 MIN_PAIR_COUNT = 5
-# A sweep replaces the pairs that are at least this fraction as frequent as the most frequent one.
-BAND = 1 / 8
+# A band reaches down to this fraction of the highest count, or of the last band's lower end if that is less.
+BAND = 1 / 6
+# Compression ends when all bands are done and a sweep shortens the sequence by less than this share.
+MIN_GAIN = 0.005
 # Up to this many distinct ids, symbols take two bytes.
 MAX_NARROW_TERMINALS = 3 << 14
 
@@ -36,13 +38,13 @@ def _pairs(sequence: np.ndarray) -> np.ndarray:
     return np.ndarray(len(sequence) - 1, f"<u{2 * width}", sequence, strides=(width,)).copy()
 
 
-def _frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
-    """Up to `limit` pairs of the top band, the most frequent last."""
-    ordered = np.sort(pairs)
-    reach = MIN_PAIR_COUNT - 1
+def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that are worth a rule and their counts, the most frequent last."""
+    ordered, reach = np.sort(pairs), MIN_PAIR_COUNT - 1
     values, counts = distinct(ordered[reach:].compress(ordered[reach:] == ordered[:-reach]))
-    in_band = np.flatnonzero(counts + reach >= BAND * (counts.max(initial=0) + reach))
-    return values[in_band[np.argsort(counts[in_band], kind="stable")][-limit:]]
+    # The pairs of a repeated phrase tie. In the order of their values, each would lose to its neighbour.
+    order = np.lexsort([mix(values.astype(np.uint64)), counts])
+    return values[order], counts[order] + reach
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,10 +82,14 @@ class Grammar:
         symbol = np.dtype("<u2" if len(terminals) <= MAX_NARROW_TERMINALS else "<u4")
         sequence = (np.cumsum(in_use) - 1).astype(symbol).take(ids)
         rules, lengths = np.empty((0, 2), symbol), np.ones(len(terminals), "<u4")
-        while len(sequence) > MIN_PAIR_COUNT and (n_free := np.iinfo(symbol).max - len(lengths)):
-            if not len(chosen := _frequent(pairs := _pairs(sequence), n_free)):
+        floor, gain = np.inf, 1.0
+        while len(sequence) > MIN_PAIR_COUNT and (floor > MIN_PAIR_COUNT or gain >= MIN_GAIN):
+            candidates, counts = _frequent(pairs := _pairs(sequence))
+            if not len(candidates) or not (n_free := np.iinfo(symbol).max - len(lengths)):
                 break
-            places, ranks = _occurrences(pairs, chosen)
+            floor = BAND * min(floor, counts[-1])
+            places, ranks = _occurrences(pairs, chosen := candidates[counts >= floor][-n_free:])
+            gain = len(places) / len(sequence)
             used = np.bincount(ranks, minlength=len(chosen)) > 0
             sequence[places] = (len(lengths) - 1 + np.cumsum(used))[ranks]
             stays = np.ones(len(sequence), bool)
