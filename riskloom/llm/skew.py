@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.frames import derive
 from riskloom.llm.tasks import in_large_batches
@@ -14,21 +15,27 @@ from riskloom.llm.texts import ranges, runs
 
 
 def salted(batches: Iterable[pa.RecordBatch], key: str, ceiling: int) -> Iterator[Sequence]:
-    """The columns, and the salt for `with_saturating_count`: 0 for a key's first `ceiling` rows, then 1, 2, ..."""
+    """The columns, and the salt for `with_saturating_count`.
+
+    It is 0 unless a key reaches the ceiling within the batch. Then one of its rows gets -1, and the others each a
+    positive number of their own.
+    """
     for batch in in_large_batches(batches):
         order = np.argsort(keys := batch[key].to_numpy())
-        salt = np.empty(len(keys), np.int32)
-        salt[order] = np.maximum(ranges(1 - ceiling, runs(keys[order])[1]), 0)
+        starts, counts = runs(keys[order])
+        full, salt = counts >= ceiling, np.zeros(len(keys), np.int32)
+        salt[order[ranges(starts[full], counts[full])]] = ranges(0, counts[full])
+        salt[order[starts[full]]] = -1
         yield *batch.columns, salt
 
 
 def with_saturating_count(rows: DataFrame, key: str, ceiling: int, order: Sequence[str] = ()) -> DataFrame:
     """Add `n_rows`: the number of rows with the same key, or `ceiling` if there are more.
 
-    A row with a `salt` comes from a batch that reached the ceiling by itself, so it need not meet the others.
-    That takes a single shuffle, in which no group gets more than `ceiling` rows from any batch. The rows of
-    a key below the ceiling come out side by side, sorted by `order`.
+    A batch that reaches the ceiling by itself sends one row to tell the key's other rows, and scatters the rest. That
+    takes a single shuffle, in which no group gets as many as `ceiling` rows from any batch. The rows of a key below
+    the ceiling come out side by side, sorted by `order`.
     """
-    rows = rows.repartition(key, "salt").sortWithinPartitions(key, "salt", *order)
-    together = f"count(*) OVER (PARTITION BY {key}, salt)"
-    return derive(rows, n_rows=f"int(if(salt > 0, {ceiling}, least({together}, {ceiling})))")
+    dealt = derive(rows.repartition(key, F.expr("greatest(salt, 0)")), lane="greatest(salt, 0)")
+    together = f"sum(if(salt = 0, 1, {ceiling})) OVER (PARTITION BY {key}, lane)"
+    return derive(dealt.sortWithinPartitions(key, "lane", *order), n_rows=f"int(least({together}, {ceiling}))")

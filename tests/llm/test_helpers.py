@@ -16,6 +16,7 @@ from riskloom.llm.scratch import scratch_tables
 from riskloom.llm.skew import salted, with_saturating_count
 from riskloom.llm.tasks import in_whole_groups, map_batches
 from riskloom.llm.texts import BETWEEN_SPACES, LETTERS_AND_DIGITS, folded, hash_words, utf8
+from riskloom.workspace import materialize
 from tests.llm.support import components_of
 
 
@@ -55,9 +56,11 @@ def test_saturating_counts_are_exact_below_the_ceiling_and_groups_stay_small(spa
     keys = np.random.default_rng(0).zipf(1.5, 20_000).tolist()
     rows = local_table(spark, zip(keys), "key bigint").repartition(4)
     rows = map_batches(rows, lambda batches: salted(batches, "key", 5), "key bigint, salt int")
-    counted, truth = with_saturating_count(rows, "key", 5).collect(), Counter(keys)
+    counted, truth = with_saturating_count(materialize(rows), "key", 5), Counter(keys)
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    counted = counted.collect()
     assert len(counted) == len(keys) and all(row.n_rows == min(truth[row.key], 5) for row in counted)
-    assert max(Counter((row.key, row.salt) for row in counted).values()) <= 4 * 5
+    assert max(Counter((row.key, row.lane) for row in counted).values()) <= 4 * 4
 
 
 def test_components_of_a_long_path_a_star_and_random_links(spark):
