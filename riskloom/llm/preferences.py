@@ -17,6 +17,7 @@ from riskloom.llm.tasks import TEXT, with_computed
 from riskloom.llm.texts import Lists, bounds_of
 from riskloom.llm.tokenizing import TextEncoder
 from riskloom.shipping import ship
+from riskloom.workspace import materialize
 
 SIDES = ("chosen", "rejected")
 SECTIONS = ("prompt", *SIDES)
@@ -65,9 +66,9 @@ def _side_by_side(turns: DataFrame, content: str) -> DataFrame:
 
 def _split_at_fork(turns: DataFrame) -> DataFrame:
     # Whether an earlier part already differs is settled on digests, so the texts are shuffled only once.
-    parts = _side_by_side(turns, "digest")
-    forks = aggregate(parts.where("chosen != rejected"), ["conv_id"], fork_part="min(part_no)")
-    past_fork = look_up(parts.select("conv_id", "part_no"), forks, ["conv_id"], "part_no").where("part_no > fork_part")
+    parts = materialize(project(_side_by_side(turns, "digest"), "conv_id", "part_no", differs="chosen != rejected"))
+    forks = aggregate(parts.where("differs"), ["conv_id"], fork_part="min(part_no)")
+    past_fork = look_up(parts, forks, ["conv_id"], "part_no").where("part_no > fork_part")
     pairs = _side_by_side(turns, "struct(role, text)").join(past_fork, ["conv_id", "part_no"], "left")
     agreeing = "array_append(zip_with(chosen, rejected, (one, other) -> one <=> other), false)"
     pairs = derive_once(pairs, n_prompt_turns=f"if(fork_part IS NULL, int(array_position({agreeing}, false)) - 1, 0)")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.texts import BETWEEN_SPACES, Lists, bounds_of, utf8, word_spans
 from riskloom.llm.word_cache import WordCache
@@ -18,14 +20,34 @@ WORDS_PER_CALL = 100
 # A word is cut again between an ASCII letter (1) and one of these marks (2), so "end" and "end." share an entry.
 _LETTER_OR_MARK = bytes((chr(byte) in string.ascii_letters) + 2 * (chr(byte) in ".,;:!?#$%&*") for byte in range(256))
 # Only a tokenizer that encodes this text alike in one piece and word by word is used word by word.
-_PROBE = "It's a  TEST,\n\tof 12 Words!! (Déjà-vu; x.y z) Á end?\r\n"
+_PROBE = "It's a  TEST,\n\tof 12 Words!! (Déjà-vu; x.y\u00a0z) A\u0301 end?\r\n"
+
+# Texts, where each one's words start, and the length of every word.
+Words = tuple[Lists, Lists, np.ndarray]
+
+
+def _bare_words(texts: Lists) -> Words:
+    """Words in lower case and without white space, for a tokenizer that marks word ends."""
+    lowered = texts.values.tobytes().lower()
+    kinds = np.frombuffer(lowered.translate(_LETTER_OR_MARK), np.uint8)
+    texts = Lists(np.frombuffer(lowered, np.uint8), texts.bounds)
+    return texts, *word_spans(texts, BETWEEN_SPACES, np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1)
+
+
+def _spaced_words(texts: Lists) -> Words:
+    """Words with the space before them. A byte-level tokenizer cuts at any space beside a visible ASCII character."""
+    data = np.append(texts.values, np.uint8(0))
+    visible = (data > 32) & (data < 127)
+    visible[texts.bounds] = False
+    cuts = np.flatnonzero((data[1:-1] == 32) & (visible[:-2] | visible[2:])) + 1
+    return texts, *word_spans(texts, b"\1" * 256, cuts)
 
 
 class TextEncoder:
     """Turns texts into ids, adding no special tokens. Broadcast it, and a worker keeps one cache for all its tasks.
 
-    A tokenizer that lower-cases, drops white space and marks word ends sees only the words that are not cached.
-    Any other sees every text whole. With `special_as_text`, the spelling of a special token is ordinary text.
+    A byte-level tokenizer, or one that lower-cases and marks word ends, sees only the words that are not cached. Any
+    other sees every text whole. With `special_as_text`, the spelling of a special token is ordinary text.
     """
 
     def __init__(self, tokenizer_file: str | Path, special_as_text: bool = False):
@@ -53,12 +75,20 @@ class TextEncoder:
         return [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     @cached_property
-    def _cache(self) -> WordCache | None:
-        if not self._ends_word.any():
+    def _cache(self) -> WordCache:
+        return WordCache(self._encode_words)
+
+    @cached_property
+    def _split(self) -> Callable[[Lists], Words] | None:
+        first_step = self._tokenizer.pre_tokenizer
+        if self._ends_word.any():
+            split = _bare_words
+        elif isinstance(first_step, ByteLevel) and first_step.use_regex and self._tokenizer.normalizer is None:
+            split = _spaced_words
+        else:
             return None
-        cache = WordCache(self._encode_words)
-        by_word = self._encode_by_word(utf8(pa.array([_PROBE.encode().lower()])), cache)
-        return cache if np.array_equal(by_word.values, self._encode_whole([_PROBE]).values) else None
+        by_word = self._cache.encode(*split(utf8(pa.array([_PROBE]))))
+        return split if np.array_equal(by_word.values, self._encode_whole([_PROBE]).values) else None
 
     def _encode_whole(self, texts: list[str]) -> Lists:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -77,12 +107,6 @@ class TextEncoder:
         both = Lists(np.append(joined, others.values), bounds_of(np.append(np.diff(ends, prepend=0), others.lengths)))
         return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
 
-    @staticmethod
-    def _encode_by_word(lowered: Lists, cache: WordCache) -> Lists:
-        kinds = np.frombuffer(lowered.values.tobytes().translate(_LETTER_OR_MARK), np.uint8)
-        cuts = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
-        return cache.encode(lowered, *word_spans(lowered, BETWEEN_SPACES, cuts))
-
     def id_of(self, token: str) -> int:
         if (number := self._tokenizer.token_to_id(token)) is None:
             raise ValueError(f"The vocabulary has no token {token!r}.")
@@ -92,6 +116,6 @@ class TextEncoder:
         data = utf8(texts)
         lowered = data.values.tobytes().lower()
         # Added tokens are matched before the text is lower-cased or split.
-        if self._cache is None or any(token in lowered for token in self._added_tokens):
+        if self._split is None or any(token in lowered for token in self._added_tokens):
             return self._encode_whole(texts.fill_null("").to_pylist())
-        return self._encode_by_word(Lists(np.frombuffer(lowered, np.uint8), data.bounds), self._cache)
+        return self._cache.encode(*self._split(data))

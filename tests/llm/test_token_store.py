@@ -18,7 +18,7 @@ from riskloom.llm.tokenizing import TextEncoder
 from riskloom.llm.word_cache import WordCache
 from tests.llm.support import Prose, by_id, documents
 
-FRAGMENTS = [*"aSz .,!'\n\t1<|é̸́  \x1c\0İΣß梦😀", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aSz   .,!'\n\t1<|é\u0301\u0338\u00a0\u2003\x1c\0İΣß梦😀", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -27,15 +27,17 @@ def library_ids():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.fixture(scope="module")
-def encoder():
-    return TextEncoder(tokenizer_file(WORD_VOCABULARY))
+@pytest.fixture(scope="module", params=[WORD_VOCABULARY, "byte_bpe_50k.json"])
+def encoders(request):
+    return TextEncoder(file := tokenizer_file(request.param)), Tokenizer.from_file(str(file))
 
 
-@settings(deadline=None, database=None, max_examples=500)
-@given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=3))
-def test_encoding_by_cached_words_equals_the_library(encoder, library_ids, texts):
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == list(map(library_ids, texts))
+@settings(deadline=None, database=None, max_examples=1000)
+@given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=3))
+def test_encoding_by_cached_words_equals_the_library(encoders, texts):
+    own, library = encoders
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in own.encode(pa.array(texts, pa.string()))] == expected
 
 
 def test_a_full_cache_forgets_words_but_never_confuses_them():
