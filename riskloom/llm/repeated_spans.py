@@ -23,8 +23,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate, derive, project, union
+from riskloom.frames import HOT_KEYS, aggregate, derive, project, union
 from riskloom.llm.scratch import scratch_tables
 from riskloom.llm.skew import salted, with_saturating_count
 from riskloom.llm.suffix_array import suffix_arrays
@@ -48,6 +49,7 @@ BLOCK_WINDOWS = 1 << 16
 
 # `anchor` counts from the piece's first byte. A row without one only marks `n_windows` windows from `start` on.
 _PIECES = "doc_id bigint, start int, n_windows int, anchor int, core bigint, bytes binary"
+_PIECE_COLUMNS = [field.split()[0] for field in _PIECES.split(",")]
 
 
 class _Runs(NamedTuple):
@@ -185,14 +187,20 @@ class _Windows:
 
 
 def _merged(pieces: DataFrame) -> DataFrame:
-    """The earliest of all identical pieces, with each group's pieces side by side in corpus order."""
-    merged = aggregate(pieces, ["core", "bytes", "n_windows", "anchor"], place="min(doc_id * 4294967296BD + start)")
-    placed = derive(merged, start="int(pmod(place, 4294967296))")
-    placed = derive(placed, doc_id="(place - start) div 4294967296")
-    columns = [field.split()[0] for field in _PIECES.split(",")]
-    dealt = map_batches(placed.select(columns), lambda batches: salted(batches, "core", CROWD), f"{_PIECES}, salt int")
+    """The earliest of all identical pieces. A place is one decimal, because tasks can hash-aggregate that."""
+    merged = aggregate(pieces, ["core", "bytes", "n_windows", "anchor"], place=f"min(doc_id * {2**32}BD + start)")
+    placed = derive(merged, start=f"int(pmod(place, {2**32}))")
+    return derive(placed, doc_id=f"(place - start) div {2**32}").select(_PIECE_COLUMNS)
+
+
+def _in_groups(pieces: DataFrame) -> DataFrame:
+    """Stored pieces with their group's size. Those of an uncrowded group lie side by side in corpus order."""
+    crowded = aggregate(pieces, ["core"], crowd="count(*)").where(f"crowd >= {CROWD}")
+    largest = F.broadcast(crowded.orderBy(F.desc("crowd"), "core").limit(HOT_KEYS))
+    scattered = f"if(crowd IS NULL, 0, 1 + pmod(hash(doc_id, start), {2**30}))"
+    dealt = derive(pieces.join(largest, "core", "left"), salt=scattered)
     counted = with_saturating_count(dealt, "core", CROWD, order=["doc_id", "start"])
-    return project(counted, *columns, "n_rows", unit=f"if(n_rows < {CROWD}, core, xxhash64(doc_id, start))")
+    return project(counted, *_PIECE_COLUMNS, "n_rows", unit=f"if(n_rows < {CROWD}, core, xxhash64(doc_id, start))")
 
 
 def _divided(pieces: DataFrame, length: int, n_offsets: int) -> DataFrame:
@@ -240,7 +248,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         marks, n_offsets = [pieces.where("anchor IS NULL")], windows.n_offsets
         unsettled = pieces.where("anchor IS NOT NULL")
         while not unsettled.isEmpty():
-            outcome = store(map_batches(_merged(unsettled), windows.settle, _PIECES))
+            outcome = store(map_batches(_in_groups(store(_merged(unsettled))), windows.settle, _PIECES))
             marks.append(derive(outcome.where("anchor IS NULL"), n_windows="-n_windows"))
             n_offsets = max(n_offsets // FAN_OUT, 1)
             unsettled = _divided(outcome.where("anchor IS NOT NULL"), min_bytes, n_offsets)
