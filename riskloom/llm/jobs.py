@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import aggregate, project
@@ -17,8 +13,7 @@ from riskloom.llm.licenses import fit_license_model, scan_licenses
 from riskloom.llm.repeated_spans import remove_repeated_spans
 from riskloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from riskloom.llm.tables import read_corpus_table, tokenizer_file
-from riskloom.llm.tasks import TEXT, with_computed
-from riskloom.llm.texts import Lists
+from riskloom.llm.tasks import TEXT
 from riskloom.llm.token_store import read_token_store, write_token_store
 from riskloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from riskloom.workspace import output_folder
@@ -76,19 +71,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
 
 
-def _checksums(column: pa.Array) -> Sequence:
-    ids = Lists.from_arrow(column)
-    return ids.lengths, [zlib.crc32(row.astype("<u4")) for row in ids]
-
-
 def stored_token_checksums(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as compressed token ids to the new folder `tokens`, and checksum each document as read back."""
     docs, path = read_corpus_table(spark, data_dir, "documents"), f"{output_folder(spark, output_dir)}/tokens"
     write_token_store(docs, path, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
-    stored = read_token_store(spark, path)
-    return with_computed(stored, ["ids"], _checksums, "n_tokens bigint, ids_crc32 bigint").drop("ids")
+    stored = read_token_store(spark, path, packed=True)
+    return project(stored, "doc_id", "start", n_tokens="length(ids) div 4", ids_crc32="crc32(ids)")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,19 +65,22 @@ def write_token_store(
     project(summed, *totals.columns, start="n_tokens_through - n_tokens").write.parquet(f"{path}/index")
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document: `doc_id`, its `start` in the stream, and its `ids`."""
+def read_token_store(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """One row per document: `doc_id`, its `start` in the stream, and its `ids`.
+
+    If `packed`, these are the bytes of little-endian unsigned 32-bit numbers, which move faster than an array.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
             for start, doc_ids, lengths, grammar in zip(*batch.columns):
                 ids = Lists(Grammar.from_bytes(grammar.as_py()).read_all().view(np.int32), bounds_of(lengths.values))
-                yield doc_ids.values, start.as_py() + ids.bounds[:-1], ids.to_arrow()
+                yield doc_ids.values, start.as_py() + ids.bounds[:-1], ids.to_binary() if packed else ids.to_arrow()
 
     shards, index = _tables(spark, path)
     placed = join_summary(shards, index.select("first_doc_id", "start"), ["first_doc_id"])
     placed = placed.select("start", "doc_ids", "lengths", "grammar")
-    return map_batches(placed, expand, "doc_id bigint, start bigint, ids array<int>")
+    return map_batches(placed, expand, f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}")
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> np.ndarray:
