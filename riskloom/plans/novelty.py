@@ -12,6 +12,7 @@ from riskloom.novelty.boundary import LANDMARKS, POOL_ROWS, one_class_boundary
 from riskloom.novelty.flags import flag_novel, rank_and_flag
 from riskloom.novelty.gaussian import empirical_mahalanobis, fit_scatter, shrunk_mahalanobis
 from riskloom.novelty.isolation import isolation_forest
+from riskloom.operators.neighbours import SLACK
 from riskloom.plans.preparation import prepared_cohorts
 from riskloom.workspace import materialize
 
@@ -45,18 +46,32 @@ def empirical_mahalanobis_novelty(spark: SparkSession, data_dir: str, cohorts: C
 
 
 def knn_distance_novelty(
-    spark: SparkSession, data_dir: str, cohort: str = "liver", k: int = proximity.DISTANCE_NEIGHBOURS
+    spark: SparkSession,
+    data_dir: str,
+    cohort: str = "liver",
+    k: int = proximity.DISTANCE_NEIGHBOURS,
+    slack: float = SLACK,
 ) -> DataFrame:
-    """Flag patients by their mean distance to the nearest train patients."""
-    graph = proximity.neighbour_graph(prepared_cohorts(spark, data_dir, cohort), k)
+    """Flag patients by their mean distance to the nearest train patients.
+
+    No neighbour is more than 1 + `slack` times as far as the true one. A slack of 0 is exact, and costs more.
+    """
+    graph = proximity.neighbour_graph(prepared_cohorts(spark, data_dir, cohort), k, slack)
     return flag_novel(proximity.neighbour_distance(graph, k)).select(*_SCORES)
 
 
 def local_outlier_novelty(
-    spark: SparkSession, data_dir: str, cohort: str = "diabetes", k: int = proximity.DENSITY_NEIGHBOURS
+    spark: SparkSession,
+    data_dir: str,
+    cohort: str = "diabetes",
+    k: int = proximity.DENSITY_NEIGHBOURS,
+    slack: float = SLACK,
 ) -> DataFrame:
-    """Flag patients whose surroundings are much sparser than those of their nearest train patients."""
-    graph = materialize(proximity.neighbour_graph(prepared_cohorts(spark, data_dir, cohort), k))
+    """Flag patients whose surroundings are much sparser than those of their nearest train patients.
+
+    No neighbour is more than 1 + `slack` times as far as the true one. A slack of 0 is exact, and costs more.
+    """
+    graph = materialize(proximity.neighbour_graph(prepared_cohorts(spark, data_dir, cohort), k, slack))
     return flag_novel(proximity.local_outlier_factor(graph)).select(*_SCORES)
 
 

@@ -43,15 +43,15 @@ def test_empirical_distances_survive_a_singular_covariance(spark, odd):
         assert_flags_follow_train_scores(scored.distance, scored.distance_cutoff, scored.flagged, train)
 
 
-def test_neighbour_distances_are_exact(spark, medium):
-    scored = pandas_of(novelty.knn_distance_novelty(spark, medium.path), "record_id")
+def test_neighbour_distances_without_slack_are_exact(spark, medium):
+    scored = pandas_of(novelty.knn_distance_novelty(spark, medium.path, slack=0), "record_id")
     _, train, features = brute_force.shipped(medium, "liver")
     assert scored.score.to_numpy() == approx(brute_force.neighbour_distance(features, train))
     assert_flags_follow_train_scores(scored.score, scored.cutoff, scored.flagged, train)
 
 
-def test_local_outlier_factors_are_exact(spark, medium):
-    scored = pandas_of(novelty.local_outlier_novelty(spark, medium.path), "record_id")
+def test_local_outlier_factors_without_slack_are_exact(spark, medium):
+    scored = pandas_of(novelty.local_outlier_novelty(spark, medium.path, slack=0), "record_id")
     _, train, features = brute_force.shipped(medium, "diabetes")
     assert scored.score.to_numpy() == approx(brute_force.local_outlier_factor(features, train))
     assert_flags_follow_train_scores(scored.score, scored.cutoff, scored.flagged, train)
