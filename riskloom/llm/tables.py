@@ -26,7 +26,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def one_row_per_id(rows: DataFrame, identifier: str = "doc_id", content: str = "text") -> DataFrame:
-    """Drop rows without an id. Of rows that repeat one, keep the one with the greatest content."""
+    """Drop rows without an id. Of rows that repeat one, keep one with the greatest content."""
     place = f"place_{uuid.uuid4().hex}"
     ranking = f"row_number() OVER (PARTITION BY {identifier} ORDER BY {content} DESC)"
     return derive(rows.where(f"{identifier} IS NOT NULL"), **{place: ranking}).where(f"{place} = 1").drop(place)

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from riskloom.frames import local_table, look_up
@@ -20,7 +20,6 @@ from riskloom.workspace import materialize
 from tests.llm.support import components_of
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("ab é\n\0", max_size=60), max_size=6))
 def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
     hashed = hash_words(utf8(pa.array(["skipped", *texts], pa.string())[1:]), BETWEEN_SPACES)

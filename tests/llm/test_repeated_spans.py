@@ -35,7 +35,7 @@ def assert_exact(spark, texts, length):
     assert {doc_id: (row.removed_spans, row.kept_bytes) for doc_id, row in found.items()} == brute_force(texts, length)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.binary(max_size=20) | st.lists(st.sampled_from([0, 1, 255]), max_size=60).map(bytes), min_size=1))
 def test_grouping_sorts_the_suffixes_of_every_string(strings):
     data = utf8(pa.array(strings, pa.binary()))

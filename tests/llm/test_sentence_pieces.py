@@ -52,7 +52,7 @@ def unigram(tmp_path_factory):
     return PieceCodec(file), SentencePieceProcessor(model_file=str(file))
 
 
-@settings(deadline=None, database=None, max_examples=500)
+@settings(max_examples=500)
 @given(text=st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join))
 def test_a_bpe_model_gives_the_ids_of_the_library_and_decodes_them(bpe, text):
     codec, library = bpe
@@ -61,14 +61,13 @@ def test_a_bpe_model_gives_the_ids_of_the_library_and_decodes_them(bpe, text):
     assert codec.decode(ids.to_arrow())[0].as_py().decode() == text.replace("▁", " ")
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(texts=st.lists(st.text("ab  xé", max_size=60), min_size=1, max_size=3))
 def test_a_unigram_model_gives_the_ids_of_the_library(unigram, texts):
     codec, library = unigram
     assert [ids.tolist() for ids in codec.encode(pa.array(texts))] == library.encode(texts)
 
 
-@settings(deadline=None, database=None)
 @given(st.text("ab▁", max_size=12))
 def test_no_segmentation_scores_higher(text):
     pieces = list(Segmenter(scores := made_up_scores(), by_merging=False).pieces(text))

@@ -32,7 +32,7 @@ def encoders(request):
     return TextEncoder(file := tokenizer_file(request.param)), Tokenizer.from_file(str(file))
 
 
-@settings(deadline=None, database=None, max_examples=1000)
+@settings(max_examples=1000)
 @given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=3))
 def test_encoding_by_cached_words_equals_the_library(encoders, texts):
     own, library = encoders
@@ -48,7 +48,7 @@ def test_a_full_cache_forgets_words_but_never_confuses_them():
         assert ids.values.tolist() == [*text.replace(" ", "").encode()]
 
 
-@settings(deadline=None, database=None, max_examples=200)
+@settings(max_examples=200)
 @given(st.lists(st.integers(0, 3), max_size=80), st.integers(1, 30), st.integers(0, 2500), st.integers(0, 2500))
 def test_any_range_of_a_grammar_reads_back(pattern, repeats, one, other):
     ids = pattern * repeats
