@@ -11,9 +11,8 @@ from riskloom.llm.importance_resampling import select_by_quality
 from riskloom.llm.jaccard_join import jaccard_components
 from riskloom.llm.licenses import fit_license_model, scan_licenses
 from riskloom.llm.repeated_spans import remove_repeated_spans
-from riskloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskloom.llm.sentence_pieces import encode_pieces
 from riskloom.llm.tables import read_corpus_table, tokenizer_file
-from riskloom.llm.tasks import TEXT
 from riskloom.llm.token_store import read_token_store, write_token_store
 from riskloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from riskloom.workspace import output_folder
@@ -88,6 +87,5 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and say whether they decode to its text again."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(read_corpus_table(spark, data_dir, "documents"), model), model)
-    return project(decoded, "doc_id", "ids", n_tokens="bigint(size(ids))", round_trip=f"decoded = {TEXT}")
+    docs, model = read_corpus_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return project(encode_pieces(docs, model, verify=True), "doc_id", "ids", "round_trip", n_tokens="bigint(size(ids))")

@@ -120,14 +120,20 @@ class PieceCodec:
         return Lists(spelled.values, spelled.bounds[ids.bounds]).to_binary()
 
 
-def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str | Path, verify: bool = False) -> DataFrame:
     """Add or replace `ids`: the pieces of `text`, without marks for its beginning and end.
 
-    Null and empty texts have no ids. Every row is encoded by itself and keeps its other columns. User-defined symbols
-    get no precedence over other pieces.
+    With `verify`, the same task decodes them again, and `round_trip` says whether that gave the text. Null and empty
+    texts have no ids. Every row is encoded by itself and keeps its other columns, and an empty table gives an empty
+    table. User-defined symbols get no precedence over other pieces.
     """
     codec = ship(PieceCodec(model_file))
-    return with_computed(docs, [TEXT], lambda texts: [codec.value.encode(texts).to_arrow()], "ids array<int>")
+
+    def encode(texts: pa.Array) -> Sequence:
+        ids = codec.value.encode(texts).to_arrow()
+        return [ids, pc.equal(codec.value.decode(ids), texts.cast(pa.binary()))] if verify else [ids]
+
+    return with_computed(docs, [TEXT], encode, "ids array<int>" + ", round_trip boolean" * verify)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:

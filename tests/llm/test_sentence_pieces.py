@@ -99,6 +99,11 @@ def test_decoding_control_unknown_and_broken_ids(spark, bpe):
     assert [row.decoded for row in found.orderBy("doc_id").collect()] == ["", "hello", "hello" + " ⁇ " * 3, "�"]
 
 
+def test_verifying_tells_which_texts_do_not_come_back(spark):
+    encoded = encode_pieces(documents(spark, {1: "a b", 2: "a▁b", 3: None}), tokenizer_file(PIECE_MODEL), verify=True)
+    assert [row.round_trip for row in encoded.orderBy("doc_id").collect()] == [True, False, True]
+
+
 def test_the_sample_corpus(spark, small, bpe):
     found = by_id(piece_round_trip(spark, small.path))
     for row in small.rows("documents"):
