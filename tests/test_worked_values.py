@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 from datetime import date, datetime
@@ -9,7 +10,7 @@ from datetime import date, datetime
 import pytest
 from pytest import approx
 
-from riskloom.plans import cleaning, evaluation, explanation, exploration, history, results, serving
+from riskloom.plans import cleaning, evaluation, explanation, exploration, history, ingestion, preparation, results, serving
 
 NOON = datetime(2025, 3, 4, 12)
 
@@ -326,3 +327,99 @@ def test_correlations_use_complete_pairs(on_liver):
     assert pair == close_to((4, 1))
     ranking = on_liver(exploration.target_correlation_ranking, "strength_rank field_name correlation")[:3]
     assert ranking == close_to((1, "tb", -3 / 10.5**0.5), (2, "age", -15 / (6550 * 5 / 6) ** 0.5), (3, "db", None))
+
+
+def delivered(cohort: str, file_kind: str, lines: dict[int, str | None]) -> list[dict]:
+    same = {"delivery_id": 1, "cohort": cohort, "file_kind": file_kind}
+    return [same | {"line_no": number, "line_text": text} for number, text in lines.items()]
+
+
+def test_a_lost_line_does_not_shift_the_pairing(run):
+    features = {0: "age,thal", 1: " 55 ,NA", 3: "60,3", 4: "60,3,1", 5: "old,3", 6: "6e1,any", 7: ""}
+    targets = {0: "num", 1: "2", 2: "0", 3: "NaN", 4: "1", 5: "1", 6: "0"}
+    lines = delivered("heart", "features", features) * 2 + delivered("heart", "targets", targets)
+    found = run(ingestion.ingest_paired_files, "line_no status cells diagnosis", source_lines=lines, field_specs=FIELDS)
+    assert found == [
+        (1, "ok", [" 55 ", None], "2"),
+        (2, "no_features", None, None),
+        (3, "no_target", None, None),
+        (4, "bad_width", None, None),
+        (5, "bad_number", None, None),
+        (6, "ok", ["6e1", "any"], "0"),
+        (7, "no_features", None, None),
+    ]
+
+
+def test_headerless_lines_are_typed_but_not_cleaned(run):
+    texts = ["1,0,70,20,NA,-3.5,.5,30,1", "", None, "1,2,3", "1,Infinity,3,4,5,6,7,8,0", ",,,,,,,,"]
+    lines = delivered("diabetes", "headerless", dict(enumerate(texts))) * 2
+    assert run(ingestion.ingest_headerless_files, "line_no status glucose insulin bmi outcome", source_lines=lines) == [
+        (0, "ok", 0, None, -3.5, 1),
+        (3, "bad_width", None, None, None, None),
+        (4, "bad_number", None, None, None, None),
+        (5, "ok", None, None, None, None),
+    ]
+
+
+def in_digest_order(prefix: str, record_ids) -> list[int]:
+    return sorted(record_ids, key=lambda record_id: hashlib.md5(f"{prefix}:{record_id}".encode()).hexdigest())
+
+
+DRAWN_IDS = in_digest_order("42", range(8))
+
+
+@pytest.fixture
+def on_split_liver(run, small):
+    """Run a job on six ill and two healthy patients, numbered so that the split draws them in the order given.
+
+    The first two ill ones and the first healthy one are tested. That leaves the ages 10, 20, 30, 100 and a gap.
+    """
+    patients = [(200, "Other", 1), (None, None, 1), (10, "Male", 1), (20, "Female", 1), (None, "Male", 1)]
+    patients += [(30, "Female", 1), (25, "Male", 2), (100, None, 2)]
+    tables = dict.fromkeys(["heart_records", "diabetes_records", "ckd_records"], ())
+    tables["field_specs"] = small.rows("field_specs")
+    tables["liver_records"] = [
+        {"record_id": record_id, "age": age, "gender": gender, "tb": 1.999, "db": 1, "selector": selector}
+        for record_id, (age, gender, selector) in zip(DRAWN_IDS, patients)
+    ]
+    return lambda job, columns: [row[1:] for row in run(job, f"cohort {columns}", **tables) if row[0] == "liver"]
+
+
+def test_each_class_gives_a_fifth_rounded_up_and_the_smaller_one_sets_the_folds(on_split_liver):
+    splits = dict(on_split_liver(preparation.stratified_split, "record_id split"))
+    assert [splits[record_id] for record_id in DRAWN_IDS] == ["test"] * 2 + ["train"] * 4 + ["test", "train"]
+    assigned = on_split_liver(preparation.stratified_folds, "repeat_no record_id n_folds fold")
+    folds = {row[:2]: row[2:] for row in assigned}
+    for repeat_no in range(3):
+        ill = in_digest_order(f"42:{repeat_no}", DRAWN_IDS[:6])
+        assert [folds[repeat_no, record_id] for record_id in ill] == [(2, 0)] * 3 + [(2, 1)] * 3
+
+
+def test_the_preparation_learns_from_train_rows_alone(on_split_liver):
+    columns = "field_name n_missing median lower_bound upper_bound mode_value categories"
+    fits = {row[0]: row[1:] for row in on_split_liver(preparation.fit_preparation, columns)}
+    # With the median in the gap, the quartiles are 20 and 30.
+    assert fits["age"] == (1, 25, 5, 45, None, None) and fits["alb"] == (5, 0, 0, 0, None, None)
+    assert fits["gender"] == (1, None, None, None, "Female", ["Female", "Male"])
+    features = dict(on_split_liver(preparation.preprocess_cohorts, "record_id features"))
+    assert features[DRAWN_IDS[0]] == approx([45, 1.999, 1, 0, 0, 0, 0, 0, 0, 0, 0.5, -1])
+    assert [features[record_id][0] for record_id in DRAWN_IDS] == [45, 25, 10, 20, 25, 30, 25, 45]
+    # The prepared train ages have mean 26 and variance 134, and the gender codes mean 0.4 and variance 0.24.
+    scaled = dict(on_split_liver(preparation.standardize_features, "record_id features"))
+    assert scaled[DRAWN_IDS[0]] == approx([19 / math.sqrt(134), *[0] * 10, -1.4 / math.sqrt(0.24)], abs=1e-9)
+
+
+def test_each_variant_changes_one_choice(on_split_liver):
+    found = {row[:2]: row[2] for row in on_split_liver(preparation.preparation_variants, "variant record_id features")}
+    # The ages of the oldest patient and of one without an age, the code of an unseen gender, and the feature count.
+    expected = {
+        "standard": (45, 25, -1, 12),
+        "no_clipping": (200, 25, -1, 12),
+        "no_derived": (45, 25, -1, 10),
+        "mean_fill": (40 + 1.5 * 20, 40, -1, 12),
+        "keep_missing": (47.5 + 1.5 * 30, None, -1, 12),
+        "leaky": (47.5 + 1.5 * 23.75, 27.5, 2, 12),
+    }
+    for variant, values in expected.items():
+        oldest, unknown = (found[variant, record_id] for record_id in DRAWN_IDS[:2])
+        assert (oldest[0], unknown[0], oldest[-1], len(oldest)) == values
