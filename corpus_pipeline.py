@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.cli import run_program
 from riskloom.frames import derive
 from riskloom.llm.decontamination import find_leaks
 from riskloom.llm.importance_resampling import select_by_quality
@@ -68,3 +69,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    run_program("corpus_pipeline", "Turn raw documents into token ids on Spark.", {"Pipeline": [run]})

@@ -5,12 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import JOBS, TOPICS, Job
+from riskloom.jobs import TOPICS, Job
 from riskloom.models.training import FIXED_MODELS
 from riskloom.plans.history import clear_cohort, open_history
 from riskloom.plans.training import load_bundles
@@ -18,6 +18,8 @@ from riskloom.session import build_session
 from riskloom.sources.store import MissingInputError, Store, logger
 from riskloom.streaming.runner import Pace
 
+Topics = Mapping[str, Sequence[Job]]
+
 # How a parameter becomes an option, by the parameter's annotation.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "str": {},
@@ -56,26 +58,40 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **usual | option)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _by_name(topics: Topics) -> dict[str, Job]:
+    return {job.__name__: job for jobs in topics.values() for job in jobs}
+
+
+def _common_options() -> list[argparse.ArgumentParser]:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit names one")
     common.add_argument("--save-to", metavar="PATH", help="write the result as a new Parquet table")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise, print this many of its rows")
+    return [common]
 
-    parser = argparse.ArgumentParser(prog="riskloom", description="Risk scoring for patient cohorts on Spark.")
+
+def _add_jobs(parser: argparse.ArgumentParser, topics: Topics) -> Any:
+    """Give the parser a subcommand per job, and return the subcommands."""
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     commands.add_parser("list", help="name and describe every job")
-    clearing = commands.add_parser("clear_history", parents=[common], help="delete predictions from a stored history")
+    for name, job in _by_name(topics).items():
+        _add_options(commands.add_parser(name, parents=_common_options(), description=inspect.getdoc(job)), job)
+    return commands
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskloom", description="Risk scoring for patient cohorts on Spark.")
+    clearing = _add_jobs(parser, TOPICS).add_parser(
+        "clear_history", parents=_common_options(), help="delete predictions from a stored history"
+    )
     clearing.add_argument("--output-dir", required=True, help="the folder that holds the history")
     scope = clearing.add_mutually_exclusive_group(required=True)
     scope.add_argument("--cohort")
     scope.add_argument("--all-cohorts", action="store_true")
-    for name, job in JOBS.items():
-        _add_options(commands.add_parser(name, parents=[common], description=inspect.getdoc(job)), job)
     return parser
 
 
-def _run(spark: SparkSession, command: str, options: dict[str, Any]) -> DataFrame:
+def _run(spark: SparkSession, jobs: Mapping[str, Job], command: str, options: dict[str, Any]) -> DataFrame:
     if command == "clear_history":
         Store.at(spark, options["output_dir"]).require("history", made_by="serving")
         return clear_cohort(open_history(spark, options["output_dir"]), options["cohort"])
@@ -85,19 +101,18 @@ def _run(spark: SparkSession, command: str, options: dict[str, Any]) -> DataFram
         "Bundles": lambda folder: load_bundles(Store.at(spark, folder)),
         "Pace": lambda interval: Pace(interval=interval),
     }
-    parameters = inspect.signature(JOBS[command]).parameters
+    parameters = inspect.signature(jobs[command]).parameters
     for name, given in options.items():
         if read := readers.get(_type_name(parameters[name])):
             options[name] = read(given)
-    return JOBS[command](spark, **options)
+    return jobs[command](spark, **options)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def _dispatch(parser: argparse.ArgumentParser, topics: Topics, arguments: Sequence[str] | None) -> None:
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
     if command == "list":
-        for topic, jobs in TOPICS.items():
+        for topic, jobs in topics.items():
             print(topic, *(f"  {job.__name__}: {_summary(job)}" for job in jobs), sep="\n")
         return
 
@@ -105,10 +120,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.setLevel(logging.INFO)
     master, save_to, shown_rows = (options.pop(name) for name in ("master", "save_to", "show"))
     try:
-        result = _run(SparkSession.getActiveSession() or build_session(master), command, options)
+        result = _run(SparkSession.getActiveSession() or build_session(master), _by_name(topics), command, options)
     except (ValueError, MissingInputError) as refusal:
-        parser.exit(2, f"riskloom: {refusal}\n")
+        parser.exit(2, f"{parser.prog}: {refusal}\n")
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(shown_rows, truncate=60)
+
+
+def run_program(name: str, description: str, topics: Topics, arguments: Sequence[str] | None = None) -> None:
+    """Offer another set of jobs as a command line of the same kind."""
+    _add_jobs(parser := argparse.ArgumentParser(prog=name, description=description), topics)
+    _dispatch(parser, topics, arguments)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    _dispatch(build_parser(), TOPICS, arguments)
