@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import aggregate, project
@@ -10,6 +12,7 @@ from riskloom.llm.embedding_dedup import near_duplicate_vectors
 from riskloom.llm.importance_resampling import select_by_quality
 from riskloom.llm.jaccard_join import jaccard_components
 from riskloom.llm.licenses import fit_license_model, scan_licenses
+from riskloom.llm.preferences import format_preferences
 from riskloom.llm.repeated_spans import remove_repeated_spans
 from riskloom.llm.sentence_pieces import encode_pieces
 from riskloom.llm.tables import read_corpus_table, tokenizer_file
@@ -24,6 +27,10 @@ TOXIC_FROM_SCORE = 0.7
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 PIECE_MODEL = "piece_bpe_32k.model"
+CHAT_VOCABULARY = "byte_bpe_50k.json"
+
+# Plain SQL definitions of the deduplicating jobs, for tables in which every id occurs once.
+SQL_FOLDER = files("riskloom.llm") / "sql"
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +72,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(docs, items).select("doc_id", "contaminated", "leaks")
 
 
+def preference_examples(
+    spark: SparkSession, chosen: DataFrame, rejected: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Format two tables of turns as one prompt and two masked completions per conversation."""
+    return format_preferences(chosen, rejected, tokenizer_file(CHAT_VOCABULARY, tokenizer_dir))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more."""
     return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
@@ -89,3 +103,10 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Encode every document as SentencePiece ids, and say whether they decode to its text again."""
     docs, model = read_corpus_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir)
     return project(encode_pieces(docs, model, verify=True), "doc_id", "ids", "round_trip", n_tokens="bigint(size(ids))")
+
+
+TOPICS = {
+    "Scoring and scanning": (quality_selection, toxicity_scores, license_findings, benchmark_leaks),
+    "Deduplication": (near_duplicate_documents, repeated_span_report, near_duplicate_embeddings),
+    "Formatting and tokens": (preference_examples, piece_round_trip, stored_token_checksums),
+}
