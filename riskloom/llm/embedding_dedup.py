@@ -7,6 +7,9 @@ A window holds a fixed share of all vectors, so they are first dealt into *cells
 projections, in as many independent *tables* as the recall needs. A pair counts in the first table where it shares
 a cell. Full cells are cut into *tiles*, and a task takes two tiles at a time. Vectors within half the linking
 angle of one centre form a *clique*: they are all linked, and are never compared with each other.
+
+Copies are merged by their digests, the distinct vectors are stored once, and each table is a shuffle of its own. The
+disk in use at any time therefore does not grow with the number of tables.
 """
 
 from __future__ import annotations
@@ -29,14 +32,15 @@ from riskloom.llm.tasks import in_chunks, in_whole_groups, map_batches
 from riskloom.llm.texts import Lists, bounds_of, runs
 from riskloom.settings import SEED
 from riskloom.shipping import ship
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, rows_per_task
 
 # Half a window's width, in standard deviations of the projected gap between two vectors that are just linked.
 WINDOW_DEVIATIONS = 1.6
-# Tables that share one shuffle. This bounds the disk in use at any time.
-TABLES_PER_PASS = 8
 LOOSE = -1
 
+_CELL = ["space", "table_no", "cell"]
+# Two hashes make a digest of 128 bits.
+_DIGEST = {f"digest_{half}": f"xxhash64({half}, embedding)" for half in (0, 1)}
 _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 
@@ -144,19 +148,69 @@ class _Search:
             for rows in _groups(batch, "meeting"):
                 side = rows["side"].to_numpy()
                 tiles = (rows.filter(side < 0), rows.filter(side > 0)) if side.any() else (rows, rows)
-                if all(map(len, tiles)):
+                if len(rows) > 1 and all(map(len, tiles)):
                     nodes, copies = (tuple(tile[name].to_numpy() for tile in tiles) for name in ("node", "copies"))
                     yield summarise_links(self._links(*tiles), nodes, copies)
 
 
-def _search_tables(members: DataFrame, first_table: int, search: _Search, store: Store) -> DataFrame:
-    """Link summaries from the tables of one pass."""
-    cell, of_this_pass = ["space", "table_no", "cell"], f"slice(cells, {first_table + 1}, {TABLES_PER_PASS})"
-    rows = members.selectExpr("*", f"posexplode({of_this_pass}) AS (table_no, cell)")
-    parts = aggregate(rows, [*cell, "clique"], n_rows="count(*)", n_tiles=f"int(ceil(count(*) / {search.tile_rows}))")
-    cells = aggregate(parts, cell, n_rows="sum(n_rows)", tiling="map_from_entries(collect_list((clique, n_tiles)))")
-    rows = look_up(rows, cells.where("n_rows > 1"), cell, "node")
-    rows = derive(rows, tile="int(pmod(xxhash64(node), tiling[clique]))")
+def _one_per_node(vectors: DataFrame) -> DataFrame:
+    return one_row_per_id(vectors, "node", "(embedding, label)")
+
+
+def _place_members(
+    vectors: DataFrame, classes: DataFrame, search: _Search, sample_size: int, store: Store
+) -> tuple[DataFrame, int]:
+    """The distinct vectors that are not alone in their space, with `clique` and `cells`, and the number of tables."""
+    spaces = aggregate(classes, ["label", "length"], space="min(node)", n_vectors="count(*)").where("n_vectors > 1")
+    total, largest = spaces.selectExpr("coalesce(sum(n_vectors), 1)", "coalesce(max(n_vectors), 1)").first()
+    described = ["node", "copies", "space", "n_vectors"]
+    members = store(look_up(classes, spaces, ["label", "length"], "node").select(described))
+
+    sampled = F.broadcast(members.orderBy(F.xxhash64("node", F.lit(search.seed))).limit(sample_size))
+    sample = _one_per_node(vectors.join(sampled, "node")).toArrow().sort_by("node")
+    centres = ship(search.clique_centres(sample, total))
+
+    members = _one_per_node(vectors).join(members, "node").select("embedding", *described)
+    schema = ", ".join([*map(" ".join, members.dtypes), "clique int", "cells array<bigint>"])
+    placed = map_batches(members, lambda batches: search.place(batches, centres.value), schema)
+    return store(placed), search.layout(largest)[1]
+
+
+@dataclass(frozen=True)
+class _Tilings:
+    """The cells that are more than one tile of loose vectors, each with a map from its cliques to their tile counts."""
+
+    cells: DataFrame
+    fit_in_a_task: bool
+
+    @classmethod
+    def of(cls, members: DataFrame, tile_rows: int, store: Store) -> _Tilings:
+        places = members.selectExpr("space", "clique", "posexplode(cells) AS (table_no, cell)")
+        parts = aggregate(places, [*_CELL, "clique"], n_tiles=f"int(ceil(count(*) / {tile_rows}))")
+        cells = aggregate(
+            parts,
+            _CELL,
+            is_plain=f"max(clique) = {LOOSE} AND sum(n_tiles) = 1",
+            tiling="map_from_entries(collect_list((clique, n_tiles)))",
+        )
+        cells = store(cells.where("NOT is_plain").drop("is_plain"))
+        (n_entries,) = cells.selectExpr("coalesce(sum(size(tiling)), 0)").first()
+        return cls(cells, n_entries <= rows_per_task(members.sparkSession))
+
+    def deal(self, members: DataFrame, table_no: int) -> DataFrame:
+        """The members that take part in a table, with their `cell` there and its `tiling`."""
+        rows = derive(members.where(f"size(cells) > {table_no}"), cell=f"cells[{table_no}]")
+        cells = self.cells.where(f"table_no = {table_no}").drop("table_no")
+        if self.fit_in_a_task:
+            rows = rows.join(F.broadcast(cells), ["space", "cell"], "left")
+        else:
+            rows = look_up(rows, cells, ["space", "cell"], "node", "left")
+        return derive(rows, tiling=f"coalesce(tiling, map({LOOSE}, 1))")
+
+
+def _search_table(members: DataFrame, table_no: int, tilings: _Tilings, search: _Search) -> DataFrame:
+    """Link summaries from the cells of one table."""
+    rows = derive(tilings.deal(members, table_no), tile="int(pmod(xxhash64(node), tiling[clique]))")
     rows = rows.selectExpr("*", "explode(tiling) AS (other_clique, n_tiles)")
     rows = derive(rows.where(f"clique = {LOOSE} OR clique != other_clique"), other="explode(sequence(0, n_tiles - 1))")
     ours, theirs = "array(clique, tile)", "array(other_clique, other)"
@@ -165,12 +219,11 @@ def _search_tables(members: DataFrame, first_table: int, search: _Search, store:
         "node",
         "copies",
         "embedding",
-        earlier=f"slice(cells, 1, {first_table} + table_no)",
-        meeting=f"xxhash64({', '.join(cell)}, least({ours}, {theirs}), greatest({ours}, {theirs}))",
+        earlier=f"slice(cells, 1, {table_no})",
+        meeting=f"xxhash64(space, cell, least({ours}, {theirs}), greatest({ours}, {theirs}))",
         side=f"int({ours} > {theirs}) - int({ours} < {theirs})",
     )
-    meetings = meetings.repartition("meeting").sortWithinPartitions("meeting")
-    return store(map_batches(meetings, search.compare, LINK_SUMMARY))
+    return map_batches(meetings.repartition("meeting").sortWithinPartitions("meeting"), search.compare, LINK_SUMMARY)
 
 
 def _within_cliques(members: DataFrame) -> DataFrame:
@@ -201,26 +254,18 @@ def near_duplicate_vectors(
     if not (0 < min_cosine < 1 and 0 < recall < 1 and 0 < n_projections < 256 and 1 < tile_rows <= 8192):
         raise ValueError("Give min_cosine and recall in (0, 1), 1 to 255 projections and tiles of 2 to 8,192 rows.")
     spark, search = vectors.sparkSession, _Search(min_cosine, recall, n_projections, tile_rows, seed)
-    vectors = one_row_per_id(vectors.select("vec_id", "embedding", "label"), "vec_id", "(embedding, label)")
+    vectors = project(vectors, "embedding", "label", node="bigint(vec_id)")
     with scratch_tables(spark) as store:
-        # Negative zeros are made plain, so that equal vectors hash alike.
-        plain = derive(vectors, vec_id="bigint(vec_id)", embedding="transform(embedding, x -> if(x = 0, abs(x), x))")
-        vectors = store(derive(plain, usable=f"coalesce({_USABLE}, false)"))
-        usable, content = vectors.where("usable"), ["label", "embedding"]
-        classes = store(aggregate(usable, content, node="min(vec_id)", copies="count(*)", length="size(embedding)"))
-        spaces = aggregate(classes, ["label", "length"], space="min(node)", n_vectors="count(*)")
-        total, largest = spaces.selectExpr("coalesce(sum(n_vectors), 1)", "coalesce(max(n_vectors), 1)").first()
-        members = look_up(classes, spaces, ["label", "length"], "node")
-        members = members.select("embedding", "node", "copies", "space", "n_vectors")
-        sample = members.orderBy(F.xxhash64("node", F.lit(seed))).limit(sample_size).toArrow()
-        centres = ship(search.clique_centres(sample, total))
-        schema = ", ".join([*map(" ".join, members.dtypes), "clique int", "cells array<bigint>"])
-        members = store(map_batches(members, lambda batches: search.place(batches, centres.value), schema))
-
-        passes = range(0, search.layout(largest)[1], TABLES_PER_PASS)
-        searched = [_search_tables(members, first_table, search, store) for first_table in passes]
+        described = {"vec_id": "node", "usable": f"coalesce({_USABLE}, false)", "length": "size(embedding)", **_DIGEST}
+        digests = store(project(_one_per_node(vectors), "label", **described))
+        usable, content = digests.where("usable"), ["label", "length", *_DIGEST]
+        classes = store(aggregate(usable, content, node="min(vec_id)", copies="count(*)"))
+        members, n_tables = _place_members(vectors, classes, search, sample_size, store)
+
+        tilings = _Tilings.of(members, tile_rows, store)
+        searched = [store(_search_table(members, table_no, tilings, search)) for table_no in range(n_tables)]
         summaries = union([*searched, store(_within_cliques(members))])
         linked = look_up(usable, resolve_links(classes, summaries, store), content, "vec_id")
-        alone = derive(vectors.where("NOT usable"), n_links="0L", component_id="vec_id")
+        alone = derive(digests.where("NOT usable"), n_links="0L", component_id="vec_id")
         result = project(union([linked, alone]), "vec_id", "n_links", "component_id", kept="vec_id = component_id")
         return materialize(result)

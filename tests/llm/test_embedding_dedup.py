@@ -68,6 +68,15 @@ def test_a_cluster_with_a_third_of_the_rows_exact_copies_and_labels(spark):
     assert found == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(900)]
 
 
+def test_more_divided_cells_than_may_be_broadcast(spark, small_tasks):
+    rng = np.random.default_rng(4)
+    labels = np.arange(12 * small_tasks) // 12
+    points = turned(unit(rng.standard_normal((small_tasks, 16)))[labels], 0.995, rng)
+    found, linked = search(spark, points, labels, tile_rows=8, recall=0.9999)
+    assert linked.sum() == 11 * len(points)
+    assert found == [(n, 11, n - n % 12, n % 12 == 0) for n in range(len(points))]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, embedding, 1) for n, embedding in enumerate(unusable * 2)]
