@@ -28,7 +28,7 @@ from riskloom.frames import aggregate, derive, derive_once, look_up, project, un
 from riskloom.llm.components import LINK_SUMMARY, resolve_links, summarise_links
 from riskloom.llm.scratch import Store, scratch_tables
 from riskloom.llm.shingles import Tile, least_overlap, shingle_sets
-from riskloom.llm.skew import salted, with_saturating_count
+from riskloom.llm.skew import shared_postings
 from riskloom.llm.tables import one_row_per_id
 from riskloom.llm.tasks import TEXT, in_chunks, map_batches
 from riskloom.llm.texts import ranges
@@ -51,15 +51,15 @@ class _Join:
     threshold: Fraction
     n_orders: int
 
-    def first_prefixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    def first_prefixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def postings(chunk: pa.RecordBatch) -> pa.RecordBatch:
             sets = shingle_sets(chunk["text"], self.shingle_words)
             sizes = sets.lengths
             lengths = np.minimum(sizes, sizes - least_overlap(sizes, self.threshold) + 1 + sizes // EXTRA_PREFIX)
             owners = np.repeat(chunk["doc_id"].to_numpy(), lengths)
-            return pa.record_batch({"shingle": sets.values[ranges(sets.bounds[:-1], lengths)], "doc_id": owners})
+            return pa.record_batch({"owner": owners, "key": sets.values[ranges(sets.bounds[:-1], lengths)]})
 
-        return salted(map(postings, in_chunks(batches)), "shingle", 2)
+        return map(postings, in_chunks(batches))
 
     def surviving_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         """Every document's set size; the set and its digest only if enough of its first prefix is shared."""
@@ -91,8 +91,7 @@ class _Join:
 def _first_filter(docs: DataFrame, join: _Join, store: Store) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     texts = project(docs, text=TEXT, doc_id="doc_id")
-    postings = map_batches(texts, join.first_prefixes, "shingle bigint, doc_id bigint, salt int")
-    shared = with_saturating_count(postings, "shingle", 2).where("n_rows > 1")
+    shared = project(shared_postings(texts, join.first_prefixes, 2), doc_id="owner")
     counted = one_row_per_id(docs).join(store(aggregate(shared, ["doc_id"], n_shared="count(*)")), "doc_id", "left")
     counted = project(counted, text=TEXT, doc_id="doc_id", n_shared="coalesce(n_shared, 0)")
     schema = "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>"
@@ -148,23 +147,42 @@ def _fill_tiles(members: DataFrame, places: DataFrame, store: Store) -> DataFram
         members="collect_list(struct(node, copies, shingles))",
     )
     tiles = store(tiles)
-    contents = project(tiles, "first_node", shingle="explode(array_distinct(flatten(members.shingles)))")
-    schema = "first_node bigint, shingle bigint, salt int"
-    contents = map_batches(contents, lambda batches: salted(batches, "shingle", MAX_FREQUENCY), schema)
-    shared = with_saturating_count(contents, "shingle", MAX_FREQUENCY).where("n_rows > 1").repartition("first_node")
+    contents = project(tiles, owner="first_node", key="explode(array_distinct(flatten(members.shingles)))")
+    shared = shared_postings(contents, iter, MAX_FREQUENCY)
+    shared = project(shared, "n_rows", first_node="owner", shingle="key").repartition("first_node")
     shared = store(aggregate(shared, ["first_node"], shared="sort_array(collect_list(struct(shingle, n_rows)))"))
     return derive(tiles.join(shared, "first_node", "left"), content="struct(members, shared)")
 
 
+def _meetings(postings: DataFrame, store: Store) -> DataFrame:
+    """The pairs of families whose prefixes meet in an order, without a row for every shingle that a pair shares.
+
+    The first family with a shingle is its *host*, and every family that a host meets gets a seat there. Families
+    with much in common have few hosts, so a shingle's families are the bits of a few masks of 64 seats. A family
+    merges the masks of all its shingles before any pair is spelled out.
+    """
+    shingle, bench = ["order_no", "shingle"], ["host", "bench"]
+    hosted = store(look_up(postings, aggregate(postings, shingle, host="min(family)"), shingle, "family"))
+    guests = hosted.select("host", "family", "n_tiles").distinct()
+    guests = derive(guests, place="row_number() OVER (PARTITION BY host ORDER BY family) - 1")
+    seats = store(derive(guests, bench="place div 64", seat="place % 64").drop("place"))
+    seated = hosted.join(seats.drop("n_tiles"), ["host", "family"])
+    masks = aggregate(seated, [*shingle, "bench"], mask="bit_or(shiftleft(1L, seat))")
+    visits = look_up(hosted, masks, shingle, "family")
+    met = store(aggregate(visits, ["order_no", "family", "n_tiles", *bench], mask="bit_or(mask)"))
+    benches = aggregate(seats, bench, guests="collect_list(struct(seat, family AS other, n_tiles AS tiles))")
+    present = "filter(guests, guest -> getbit(mask, guest.seat) = 1 AND family < guest.other)"
+    pairs = derive(look_up(met, benches, bench, "family"), guest=f"explode({present})")
+    return project(pairs, "order_no", "family", "n_tiles", other_family="guest.other", other_n_tiles="guest.tiles")
+
+
 def _candidate_tiles(tiles: DataFrame, join: _Join, store: Store) -> DataFrame:
     """The pairs of different tiles that must be compared."""
     sharing = tiles.where("shared IS NOT NULL").select("family", "n_tiles", "content")
     schema = "order_no int, shingle bigint, family bigint, n_tiles int"
     postings = store(map_batches(sharing, join.further_prefixes, schema).distinct())
-    others = project(postings, "order_no", "shingle", other_family="family", other_n_tiles="n_tiles")
-    meetings = look_up(postings, others, ["order_no", "shingle"], "family").where("family < other_family")
     keys = ["family", "n_tiles", "other_family", "other_n_tiles"]
-    families = aggregate(meetings, keys, orders="bit_or(shiftleft(1L, order_no))")
+    families = aggregate(_meetings(postings, store), keys, orders="bit_or(shiftleft(1L, order_no))")
     families = families.where(f"bit_count(orders) = {join.n_orders}").select(keys)
     large = tiles.where("n_tiles > 1 AND NOT is_clique").select("family", "n_tiles").distinct()
 

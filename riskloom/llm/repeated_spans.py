@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import HOT_KEYS, aggregate, derive, project, union
 from riskloom.llm.scratch import scratch_tables
-from riskloom.llm.skew import salted, with_saturating_count
+from riskloom.llm.skew import shared_postings, with_saturating_count
 from riskloom.llm.suffix_array import suffix_arrays
 from riskloom.llm.tables import one_row_per_id
 from riskloom.llm.tasks import (
@@ -114,13 +114,10 @@ class _Windows:
             cores = hash_spans(block, anchors, np.full(len(anchors), self.length - self.n_offsets + 1))
             yield _Runs(rows[whole], first + starts, np.diff(cuts)[whole], first + anchors, cores.view(np.int64))
 
-    def list_cores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        cores = (
-            pa.record_batch({"doc_id": chunk["doc_id"].take(found.rows), "core": found.cores})
-            for chunk in in_chunks(batches)
-            for found in self._anchored(utf8(chunk["text"]))
-        )
-        return salted(cores, "core", 2)
+    def list_cores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            for found in self._anchored(utf8(chunk["text"])):
+                yield pa.record_batch({"owner": chunk["doc_id"].take(found.rows), "key": found.cores})
 
     def cut_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         """The pieces around each document's shared cores, and marks on the windows that they hold."""
@@ -238,8 +235,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         raise ValueError("min_bytes must lie between 8 and 10,000.")
     windows, texts = _Windows(min_bytes), project(docs.where("doc_id IS NOT NULL"), text=TEXT, doc_id="doc_id")
     with scratch_tables(docs.sparkSession) as store:
-        cores = map_batches(texts, windows.list_cores, "doc_id bigint, core bigint, salt int")
-        shared = with_saturating_count(cores, "core", 2).where("n_rows > 1")
+        shared = project(shared_postings(texts, windows.list_cores, 2), doc_id="owner", core="key")
         shared = store(aggregate(shared.repartition("doc_id"), ["doc_id"], cores="collect_set(core)"))
         sharing = one_row_per_id(docs.select("doc_id", "text")).join(shared, "doc_id")
         sharing = project(sharing, text=TEXT, doc_id="doc_id", cores="cores")

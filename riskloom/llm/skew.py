@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.frames import derive
-from riskloom.llm.tasks import in_large_batches
-from riskloom.llm.texts import ranges, runs
+from riskloom.llm.tasks import in_chunks, in_large_batches, in_whole_groups, map_batches
+from riskloom.llm.texts import Lists, bounds_of, ranges, runs
+
+# A task counts whole buckets, about so many postings at a time. A bucket is a small share of a shuffle partition.
+COUNTED_ROWS = 1 << 16
+BUCKETS_PER_PARTITION = 32
+MIN_BUCKETS = 8_192
 
 
 def salted(batches: Iterable[pa.RecordBatch], key: str, ceiling: int) -> Iterator[Sequence]:
@@ -39,3 +44,38 @@ def with_saturating_count(rows: DataFrame, key: str, ceiling: int, order: Sequen
     dealt = derive(rows.repartition(key, F.expr("greatest(salt, 0)")), lane="greatest(salt, 0)")
     together = f"sum(if(salt = 0, 1, {ceiling})) OVER (PARTITION BY {key}, lane)"
     return derive(dealt.sortWithinPartitions(key, "lane", *order), n_rows=f"int(least({together}, {ceiling}))")
+
+
+def shared_postings(
+    rows: DataFrame, postings: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], ceiling: int
+) -> DataFrame:
+    """Of the `owner` and hashed `key` pairs that `postings` makes of the rows, those whose key occurs more than once.
+
+    `n_rows` and the balance are those of `with_saturating_count`. There are hundreds of postings to a document, so
+    they travel as one row of arrays per batch and bucket of keys, and Spark sorts only those rows.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * n_partitions)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for owners, keys, salt in salted((own.select(["owner", "key"]) for own in postings(batches)), "key", ceiling):
+            owners, keys = owners.to_numpy(), keys.to_numpy()
+            buckets = ((keys >> 16) + np.maximum(salt, 0)) % n_buckets
+            order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+            used = np.flatnonzero(sizes := np.bincount(buckets))
+            bounds = bounds_of(sizes[used])
+            yield used, *(Lists(column[order], bounds).to_arrow() for column in (owners, keys, salt != 0))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in in_whole_groups(in_chunks((own.select([1, 2, 3, 0]) for own in batches), COUNTED_ROWS), "bucket"):
+            owners, keys, is_full = (column.flatten().to_numpy(zero_copy_only=False) for column in batch.columns[:3])
+            order = np.argsort(keys)
+            starts, counts = runs(keys[order])
+            totals = np.where(np.logical_or.reduceat(is_full[order], starts), ceiling, np.minimum(counts, ceiling))
+            totals = np.repeat(totals, counts)
+            shared = order[totals > 1]
+            yield owners[shared], keys[shared], totals[totals > 1]
+
+    dealt = map_batches(rows, deal, "bucket bigint, owners array<bigint>, keys array<bigint>, is_full array<boolean>")
+    in_order = dealt.repartition("bucket").sortWithinPartitions("bucket")
+    return map_batches(in_order, count, "owner bigint, key bigint, n_rows int")

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from riskloom.frames import local_table, look_up
 from riskloom.llm.components import connected_components
 from riskloom.llm.scratch import scratch_tables
-from riskloom.llm.skew import salted, with_saturating_count
+from riskloom.llm.skew import salted, shared_postings, with_saturating_count
 from riskloom.llm.tasks import in_whole_groups, map_batches
 from riskloom.llm.texts import BETWEEN_SPACES, LETTERS_AND_DIGITS, folded, hash_words, utf8
 from riskloom.workspace import materialize
@@ -78,3 +78,10 @@ def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
         file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+
+
+def test_postings_that_travel_as_arrays_are_counted_exactly_up_to_the_ceiling(spark):
+    key = "xxhash64(CASE WHEN id % 2 = 0 THEN -1 WHEN id < 3000 THEN id % 1000 ELSE id END)"
+    rows = spark.range(0, 4000, numPartitions=7).selectExpr("id AS owner", f"{key} AS key")
+    found = sorted((row.owner, row.n_rows) for row in shared_postings(rows, iter, 5).collect())
+    assert found == [(n, 3 if n % 2 else 5) for n in range(4000) if n % 2 == 0 or n < 3000]

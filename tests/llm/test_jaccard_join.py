@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.llm import jaccard_join
 from riskloom.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from riskloom.llm.jobs import near_duplicate_documents
 from riskloom.llm.shingles import Tile, overlaps, shingle_sets
@@ -92,3 +93,19 @@ def test_an_empty_table(spark):
 def test_the_sample_corpus(spark, small):
     texts = {row["doc_id"]: row["text"] for row in small.rows("documents")}
     assert by_id(near_duplicate_documents(spark, small.path)) == brute_force(texts)
+
+
+def test_families_that_share_many_shingles_are_not_paired_once_per_shingle(spark, monkeypatch):
+    prose, sizes, look_up = Prose(6), [], jaccard_join.look_up
+    passages = [prose.text(60) for _ in range(14)]
+    texts = {n: " ".join(prose.random.sample(passages, 2)) for n in range(300)}
+
+    def counted(rows, table, keys, *rest):
+        joined = look_up(rows, table, keys, *rest)
+        if "order_no" in keys:
+            sizes.append(joined.count() / rows.count())
+        return joined
+
+    monkeypatch.setattr(jaccard_join, "look_up", counted)
+    assert by_id(jaccard_components(documents(spark, texts))) == brute_force(texts)
+    assert max(sizes) <= 3
