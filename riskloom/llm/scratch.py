@@ -1,46 +1,5 @@
-"""Intermediate tables in the shared folder, where they outlive any executor."""
+"""The intermediate tables that the corpus operators use."""
 
-from __future__ import annotations
+from riskloom.sources.scratch import PARQUET_OPTIONS, Store, scratch_tables
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from itertools import count
-
-from pyspark.sql import DataFrame, SparkSession
-
-from riskloom.sources.files import scratch_folder
-
-Store = Callable[[DataFrame], DataFrame]
-
-# Makes Spark free a query's shuffle files when the query ends, and not at some later garbage collection.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-# Small row groups keep the buffers of writers and readers small even where single values are large.
-PARQUET_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Give a function that writes a frame to a new folder and reads it back. The folder goes when the block ends.
-
-    A result that is needed after the block must be passed through `materialize` inside it.
-    """
-    numbers, before = count(), spark.conf.get(SHUFFLE_CLEANUP)
-
-    def store(frame: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        frame.write.options(**PARQUET_OPTIONS).parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-
-    with scratch_folder(spark) as folder:
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
-            yield store
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+__all__ = ["PARQUET_OPTIONS", "Store", "scratch_tables"]
