@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -131,3 +132,17 @@ def test_donors_over_many_regions_are_nearly_all_the_nearest(spark, medium, smal
         fifth = np.sort(distances[train & own.numeric[fill["field_name"]].notna()])[4]
         are_nearest.extend(distances[own.ids.searchsorted(fill["donor_ids"])] <= fifth + 1e-9)
     assert np.mean(are_nearest) >= 0.9
+
+
+def test_a_crowded_cell_takes_its_visitors_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VISITORS_AT_ONCE", 70)
+    points = derive(spark.range(500), search="'s'", record_id="id", point="array(double(id))", value="0D")
+    index = neighbours._Index(RegionTree.grow(np.zeros((1, 1)), np.zeros((1, 1)), 1, False), 1, False)
+
+    def search(_, visitors, residents):
+        radii = residents.nearest(visitors, 2)[1]
+        return pa.table({"n": [len(visitors)], "radius": [radii.max()]})
+
+    visits, blocks = derive(points, cell="0L", radius="double('inf')"), neighbours._in_blocks(points, {"s": index})
+    calls = neighbours._meet_in_cells(visits, search, "n bigint, radius double", blocks, 2, False, False).collect()
+    assert sorted(map(tuple, calls)) == [(10, 1.0)] + [(70, 1.0)] * 7
