@@ -192,3 +192,17 @@ def test_shorter_boosting_is_read_off_the_longer_and_large_ensembles_score_alike
     scored = with_probabilities(design.rows, "trial", {"heart": [*copied, *in_jvm]}, "all")
     scores = np.stack(pandas_of(scored, "record_id")["all"])
     assert isinstance(in_jvm[0], SparkModel) and scores[:, :2] == approx(scores[:, 2:], abs=1e-12)
+
+
+def test_a_large_forest_is_bundled_with_its_categories_without_a_fit_per_fold(
+    spark, small, tmp_path, small_tasks, monkeypatch
+):
+    monkeypatch.setattr(SparkModel, "fit", lambda *_: pytest.fail("Large fits must share their passes."))
+    training.train_calibrated_models(spark, small.path, tmp_path, "heart", Forest(trees=20))
+    bundle = training.load_bundles(Store.at(spark, tmp_path))["heart"]
+    by_codes = set(bundle.model.trees.feature[bundle.model.trees.left_codes != 0])
+    assert by_codes and by_codes <= set(bundle.preparation.categorical_positions)
+    own, train, features = brute_force.shipped(small, "heart")
+    assert brute_force.roc_area(bundle.model.predict(features[train]), own.targets[train]) > 0.85
+    features[:, bundle.preparation.categorical_positions] = -1
+    assert 0 < bundle.model.predict(features).min() < bundle.model.predict(features).max() < 1
