@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,13 @@ def _write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(BUNDLE_TABLES[name]).parquet(f"{folder}/{name}")
 
 
-def _fit_detectors(design: Design, folder: str) -> dict[str, NoveltyDetector]:
+def fit_detectors(design: Design, folders: Sequence[str]) -> dict[str, NoveltyDetector]:
+    """Each cohort's detector, which no classifier has a part in. Every folder gets a table of the train distances."""
     gaussians = {name: scatter.shrunk() for name, scatter in fit_scatter(design).items()}
     ranked = ranked_values(score_distances(design.with_rows(design.train_rows), gaussians), ["cohort"], "score")
-    cutoffs = aggregate(_write_table(ranked, folder, "distances"), ["cohort"], cutoff=quantile(NOVELTY_QUANTILE))
+    for folder in folders:
+        ranked = _write_table(ranked, folder, "distances")
+    cutoffs = aggregate(ranked, ["cohort"], cutoff=quantile(NOVELTY_QUANTILE))
     return {cohort: NoveltyDetector(gaussians[cohort], cutoff) for cohort, cutoff in cutoffs.collect()}
 
 
@@ -56,20 +60,16 @@ def with_alpha(spark: SparkSession, bundles: Bundles, alpha: float) -> Bundles:
     return bundles | {name: replace(bundles[name], conformal_alpha=alpha, half_width=width) for name, width in widths}
 
 
-def calibrate(bundles: Bundles, design: Design, out_of_fold: DataFrame, alpha: float, folder: str) -> Bundles:
-    """Complete bundles from their out-of-fold probabilities, and write their tables to a new folder."""
+def calibrate(bundles: Bundles, out_of_fold: DataFrame, alpha: float, folder: str) -> Bundles:
+    """Give bundles the band and threshold of their out-of-fold probabilities, and write those to a new folder."""
     spark, bundles = out_of_fold.sparkSession, {name: replace(own, tables=folder) for name, own in bundles.items()}
-
-    def with_band_and_threshold() -> Bundles:
-        residuals = _write_table(derive(out_of_fold, residual=RESIDUAL), folder, "residuals")
-        banded, chosen = concurrently(
-            spark,
-            [
-                lambda: with_alpha(spark, bundles, alpha),
-                lambda: youden_thresholds(score_curve(residuals, ["cohort"]), ["cohort"]).collect(),
-            ],
-        )
-        return {row.cohort: replace(banded[row.cohort], decision_threshold=row.decision_threshold) for row in chosen}
-
-    learned, detectors = concurrently(spark, [with_band_and_threshold, lambda: _fit_detectors(design, folder)])
-    return {name: replace(bundle, detector=detectors.get(name)) for name, bundle in (bundles | learned).items()}
+    residuals = _write_table(derive(out_of_fold, residual=RESIDUAL), folder, "residuals")
+    banded, chosen = concurrently(
+        spark,
+        [
+            lambda: with_alpha(spark, bundles, alpha),
+            lambda: youden_thresholds(score_curve(residuals, ["cohort"]), ["cohort"]).collect(),
+        ],
+    )
+    learned = {row.cohort: replace(banded[row.cohort], decision_threshold=row.decision_threshold) for row in chosen}
+    return bundles | learned

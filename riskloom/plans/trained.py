@@ -142,7 +142,7 @@ def evaluate_trained_models(
     names, store = choose("model", models, FIXED_MODELS), Store.at(spark, output_dir)
     if retrain:
         write_processed(store, cleaned(spark, data_dir, cohorts))
-        concurrently(spark, [partial(write_bundles, store, cohorts, FIXED_MODELS[name], True, name) for name in names])
+        write_bundles(store, cohorts, {name: FIXED_MODELS[name] for name in names}, calibrated=True)
     saved = {name: load_bundles(store, cohorts, model=name) for name in names}
     cases = materialize(union(holdout_cases(_test_rows(store, cohorts, own), own, name) for name, own in saved.items()))
     write_holdout_scores(store, cases)

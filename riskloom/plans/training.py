@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import chain
 from typing import Any
 
@@ -16,8 +17,8 @@ from riskloom.frames import concurrently, derive, local_table, project, spread,
 from riskloom.functions.literals import literal, one_of
 from riskloom.functions.vectors import apply_by_key
 from riskloom.models.base import Learner, Model
-from riskloom.models.bundle import Bundle, Bundles
-from riskloom.models.calibration import calibrate, read_bundle_table, with_alpha
+from riskloom.models.bundle import Bundle, Bundles, NoveltyDetector
+from riskloom.models.calibration import calibrate, fit_detectors, read_bundle_table, with_alpha
 from riskloom.models.in_context import InContext
 from riskloom.models.linear import Logistic, SupportVectors
 from riskloom.models.scoring import with_probabilities
@@ -162,21 +163,27 @@ def _bundle_name(model: str | None, name: str) -> str:
 
 
 def write_bundles(
-    store: Store, cohorts: CohortNames, learner: Learner, calibrated: bool, model: str | None = None
+    store: Store,
+    cohorts: CohortNames,
+    learner: Learner | Mapping[str, Learner],
+    calibrated: bool,
+    model: str | None = None,
 ) -> None:
     """The train stage: replace the bundle of each cohort that has stored train rows.
 
-    Bundles with different `model` names lie side by side.
+    Bundles with different `model` names lie side by side. Given several learners by their model names, the folds,
+    the novelty detector and the background are worked out once for all, as they depend on the rows alone.
     """
-    if isinstance(learner, SparkLearner):
+    learners = learner if isinstance(learner, Mapping) else {model: learner}
+    if any(isinstance(own, SparkLearner) for own in learners.values()):
         raise ValueError("A bundle is served and explained inside tasks, which a Spark ML model cannot be.")
     design, preparations = read_processed(store, cohorts)
     design = design.with_rows(design.train_rows).keep(lambda trial: trial.n_train > 0)
-    tables = _bundle_name(model, f"tables-{uuid.uuid4().hex}") if calibrated else None
+    tables = {name: _bundle_name(name, f"tables-{uuid.uuid4().hex}") if calibrated else None for name in learners}
 
-    def fit() -> Bundles:
-        folded, started = stored_features(with_inner_folds(design)) if calibrated else design, time.perf_counter()
-        trained, seconds = train(folded, [learner], cross_fit=calibrated), time.perf_counter() - started
+    def fit(name: str | None, folded: Design) -> Bundles:
+        started = time.perf_counter()
+        trained, seconds = train(folded, [learners[name]], cross_fit=calibrated), time.perf_counter() - started
         if any(isinstance(own, SparkModel) for own in chain(trained.full.values(), *trained.by_fold.values())):
             raise ValueError("These trees are too large for a bundle. Limit their depth or their number.")
         bundles = {
@@ -185,13 +192,24 @@ def write_bundles(
         }
         if not calibrated:
             return bundles
-        store.save(f"{tables}/fold_models", trained.by_fold)
-        return calibrate(bundles, folded, trained.score_unseen(folded.rows), CONFORMAL_ALPHA, store.path(tables))
+        store.save(f"{tables[name]}/fold_models", trained.by_fold)
+        return calibrate(bundles, trained.score_unseen(folded.rows), CONFORMAL_ALPHA, store.path(tables[name]))
 
-    fitted, prototypes = concurrently(store.spark, [fit, lambda: fit_prototypes(design, BACKGROUND_ROWS)])
-    for cohort, bundle in fitted.items():
-        # The folder is saved relative to the store, so that a copy of the store is complete.
-        store.save(_bundle_name(model, cohort), replace(bundle, background=prototypes[cohort].snapped, tables=tables))
+    def fit_all() -> list[Bundles]:
+        folded = stored_features(with_inner_folds(design)) if calibrated else design
+
+        def detect() -> dict[str, NoveltyDetector]:
+            return fit_detectors(folded, [store.path(own) for own in tables.values()]) if calibrated else {}
+
+        *fitted, detectors = concurrently(store.spark, [*(partial(fit, name, folded) for name in learners), detect])
+        return [{cohort: replace(own[cohort], detector=detectors.get(cohort)) for cohort in own} for own in fitted]
+
+    by_model, prototypes = concurrently(store.spark, [fit_all, lambda: fit_prototypes(design, BACKGROUND_ROWS)])
+    for name, fitted in zip(learners, by_model):
+        for cohort, bundle in fitted.items():
+            # The folder is saved relative to the store, so that a copy of the store is complete.
+            complete = replace(bundle, background=prototypes[cohort].snapped, tables=tables[name])
+            store.save(_bundle_name(name, cohort), complete)
 
 
 def load_bundles(

@@ -1,14 +1,18 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from riskloom.frames import local_table
+from riskloom.functions.vectors import unpack
 from riskloom.models import binned_trees, trees
 from riskloom.models.base import ConstantModel, FitRequest
-from riskloom.models.trees import Boosting, Forest
+from riskloom.models.trees import Boosting, Forest, Trees
 from riskloom.operators.designs import Design, Trial
+from riskloom.workspace import materialize
 from tests import brute_force
 
 
@@ -60,3 +64,53 @@ def test_large_forests_match_spark_ml_and_depend_on_their_own_rows_alone(patient
 def test_a_large_fit_on_one_class_is_constant(patients, as_large):
     design = patients[2].with_rows(patients[2].rows.where("target = 1 OR fold = 0"))
     assert Forest.fit_all(design, [FitRequest("t", Forest(), 0)]) == [ConstantModel(1.0)]
+
+
+def grown_alone(binning, learner, features, targets, hashes):
+    alone, bins = binned_trees.Ensemble(binning, False, **vars(learner)), binning.bins(features)
+    for tree in range(learner.trees):
+        entries = alone.bootstrap_counts(tree, hashes) * (targets + binned_trees._COUNT_UNIT)
+        for level in range(learner.depth):
+            alone.split(tree, *alone.best_splits(tree, level, alone.histograms(tree, level, bins, entries)))
+    return alone
+
+
+@pytest.mark.parametrize(("n_folds", "copies"), [(5, 1), (7, 2)])
+def test_fold_forests_share_their_rows_and_equal_those_grown_alone(patients, as_large, monkeypatch, n_folds, copies):
+    finer = "array(features[0] + sin(record_id), features[1] + cos(3 * record_id), features[2], features[3])"
+    rows = patients[2].rows.selectExpr(
+        "* EXCEPT (features, fold)", f"{finer} AS features", f"int(record_id % {n_folds}) AS fold"
+    )
+    learners = [Forest(trees=8, min_leaf=60), Forest(trees=3, depth=2, seed=7)]
+    requests = [FitRequest("t", learner, fold) for learner in learners for fold in (*range(n_folds), None)]
+    stored = []
+    monkeypatch.setattr(binned_trees, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    grown = binned_trees.grow_ensembles(patients[2].with_rows(rows), requests, is_boosted=False)
+
+    examples = rows.selectExpr("fold", "features", "target", "xxhash64(record_id)").collect()
+    folds, *columns = map(np.array, zip(*examples))
+    for request, fit in zip(requests, grown, strict=True):
+        alone = grown_alone(fit.binning, request.learner, *(own[folds != request.held_out] for own in columns))
+        for part in ("feature", "left_bins", "value"):
+            assert getattr(fit, part).tolist() == getattr(alone, part).tolist()
+    assert sum(len(unpack(block)[1]) for block in stored[-1].toArrow()["block"]) == 3000 * len(learners) * copies
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, binned_trees.MAX_DEPTH])
+@pytest.mark.parametrize("has_categories", [True, False])
+def test_shallow_trees_score_exactly_as_a_walk_does_without_taking_one(monkeypatch, depth, has_categories):
+    generator, size = np.random.default_rng(depth), 2 ** (depth + 1)
+    nodes = np.arange(150 * size)
+    splits = (nodes % size < size // 2) & (generator.random(len(nodes)) < 0.85)
+    children = np.where(splits[:, np.newaxis], np.add.outer(nodes + nodes % size, [0, 1]), nodes[:, np.newaxis])
+    feature, cut = generator.integers(0, 3, len(nodes)), generator.integers(-2, 12, len(nodes)) / 2
+    ensemble = Trees(nodes[1::size], feature, cut, children, generator.normal(size=len(nodes)))
+    if has_categories:
+        ensemble = replace(ensemble, left_codes=(feature == 2) * generator.integers(0, 64, len(nodes)))
+    features = generator.integers(-1, 7, (1029, 3)).astype(float)
+    features[:3, 0] = np.nan, np.inf, -np.inf
+    expected = ensemble._total_of_block(features).tolist()
+
+    monkeypatch.setattr(Trees, "_total_of_block", lambda *_: pytest.fail("Shallow trees must not be walked."))
+    assert ensemble.total(features).tolist() == expected
+    assert ensemble.total(features[7:8]).tolist() == expected[7:8]

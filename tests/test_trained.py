@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import json
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pytest import approx
 
+from riskloom.models import calibration
 from riskloom.models.trees import Forest
 from riskloom.operators.serving import encode_logged_inputs
 from riskloom.plans import evaluation, explanation, history, study, trained, training
@@ -102,6 +104,25 @@ def test_trained_models_get_curves_and_intervals_and_a_rerun_keeps_the_others(sp
     assert read_json(tmp_path / "evaluations/heart_logreg.json")["roc_auc"] == approx(logistic.auc)
 
 
+def test_models_trained_together_share_one_detector_fit_and_get_whole_bundles(spark, small, tmp_path, monkeypatch):
+    steps = [(training, "with_inner_folds"), (training, "fit_prototypes"), (calibration, "fit_scatter")]
+    for module, name in steps:
+        monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+    trained.evaluate_trained_models(spark, small.path, tmp_path, models=("logreg", "svm"))
+    assert [getattr(module, name).call_count for module, name in steps] == [1, 1, 1]
+
+    store = Store.at(spark, tmp_path)
+    training.write_bundles(store, "heart", trained.FIXED_MODELS["svm"], calibrated=True)
+    alone, svm, logreg = (training.load_bundles(store, "heart", model=own)["heart"] for own in (None, "svm", "logreg"))
+    assert (svm.half_width, svm.decision_threshold) == approx((alone.half_width, alone.decision_threshold))
+    assert svm.tables != logreg.tables and svm.half_width != logreg.half_width
+    for bundle in (svm, logreg):
+        assert bundle.detector.cutoff == approx(alone.detector.cutoff)
+        assert bundle.background.tolist() == alone.background.tolist()
+        distances = [calibration.read_bundle_table(spark, {"heart": own}, "distances") for own in (bundle, alone)]
+        assert_same_rows(*distances)
+
+
 def test_a_request_and_a_logged_prediction_with_one_number_and_time_are_both_monitored(spark, small, tmp_path):
     results = small.stated("score_form_requests")
     twin = {"prediction_id": results[0]["request_id"], "logged_at": results[0]["submitted_at"], "probability": 1.0}
